@@ -1,0 +1,16 @@
+"""Finding the plain SQL statement of a query."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def sql_of(query: Callable) -> str | None:
+    """The DuckDB SQL in the `sql` folder beside a query, or None if SQL cannot state its result.
+
+    The SQL leaves out columns that have no single right value, such as sizes on storage.
+    """
+    package = query.__module__.rpartition(".")[0]
+    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text() if statement.is_file() else None
