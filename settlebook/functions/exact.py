@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from settlebook.functions import ColumnOrName, as_column
-from settlebook.model import MONEY_TOTAL, SECONDS
+from settlebook.model import MONEY, MONEY_TOTAL, SECONDS
 
 CENT = Decimal("0.01")
 MICROSECOND = Decimal("0.000001")
@@ -37,6 +37,11 @@ def to_cents(amount: ColumnOrName) -> Column:
     return (as_column(amount) * 100).cast("long")
 
 
+def from_cents(cents: ColumnOrName) -> Column:
+    """A whole number of cents as an amount."""
+    return (as_column(cents) * F.lit(CENT)).cast(MONEY)
+
+
 def exact_seconds(micros: Column) -> Column:
     """A whole number of microseconds as decimal seconds."""
     return (micros.cast(DecimalType(30, 0)) * F.lit(MICROSECOND)).cast(SECONDS)
@@ -45,8 +50,8 @@ def exact_seconds(micros: Column) -> Column:
 def rounded_ratio(numerator: ColumnOrName, divisor: ColumnOrName, result: DecimalType) -> Column:
     """The exact quotient rounded half away from zero; null unless the divisor is positive.
 
-    Spark's decimal division rounds by itself, and rounding that again can be off by one in the
-    last place. Integer division rounds once.
+    A decimal quotient comes rounded already, and rounding it again can be off by one in the last
+    place. With integer division there is only one rounding.
     """
     numerator = as_column(numerator).cast(DecimalType(38, 6))
     divisor = as_column(divisor).cast(DecimalType(36, 0))

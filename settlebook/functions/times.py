@@ -13,6 +13,11 @@ from settlebook.instants import DAY, HOUR, SECOND, TICK
 MICROS_PER_SECOND = SECOND // TICK
 
 
+def interval(length: timedelta) -> str:
+    """A length of time as the text that Spark's windows, watermarks and triggers take."""
+    return f"{length // TICK} microseconds"
+
+
 def time_bucket(instant: ColumnOrName, width: timedelta) -> Column:
     """The start of the bucket that holds the instant; buckets are counted from the epoch."""
     micros = F.unix_micros(instant)

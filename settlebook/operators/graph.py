@@ -12,15 +12,16 @@ from settlebook.sources.folders import materialize
 def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """(node, component) for every node of the undirected edges (node, neighbour), loops aside.
 
-    A component is named after one of its nodes. In each step every node merges into whichever of
-    itself and its neighbours has the least hash. That about halves a chain, however it is
-    numbered, so the steps grow with the logarithm of its length and each has less to do.
+    A component is named after one of its nodes. First every node merges into the least of itself
+    and its neighbours, which settles stars around a least node. From then on the least hash
+    decides. That about halves a chain however it is numbered, so the steps grow with the logarithm
+    of its length, and each has less to do than the one before.
     """
     edges = materialize(_both_ways(edges), "edges")
     steps: list[tuple[DataFrame, HotKeys]] = []
-    while not edges.isEmpty():
-        hubs = HotKeys.of(edges, ["node"], rows_per_task)
-        leaders = materialize(_leaders(edges, seed=len(steps)), "leaders")
+    while remaining := edges.count():
+        hubs = HotKeys.of(edges, ["node"], rows_per_task) if remaining > rows_per_task else HotKeys()
+        leaders = materialize(_leaders(edges, step=len(steps)), "leaders")
         steps.append((leaders, hubs))
         edges = materialize(_contracted(edges, leaders, hubs), "edges")
 
@@ -38,9 +39,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("node", "neighbour"), backwards)))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
     choices = edges.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
-    leader = F.min_by("choice", F.xxhash64("choice", F.lit(seed)))
+    leader = F.min_by("choice", F.xxhash64("choice", F.lit(str(step))) if step else "choice")
     return choices.groupBy("node").agg(leader.alias("leader"))
 
 

@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.functions.exact import wide_sum
+from settlebook.operators.combine import stacked
 from settlebook.sources.folders import materialize
 
 # Bands are about 1.6% wide, so all 64-bit numbers fit in fewer than 6,000 of them.
@@ -25,8 +27,9 @@ def exact_percentiles(
     fractions: Mapping[str, float],
     cells_per_task: int = CELLS_PER_TASK,
 ) -> DataFrame:
-    """Per key, `value_count` and one decimal column for each named fraction.
+    """Per key, a decimal column for each named fraction, and the totals that come with them.
 
+    The totals are `row_count` and, of the values, `value_count`, `least`, `greatest` and `total`.
     `value` is a whole number, such as cents or microseconds; nulls are ignored. A fraction p is
     interpolated linearly at position 1 + p(n - 1) among the n sorted values.
 
@@ -34,11 +37,12 @@ def exact_percentiles(
     tells which narrow band holds each wanted rank, and further passes look at those bands alone.
     Only counts are shuffled, and no task orders more than `cells_per_task` of them per search.
     """
-    values = rows.select(*key, value.cast("long").alias("_value")).dropna(subset="_value")
+    values = rows.select(*key, value.cast("long").alias("_value"))
     magnitude = F.floor(F.log1p(F.abs(F.col("_value").cast("double"))) * BANDS_PER_LOG_UNIT)
     values = values.withColumn("_band", (F.signum("_value") * magnitude).cast("int"))
 
     ranges = materialize(_bands_of_ranks(values, key, fractions), "percentile-ranges")
+    totals = ranges.select(*key, *_totals())
     too_wide = (F.col("_size") > cells_per_task) & (F.col("_low") < F.col("_high"))
     while not ranges.where(too_wide).isEmpty():
         offset = F.col("_value") - F.col("_low")
@@ -47,16 +51,31 @@ def exact_percentiles(
 
     found = _narrowed(values, ranges, key, F.col("_value"))
     share = F.col("_low") * F.col("_weight")
-    return found.groupBy(*key).agg(
-        F.coalesce(F.max("_count"), F.lit(0)).alias("value_count"),
-        *(F.sum(F.when(F.col("_name") == name, share)).alias(name) for name in fractions),
+    return (
+        stacked([totals, found])
+        .groupBy(*key)
+        .agg(
+            *(F.max(name).alias(name) for name in _totals()),
+            *(F.sum(F.when(F.col("_name") == name, share)).alias(name) for name in fractions),
+        )
+        .fillna(0, ["row_count", "value_count"])
     )
 
 
+def _totals() -> dict[str, Column]:
+    return {
+        "row_count": F.sum("_rows"),
+        "value_count": F.sum("_size"),
+        "least": F.min("_low"),
+        "greatest": F.max("_high"),
+        "total": F.sum("_sum"),
+    }
+
+
 def _bands_of_ranks(
     values: DataFrame, key: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per search, with the band that holds its rank."""
+    """One row per search, with its key's totals and the band that holds its rank."""
     wanted = [
         F.struct(
             F.lit(name).alias("_name"),
@@ -66,13 +85,13 @@ def _bands_of_ranks(
         for name, fraction in fractions.items()
         for side in (0, 1)
     ]
-    position = 1 + F.col("_fraction") * (F.col("_count") - 1)
+    position = 1 + F.col("_fraction") * (F.col("value_count") - 1)
     rank = (F.floor(position) + F.col("_side")).cast("long")
     search = [*key, "_name", "_side"]
     bands = (
         _histogram(values, [*key, "_band"])
         .select("*", F.inline(F.array(*wanted)), F.lit(0).alias("_below"))
-        .withColumn("_count", F.sum("_size").over(Window.partitionBy(*search)))
+        .withColumns({n: total.over(Window.partitionBy(*search)) for n, total in _totals().items()})
         .withColumns({"_rank": rank, "_weight": (1 - F.abs(position - rank)).cast("decimal(7,6)")})
     )
     return _holding_rank(bands, search).drop("_fraction", "_side")
@@ -80,20 +99,27 @@ def _bands_of_ranks(
 
 def _narrowed(values: DataFrame, ranges: DataFrame, key: Sequence[str], cell: Column) -> DataFrame:
     """Cut every search's range into cells and keep the cell that holds its rank."""
-    same_band = [values[name].eqNullSafe(ranges[name]) for name in (*key, "_band")]
-    inside = values.join(ranges, [*same_band, values["_value"].between(ranges._low, ranges._high)])
+    same_key = [values[name].eqNullSafe(ranges[name]) for name in key]
+    in_range = values["_value"].between(ranges["_low"], ranges["_high"])
+    inside = values.join(ranges, [*same_key, values["_band"] == ranges["_band"], in_range])
     inside = inside.select(ranges["*"], "_value", cell.alias("_cell"))
-    cells = _histogram(inside, [*key, "_band", *SEARCH, "_count", "_below", "_cell"])
+    cells = _histogram(inside, [*key, "_band", *SEARCH, "_below", "_cell"])
     return _holding_rank(cells, [*key, *SEARCH]).drop("_cell")
 
 
 def _histogram(values: DataFrame, cell: Sequence[str]) -> DataFrame:
     return values.groupBy(*cell).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.count("*").alias("_rows"),
+        F.count("_value").alias("_size"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+        wide_sum(F.col("_value")).alias("_sum"),
     )
 
 
 def _holding_rank(cells: DataFrame, search: Sequence[str]) -> DataFrame:
     so_far = F.sum("_size").over(Window.partitionBy(*search).orderBy("_low"))
     placed = cells.withColumn("_below", F.col("_below") + so_far - F.col("_size"))
-    return placed.where((F.col("_rank") - F.col("_below")).between(1, F.col("_size")))
+    holds_rank = (F.col("_rank") - F.col("_below")).between(1, F.col("_size"))
+    # The cell of the nulls stays, so that a key without any value keeps its totals.
+    return placed.where(holds_rank | (F.col("_size") == 0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class HotKeys:
     hot by mistake, changes no result.
     """
 
-    by_slices: Mapping[int, Sequence[int]]
+    by_slices: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:

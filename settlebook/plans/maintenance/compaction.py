@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 
 from settlebook.errors import verify_equal
 from settlebook.instants import DAY
+from settlebook.model import DATE, LONG, schema_of
 from settlebook.operators.compare import fingerprint
 from settlebook.session import for_each
+from settlebook.sources.inputs import literal_rows
 from settlebook.sources.warehouse import Table
 
 COMPACT = "compact"
 COMPACT_AFTER = 7 * DAY
 
+SIZES = schema_of(partition_start=DATE, row_count=LONG, file_count=LONG, size_bytes=LONG)
+
 
 def stored_sizes(table: Table) -> DataFrame:
     """Rows, files and bytes per partition. No column of the files is read."""
+    if not table.partitions():
+        return literal_rows(table.spark, [], SIZES)
     files = table.read().groupBy(table.spec.period, "_metadata.file_name", "_metadata.file_size")
     return (
         files.count()
@@ -50,6 +56,7 @@ def compact_days(table: Table, before: date) -> list[date]:
 
 
 def gather_files(table: Table) -> None:
-    """Rewrite an unpartitioned table that grew by many small appends, such as the run log."""
-    table.replace(table.rows().hint("rebalance"))
-    table.reclaim()
+    """Rewrite what grew by many small appends, as the run log and the streams' tables do."""
+    partitions = table.fragmented() if table.spec.period else None
+    if partitions != []:
+        table.replace(table.rows(partitions), partitions).reclaim()

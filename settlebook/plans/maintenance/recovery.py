@@ -50,9 +50,7 @@ def export_window(table: Table, start: datetime, end: datetime, exports: Folder)
     """Copy the rows of [start, end) into a new folder below `exports`."""
     folder = exports.new_child(table.spec.name)
     path = (folder / "rows").path
-    in_range(table.read(), start, end, table.spec.time_column).select(
-        table.spec.schema.names
-    ).write.parquet(path)
+    table.between(start, end).write.parquet(path)
     row_count = table.spark.read.schema(table.spec.schema).parquet(path).count()
     facts = {"start": start.isoformat(), "end": end.isoformat(), "row_count": row_count}
     folder.create_text(EXPORT_FILE, json.dumps(facts))

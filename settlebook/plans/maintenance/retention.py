@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from settlebook.errors import verify_equal
 from settlebook.instants import DAY, midnight, months_before, now
 from settlebook.model import DATE, INSTANT, LONG, TEXT, schema_of
-from settlebook.operators.ranges import in_range
 from settlebook.plans.maintenance.snapshots import take_snapshot
 from settlebook.plans.rollups.definitions import FACT_ROLLUPS, Rollup
 from settlebook.plans.rollups.refresh import refresh_days
@@ -120,7 +119,7 @@ def uncovered_days(
     if not rows_per_day:
         return []
     start, end = midnight(min(rows_per_day)), midnight(max(rows_per_day)) + DAY
-    stored = in_range(warehouse[rollup.spec].read(), start, end, rollup.spec.time_column)
+    stored = warehouse[rollup.spec].between(start, end)
     counted = dict(stored.groupBy(rollup.spec.day()).sum("tx_count").collect())
     return [day for day, count in rows_per_day.items() if counted.get(day, 0) < count]
 

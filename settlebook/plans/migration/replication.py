@@ -68,7 +68,7 @@ def receive_changes(batch: MicroBatch) -> None:
     batch.commit(Write(batch.warehouse[RECEIVED_CHANGES], batch.rows))
 
 
-FOLLOW_CHANGES = StreamJob("received_changes", receive_changes)
+FOLLOW_CHANGES = StreamJob("received_changes", ("legacy_changes",), receive_changes)
 
 
 def lag(store: Warehouse, log: DataFrame) -> int:
@@ -105,7 +105,7 @@ def rehearse(history: Sequence[Tables], after_cutover: Tables) -> DataFrame:
         copy_tables(states[0], store)
         for change_no, (before, after) in enumerate(pairwise(states), 1):
             feed.deliver(capture_changes(before, after, change_no))
-            FOLLOW_CHANGES.drain(feed.stream(), store)
+            FOLLOW_CHANGES.drain(store, feed.stream())
         checks = cut_over(store, states[-1], feed.delivered()).checks
         replayed = store[RECEIVED_CHANGES].rows().groupBy("table_name")
         return (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.times import (
     day_start,
+    interval,
     micros_between,
     seconds_between,
     shifted,
@@ -50,23 +51,25 @@ def lag_episodes(
     """
     syncs = runs.where(F.col("job") == FACT_SYNC)
     last_minute = time_bucket(F.lit(newest(syncs, "started_at")), MINUTE)
+    # Parquet statistics leave NaN out, so the comparison alone could skip files that hold one.
     slow_minutes = (
-        syncs.where(F.col("lag_seconds") > limit_seconds)
+        syncs.where(F.isnan("lag_seconds") | (F.col("lag_seconds") > limit_seconds))
         .groupBy("job", time_bucket(shifted("started_at", MINUTE - TICK), MINUTE).alias("minute"))
         .agg(F.max("lag_seconds").alias("lag_seconds"))
         .where(F.col("minute") <= last_minute)
     )
-    spells = slow_minutes.groupBy(
-        "job", F.session_window("minute", f"{lookback // SECOND} seconds").alias("spell")
-    ).agg(F.max("lag_seconds").alias("peak_lag_seconds"))
-    last_breach_at = F.least(shifted("spell.end", -MINUTE), last_minute)
-    return spells.select(
-        F.col("spell.start").alias("pending_at"),
-        shifted("spell.start", held_for).alias("firing_at"),
+    # The ends are aggregated and not read from the session: Spark would move a filter on the
+    # session's own bounds ahead of the merging.
+    last_breach_at = F.least(shifted(F.max("minute"), lookback - MINUTE), last_minute)
+    spells = slow_minutes.groupBy("job", F.session_window("minute", interval(lookback)))
+    episodes = spells.agg(
+        F.min("minute").alias("pending_at"),
+        shifted(F.min("minute"), held_for).alias("firing_at"),
         last_breach_at.alias("last_breach_at"),
-        "peak_lag_seconds",
+        F.max("lag_seconds").alias("peak_lag_seconds"),
         (last_breach_at == last_minute).alias("ongoing"),
-    ).where(F.col("firing_at") <= F.col("last_breach_at"))
+    )
+    return episodes.where(F.col("firing_at") <= F.col("last_breach_at")).drop("session_window")
 
 
 def silences(

@@ -24,6 +24,11 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.most_recent(read_table(spark, data_dir, "job_runs"))
 
 
+def sync_lag_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lag and the rows of every good run of the main sync."""
+    return runs.lag_series(read_table(spark, data_dir, "job_runs"))
+
+
 def sync_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main sync's rows, duration and lag per minute."""
     return runs.per_minute(read_table(spark, data_dir, "job_runs"))

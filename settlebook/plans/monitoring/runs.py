@@ -56,6 +56,13 @@ def most_recent(runs: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
+def lag_series(runs: DataFrame, job: str = FACT_SYNC) -> DataFrame:
+    """A job's lag and rows run by run. Failed runs measure neither and are left out."""
+    good = runs.where((F.col("job") == job) & (F.col("status") == "ok"))
+    columns = ["run_id", "started_at", "lag_seconds", "rows_read", "rows_written"]
+    return good.select(columns).distinct()
+
+
 def per_minute(runs: DataFrame, job: str = FACT_SYNC) -> DataFrame:
     """A job's throughput, duration and worst lag, by the minute in which its runs started."""
     return (

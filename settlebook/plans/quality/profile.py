@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.exact import percent, rounded_ratio, to_cents
+from settlebook.functions.exact import from_cents, percent, rounded_ratio, to_cents
 from settlebook.functions.times import utc_day, utc_hour
 from settlebook.model import MONEY
-from settlebook.operators.combine import side_by_side
 from settlebook.operators.percentiles import exact_percentiles
 
 
@@ -41,18 +40,13 @@ def by_hour(payments: DataFrame) -> DataFrame:
 
 def amounts(payments: DataFrame) -> DataFrame:
     """Count, extremes, mean, exact median and exact 95th percentile of all amounts."""
-    totals = payments.agg(
-        F.count("*").alias("tx_count"),
-        F.min("amount").alias("min_amount"),
-        rounded_ratio(F.sum("amount"), F.count("amount"), MONEY).alias("avg_amount"),
-        F.max("amount").alias("max_amount"),
-    )
     cents = exact_percentiles(payments, [], to_cents("amount"), {"median": 0.5, "p95": 0.95})
-    return side_by_side([], totals, cents).select(
-        "tx_count",
-        "min_amount",
-        rounded_ratio("median", F.lit(100), MONEY).alias("median_amount"),
-        "avg_amount",
-        rounded_ratio("p95", F.lit(100), MONEY).alias("p95_amount"),
-        "max_amount",
+    hundred = F.lit(100)
+    return cents.select(
+        F.col("row_count").alias("tx_count"),
+        from_cents("least").alias("min_amount"),
+        rounded_ratio("median", hundred, MONEY).alias("median_amount"),
+        rounded_ratio("total", hundred * F.col("value_count"), MONEY).alias("avg_amount"),
+        rounded_ratio("p95", hundred, MONEY).alias("p95_amount"),
+        from_cents("greatest").alias("max_amount"),
     )

@@ -47,11 +47,9 @@ def over_daily_limit(
     acquirers = partners.where(
         (F.col("contract_status") == "active") & (F.col("partnership_type") == "acquirer")
     ).select("institution_code", F.col("id").alias("partner_id"), "partner_name")
-    served = (
-        institutions.where(F.col("active") & (F.col("settlement_window") == settlement_window))
-        .select("institution_code", "institution_name", "settlement_window")
-        .join(acquirers, "institution_code")
-    )
+    served = institutions.where(
+        F.col("active") & (F.col("settlement_window") == settlement_window)
+    ).select("institution_code", "institution_name", "settlement_window")
     active = accounts.where(F.col("status") == "active").select(
         F.col("id").alias("account_id"), "user_id", "institution_code", "balance"
     )
@@ -59,6 +57,7 @@ def over_daily_limit(
         active = active.where(F.col("institution_code") == institution)
     over = (
         active.join(served, "institution_code")
+        .join(acquirers, "institution_code")
         .join(limits.select("account_id", "daily_limit"), "account_id")
         .where(F.col("balance") > F.col("daily_limit"))
     )

@@ -59,6 +59,13 @@ def settlement_window_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def institution_setting_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments beyond an institution's daily cap, on a rail it lacks, or while it is inactive."""
+    return settlement.setting_breaches(
+        read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "institutions")
+    )
+
+
 def pix_success_vs_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pix success per institution, and its change against the same hour yesterday."""
     return live.success_vs_yesterday(

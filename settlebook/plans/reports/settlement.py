@@ -60,12 +60,11 @@ def latency_percentiles(
     """Each institution's exact 95th and 99th percentile of settlement time within the span."""
     key = ["source_institution"]
     settled = trailing(payments, span, as_of).where(F.col("status") == "settled")
-    counts = settled.groupBy(*key).agg(F.count("*").alias("settled_count"))
     micros = exact_percentiles(settled, key, _latency(), LATENCY_PERCENTILES)
     second = F.lit(MICROS_PER_SECOND)
-    return counts.join(micros, key, "left").select(
+    return micros.select(
         *key,
-        "settled_count",
+        F.col("row_count").alias("settled_count"),
         *(rounded_ratio(name, second, TENTHS).alias(name) for name in LATENCY_PERCENTILES),
     )
 
@@ -73,7 +72,7 @@ def latency_percentiles(
 def daily_percentiles(payments: DataFrame) -> DataFrame:
     """The exact 95th and 99th percentile of settlement time per day and institution."""
     key = ["day", "source_institution"]
-    settled = payments.where(F.col("status") == "settled").withColumn("day", utc_day("created_at"))
+    settled = payments.where(_is_timed_settlement()).withColumn("day", utc_day("created_at"))
     return exact_percentiles(settled, key, _latency(), LATENCY_PERCENTILES).select(
         *key,
         F.col("value_count").alias("settled_count"),
@@ -105,7 +104,7 @@ def window_breaches(
     pending = F.col("status") == "pending"
     until = F.when(pending, F.lit(today)).otherwise(utc_day("settled_at"))
     by_age = (
-        payments.where(pending | ((F.col("status") == "settled") & F.col("settled_at").isNotNull()))
+        payments.where(pending | _is_timed_settlement())
         .groupBy(
             F.col("source_institution").alias("institution_code"),
             "status",
@@ -129,5 +128,27 @@ def window_breaches(
     )
 
 
+def setting_breaches(payments: DataFrame, institutions: DataFrame) -> DataFrame:
+    """The days on which an institution sent payments that its own settings do not allow."""
+    days = payments.groupBy(
+        F.col("source_institution").alias("institution_code"), utc_day("created_at").alias("day")
+    ).agg(F.count("*").alias("tx_count"), F.count_if(F.col("type") == "pix").alias("pix_count"))
+    breaches = {
+        "over_daily_cap": F.greatest(F.col("tx_count") - F.col("max_tx_per_day"), F.lit(0)),
+        "unsupported_pix": F.when(F.col("supports_pix"), 0).otherwise(F.col("pix_count")),
+        "sent_while_inactive": F.when(F.col("active"), 0).otherwise(F.col("tx_count")),
+    }
+    return (
+        days.join(institutions, "institution_code")
+        .withColumns(breaches)
+        .where(F.greatest(*breaches) > 0)
+        .select("institution_code", "day", "tx_count", *breaches)
+    )
+
+
+def _is_timed_settlement() -> Column:
+    return (F.col("status") == "settled") & F.isnotnull("settled_at")
+
+
 def _latency() -> Column:
     return micros_between("created_at", "settled_at")

@@ -26,6 +26,7 @@ from settlebook.plans.rollups.refresh import (
     RefreshPolicy,
     rebuild,
     rebuild_all,
+    refresh_changed_days,
     refresh_recent,
 )
 from settlebook.plans.versions.history import current
@@ -64,6 +65,15 @@ def refresh_daily_rollup(
     return _refreshed(DAILY_SETTLEMENT, versions, policy, age=3 * DAY)
 
 
+def refresh_rollup_by_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly rollup that was built a day ago, made exact by recomputing the changed days."""
+    versions, warehouse = read_table(spark, data_dir, "payment_versions"), Warehouse.scratch(spark)
+    built_at = newest(versions, "loaded_at") - DAY
+    table = rebuild(warehouse, HOURLY_VOLUME, current(versions, loaded_by=built_at))
+    refresh_changed_days(warehouse, HOURLY_VOLUME, versions, loaded_after=built_at)
+    return table.rows()
+
+
 def rollup_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, mean and 95th percentile of amounts per day, institution and type."""
     return readers.daily_figures(stored(DAILY_SUMMARY, _current_payments(spark, data_dir)))

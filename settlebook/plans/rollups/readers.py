@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from settlebook.functions.exact import CENT, mean_of, money_sum, rounded_ratio
+from settlebook.functions.exact import from_cents, mean_of, money_sum, rounded_ratio
 from settlebook.functions.times import MICROS_PER_SECOND
 from settlebook.model import MONEY
 from settlebook.plans.reports.names import with_institution
@@ -20,7 +20,7 @@ def merge_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     return summaries.groupBy(*by).agg(
         F.sum("tx_count").alias("tx_count"),
         money_sum("total_amount").alias("total_amount"),
-        (p95_cents * F.lit(CENT)).cast(MONEY).alias("p95_amount"),
+        from_cents(p95_cents).alias("p95_amount"),
     )
 
 

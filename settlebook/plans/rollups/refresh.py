@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from settlebook.functions.times import utc_day
 from settlebook.instants import DAY, HOUR, ceil_instant, floor_instant, midnight
 from settlebook.operators.ranges import in_range
 from settlebook.plans.rollups.definitions import Rollup
+from settlebook.plans.versions.history import current
 from settlebook.session import for_each
 from settlebook.sources.warehouse import Table, Warehouse
 
@@ -84,3 +86,17 @@ def refresh_days(
     span = in_range(payments, midnight(min(days)), midnight(max(days)) + DAY)
     fresh = rollup.aggregate(span.where(utc_day("created_at").isin(list(days))))
     table.replace(kept.unionByName(fresh), months)
+
+
+def refresh_changed_days(
+    warehouse: Warehouse, rollup: Rollup, versions: DataFrame, loaded_after: datetime
+) -> list[date]:
+    """Recompute every day that has gained a version since a load time, and return those days.
+
+    A policy window misses changes that come later than it reaches. This follows the changes
+    themselves, so the rollup is exact again however old their days are.
+    """
+    changes = versions.where(F.col("loaded_at") > loaded_after)
+    days = sorted(day for (day,) in changes.select(utc_day("created_at")).distinct().collect())
+    refresh_days(warehouse, rollup, current(versions), days)
+    return days

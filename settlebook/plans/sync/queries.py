@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum
 from settlebook.functions.times import utc_day
-from settlebook.instants import DAY, now
+from settlebook.instants import DAY, TICK, now
 from settlebook.model import PAYMENT_KEY, VERSION_ORDER
 from settlebook.operators.combine import side_by_side
-from settlebook.operators.ranges import in_range, newest, trailing
+from settlebook.operators.ranges import in_range, newest
 from settlebook.plans.sync.dead_letters import open_letters, replay_dead_letters, to_dead_letters
 from settlebook.plans.sync.drain import has_converged, next_batch, sync_once, write_batch
 from settlebook.plans.sync.institutions import refresh_institutions
@@ -104,7 +104,7 @@ def sync_lookback_repair(
     target = Warehouse.scratch(spark).load(data_dir, PAYMENT_VERSIONS)[PAYMENT_VERSIONS]
     as_of = newest(source)
     repairs = repair_recent(source, target, lookback, as_of)
-    repaired = current(trailing(target.read(), lookback, as_of).drop("month"))
+    repaired = current(target.between(as_of - lookback, as_of + TICK))
     return repairs.join(repaired.select(*PAYMENT_KEY, "status", "settled_at"), list(PAYMENT_KEY))
 
 

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.instants import DAY
+from settlebook.instants import DAY, TICK
 from settlebook.model import PAYMENT_KEY
 from settlebook.operators.ranges import newest, trailing
 from settlebook.plans.sync.dead_letters import is_valid
@@ -33,13 +33,10 @@ def repair_recent(
     """
     as_of = as_of or newest(source)
     wanted = as_versions(trailing(source, lookback, as_of).where(is_valid()))
-    recent = trailing(target.read(), lookback, as_of).select(*target.spec.schema.names)
-    held = current(recent).select(
+    held = current(target.between(as_of - lookback, as_of + TICK)).select(
         *PAYMENT_KEY, F.struct("status", "settled_at", "version").alias("held")
     )
-    agrees = F.col("held.status").eqNullSafe(F.col("status")) & F.col("held.settled_at").eqNullSafe(
-        F.col("settled_at")
-    )
+    agrees = F.struct("held.status", "held.settled_at") == F.struct("status", "settled_at")
     repairs = (
         wanted.join(held, list(PAYMENT_KEY), "left")
         .where(~agrees)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 class Folder:
-    """A folder that can be listed and added to. Nothing can be removed through it."""
+    """A folder that can be listed and added to. What it already holds cannot be removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -48,8 +49,11 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Add a small text file that appears whole or not at all. It must not exist yet."""
+    def create_text(self, name: str, text: str) -> Callable[[], None]:
+        """Add a small text file that appears whole or not at all. It must not exist yet.
+
+        Returns a function that removes this very file again.
+        """
         system, path = self._open(name)
         _, draft = self._open(f".{uuid.uuid4().hex}")
         stream = system.create(draft, False)
@@ -60,6 +64,7 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
+        return lambda: system.delete(path, False)
 
     def new_child(self, label: str) -> OwnFolder:
         """A place for a new folder inside this one."""
@@ -89,17 +94,17 @@ class OwnFolder(Folder):
         system.deleteOnExit(path)
 
 
-_scratch_of_run: dict[str, OwnFolder] = {}
+_scratch_of_run: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder that all executors can reach and that lasts as long as the application."""
     shared = _shared_path(spark)
-    run_folder = _scratch_of_run.get(shared)
-    if run_folder is None:
-        run_folder = _scratch_of_run[shared] = Folder(spark, shared).new_child("settlebook")
+    if shared not in _scratch_of_run:
+        run_folder = Folder(spark, shared).new_child("settlebook")
         run_folder.remove_at_exit()
-    return Folder(spark, run_folder.path).new_child(label)
+        _scratch_of_run[shared] = run_folder.path
+    return Folder(spark, _scratch_of_run[shared]).new_child(label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -12,13 +12,47 @@ from settlebook.model import SCHEMAS
 from settlebook.session import apply_defaults
 from settlebook.sources.folders import materialize
 
+# The column by whose ranges a large database table is read in parallel.
+SPLIT_COLUMNS = {
+    "payments": "created_at",
+    "payment_versions": "created_at",
+    "reconciliation_lines": "reconciled_at",
+    "accounts": "created_at",
+    "legacy_users": "id",
+    "legacy_accounts": "id",
+    "account_limits": "account_id",
+    "job_runs": "started_at",
+}
+DATABASE_CONNECTIONS = 32
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `<data_dir>/<name>.parquet`, which may be a file or a folder of files."""
+    """The input table `<data_dir>/<name>.parquet`, which may be a file or a folder of files.
+
+    If `data_dir` is a JDBC address, the table of that name is read from the database instead.
+    """
     apply_defaults(spark)
+    if str(data_dir).startswith("jdbc:"):
+        return read_database_table(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_database_table(
+    spark: SparkSession, url: str, name: str, connections: int = DATABASE_CONNECTIONS
+) -> DataFrame:
+    """An input table from a database. Filters and column choices are passed on to it."""
+    options = {"url": url, "fetchsize": 10_000}
+    if column := SPLIT_COLUMNS.get(name):
+        bounds = f"SELECT min({column}) AS low, max({column}) AS high FROM {name}"
+        found = spark.read.load(format="jdbc", query=bounds, **options).toDF("low", "high")
+        low, high = found.selectExpr("string(low)", "string(high)").first()
+        if low is not None:
+            options.update(
+                partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=connections
+            )
+    return conform(spark.read.load(format="jdbc", dbtable=name, **options), SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several input tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
@@ -52,9 +86,8 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns of the rows, in the declared order and types."""
     found = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *(f.name if found.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType) for f in schema)
-    )
+    casts = {f.name: F.col(f.name).cast(f.dataType) for f in schema if found[f.name] != f.dataType}
+    return (rows.withColumns(casts) if casts else rows).select(schema.names)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

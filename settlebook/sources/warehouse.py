@@ -14,6 +14,7 @@ Several jobs may append to a table. A rewrite is refused if its partitions chang
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
@@ -22,7 +23,7 @@ from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from settlebook.errors import ConcurrentWriteError
 from settlebook.functions import ColumnOrName
@@ -34,6 +35,10 @@ from settlebook.session import apply_defaults, for_each
 from settlebook.sources.folders import Folder, OwnFolder, scratch_folder
 from settlebook.sources.inputs import conform, literal_rows, read_table
 
+LISTS = "_published"
+# A long-lived job keeps this many of the folder lists that it has published.
+LISTS_KEPT = 50
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -58,12 +63,10 @@ class TableSpec:
         """The first day of the partition that holds a day."""
         return day if self.period == "day" else day.replace(day=1)
 
-    def stored_schema(self) -> StructType:
-        """The declared columns, followed by the partition column if there is one."""
-        if self.period is None:
-            return self.schema
-        partition = StructField(self.period, DATE, metadata={PARTITION_OF: self.time_column})
-        return StructType([*self.schema, partition])
+    def partitions_between(self, start: datetime, end: datetime) -> set[date]:
+        """The partitions that [start, end) touches."""
+        first, last = start.astimezone(UTC).date(), (end - TICK).astimezone(UTC).date()
+        return {self.partition_of(first + n * DAY) for n in range((last - first).days + 1)}
 
 
 @dataclass(frozen=True)
@@ -116,6 +119,14 @@ class _Published:
     folders: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, table: Folder) -> _Published:
+        names = [name for name in (table / LISTS).names() if name.endswith(".json")]
+        if not names:
+            return cls()
+        state = json.loads((table / LISTS).read_text(names[-1]))
+        return cls(int(names[-1].removesuffix(".json")), **state)
+
 
 class Table:
     """A stored table. It exists, empty and with its declared schema, before the first write."""
@@ -125,6 +136,7 @@ class Table:
         self.folder = folder
         self.spec = spec
         self._written_here: dict[str, OwnFolder] = {}
+        self._own_lists: list[Callable[[], None]] = []
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows published so far, with the partition column, from all or some partitions."""
@@ -132,7 +144,13 @@ class Table:
 
     def rows(self, partitions: Collection[date] | None = None) -> DataFrame:
         """Like `read`, with the declared columns only."""
-        return self.read(partitions).select(*self.spec.schema.names)
+        rows = self.read(partitions)
+        return rows.drop(self.spec.period) if self.spec.period else rows
+
+    def between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows of [start, end). Other partitions are not even listed."""
+        rows = self.rows(self.spec.partitions_between(start, end))
+        return in_range(rows, start, end, self.spec.time_column)
 
     def partitions(self) -> list[date]:
         """The partitions that hold rows, oldest first."""
@@ -143,6 +161,11 @@ class Table:
         folders = self._published().folders
         return _partitions_in(name for name in folders if not name.startswith(f"write={label}-"))
 
+    def fragmented(self) -> list[date]:
+        """The partitions whose rows came from several writes."""
+        writes = Counter(map(_partition_text, self._published().folders))
+        return sorted(date.fromisoformat(text) for text, count in writes.items() if count > 1)
+
     def partitions_of(self, rows: DataFrame) -> list[date]:
         """The partitions to which some rows belong. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(self.spec.partition()).distinct().collect())
@@ -178,8 +201,7 @@ class Table:
 
     def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> Table:
         """Put rows in place of those in [start, end), rewriting only the partitions it touches."""
-        first, last = start.astimezone(UTC).date(), (end - TICK).astimezone(UTC).date()
-        touched = {self.spec.partition_of(first + n * DAY) for n in range((last - first).days + 1)}
+        touched = self.spec.partitions_between(start, end)
         stored, time = self.read(touched), self.spec.time_column
         kept = in_range(stored, None, start, time).unionByName(in_range(stored, end, None, time))
         columns = self.spec.schema.names
@@ -214,27 +236,20 @@ class Table:
         parts = [name for name in target.names() if "=" in name] if spec.period else [""]
         folders = tuple(f"{target.name}/{part}" for part in parts)
         self._written_here.update(dict.fromkeys(folders, target))
+        if not folders:
+            target.remove()
         return Draft(self, folders, based_on)
 
     def reclaim(self) -> None:
         """Remove the folders that this run wrote and that the table no longer uses.
 
         DataFrames that were read before those folders were retired stop working. Folders from
-        earlier runs are never removed; `unused_folders` lists them.
+        earlier runs are never removed; `Warehouse.unused_folders` lists them.
         """
         for name in self._written_here.keys() - self._published().folders:
-            self._written_here.pop(name).remove(name.partition("/")[2])
-
-    def unused_folders(self) -> list[str]:
-        """The paths that hold retired or never published rows, for the storage owner to clear."""
-        found = set()
-        for write in self.folder.names():
-            if write.startswith("write="):
-                parts = (self.folder / write).names()
-                parts = [name for name in parts if "=" in name] if self.spec.period else [""]
-                found.update(f"{write}/{part}" for part in parts)
-        unused = found.difference(self._published().folders)
-        return [(self.folder / name).path for name in sorted(unused)]
+            write = self._written_here.pop(name)
+            in_use = write in self._written_here.values()
+            write.remove(name.partition("/")[2] if in_use else "")
 
     def _publish(self, draft: Draft, replacing: Collection[date] | None) -> None:
         while True:
@@ -245,26 +260,28 @@ class Table:
             kept = [name for name in last.folders if name not in retired]
             state = {"folders": [*kept, *draft.folders], "notes": {**last.notes, **draft.notes}}
             with suppress(FileExistsError):
-                self._log().create_text(f"{last.number + 1:010d}.json", json.dumps(state, indent=0))
-                return
-
-    def _log(self) -> Folder:
-        return self.folder / "_published"
+                name, text = f"{last.number + 1:010d}.json", json.dumps(state, indent=0)
+                self._own_lists.append((self.folder / LISTS).create_text(name, text))
+                break
+        if len(self._own_lists) > LISTS_KEPT:
+            remove_oldest = self._own_lists.pop(0)
+            remove_oldest()
 
     def _published(self) -> _Published:
-        names = [name for name in self._log().names() if name.endswith(".json")]
-        if not names:
-            return _Published()
-        state = json.loads(self._log().read_text(names[-1]))
-        return _Published(int(names[-1].removesuffix(".json")), **state)
+        return _Published.of(self.folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = self.spec.stored_schema()
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema_of(schema, write=TEXT))
-        paths = [(self.folder / name).path for name in folders]
-        return reader.option("basePath", self.folder.path).parquet(*paths).drop("write")
+        spec = self.spec
+        schema = schema_of(spec.schema, **{spec.period: DATE}) if spec.period else spec.schema
+        if folders:
+            reader = self.spark.read.schema(schema_of(schema, write=TEXT))
+            paths = [(self.folder / name).path for name in folders]
+            rows = reader.option("basePath", self.folder.path).parquet(*paths).drop("write")
+        else:
+            rows = literal_rows(self.spark, [], schema)
+        if spec.period:
+            rows = rows.withMetadata(spec.period, {PARTITION_OF: spec.time_column})
+        return rows
 
 
 class Warehouse:
@@ -298,6 +315,19 @@ class Warehouse:
         for table in self._tables.values():
             table.reclaim()
 
+    def unused_folders(self) -> list[str]:
+        """The paths with retired or never published rows, for the storage's owner to clear.
+
+        The list is safe to act on only if no job was writing while it was made.
+        """
+        unused = []
+        for table in (self.folder / name for name in self.folder.names()):
+            used = set(_Published.of(table).folders)
+            for write in (table / name for name in table.names() if name.startswith("write=")):
+                parts = [name for name in write.names() if "=" in name] or [""]
+                unused += [(write / p).path for p in parts if f"{write.name}/{p}" not in used]
+        return unused
+
 
 def _partition_text(folder: str) -> str:
     return folder.rpartition("=")[2]

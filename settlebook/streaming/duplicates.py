@@ -8,7 +8,7 @@ from settlebook.functions.times import shifted, time_bucket
 from settlebook.model import PAYMENT_KEY, SCHEMAS, pick
 from settlebook.plans.fraud.duplicates import DUPLICATE_GAP, LOOKALIKE_KEY, repeats
 from settlebook.sources.warehouse import TableSpec, Write
-from settlebook.streaming.service import MicroBatch, StreamJob
+from settlebook.streaming.service import MicroBatch, StreamJob, keeping
 
 LOOKALIKE = pick(SCHEMAS["payments"], *PAYMENT_KEY, *LOOKALIKE_KEY)
 
@@ -23,7 +23,7 @@ def flag_duplicates(batch: MicroBatch) -> None:
     so a late payment also flags the stored one that follows it.
     """
     seen, flags = batch.warehouse[SEEN_PAYMENTS], batch.warehouse[DUPLICATE_FLAGS]
-    arrived = batch.rows.select(LOOKALIKE.names)
+    arrived = batch.rows
     near = F.array(*(shifted("created_at", step * DUPLICATE_GAP) for step in (-1, 0, 1)))
     around = arrived.select(*LOOKALIKE_KEY, F.explode(near).alias("created_at"))
     days = seen.partitions_of(around)
@@ -36,4 +36,6 @@ def flag_duplicates(batch: MicroBatch) -> None:
     batch.commit(Write(flags, new_flags), Write(seen, arrived))
 
 
-FLAG_DUPLICATES = StreamJob("duplicate_flags", flag_duplicates)
+FLAG_DUPLICATES = StreamJob(
+    "duplicate_flags", ("payments",), flag_duplicates, keeping(*LOOKALIKE.names)
+)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,29 +30,26 @@ ARRIVAL_ORDER = {
 }
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    job: StreamJob,
-    *tables: str,
-    prepare: Callable[..., DataFrame] = lambda stream: stream,
-) -> Warehouse:
+def replay(job: StreamJob, spark: SparkSession, data_dir: str) -> Warehouse:
     """Deliver whole tables to a job in several parts, and return the warehouse it has filled.
 
     The job is stopped after each delivery and resumes from its stored progress for the next.
     """
     warehouse = Warehouse.scratch(spark)
-    feeds = [Feed(scratch_folder(spark, name), SCHEMAS[name]) for name in tables]
-    parts = [time_slices(read_table(spark, data_dir, n), DELIVERIES, ARRIVAL_ORDER[n]) for n in tables]
+    feeds = [Feed(scratch_folder(spark, name), SCHEMAS[name]) for name in job.inputs]
+    parts = [
+        time_slices(read_table(spark, data_dir, name), DELIVERIES, ARRIVAL_ORDER[name])
+        for name in job.inputs
+    ]
     for delivery in zip(*parts):
         together(spark, *(partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)))
-        job.drain(prepare(*(feed.stream() for feed in feeds)), warehouse)
+        job.drain(warehouse, *(feed.stream() for feed in feeds))
     return warehouse
 
 
 def sync_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the streaming sync put each payment: in the analytical table or the dead letters."""
-    warehouse = replay(spark, data_dir, sync.CONTINUOUS_SYNC, "payments")
+    warehouse = replay(sync.CONTINUOUS_SYNC, spark, data_dir)
     written = warehouse[PAYMENT_VERSIONS].rows().withColumn("outcome", F.lit("written"))
     letters = warehouse[DEAD_LETTERS].rows().select(payment_in_payload().alias("payment"))
     rejected = letters.select("payment.*", F.lit("dead_letter").alias("outcome"))
@@ -64,49 +60,47 @@ def sync_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rollup as the stream of payments leaves it, the open hour included."""
-    warehouse = replay(spark, data_dir, rollups.LIVE_HOURLY_VOLUME, "payments")
+    warehouse = replay(rollups.LIVE_HOURLY_VOLUME, spark, data_dir)
     return warehouse[HOURLY_VOLUME.spec].rows()
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that the stream of payments has closed, each published once after three days."""
-    job, closing = windows.PUBLISH_CLOSED_HOURS, windows.closed_hours
-    return replay(spark, data_dir, job, "payments", prepare=closing)[windows.CLOSED_HOURS].rows()
+    return replay(windows.PUBLISH_CLOSED_HOURS, spark, data_dir)[windows.CLOSED_HOURS].rows()
 
 
 def stream_funnel_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel of all inserted versions, merged from the batches' partial figures."""
-    warehouse = replay(spark, data_dir, rollups.LIVE_FUNNEL, "payment_versions")
+    warehouse = replay(rollups.LIVE_FUNNEL, spark, data_dir)
     return funnel_trend(warehouse[STATUS_FUNNEL.spec].rows())
 
 
 def stream_pix_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pix success per institution, kept exact while statuses change."""
-    warehouse = replay(spark, data_dir, rollups.LIVE_PIX_SUCCESS, "payment_versions")
+    warehouse = replay(rollups.LIVE_PIX_SUCCESS, spark, data_dir)
     return rollups.pix_success(warehouse, read_table(spark, data_dir, "institutions"))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change in the stream of versions exactly once."""
-    warehouse = replay(spark, data_dir, versions.DROP_REDELIVERIES, "payment_versions")
+    warehouse = replay(versions.DROP_REDELIVERIES, spark, data_dir)
     changes = warehouse[versions.PAYMENT_CHANGES].rows()
     return changes.select(*versions.CHANGE_KEY, "amount", "loaded_at")
 
 
 def stream_upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current payments into which the stream of versions was merged."""
-    warehouse = replay(spark, data_dir, versions.UPSERT_CURRENT, "payment_versions")
+    warehouse = replay(versions.UPSERT_CURRENT, spark, data_dir)
     return warehouse[versions.CURRENT_PAYMENTS].rows()
 
 
 def stream_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that were flagged as suspected duplicates on arrival."""
-    warehouse = replay(spark, data_dir, duplicates.FLAG_DUPLICATES, "payments")
+    warehouse = replay(duplicates.FLAG_DUPLICATES, spark, data_dir)
     return warehouse[duplicates.DUPLICATE_FLAGS].rows()
 
 
 def stream_intraday_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmations that met their payment within a day, with the difference."""
-    job, sides = reconciliation.INTRADAY_RECONCILIATION, ("payments", "reconciliation_lines")
-    warehouse = replay(spark, data_dir, job, *sides, prepare=reconciliation.both_sides)
+    warehouse = replay(reconciliation.INTRADAY_RECONCILIATION, spark, data_dir)
     return warehouse[reconciliation.INTRADAY_MATCHES].rows().drop("transaction_created_at")

@@ -93,4 +93,6 @@ def _matched(lines: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-INTRADAY_RECONCILIATION = StreamJob("intraday_matches", match_confirmations)
+INTRADAY_RECONCILIATION = StreamJob(
+    "intraday_matches", ("payments", "reconciliation_lines"), match_confirmations, both_sides
+)

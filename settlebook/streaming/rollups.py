@@ -20,7 +20,7 @@ from settlebook.model import (
 from settlebook.plans.reports.names import with_institution
 from settlebook.plans.rollups.definitions import HOURLY_VOLUME, STATUS_FUNNEL
 from settlebook.sources.warehouse import TableSpec, Warehouse, Write
-from settlebook.streaming.service import MicroBatch, StreamJob
+from settlebook.streaming.service import MicroBatch, StreamJob, keeping
 from settlebook.streaming.versions import stored_matches
 
 SUCCESS_KEY = ("source_institution", "bucket")
@@ -71,8 +71,7 @@ def correct_pix_success(batch: MicroBatch) -> None:
 
     The former row is counted out and the present one in. Both tables are only appended to.
     """
-    seen = batch.warehouse[SEEN_VERSIONS]
-    arrived = batch.rows.select(SEEN_VERSIONS.schema.names)
+    seen, arrived = batch.warehouse[SEEN_VERSIONS], batch.rows
     known = stored_matches(seen, arrived, PAYMENT_KEY).withColumn("known", F.lit(True))
     state = F.struct(*VERSION_ORDER, "source_institution", "type", "status")
     former = F.max(F.when(F.col("known"), state)).withField("sign", F.lit(-1))
@@ -112,6 +111,18 @@ def pix_success(warehouse: Warehouse, institutions: DataFrame) -> DataFrame:
     )
 
 
-LIVE_HOURLY_VOLUME = StreamJob("hourly_volume", add_to_hourly_volume)
-LIVE_FUNNEL = StreamJob("status_funnel", add_to_funnel)
-LIVE_PIX_SUCCESS = StreamJob("pix_success", correct_pix_success)
+LIVE_HOURLY_VOLUME = StreamJob(
+    "hourly_volume",
+    ("payments",),
+    add_to_hourly_volume,
+    keeping("created_at", "type", "status", "amount"),
+)
+LIVE_FUNNEL = StreamJob(
+    "status_funnel",
+    ("payment_versions",),
+    add_to_funnel,
+    keeping("created_at", "settled_at", "type", "status", "amount"),
+)
+LIVE_PIX_SUCCESS = StreamJob(
+    "pix_success", ("payment_versions",), correct_pix_success, keeping(*SEEN_VERSIONS.schema.names)
+)

@@ -9,12 +9,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from settlebook.functions.times import interval
 from settlebook.instants import SECOND
 from settlebook.sources.warehouse import Table, Warehouse, Write, commit
 
 POLL_INTERVAL = 10 * SECOND
 
 
+def keeping(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    """A `prepare` function that narrows a stream to some columns."""
+    return lambda stream: stream.select(*columns)
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one trigger. After a stop, Spark repeats the last batch under its number."""
@@ -44,25 +50,31 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """What to do with each batch. Progress is kept in the warehouse under the job's name."""
+    """A job on the streams of some input tables. Its progress is kept under its name.
+
+    `prepare` turns those streams into the one whose batches `step` receives. It is the place to
+    drop columns, as Spark cannot prune them once a batch has been cut.
+    """
 
     name: str
+    inputs: tuple[str, ...]
     step: Callable[[MicroBatch], None]
+    prepare: Callable[..., DataFrame] = keeping("*")
 
     def start(
-        self, stream: DataFrame, warehouse: Warehouse, poll: timedelta | None = POLL_INTERVAL
+        self, warehouse: Warehouse, *streams: DataFrame, poll: timedelta | None = POLL_INTERVAL
     ) -> StreamingQuery:
         """Go on from the stored progress: at every `poll`, or with None until nothing is left."""
 
         def process(rows: DataFrame, number: int) -> None:
             self.step(MicroBatch(self.name, number, rows, warehouse))
 
-        progress = warehouse.folder / "_progress" / self.name
-        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress.path)
+        writer = self.prepare(*streams).writeStream.foreachBatch(process)
+        writer.option("checkpointLocation", (warehouse.folder / "_progress" / self.name).path)
         if poll is None:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{poll.total_seconds()} seconds").start()
+        return writer.trigger(processingTime=interval(poll)).start()
 
-    def drain(self, stream: DataFrame, warehouse: Warehouse) -> None:
+    def drain(self, warehouse: Warehouse, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        self.start(stream, warehouse, poll=None).awaitTermination()
+        self.start(warehouse, *streams, poll=None).awaitTermination()

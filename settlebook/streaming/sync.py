@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from settlebook.model import PAYMENT_CORE
 from settlebook.plans.sync.dead_letters import is_valid, to_dead_letters
 from settlebook.plans.sync.runlog import FACT_SYNC, logged_failure
 from settlebook.plans.versions.store import as_versions, versions_write
 from settlebook.sources.warehouse import Write
-from settlebook.streaming.service import MicroBatch, StreamJob
+from settlebook.streaming.service import MicroBatch, StreamJob, keeping
 from settlebook.tables import DEAD_LETTERS, JOB_RUNS, PAYMENT_VERSIONS
 
 
@@ -28,4 +29,4 @@ def copy_payments(batch: MicroBatch) -> None:
         batch.commit(Write(warehouse[JOB_RUNS], run.record(warehouse.spark)))
 
 
-CONTINUOUS_SYNC = StreamJob("sync", copy_payments)
+CONTINUOUS_SYNC = StreamJob("sync", ("payments",), copy_payments, keeping(*PAYMENT_CORE.names))

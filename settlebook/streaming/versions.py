@@ -47,5 +47,5 @@ def upsert_current(batch: MicroBatch) -> None:
     batch.commit(Write(table, current(table.rows(days).unionByName(batch.rows)), replacing=days))
 
 
-DROP_REDELIVERIES = StreamJob("payment_changes", append_new_changes)
-UPSERT_CURRENT = StreamJob("current_payments", upsert_current)
+DROP_REDELIVERIES = StreamJob("payment_changes", ("payment_versions",), append_new_changes)
+UPSERT_CURRENT = StreamJob("current_payments", ("payment_versions",), upsert_current)

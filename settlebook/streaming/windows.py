@@ -1,4 +1,4 @@
-"""Streaming operators with event-time watermarks. Their state is bounded, and so is their memory."""
+"""Streaming operators with event-time watermarks, which bound state by giving up on stragglers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum
-from settlebook.instants import SECOND
+from settlebook.functions.times import interval
 from settlebook.plans.rollups.definitions import HOURLY_VOLUME
 from settlebook.plans.rollups.refresh import HOURLY_POLICY
 from settlebook.sources.warehouse import TableSpec, Write
@@ -27,7 +27,7 @@ def closed_hours(payments: DataFrame, lateness: timedelta = HOURLY_POLICY.start_
     counted; Spark reports such rows in the query's progress as `numRowsDroppedByWatermark`.
     """
     return (
-        payments.withWatermark("created_at", _interval(lateness))
+        payments.withWatermark("created_at", interval(lateness))
         .groupBy(F.window("created_at", "1 hour"), "type", "status")
         .agg(F.count("*").alias("tx_count"), money_sum("amount").alias("total_amount"))
         .select(F.col("window.start").alias("bucket"), "type", "status", "tx_count", "total_amount")
@@ -36,7 +36,7 @@ def closed_hours(payments: DataFrame, lateness: timedelta = HOURLY_POLICY.start_
 
 def first_deliveries(versions: DataFrame, horizon: timedelta) -> DataFrame:
     """The stream of versions without the repeats that were loaded within `horizon` of the first."""
-    watermarked = versions.withWatermark("loaded_at", _interval(horizon))
+    watermarked = versions.withWatermark("loaded_at", interval(horizon))
     return watermarked.dropDuplicatesWithinWatermark(list(CHANGE_KEY))
 
 
@@ -45,8 +45,4 @@ def append_closed_hours(batch: MicroBatch) -> None:
     batch.commit(Write(batch.warehouse[CLOSED_HOURS], batch.rows))
 
 
-def _interval(length: timedelta) -> str:
-    return f"{length // SECOND} seconds"
-
-
-PUBLISH_CLOSED_HOURS = StreamJob("closed_hours", append_closed_hours)
+PUBLISH_CLOSED_HOURS = StreamJob("closed_hours", ("payments",), append_closed_hours, closed_hours)
