@@ -11,3 +11,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(**columns: Column) -> Column:
+    """Named columns for a `select`, which a later filter reads and does not compute again.
+
+    Spark copies a plain column's expression into every filter that mentions it. That multiplies
+    the cost of parsing; the output of a generator is left alone.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

@@ -23,8 +23,9 @@ def digits_of(text: ColumnOrName) -> Column:
 
 def derived_uuid(*parts: ColumnOrName) -> Column:
     """A UUID-shaped id that depends on its parts alone, so a retried task makes the same one."""
-    digest = F.sha2(F.concat_ws("\t", *(as_column(part).cast("string") for part in parts)), 256)
-    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    digest = F.md5(F.concat_ws("\t", *(as_column(part).cast("string") for part in parts)))
+    groups = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
+    return F.concat_ws("-", *(F.substring(digest, start, length) for start, length in groups))
 
 
 def row_hash(columns: Iterable[str]) -> Column:

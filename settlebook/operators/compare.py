@@ -7,8 +7,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.errors import verify_equal
 from settlebook.functions.exact import count_sum, wide_sum
 from settlebook.functions.text import row_hash
+from settlebook.session import for_each
 
 
 class Fingerprint(NamedTuple):
@@ -32,6 +34,12 @@ def fingerprint(rows: DataFrame) -> Fingerprint:
     return fingerprints(rows, F.lit(True)).get(True, Fingerprint(0, f"{0:016x}"))
 
 
+def verify_same_rows(what: str, found: DataFrame, expected: DataFrame) -> None:
+    """Raise VerificationError unless the fingerprints agree on the columns of `expected`."""
+    sides = [found.select(expected.columns), expected]
+    verify_equal(what, *for_each(found.sparkSession, fingerprint, sides))
+
+
 def same_columns(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables have the same column names and types, in the same order."""
     return left.dtypes == right.dtypes

@@ -16,6 +16,8 @@ from settlebook.sources.folders import materialize
 
 # Rows of one key and time slot that a single task may pair up, which makes a million pairs.
 PAIRED_ROWS_PER_TASK = 1_000
+# Longer slots shuffle fewer rows twice, shorter ones compare fewer rows in vain.
+GAPS_PER_SLOT = 4
 
 
 def with_previous(
@@ -68,19 +70,17 @@ def close_pairs(
 
     `order` starts with the time column and tells which row of a pair comes first.
 
-    Time is cut into slots as long as the gap, and a row meets only its own slot and the next. All
-    rows of one slot are pairs, so the work is proportional to the result and not to the square of
-    a key's rows. A crowded slot is spread over many tasks.
+    Time is cut into slots of a few gaps. A row meets only its own slot and, if it lies within the
+    gap of that slot's end, the next. The work is thus proportional to the pairs found and not to
+    the square of a key's rows, and a crowded slot is spread over many tasks.
     """
-    time, width = order[0], max(gap, TICK)
-    slot = time_bucket(time, width)
+    time, width = order[0], max(GAPS_PER_SLOT * gap, TICK)
+    slot, cell = time_bucket(time, width), [*key, "_slot"]
+    slots_in_reach = F.array_distinct(F.array(slot, time_bucket(shifted(time, gap), width)))
     row = F.struct(*(name for name in rows.columns if name not in key))
-    cell = [*key, "_slot"]
+    firsts = rows.select(*key, F.explode(slots_in_reach).alias("_slot"), row.alias("first"))
     seconds = rows.select(*key, slot.alias("_slot"), row.alias("second"))
-    firsts = rows.select(
-        *key, F.explode(F.array(slot, shifted(slot, width))).alias("_slot"), row.alias("first")
-    )
-    first, second = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("first", "second"))
+    first, second = (F.struct(*(f"{side}.{n}" for n in order)) for side in ("first", "second"))
     crowded = HotKeys.of(seconds, cell, rows_per_task)
     if crowded:
         # Spark would merge these few input rows into one task, unaware of the pairs they make.

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.functions import computed_once
 from settlebook.functions.text import derived_uuid, first_broken
 from settlebook.model import INSTANT, MONEY, PAYMENT_TYPES, SCHEMAS, STATUSES, TEXT, pick, schema_of
 from settlebook.session import together
@@ -51,53 +52,47 @@ class LoadCounts(NamedTuple):
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each delivered line once, with its typed fields and the `reason` to refuse it, if any."""
-    fields = F.split("line", "\t", len(FIELDS) + 1)
-    raw = F.struct(
-        *(F.nullif(F.get("fields", n), F.lit(NULL_TEXT)).alias(f) for n, f in enumerate(FIELDS))
-    )
-    typed = (
-        lines.select(*PLACE, "line")
-        .distinct()
-        .withColumn("fields", fields)
-        .withColumn("raw", raw)
-        .select("*", "raw.*")
-        .withColumns(
-            {
-                "amount": _shaped("raw.amount", AMOUNT_SHAPE).try_cast(MONEY),
-                "created_at": _shaped("raw.created_at", TIME_SHAPE).try_cast(INSTANT),
-                "settled_at": _shaped("raw.settled_at", TIME_SHAPE).try_cast(INSTANT),
-            }
-        )
-    )
+    """The lines with their typed fields and the `reason` to refuse them, if any."""
+    raw = {name: F.nullif(F.get("fields", n), F.lit(NULL_TEXT)) for n, name in enumerate(FIELDS)}
+    typed = {
+        **raw,
+        "amount": _shaped(raw["amount"], AMOUNT_SHAPE).try_cast(MONEY),
+        "created_at": _shaped(raw["created_at"], TIME_SHAPE).try_cast(INSTANT),
+        "settled_at": _shaped(raw["settled_at"], TIME_SHAPE).try_cast(INSTANT),
+    }
     rules = {
         "field_count": F.size("fields") == len(FIELDS),
         "amount": F.col("amount") > 0,
         "status": F.col("status").isin(*STATUSES),
         "type": F.col("type").isin(*PAYMENT_TYPES),
         "created_at": F.isnotnull("created_at"),
-        "settled_at": F.isnotnull("settled_at") | F.isnull("raw.settled_at"),
+        "settled_at": F.isnotnull("settled_at") | raw["settled_at"].isNull(),
         "institution": F.isnotnull("source_institution") & F.isnotnull("destination_institution"),
     }
-    return typed.select(*PLACE, "line", *FIELDS, first_broken(rules).alias("reason"))
+    return (
+        lines.select(*PLACE, "line", computed_once(fields=F.split("line", "\t", len(FIELDS) + 1)))
+        .select("*", computed_once(**typed))
+        .select(*PLACE, "line", *FIELDS, first_broken(rules).alias("reason"))
+    )
 
 
 def store_accepted(parsed: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the loaded payments by the accepted lines.
+    """Replace the loaded payments by the accepted lines; a line delivered twice loads once.
 
-    Ids are derived from a line's place and text, so a rerun gives every payment the same ones.
+    Ids are derived from a line's place, so a rerun gives every payment the same ones.
     """
     generated = {
-        **{name: derived_uuid(F.lit(name), *PLACE, "line") for name in ("id", "external_id")},
+        **{name: derived_uuid(F.lit(name), *PLACE) for name in ("id", "external_id")},
         **{name: F.lit(value) for name, value in DEFAULTS.items()},
     }
-    accepted = parsed.where(F.isnull("reason")).withColumns(generated)
+    accepted = parsed.where(F.isnull("reason")).drop("line").distinct().withColumns(generated)
     return warehouse[LOADED_PAYMENTS].replace(accepted)
 
 
 def quarantine(parsed: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the quarantine by the refused lines, unchanged and with their reason."""
-    return warehouse[REJECTED_LINES].replace(parsed.where(F.isnotnull("reason")))
+    refused = parsed.where(F.isnotnull("reason")).drop(*FIELDS).distinct()
+    return warehouse[REJECTED_LINES].replace(refused)
 
 
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> LoadCounts:
@@ -117,5 +112,5 @@ def load_folder(folder: str, warehouse: Warehouse) -> LoadCounts:
     return load_lines(read_text_lines(warehouse.spark, folder), warehouse)
 
 
-def _shaped(field: str, shape: str) -> Column:
-    return F.when(F.col(field).rlike(shape), F.col(field))
+def _shaped(text: Column, shape: str) -> Column:
+    return F.when(text.rlike(shape), text)

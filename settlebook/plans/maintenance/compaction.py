@@ -7,11 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.errors import verify_equal
 from settlebook.instants import DAY
 from settlebook.model import DATE, LONG, schema_of
-from settlebook.operators.compare import fingerprint
-from settlebook.session import for_each
+from settlebook.operators.compare import verify_same_rows
 from settlebook.sources.inputs import literal_rows
 from settlebook.sources.warehouse import Table
 
@@ -48,8 +46,7 @@ def compact_days(table: Table, before: date) -> list[date]:
         rows = table.rows(days)
         clustered = ["type", "source_institution", F.desc("created_at")]
         draft = table.draft(rows, COMPACT, sort_by=clustered, compression="zstd")
-        sides = [draft.read().select(rows.columns), rows]
-        verify_equal("compacted rows", *for_each(table.spark, fingerprint, sides))
+        verify_same_rows("compacted rows", draft.read(), rows)
         draft.publish(replacing=days)
         table.reclaim()
     return days

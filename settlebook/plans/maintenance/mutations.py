@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.errors import verify_equal
 from settlebook.functions.documents import member
 from settlebook.model import BOOLEAN, PAYMENT_KEY
-from settlebook.operators.compare import fingerprint
+from settlebook.operators.compare import verify_same_rows
 from settlebook.plans.rollups.definitions import FACT_ROLLUPS, Rollup
 from settlebook.plans.rollups.refresh import refresh_days
 from settlebook.session import for_each
@@ -19,6 +18,8 @@ from settlebook.sources.warehouse import Table, Warehouse
 from settlebook.tables import PAYMENTS
 
 DRILL_MARKER = "incident_demo"
+# Up to this many keys (some 50 MB) go to every executor, and the days are rewritten unshuffled.
+MAX_BROADCAST_TARGETS = 500_000
 
 
 def update_payments(table: Table, targets: DataFrame, values: Mapping[str, Column]) -> list[date]:
@@ -28,21 +29,19 @@ def update_payments(table: Table, targets: DataFrame, values: Mapping[str, Colum
     are published only if they hold the same payments as before, and the same amounts unless those
     were to change.
     """
-    days = table.partitions_of(targets)
+    per_day = table.spread_of(targets)
+    days, few = sorted(per_day), sum(per_day.values()) <= MAX_BROADCAST_TARGETS
     if not days:
         return days
-    invariant = [name for name in (*PAYMENT_KEY, "amount") if name not in values]
-    before, is_target = table.rows(days), F.col("_target")
-    after = before.join(targets.withColumn("_target", F.lit(True)), list(PAYMENT_KEY), "left")
+    before, marked = table.rows(days), targets.withColumn("_target", F.lit(True))
+    after = before.join(F.broadcast(marked) if few else marked, list(PAYMENT_KEY), "left")
     after = after.withColumns(
-        {name: F.when(is_target, value).otherwise(F.col(name)) for name, value in values.items()}
+        {name: F.when(F.col("_target"), new).otherwise(F.col(name)) for name, new in values.items()}
     )
-
-    def same_payments(written: DataFrame) -> None:
-        sides = (rows.select(invariant) for rows in (written, before))
-        verify_equal("payments after the update", *for_each(table.spark, fingerprint, sides))
-
-    table.replace(after, days, check=same_payments)
+    draft = table.draft(after, rebalance=not few)
+    invariant = [name for name in (*PAYMENT_KEY, "amount") if name not in values]
+    verify_same_rows("payments after the update", draft.read(), before.select(invariant))
+    draft.publish(replacing=days)
     return days
 
 
@@ -57,7 +56,7 @@ def delete_payments(
     table = warehouse[PAYMENTS]
     days = table.partitions_of(table.rows().where(doomed))
     if days:
-        draft = table.draft(table.rows(days).where(~doomed.eqNullSafe(True)))
+        draft = table.draft(table.rows(days).where(~doomed.eqNullSafe(True)), rebalance=False)
         remaining = draft.read()
         for_each(table.spark, lambda r: refresh_days(warehouse, r, remaining, days), rollups)
         draft.publish(replacing=days)

@@ -1,14 +1,15 @@
 """The hourly volume to expect, and the band around it within which nothing needs attention.
 
 An hour's expectation is the product of three things learned from the days before it: the recent
-daily level, the weight of its weekday, and the hour's share of a day.
+daily level, the weight of its weekday, and the hour's share of a day. All three are estimated so
+that a single outage or surge does not become tomorrow's baseline.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import time_bucket, utc_day, utc_hour
@@ -17,12 +18,11 @@ from settlebook.operators.gapfill import gapfill
 from settlebook.operators.ranges import in_range, newest
 
 PATTERN_WEEKS = 8
-# The level weighs the last days, each this much of the day after it.
-LEVEL_DAYS = 7
-LEVEL_DECAY = 0.5
+# The level is the median of this many days.
+LEVEL_DAYS = 3
 # Beyond the chance in counting, the true rate is itself uncertain by about this fraction.
-RATE_UNCERTAINTY = 0.25
-BAND_DEVIATIONS = 1.8
+RATE_UNCERTAINTY = 0.35
+BAND_DEVIATIONS = 2
 
 
 def forecast_hours(payments: DataFrame, days: int = 28, as_of: datetime | None = None) -> DataFrame:
@@ -54,28 +54,24 @@ def forecast_hours(payments: DataFrame, days: int = 28, as_of: datetime | None =
     )
 
 
-def _earlier_sum(column: str, rows: int, *same: Column) -> Column:
-    """A sum over earlier days at the same hour; an hour's rows are one per day without gaps."""
-    earlier = Window.partitionBy("hour", *same).orderBy("day").rowsBetween(-rows, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+def _earlier(days: int, *same: Column) -> WindowSpec:
+    """Earlier days at the same hour of the day; the series has one such row for every day."""
+    return Window.partitionBy("hour", *same).orderBy("day").rowsBetween(-days, -1)
 
 
 def _hour_share() -> Column:
-    days = 7 * PATTERN_WEEKS
-    return (_earlier_sum("actual", days) + 1) / (_earlier_sum("day_total", days) + 24)
+    """The mean share over the days with payments, starting from one evenly spread day."""
+    share, days = F.try_divide("actual", "day_total"), _earlier(7 * PATTERN_WEEKS)
+    return (F.coalesce(F.sum(share).over(days), F.lit(0)) + 1 / 24) / (F.count(share).over(days) + 1)
 
 
 def _weekday_weight() -> Column:
-    same_weekday = _earlier_sum("day_total", PATTERN_WEEKS, F.weekday("day"))
-    return 7 * (same_weekday + 1) / (_earlier_sum("day_total", 7 * PATTERN_WEEKS) + 7)
+    """The weekday's geometric mean against that of all days with payments."""
+    size = F.log(F.nullif("day_total", F.lit(0)))
+    same_weekday = F.avg(size).over(_earlier(PATTERN_WEEKS, F.weekday("day")))
+    return F.coalesce(F.exp(same_weekday - F.avg(size).over(_earlier(7 * PATTERN_WEEKS))), F.lit(1))
 
 
 def _level() -> Column:
-    """Payments on an average weekday, going by the last days and their weekdays' weights."""
-    by_day = Window.partitionBy("hour").orderBy("day")
-
-    def decayed(column: str) -> Column:
-        lags = range(1, LEVEL_DAYS + 1)
-        return sum(F.lag(column, n, 0).over(by_day) * LEVEL_DECAY**n for n in lags)
-
-    return F.try_divide(decayed("day_total"), decayed("weekday_weight"))
+    """The payments of a day with weight 1, going by the last days."""
+    return F.percentile(F.col("day_total") / F.col("weekday_weight"), 0.5).over(_earlier(LEVEL_DAYS))

@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from settlebook.errors import ConcurrentWriteError
 from settlebook.functions import ColumnOrName
 from settlebook.functions.times import utc_day
-from settlebook.instants import DAY, TICK, UTC
+from settlebook.instants import DAY, TICK, UTC, now
 from settlebook.model import DATE, TEXT, schema_of
 from settlebook.operators.ranges import PARTITION_OF, in_range, newest
 from settlebook.session import apply_defaults, for_each
@@ -136,6 +136,7 @@ class Table:
         self.folder = folder
         self.spec = spec
         self._written_here: dict[str, OwnFolder] = {}
+        self._unused_since: dict[str, datetime] = {}
         self._own_lists: list[Callable[[], None]] = []
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
@@ -168,7 +169,11 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[date]:
         """The partitions to which some rows belong. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self.spec.partition()).distinct().collect())
+        return sorted(self.spread_of(rows))
+
+    def spread_of(self, rows: DataFrame) -> dict[date, int]:
+        """How many of some rows belong to each partition."""
+        return dict(rows.groupBy(self.spec.partition()).count().collect())
 
     def newest(self) -> datetime:
         """The greatest instant in the time column, read from the last partition alone."""
@@ -217,17 +222,21 @@ class Table:
         label: str = "rows",
         sort_by: Sequence[ColumnOrName] | None = None,
         compression: str = "snappy",
+        rebalance: bool = True,
     ) -> Draft:
         """Write rows in the table's layout, without showing them to readers.
 
         The rebalance gathers a small partition into one file and spreads a large one, such as a
-        peak day, over as many tasks as its size calls for.
+        peak day, over as many tasks as its size calls for. Rows that come from the table's own
+        files without a shuffle are in place already and can do without it.
         """
         spec, based_on = self.spec, self._published().folders
         layout = [spec.period] if spec.period else []
         rows = conform(rows, spec.schema)
         if spec.period:
-            rows = rows.withColumn(spec.period, spec.partition()).hint("rebalance", spec.period)
+            rows = rows.withColumn(spec.period, spec.partition())
+        if spec.period and rebalance:
+            rows = rows.hint("rebalance", spec.period)
         order = [*layout, *(spec.sort_by if sort_by is None else sort_by)]
         if order:
             rows = rows.sortWithinPartitions(*order)
@@ -240,16 +249,19 @@ class Table:
             target.remove()
         return Draft(self, folders, based_on)
 
-    def reclaim(self) -> None:
-        """Remove the folders that this run wrote and that the table no longer uses.
+    def reclaim(self, grace: timedelta = timedelta(0)) -> None:
+        """Remove the folders that this run wrote and that have been found unused for `grace`.
 
         DataFrames that were read before those folders were retired stop working. Folders from
         earlier runs are never removed; `Warehouse.unused_folders` lists them.
         """
+        moment = now()
         for name in self._written_here.keys() - self._published().folders:
-            write = self._written_here.pop(name)
-            in_use = write in self._written_here.values()
-            write.remove(name.partition("/")[2] if in_use else "")
+            if self._unused_since.setdefault(name, moment) + grace <= moment:
+                del self._unused_since[name]
+                write = self._written_here.pop(name)
+                has_other_parts = write in self._written_here.values()
+                write.remove(name.partition("/")[2] if has_other_parts else "")
 
     def _publish(self, draft: Draft, replacing: Collection[date] | None) -> None:
         while True:

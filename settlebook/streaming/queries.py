@@ -35,8 +35,8 @@ def replay(job: StreamJob, spark: SparkSession, data_dir: str) -> Warehouse:
 
     The job is stopped after each delivery and resumes from its stored progress for the next.
     """
-    warehouse = Warehouse.scratch(spark)
-    feeds = [Feed(scratch_folder(spark, name), SCHEMAS[name]) for name in job.inputs]
+    warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "feeds")
+    feeds = [Feed(landing / name, SCHEMAS[name]) for name in job.inputs]
     parts = [
         time_slices(read_table(spark, data_dir, name), DELIVERIES, ARRIVAL_ORDER[name])
         for name in job.inputs
@@ -44,6 +44,8 @@ def replay(job: StreamJob, spark: SparkSession, data_dir: str) -> Warehouse:
     for delivery in zip(*parts):
         together(spark, *(partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)))
         job.drain(warehouse, *(feed.stream() for feed in feeds))
+    landing.remove()
+    warehouse.reclaim()
     return warehouse
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.times import interval
-from settlebook.instants import SECOND
+from settlebook.instants import MINUTE, SECOND
 from settlebook.sources.warehouse import Table, Warehouse, Write, commit
 
 POLL_INTERVAL = 10 * SECOND
+# Files that a batch has replaced stay this long, for readers that are still scanning them.
+READER_GRACE = 15 * MINUTE
 
 
 def keeping(*columns: str) -> Callable[[DataFrame], DataFrame]:
@@ -39,6 +41,9 @@ class MicroBatch:
         stamp = {self._note(): self.number}
         due = [write for write in writes if not self._is_in(write.table)]
         commit(*(replace(write, notes={**write.notes, **stamp}) for write in due))
+        for write in due:
+            if write.replacing:
+                write.table.reclaim(READER_GRACE)
 
     def _is_in(self, table: Table) -> bool:
         last = table.note(self._note())
