@@ -160,7 +160,7 @@ def retain(
     """Drop the raw days and rollup days that have expired."""
     as_of = warehouse[PAYMENTS].newest()
     dropped = retention.apply_retention(warehouse, as_of, raw_days * DAY, rollup_months)
-    return ", ".join(f"{len(parts)} partitions of {name} expired" for name, parts in dropped.items())
+    return ", ".join(f"{len(dropped[name])} partitions of {name} expired" for name in dropped)
 
 
 def purge(
@@ -175,7 +175,7 @@ def purge(
         return coverage(warehouse, warehouse[PAYMENTS].read(), cutoff)
     outcome = retention.purge_old_days(warehouse, cutoff, backups)
     if not outcome.allowed:
-        raise VerificationError(f"the rollups do not cover {len(outcome.uncovered)} of the old days")
+        raise VerificationError(f"the rollups do not cover {len(outcome.uncovered)} old days")
     return f"{len(outcome.days)} days with {outcome.row_count} payments dropped"
 
 

@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     """
     edges = materialize(_both_ways(edges), "edges")
     steps: list[tuple[DataFrame, HotKeys]] = []
-    while remaining := edges.count():
-        hubs = HotKeys.of(edges, ["node"], rows_per_task) if remaining > rows_per_task else HotKeys()
+    while size := edges.count():
+        hubs = HotKeys.of(edges, ["node"], rows_per_task) if size > rows_per_task else HotKeys()
         leaders = materialize(_leaders(edges, step=len(steps)), "leaders")
         steps.append((leaders, hubs))
         edges = materialize(_contracted(edges, leaders, hubs), "edges")

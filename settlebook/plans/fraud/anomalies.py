@@ -71,7 +71,7 @@ def learn_habits(history: DataFrame) -> Habits:
 
 def score_payments(payments: DataFrame, habits: Habits, accounts: DataFrame) -> DataFrame:
     """Score every payment that has a paying account and a positive amount."""
-    statuses = accounts.select(F.col("id").alias("account_id"), F.col("status").alias("account_status"))
+    statuses = accounts.select("id", "status").toDF("account_id", "account_status")
     features = scored = _features(payments)
     for other, key in (
         (habits.payees, ["account_id", "payee"]),

@@ -39,7 +39,10 @@ def pairs(payments: DataFrame, gap: timedelta = DUPLICATE_GAP) -> DataFrame:
     needed = payments.select(*LOOKALIKE_KEY, *CREATION_ORDER, *accounts)
     same_payer, same_payee = (F.col(f"first.{n}") == F.col(f"second.{n}") for n in accounts)
     return close_pairs(needed, LOOKALIKE_KEY, CREATION_ORDER, gap).select(
-        *(F.col(f"{s}.{name}").alias(f"{s}_{name}") for s in ("first", "second") for name in PAYMENT_KEY),
+        F.col("first.id").alias("first_id"),
+        F.col("first.created_at").alias("first_created_at"),
+        F.col("second.id").alias("second_id"),
+        F.col("second.created_at").alias("second_created_at"),
         "amount",
         seconds_between("first.created_at", "second.created_at").alias("gap_seconds"),
         (same_payer & same_payee).eqNullSafe(True).alias("same_accounts"),

@@ -29,7 +29,7 @@ def limits_by_account(
 
 
 def limit_breaches(payments: DataFrame, limits: DataFrame) -> DataFrame:
-    """The accounts that went above a limit, with the payments, days and months in which they did."""
+    """The accounts that went above a limit, with how many payments, days and months did."""
     sent = payments.where((F.col("status") == "settled") & (F.col("amount") > 0)).select(
         F.col("source_account_id").alias("account_id"), "amount", "created_at"
     )

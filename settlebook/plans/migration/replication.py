@@ -54,7 +54,7 @@ def capture_changes(before: Tables, after: Tables, change_no: int) -> DataFrame:
 
 
 def apply_changes(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """A table after its changes. A key's last change decides, so order and repeats do not matter."""
+    """A table after its changes. A key's last change decides, whatever their order of arrival."""
     key = PRIMARY_KEYS[name]
     own = changes.where(F.col("table_name") == name).withColumn(
         "row", F.from_json("row", SCHEMAS[name], PAYLOAD_FORMAT)
@@ -83,8 +83,8 @@ def cut_over(store: Warehouse, frozen: Tables, log: DataFrame) -> Verdict:
     any row differs afterwards.
     """
     verify_equal("changes not yet received", lag(store, log), 0)
-    changes = store[RECEIVED_CHANGES].rows()
-    copy_tables({n: apply_changes(n, rows, changes) for n, rows in stored_tables(store).items()}, store)
+    loaded, changes = stored_tables(store), store[RECEIVED_CHANGES].rows()
+    copy_tables({name: apply_changes(name, rows, changes) for name, rows in loaded.items()}, store)
     verdict = check_copies(frozen, store)
     verify_equal("rows that differ from the source", verdict.differing_rows, 0)
     return verdict

@@ -90,8 +90,8 @@ def _findings(name: str, source: DataFrame, copies: Mapping[str, DataFrame]) ->
         known = copies[parent].select(
             F.col(PRIMARY_KEYS[parent]).alias(column), F.lit(True).alias(parent)
         )
-        hot = HotKeys.of(copy, [column])
-        linked = salted_join(linked, known, [column], "left", spread_by=[PRIMARY_KEYS[name]], hot=hot)
+        hot, own_key = HotKeys.of(copy, [column]), [PRIMARY_KEYS[name]]
+        linked = salted_join(linked, known, [column], "left", spread_by=own_key, hot=hot)
         is_orphan |= F.isnull(parent)
     next_id = F.coalesce(F.max("id"), F.lit(0)) + 1 if "id" in copy.columns else F.lit(None)
     return side_by_side(

@@ -98,7 +98,7 @@ def silences(
 
 
 def _silent_spells(versions: DataFrame, until: datetime, longer_than: timedelta) -> DataFrame:
-    """No silence fits inside a bucket of its own length, so a bucket's two ends are all it takes."""
+    """No silence fits inside a bucket of its own length, so only each bucket's ends matter."""
     busy = versions.groupBy(time_bucket("created_at", longer_than)).agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last")
     )

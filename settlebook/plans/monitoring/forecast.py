@@ -62,7 +62,8 @@ def _earlier(days: int, *same: Column) -> WindowSpec:
 def _hour_share() -> Column:
     """The mean share over the days with payments, starting from one evenly spread day."""
     share, days = F.try_divide("actual", "day_total"), _earlier(7 * PATTERN_WEEKS)
-    return (F.coalesce(F.sum(share).over(days), F.lit(0)) + 1 / 24) / (F.count(share).over(days) + 1)
+    total = F.coalesce(F.sum(share).over(days), F.lit(0))
+    return (total + 1 / 24) / (F.count(share).over(days) + 1)
 
 
 def _weekday_weight() -> Column:
@@ -74,4 +75,5 @@ def _weekday_weight() -> Column:
 
 def _level() -> Column:
     """The payments of a day with weight 1, going by the last days."""
-    return F.percentile(F.col("day_total") / F.col("weekday_weight"), 0.5).over(_earlier(LEVEL_DAYS))
+    adjusted = F.col("day_total") / F.col("weekday_weight")
+    return F.percentile(adjusted, 0.5).over(_earlier(LEVEL_DAYS))

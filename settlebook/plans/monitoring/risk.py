@@ -47,7 +47,8 @@ def describe(payments: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("id").alias("source_account_id"), F.col("status").alias("payer")
     )
     magnitude = F.log10(F.greatest(F.col("amount").cast("double"), F.lit(1.0)))
-    return salted_join(ended, restricted, ["source_account_id"], "left", spread_by=PAYMENT_KEY).select(
+    joined = salted_join(ended, restricted, ["source_account_id"], "left", spread_by=PAYMENT_KEY)
+    return joined.select(
         *PAYMENT_KEY,
         (F.col("status") == "failed").alias("failed"),
         "type",
@@ -67,7 +68,8 @@ def fit(examples: DataFrame) -> FailureModel:
     """
     cells = examples.groupBy(*FEATURES, F.col("failed").cast("double").alias("label")).count()
     cells = materialize(cells, "failure-cells")
-    payments, failures = cells.agg(count_sum("count"), count_sum("count", F.col("label") == 1)).first()
+    totals = cells.agg(count_sum("count"), count_sum("count", F.col("label") == 1))
+    payments, failures = totals.first()
     base_rate = (failures + 1) / (payments + 2)
     if failures in (0, payments):
         return FailureModel(base_rate)
@@ -81,5 +83,5 @@ def fit(examples: DataFrame) -> FailureModel:
 
 
 def _hashed(examples: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(examples)
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features")
+    return hasher.setNumFeatures(HASHED_FEATURES).transform(examples)

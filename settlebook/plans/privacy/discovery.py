@@ -32,14 +32,11 @@ def identity_clusters(users: DataFrame) -> DataFrame:
     Users who share an identifier are each linked to the least of them and not to one another, so
     a placeholder used by millions costs millions of links and not their square.
     """
-    identifiers = (
-        users.select(
-            F.col("id").alias("node"),
-            F.posexplode(F.array(digits_of("document"), folded("email"))).alias("kind", "value"),
-        )
-        .where(F.col("value") != "")
-    )
     identifier = ["kind", "value"]
+    identifiers = users.select(
+        F.col("id").alias("node"),
+        F.posexplode(F.array(digits_of("document"), folded("email"))).alias(*identifier),
+    ).where(F.col("value") != "")
     shared = (
         identifiers.groupBy(*identifier)
         .agg(F.min("node").alias("neighbour"), F.count("*").alias("users"))

@@ -65,14 +65,12 @@ def subject_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Only keys and a flag pass through the join, never the metadata.
     """
+    both_accounts = F.array_distinct(F.array("source_account_id", "destination_account_id"))
     parties = payments.withColumn("personal", has_top_level_key("metadata", PERSONAL_KEYS)).select(
-        *PAYMENT_KEY,
-        "personal",
-        F.explode(F.array_distinct(F.array("source_account_id", "destination_account_id"))).alias(
-            "account_id"
-        ),
+        *PAYMENT_KEY, "personal", F.explode(both_accounts).alias("account_id")
     )
-    found = salted_join(parties, subjects(accounts), ["account_id"], "left_semi", spread_by=PAYMENT_KEY)
+    wanted = subjects(accounts)
+    found = salted_join(parties, wanted, ["account_id"], "left_semi", spread_by=PAYMENT_KEY)
     return materialize(found, "subject-payments")
 
 
@@ -107,7 +105,9 @@ def serve_requests(warehouse: Warehouse) -> DataFrame:
     """Serve all waiting requests in one batch, and return the audit rows appended for them."""
     accounts, payments = warehouse[ACCOUNTS], warehouse[PAYMENTS]
     found = subject_payments(payments.rows(), accounts.rows())
-    together(warehouse.spark, lambda: mask_holders(accounts), lambda: scrub_payments(payments, found))
+    together(
+        warehouse.spark, lambda: mask_holders(accounts), lambda: scrub_payments(payments, found)
+    )
     audit = warehouse[ERASURE_AUDIT].append(audit_trail(accounts.rows(), found))
     warehouse.reclaim()
     return audit.read()

@@ -88,9 +88,10 @@ def broken_references(
     ).unionByName(_links(accounts, "accounts", "institution_code"))
     unpaid = salted_join(lines, keyed_like_lines(payments), LINE_KEY, "left_anti", spread_by=["id"])
     known_accounts = accounts.select("id").toDF(*value)
+    known_institutions = institutions.select("institution_code").toDF(*value)
     broken = [
         salted_join(to_accounts, known_accounts, value, "left_anti", spread_by=row),
-        to_institutions.join(institutions.select("institution_code").toDF(*value), value, "left_anti"),
+        to_institutions.join(known_institutions, value, "left_anti"),
         _links(unpaid, "reconciliation_lines", "transaction_id", time="transaction_created_at"),
     ]
     return stacked(broken).select("link", *row, *value)

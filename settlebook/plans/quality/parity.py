@@ -37,4 +37,5 @@ def daily_parity(payments: DataFrame, versions: DataFrame) -> DataFrame:
             F.count_if(F.col("source.hash") != F.col("target.hash")).alias("differing_rows"),
         )
     )
-    return days.withColumn("in_sync", F.greatest("missing_rows", "extra_rows", "differing_rows") == 0)
+    in_sync = F.greatest("missing_rows", "extra_rows", "differing_rows") == 0
+    return days.withColumn("in_sync", in_sync)

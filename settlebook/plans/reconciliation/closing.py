@@ -61,11 +61,10 @@ def largest_divergences(
     parties = report.select(F.explode(F.array(*account_ids)).alias("id"))
     holders = accounts.join(parties, "id", "left_semi")
     for side in SIDES:
-        report = lookup(report, f"{side}_account_id", holders, "id", {f"{side}_holder": "holder_name"})
-        report = with_institution(
-            report, institutions, code=f"{side}_institution", **{f"{side}_name": "short_name"}
-        )
-    return report.select(
+        holder, name = {f"{side}_holder": "holder_name"}, {f"{side}_name": "short_name"}
+        report = lookup(report, f"{side}_account_id", holders, "id", holder)
+        report = with_institution(report, institutions, code=f"{side}_institution", **name)
+    report = report.select(
         "line_id",
         "transaction_id",
         "reconciled_at",
@@ -77,7 +76,8 @@ def largest_divergences(
         "difference",
         *(f"{side}_holder" for side in SIDES),
         *(f"{side}_name" for side in SIDES),
-    ).orderBy(*largest_first).limit(top)
+    )
+    return report.orderBy(*largest_first).limit(top)
 
 
 def daily_close(payments: DataFrame, lines: DataFrame) -> DataFrame:

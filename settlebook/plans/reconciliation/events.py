@@ -45,7 +45,8 @@ RECONCILIATION_EVENTS = TableSpec(
 
 def keyed_like_lines(payments: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Some columns of the payments, with their key named as on a line."""
-    return payments.select(*PAYMENT_KEY, *columns).withColumnsRenamed(dict(zip(PAYMENT_KEY, LINE_KEY)))
+    key = [F.col(name).alias(on_line) for name, on_line in zip(PAYMENT_KEY, LINE_KEY)]
+    return payments.select(*key, *columns)
 
 
 def is_divergent(difference: ColumnOrName) -> Column:
@@ -73,11 +74,11 @@ def classify(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     The first lines are found by aggregation, and only those of payments with several lines are
     joined back, so the join has a small side and a much-confirmed payment sorts nowhere.
     """
+    first_id = F.min(F.struct("reconciled_at", "id"))["id"]
     repeated = (
         lines.groupBy(*LINE_KEY)
-        .agg(F.min(F.struct("reconciled_at", "id"))["id"].alias("first_id"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n")
+        .agg(F.when(F.count("*") > 1, first_id).alias("first_id"))
+        .dropna(subset="first_id")
     )
     marked = salted_join(lines, repeated, LINE_KEY, "left", spread_by=["id"], hot=hot)
     return with_outcome(marked, F.col("first_id") != F.col("id")).drop("first_id")

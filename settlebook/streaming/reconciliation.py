@@ -25,7 +25,10 @@ _LINES = SCHEMAS["reconciliation_lines"]
 _CREATED = "transaction_created_at"
 
 SEEN_PAYMENTS = TableSpec(
-    "intraday_payments", schema_of(pick(_LINES, *LINE_KEY), type=TEXT, amount=MONEY), "day", _CREATED
+    "intraday_payments",
+    schema_of(pick(_LINES, *LINE_KEY), type=TEXT, amount=MONEY),
+    "day",
+    _CREATED,
 )
 SEEN_LINES = TableSpec(
     "intraday_lines",

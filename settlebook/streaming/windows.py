@@ -20,7 +20,9 @@ CLOSED_HOURS = TableSpec(
 )
 
 
-def closed_hours(payments: DataFrame, lateness: timedelta = HOURLY_POLICY.start_offset) -> DataFrame:
+def closed_hours(
+    payments: DataFrame, lateness: timedelta = HOURLY_POLICY.start_offset
+) -> DataFrame:
     """Each hour's volume once and for good, when payments `lateness` newer have been seen.
 
     This suits consumers that cannot take corrections. A payment that comes later still is not

@@ -21,6 +21,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
+        # Tests run much code on few rows, which the JVM's optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Half an hour off UTC and with daylight saving: no result may depend on this setting.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -138,7 +138,8 @@ def _versions(random: Random, payments: list[dict]) -> list[dict]:
         if row["created_at"] <= END - HOUR:
             loads = random.sample(delays, random.randrange(4))
             for loaded_at in sorted({min(row["created_at"] + delay, END) for delay in loads}):
-                rows += [version(row, loaded_at, **random.choice(states))] * random.choice([1, 1, 3])
+                loaded = version(row, loaded_at, **random.choice(states))
+                rows += [loaded] * random.choice([1, 1, 3])
     random.shuffle(rows)
     return rows
 

@@ -50,7 +50,8 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
     assert run("delete-drill-payments @warehouse") == "1 days rewritten"
     fact = warehouse[PAYMENTS].rows()
     assert values(fact, "status") == ["settled"] * 6
-    assert values(warehouse[DAILY_SETTLEMENT.spec].rows()) == values(DAILY_SETTLEMENT.aggregate(fact))
+    rollup = warehouse[DAILY_SETTLEMENT.spec].rows()
+    assert values(rollup) == values(DAILY_SETTLEMENT.aggregate(fact))
 
     for report in ("monthly-volume", "busiest-pairs", "status-funnel", "realtime-volume"):
         assert "|pix" in run(f"report {report} @warehouse")
@@ -79,7 +80,8 @@ def test_old_data_is_compacted_dropped_and_brought_back(run, warehouse):
 def test_a_stream_is_drained_once_and_restored_to_a_point(spark, run, warehouse, tmp_path):
     target = warehouse[PAYMENT_VERSIONS]
     for key in ("first", "second"):
-        frame(spark, "payments", [payment(key)]).write.parquet(f"{tmp_path}/feeds/payments", "append")
+        delivery = frame(spark, "payments", [payment(key)])
+        delivery.write.parquet(f"{tmp_path}/feeds/payments", mode="append")
         run("stream --job sync @feeds @warehouse --once")
         run("backup-increment @warehouse @backups")
     first_load = values(target.rows(), "loaded_at")[0]

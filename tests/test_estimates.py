@@ -26,9 +26,10 @@ GROUP_SIZES = (1, 2, 20, 150, 3_000, 200_000)
 
 @pytest.fixture(scope="module")
 def ranked_payments(spark):
-    """An institution of each size, whose nth payment is of n cents, takes n seconds and has payer n."""
+    """An institution of each size; its nth payment is of n cents, by payer n, in n seconds."""
     sizes = spark.range(1).select(F.explode(F.lit(list(GROUP_SIZES))).alias("size"))
-    created_at = F.timestamp_seconds(int(NOON.timestamp()) - F.pmod(F.hash("n"), F.lit(20)) * 86_400)
+    days_ago = F.pmod(F.hash("n"), F.lit(20))
+    created_at = F.timestamp_seconds(int(NOON.timestamp()) - days_ago * 86_400)
     return sizes.withColumn("n", F.explode(F.sequence(F.lit(1), "size"))).select(
         F.col("size").alias("source_institution"),
         F.lit("pix").alias("type"),
@@ -41,7 +42,8 @@ def ranked_payments(spark):
 
 
 def assert_rank(rank: float, size: int, fraction: float, error: float) -> None:
-    assert max(1, math.floor((fraction - error) * size)) <= rank <= math.ceil((fraction + error) * size)
+    lowest, highest = math.floor((fraction - error) * size), math.ceil((fraction + error) * size)
+    assert max(1, lowest) <= rank <= highest
 
 
 def test_merged_amount_sketches_stay_within_two_percent_of_the_rank(ranked_payments):
@@ -74,7 +76,7 @@ def test_the_sample_is_even_repeatable_and_nested(spark, data_root):
     sample = set(values(draw_sample(payments)))
     assert sample == set(values(draw_sample(payments.repartition(5, "amount"))))
     assert set(values(draw_sample(payments, 0.05))) < sample
-    assert (draw_sample(payments, 0).count(), draw_sample(payments, 1).count()) == (0, payments.count())
+    assert [draw_sample(payments, rate).count() for rate in (0, 1)] == [0, payments.count()]
     sizes, drawn = Counter(), Counter()
     for *key, institution in values(payments, "id", "created_at", "amount", "source_institution"):
         groups = ["all", institution, (key[1].year, key[1].month)]
@@ -106,7 +108,8 @@ def test_the_forecast_beats_a_flat_guess_with_a_narrow_band(spark, data_root, sc
 def test_the_forecast_does_not_look_at_the_day_it_predicts(spark):
     history = [payment(n, NOON - n * HOUR) for n in range(400)]
     surge = [payment(f"surge {n}", NOON - DAY) for n in range(500)]
-    calm, surged = (forecast_hours(frame(spark, "payments", rows), 3) for rows in (history, history + surge))
+    calm = forecast_hours(frame(spark, "payments", history), days=3)
+    surged = forecast_hours(frame(spark, "payments", history + surge), days=3)
     assert values(calm, "bucket", "expected") == values(surged, "bucket", "expected")
     assert values(surged.where("unusual"), "bucket") == [NOON - DAY]
 
@@ -160,7 +163,8 @@ def test_planted_anomalies_outscore_an_accounts_usual_payments(spark):
     recent = [usual(key, 0, **{"amount": "55.00", **changes}) for key, changes in planted.items()]
     recent += [usual(f"new {n}", 0) for n in range(40)]
     accounts = frame(spark, "accounts", [account("a1"), account("closed", status="closed")])
-    scores = records(score_payments(frame(spark, "payments", recent), learn_habits(history), accounts))
+    habits = learn_habits(history)
+    scores = records(score_payments(frame(spark, "payments", recent), habits, accounts))
     ordinary = sorted(row["score"] for row in scores if row["id"] not in planted)
     assert len(scores) == len(recent)
     for row in scores:

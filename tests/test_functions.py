@@ -78,7 +78,8 @@ def test_json_functions_agree_with_a_strict_parser(spark):
         assert row["on_top"] == any(key in KEYS for key, _ in parsed or []), sample
         if parsed is not None:
             assert row["keys"] == sorted({key for key, _ in parsed}), sample
-            assert row["mentions"] == any(k.lower() in KEYS for k in all_keys(tuple(parsed))), sample
+            anywhere = any(key.lower() in KEYS for key in all_keys(tuple(parsed)))
+            assert row["mentions"] == anywhere, sample
         if row["on_top"]:
             assert members(row["scrubbed"]) == [m for m in parsed if m[0] not in KEYS], sample
         else:
@@ -86,7 +87,7 @@ def test_json_functions_agree_with_a_strict_parser(spark):
 
 
 def test_member_minds_the_json_type(spark):
-    texts = ['{"k": 1.5}', '{"k": "1.5"}', '{"k": "NaN"}', '{"k": true}', '{"k": "true"}', '{"K": 1}']
+    texts = [json.dumps({"k": value}) for value in (1.5, "1.5", "NaN", True, "true")] + ['{"K": 1}']
     found = columns(spark, text=texts).select(
         documents.member("text", "k", DOUBLE).alias("number"),
         documents.member("text", "k", BOOLEAN).alias("flag"),
@@ -120,7 +121,8 @@ def test_calendar_functions_use_utc_also_before_the_epoch(spark):
         times.time_bucket("at", HOUR).alias("bucket"),
     )
     assert values(found) == sorted(
-        (at, at.date(), at.date().replace(day=1), at.hour, floor_instant(at, HOUR)) for at in instants
+        (at, at.date(), at.date().replace(day=1), at.hour, floor_instant(at, HOUR))
+        for at in instants
     )
 
 

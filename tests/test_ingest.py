@@ -32,7 +32,8 @@ def test_loading_a_folder_twice_gives_the_same_payments(warehouse, tmp_path):
         (line_no, Decimal("120.50"), None, created_at) for line_no in (1, 3)
     ]
     assert table.partitions() == [created_at.date()]
-    assert len({UUID(key) for keys in values(table.rows(), "id", "external_id") for key in keys}) == 4
+    new_ids = {UUID(key) for keys in values(table.rows(), "id", "external_id") for key in keys}
+    assert len(new_ids) == 4
     rejected = values(warehouse[REJECTED_LINES].rows(), "line_no", "reason")
     assert rejected == [(2, "field_count"), (4, "type")]
 

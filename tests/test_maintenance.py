@@ -173,7 +173,7 @@ def test_merging_keeps_current_rows_in_order_and_is_done_once(spark, warehouse):
 
 def test_settling_rewrites_only_days_with_a_confirmed_payment(spark, table):
     confirmed, short = payment("0-0"), payment("90-0", NOON - 90 * DAY)
-    rows = [line(1, confirmed), line(2, confirmed, reconciled_at=NOON + DAY), line(3, short, "9.99")]
+    rows = [line(1, confirmed), line(2, confirmed, reconciled_at=NOON + DAY), line(3, short, 9)]
     lines, files = frame(spark, "reconciliation_lines", rows), data_files(table)
     settle_confirmed(table, lines)
     settled = table.rows().where(F.col("status") == "settled")

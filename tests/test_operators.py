@@ -71,7 +71,8 @@ def test_with_previous_crosses_slices_and_skips_copies(spark, skewed_rows, rows_
 @pytest.mark.parametrize("rows_per_task", [10, 100_000])
 @pytest.mark.parametrize("gap", [0 * SECOND, 5 * MINUTE])
 def test_close_pairs_finds_each_pair_once(spark, skewed_rows, gap, rows_per_task):
-    found = close_pairs(table(spark, "key at id", skewed_rows), ["key"], ["at", "id"], gap, rows_per_task)
+    rows = table(spark, "key at id", skewed_rows)
+    found = close_pairs(rows, ["key"], ["at", "id"], gap, rows_per_task)
     expected = [
         (a[2], b[2])
         for a, b in combinations(sorted(row for row in skewed_rows if row[0]), 2)
@@ -85,14 +86,14 @@ def test_percentiles_are_exact(spark, cells_per_task):
     random = Random(0)
     groups = {
         "narrow": [10**17 + random.randrange(3_000) for _ in range(500)],
-        "wide": [random.randint(-(10**18), 10**18) // 10 ** random.randrange(19) for _ in range(301)],
+        "wide": [random.randint(-(10**18), 10**18) // 10 ** (n % 19) for n in range(301)],
         "constant": [7] * 100,
         "single": [-3],
         "no values": [],
         None: [0, 1],
     }
     fractions = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
-    rows = table(spark, "key value", [(k, v) for k, group in groups.items() for v in [*group, None]])
+    rows = table(spark, "key value", [(key, v) for key in groups for v in [*groups[key], None]])
     found = exact_percentiles(rows, ["key"], F.col("value"), fractions, cells_per_task).collect()
     assert Counter(row.key for row in found) == Counter(groups.keys())
     for row in found:

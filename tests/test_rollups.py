@@ -22,7 +22,7 @@ def test_a_refresh_replaces_whole_buckets_of_its_window_and_nothing_else(spark,
     hours = [LAST_MONTH, NOON - 3 * HOUR, NOON - 2 * HOUR, NOON - HOUR]
 
     def all_in(status: str):
-        return frame(spark, "payments", [payment(n, at, status=status) for n, at in enumerate(hours)])
+        return frame(spark, "payments", [payment(at, at, status=status) for at in hours])
 
     table = rebuild(warehouse, HOURLY_VOLUME, all_in("pending"))
     old_files = data_files(table, table.partitions()[0])

@@ -52,8 +52,9 @@ def test_replacing_a_range_keeps_its_neighbours(spark, table):
 
 
 def test_a_failed_check_leaves_the_table_as_it_was(table):
+    too_few = table.rows().limit(1)
     with pytest.raises(VerificationError):
-        table.replace(table.rows().limit(1), check=lambda rows: verify_equal("rows", rows.count(), 3))
+        table.replace(too_few, check=lambda rows: verify_equal("rows", rows.count(), 3))
     assert table.rows().count() == 3
 
 
@@ -124,10 +125,11 @@ def test_a_database_table_is_asked_for_in_ranges(spark, monkeypatch):
 
     def answer(reader, **options):
         requests.append(options)
-        return columns(spark, a=[5], b=[90]) if "query" in options else frame(spark, "legacy_users", [])
+        bounds, users = columns(spark, low=[5], high=[90]), frame(spark, "legacy_users", [])
+        return bounds if "query" in options else users
 
     monkeypatch.setattr(DataFrameReader, "load", answer)
     rows = read_table(spark, "jdbc:postgresql://example.invalid/legacy", "legacy_users")
     assert rows.columns == SCHEMAS["legacy_users"].names
-    wanted = {"dbtable": "legacy_users", "partitionColumn": "id", "lowerBound": "5", "upperBound": "90"}
-    assert requests[-1].items() >= wanted.items()
+    ranges = {"partitionColumn": "id", "lowerBound": "5", "upperBound": "90"}
+    assert requests[-1].items() >= {"dbtable": "legacy_users", **ranges}.items()

@@ -64,7 +64,7 @@ def test_the_first_settlement_ever_is_not_missed(spark, warehouse):
 
 
 @pytest.mark.parametrize("failing_step", ["append_versions", "commit_marks"])
-def test_a_failed_run_moves_no_mark_and_the_next_makes_up(spark, warehouse, monkeypatch, failing_step):
+def test_the_run_after_a_failed_one_makes_up_for_it(spark, warehouse, monkeypatch, failing_step):
     def fail(*_):
         raise OSError("made to fail")
 
