@@ -183,12 +183,15 @@ def backup(source: str, store_name: str, backups: Folder, warehouse: Warehouse)
     """Take a verified snapshot of one store: source, legacy or analytics."""
     if store_name not in STORES:
         raise ValueError(f"there is no store {store_name}; choose from {', '.join(STORES)}")
+    kept_here = {spec.name: warehouse[spec] for spec in (PAYMENT_VERSIONS, JOB_RUNS)}
+
+    def read(name: str) -> DataFrame:
+        if name in kept_here:
+            return kept_here[name].rows()
+        return read_table(warehouse.spark, source, name)
+
     with logged_run(warehouse, f"backup_{store_name}") as run:
-        if store_name == "analytics":
-            tables = {spec.name: warehouse[spec].rows() for spec in (PAYMENT_VERSIONS, JOB_RUNS)}
-        else:
-            tables = read_tables(warehouse.spark, source, *STORES[store_name])
-        snapshot = snapshots.take_snapshot(tables, backups)
+        snapshot = snapshots.take_snapshot(STORES[store_name], read, backups)
         run.rows_read = run.rows_written = sum(copy.row_count for copy in snapshot.copies)
     return snapshot.folder.path
 

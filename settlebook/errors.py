@@ -6,7 +6,7 @@ class VerificationError(RuntimeError):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed a table while a job was rewriting it."""
+    """Two jobs rewrote the same rows at once; the slower one has to start again."""
 
 
 def verify_equal(what: str, found: object, expected: object) -> None:

@@ -43,17 +43,18 @@ def compact_days(table: Table, before: date) -> list[date]:
     """
     days = [day for day in table.partitions_not(COMPACT) if day < before]
     if days:
-        rows = table.rows(days)
-        clustered = ["type", "source_institution", F.desc("created_at")]
+        cold = table.extent(days)
+        rows, clustered = cold.rows(), ["type", "source_institution", F.desc("created_at")]
         draft = table.draft(rows, COMPACT, sort_by=clustered, compression="zstd")
         verify_same_rows("compacted rows", draft.read(), rows)
-        draft.publish(replacing=days)
+        table.publish(draft, replacing=cold)
         table.reclaim()
     return days
 
 
 def gather_files(table: Table) -> None:
     """Rewrite what grew by many small appends, as the run log and the streams' tables do."""
-    partitions = table.fragmented() if table.spec.period else None
-    if partitions != []:
-        table.replace(table.rows(partitions), partitions).reclaim()
+    scattered = table.extent(table.fragmented() if table.spec.period else None)
+    if len(scattered.folders) > 1:
+        scattered.replace(scattered.rows())
+        table.reclaim()

@@ -33,7 +33,8 @@ def update_payments(table: Table, targets: DataFrame, values: Mapping[str, Colum
     days, few = sorted(per_day), sum(per_day.values()) <= MAX_BROADCAST_TARGETS
     if not days:
         return days
-    before, marked = table.rows(days), targets.withColumn("_target", F.lit(True))
+    touched = table.extent(days)
+    before, marked = touched.rows(), targets.withColumn("_target", F.lit(True))
     after = before.join(F.broadcast(marked) if few else marked, list(PAYMENT_KEY), "left")
     after = after.withColumns(
         {name: F.when(F.col("_target"), new).otherwise(F.col(name)) for name, new in values.items()}
@@ -41,7 +42,7 @@ def update_payments(table: Table, targets: DataFrame, values: Mapping[str, Colum
     draft = table.draft(after, rebalance=not few)
     invariant = [name for name in (*PAYMENT_KEY, "amount") if name not in values]
     verify_same_rows("payments after the update", draft.read(), before.select(invariant))
-    draft.publish(replacing=days)
+    table.publish(draft, replacing=touched)
     return days
 
 
@@ -56,10 +57,11 @@ def delete_payments(
     table = warehouse[PAYMENTS]
     days = table.partitions_of(table.rows().where(doomed))
     if days:
-        draft = table.draft(table.rows(days).where(~doomed.eqNullSafe(True)), rebalance=False)
+        touched = table.extent(days)
+        draft = table.draft(touched.rows().where(~doomed.eqNullSafe(True)), rebalance=False)
         remaining = draft.read()
         for_each(table.spark, lambda r: refresh_days(warehouse, r, remaining, days), rollups)
-        draft.publish(replacing=days)
+        table.publish(draft, replacing=touched)
     return days
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +26,12 @@ from settlebook.plans.maintenance.retention import (
     purge_old_days,
 )
 from settlebook.plans.maintenance.snapshots import take_snapshot
-from settlebook.plans.rollups.definitions import FACT_ROLLUPS, HOURLY_VOLUME
+from settlebook.plans.rollups.definitions import FACT_ROLLUPS, HOURLY_VOLUME, Rollup
 from settlebook.plans.rollups.refresh import rebuild_all
 from settlebook.plans.versions.history import current
 from settlebook.session import for_each, together
 from settlebook.sources.folders import materialize, scratch_folder
-from settlebook.sources.inputs import literal_rows, read_table, read_tables
+from settlebook.sources.inputs import literal_rows, read_table
 from settlebook.sources.warehouse import Table, Warehouse
 from settlebook.tables import PAYMENT_VERSIONS, PAYMENTS, STORES
 
@@ -46,8 +48,9 @@ PURGE_REPORT = schema_of(
 
 def backup_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a full, verified backup of the operational, legacy and analytical tables."""
-    tables = read_tables(spark, data_dir, *(name for names in STORES.values() for name in names))
-    return take_snapshot(tables, scratch_folder(spark, "backups")).manifest()
+    names = [name for store in STORES.values() for name in store]
+    read = partial(read_table, spark, data_dir)
+    return take_snapshot(names, read, scratch_folder(spark, "backups")).manifest()
 
 
 def backup_incremental_restore(
@@ -190,7 +193,9 @@ def delete_marked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fact_store(payments: DataFrame, rolled_up: DataFrame, rollups=FACT_ROLLUPS) -> Warehouse:
+def _fact_store(
+    payments: DataFrame, rolled_up: DataFrame, rollups: Iterable[Rollup] = FACT_ROLLUPS
+) -> Warehouse:
     """A scratch warehouse with the payments stored by day, and rollups of some or all of them."""
     warehouse = Warehouse.scratch(payments.sparkSession)
     together(

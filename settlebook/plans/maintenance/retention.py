@@ -16,7 +16,7 @@ from settlebook.plans.rollups.definitions import FACT_ROLLUPS, Rollup
 from settlebook.plans.rollups.refresh import refresh_days
 from settlebook.session import for_each
 from settlebook.sources.folders import Folder
-from settlebook.sources.warehouse import Table, TableSpec, Warehouse
+from settlebook.sources.warehouse import Extent, Table, TableSpec, Warehouse
 from settlebook.tables import PAYMENTS
 
 RAW_RETENTION = 90 * DAY
@@ -51,9 +51,9 @@ def drop_days_before(table: Table, cutoff: date) -> list[date]:
     if expired:
         table.drop(expired)
     if boundary < cutoff:
-        rows, is_expired = table.rows([boundary]), table.spec.day() < cutoff
-        if not rows.where(is_expired).isEmpty():
-            table.replace(rows.where(~is_expired), [boundary])
+        month, is_expired = table.extent([boundary]), table.spec.day() < cutoff
+        if not month.rows().where(is_expired).isEmpty():
+            month.replace(month.rows().where(~is_expired))
             expired.append(boundary)
     table.reclaim()
     return expired
@@ -70,7 +70,7 @@ def apply_retention(
     Returns the partitions that lost rows, by table.
     """
     raw_cutoff, rollup_cutoff = (as_of - raw).date(), months_before(as_of.date(), rollup_months)
-    expiring = _rows_per_day(warehouse[PAYMENTS], raw_cutoff)
+    expiring = _rows_per_day(_days_before(warehouse[PAYMENTS], raw_cutoff))
     worth_keeping = {day: count for day, count in expiring.items() if day >= rollup_cutoff}
 
     def keep_summary(rollup: Rollup) -> tuple[str, list[date]]:
@@ -90,14 +90,15 @@ def purge_cutoff(as_of: datetime, months: int = PURGE_AFTER_MONTHS) -> date:
 def purge_old_days(warehouse: Warehouse, cutoff: date, backups: Folder) -> Purge:
     """Back up and drop the raw days before `cutoff`, unless a rollup does not cover them."""
     table = warehouse[PAYMENTS]
-    old = _rows_per_day(table, cutoff)
+    doomed = _days_before(table, cutoff)
+    old = _rows_per_day(doomed)
     gaps = for_each(warehouse.spark, lambda r: uncovered_days(warehouse, r, old), FACT_ROLLUPS)
     uncovered = sorted(set().union(*gaps))
     if uncovered or not old:
         return Purge([], 0, uncovered)
 
     rollup_rows = _rollup_rows(warehouse)
-    snapshot = take_snapshot({PAYMENTS.name: table.rows(old)}, backups)
+    snapshot = take_snapshot([PAYMENTS.name], lambda _: doomed.rows(), backups)
     listing = snapshot.read(PAYMENTS.name).groupBy(PAYMENTS.day().alias("day"))
     warehouse[PURGED_DAYS].append(
         listing.agg(
@@ -106,8 +107,9 @@ def purge_old_days(warehouse: Warehouse, cutoff: date, backups: Folder) -> Purge
             F.lit(now()).alias("purged_at"),
         )
     )
-    drop_days_before(table, cutoff)
-    verify_equal("old days left", [day for day in table.partitions() if day < cutoff], [])
+    doomed.drop()
+    table.reclaim()
+    verify_equal("old days left", _days_before(table, cutoff).partitions(), [])
     verify_equal("rollup rows after the purge", _rollup_rows(warehouse), rollup_rows)
     return Purge(sorted(old), sum(old.values()), [])
 
@@ -124,9 +126,12 @@ def uncovered_days(
     return [day for day, count in rows_per_day.items() if counted.get(day, 0) < count]
 
 
-def _rows_per_day(table: Table, before: date) -> dict[date, int]:
-    old = table.read([day for day in table.partitions() if day < before])
-    return dict(old.groupBy("day").count().collect())
+def _days_before(table: Table, cutoff: date) -> Extent:
+    return table.extent(day for day in table.partitions() if day < cutoff)
+
+
+def _rows_per_day(days: Extent) -> dict[date, int]:
+    return dict(days.read().groupBy("day").count().collect())
 
 
 def _rollup_rows(warehouse: Warehouse) -> list[int]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from settlebook.operators.compare import Fingerprint, fingerprint, same_columns
 from settlebook.session import for_each
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import literal_rows
-from settlebook.sources.warehouse import TableSpec, Warehouse
+from settlebook.sources.warehouse import Extent, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -64,22 +64,24 @@ class Snapshot:
         return self
 
 
-def take_snapshot(tables: Mapping[str, DataFrame], backups: Folder) -> Snapshot:
+def take_snapshot(
+    names: Iterable[str], read: Callable[[str], DataFrame], backups: Folder
+) -> Snapshot:
     """Copy tables into a new folder below `backups`, read each back and compare it with its source.
 
-    A table that fails does not stop the others. The manifest is stored either way, and the failure
-    is raised afterwards.
+    A table that cannot be read or copied does not stop the others. The manifest is stored either
+    way, and the failure is raised afterwards.
     """
     folder = backups.new_child("snapshot")
 
     def copy(name: str) -> Copy:
         try:
-            return _verified_copy(name, tables[name], folder / name)
+            return _verified_copy(name, read(name), folder / name)
         except Exception:
             log.exception("the backup of %s failed", name)
             return Copy(name, None, False, None, None)
 
-    copies = for_each(backups.spark, copy, tables)
+    copies = for_each(backups.spark, copy, names)
     folder.create_text(MANIFEST_FILE, json.dumps([entry._asdict() for entry in copies], indent=2))
     return Snapshot(folder, copies).require_complete()
 
@@ -91,7 +93,7 @@ def restore_snapshot(snapshot: Snapshot, warehouse: Warehouse, specs: Sequence[T
     """
     layouts = {spec.name: spec for spec in specs}
 
-    def prepare(copy: Copy):
+    def prepare(copy: Copy) -> Extent:
         rows = snapshot.read(copy.table_name)
         spec = layouts.get(copy.table_name) or TableSpec(copy.table_name, rows.schema)
         draft = warehouse[spec].draft(rows)
@@ -100,7 +102,7 @@ def restore_snapshot(snapshot: Snapshot, warehouse: Warehouse, specs: Sequence[T
         return draft
 
     for draft in for_each(warehouse.spark, prepare, snapshot.require_complete().copies):
-        draft.publish(replacing=None)
+        draft.table.publish(draft, replacing=draft.table.extent())
 
 
 def _verified_copy(name: str, rows: DataFrame, folder: Folder) -> Copy:

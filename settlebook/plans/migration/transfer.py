@@ -66,7 +66,8 @@ def stored_tables(store: Warehouse) -> dict[str, DataFrame]:
 
 def copy_tables(sources: Mapping[str, DataFrame], store: Warehouse) -> None:
     """Replace the store's legacy tables by the sources, ids and types kept."""
-    commit(*(Write(store[spec], sources[n], replacing=None) for n, spec in LEGACY_TABLES.items()))
+    tables = [store[spec] for spec in LEGACY_TABLES.values()]
+    commit(*(Write(table, sources[table.spec.name], table.extent()) for table in tables))
 
 
 def check_copies(sources: Mapping[str, DataFrame], store: Warehouse) -> Verdict:

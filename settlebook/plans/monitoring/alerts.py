@@ -69,7 +69,8 @@ def lag_episodes(
         F.max("lag_seconds").alias("peak_lag_seconds"),
         (last_breach_at == last_minute).alias("ongoing"),
     )
-    return episodes.where(F.col("firing_at") <= F.col("last_breach_at")).drop("session_window")
+    fired = episodes.where(F.col("firing_at") <= F.col("last_breach_at"))
+    return fired.drop("job", "session_window")
 
 
 def silences(

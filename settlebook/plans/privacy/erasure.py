@@ -51,13 +51,15 @@ def subjects(accounts: DataFrame) -> DataFrame:
 
 def mask_holders(table: Table) -> Table:
     """Replace the stored accounts, all or nothing, by the same rows with the subjects masked."""
-    accounts, requested = table.rows(), F.isnotnull("erasure_requested_at")
+    stored = table.extent()
+    accounts, requested = stored.rows(), F.isnotnull("erasure_requested_at")
     masked = accounts.withColumns(
         {name: F.when(requested, MASK).otherwise(F.col(name)) for name in PERSONAL_COLUMNS}
     )
-    return table.replace(
-        masked, check=lambda written: verify_equal("accounts", written.count(), accounts.count())
-    )
+    draft = table.draft(masked)
+    verify_equal("accounts after masking", draft.rows().count(), accounts.count())
+    table.publish(draft, replacing=stored)
+    return table
 
 
 def subject_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -110,4 +112,4 @@ def serve_requests(warehouse: Warehouse) -> DataFrame:
     )
     audit = warehouse[ERASURE_AUDIT].append(audit_trail(accounts.rows(), found))
     warehouse.reclaim()
-    return audit.read()
+    return audit.rows()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum
@@ -27,6 +27,7 @@ from settlebook.sources.folders import materialize
 from settlebook.sources.warehouse import Table
 
 SIDES = ("source", "destination")
+SHORT_LIST_FACTOR = 10
 
 
 def largest_divergences(
@@ -49,15 +50,7 @@ def largest_divergences(
     account_ids = [f"{side}_account_id" for side in SIDES]
     details = ["amount", "type", *account_ids, *(f"{side}_institution" for side in SIDES)]
     paid = keyed_like_lines(trailing(payments, span, as_of), *details)
-    largest_first = [F.abs("difference").desc(), "line_id"]
-    report = materialize(
-        salted_join(divergent, paid, LINE_KEY, spread_by=["id"])
-        .withColumnRenamed("id", "line_id")
-        .drop("external_reference", "notes")
-        .orderBy(*largest_first)
-        .limit(top),
-        "divergences",
-    )
+    report = _largest_with_payment(divergent.drop("external_reference", "notes"), paid, top)
     parties = report.select(F.explode(F.array(*account_ids)).alias("id"))
     holders = accounts.join(parties, "id", "left_semi")
     for side in SIDES:
@@ -77,7 +70,29 @@ def largest_divergences(
         *(f"{side}_holder" for side in SIDES),
         *(f"{side}_name" for side in SIDES),
     )
-    return report.orderBy(*largest_first).limit(top)
+    return report.orderBy(*_largest_first()).limit(top)
+
+
+def _largest_with_payment(lines: DataFrame, paid: DataFrame, top: int) -> DataFrame:
+    """The `top` largest lines that have a payment.
+
+    Nearly all lines have one, so a short list of the largest is tried first, for which the
+    payments need no shuffle. If too few of it are left, all lines are joined.
+    """
+    lines, listed = lines.withColumnRenamed("id", "line_id"), SHORT_LIST_FACTOR * top
+
+    def largest(rows: DataFrame, count: int) -> DataFrame:
+        return rows.orderBy(*_largest_first()).limit(count)
+
+    found = materialize(largest(largest(lines, listed).join(paid, list(LINE_KEY)), top), "largest")
+    if found.count() < top and lines.count() > listed:
+        joined = salted_join(lines, paid, LINE_KEY, spread_by=["line_id"])
+        found = materialize(largest(joined, top), "largest")
+    return found
+
+
+def _largest_first() -> list[Column]:
+    return [F.abs("difference").desc(), F.asc("line_id")]
 
 
 def daily_close(payments: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -108,7 +108,7 @@ def payer_sketches(payments: DataFrame) -> DataFrame:
     )
 
 
-def _per_day(payments: DataFrame, *columns: str):
+def _per_day(payments: DataFrame, *columns: str) -> GroupedData:
     return payments.groupBy(utc_day("created_at").alias("day"), *columns)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -87,7 +87,7 @@ def monthly_payers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _per_month(daily: DataFrame):
+def _per_month(daily: DataFrame) -> GroupedData:
     return daily.groupBy(F.trunc("day", "month").alias("month"), "source_institution")
 
 

@@ -80,12 +80,11 @@ def refresh_days(
     """Recompute scattered days, after their payments were changed or deleted."""
     if not days:
         return
-    table = warehouse[rollup.spec]
-    months = {rollup.spec.partition_of(day) for day in days}
-    kept = table.rows(months).where(~rollup.spec.day().isin(list(days)))
+    months = warehouse[rollup.spec].extent(map(rollup.spec.partition_of, days))
+    kept = months.rows().where(~rollup.spec.day().isin(list(days)))
     span = in_range(payments, midnight(min(days)), midnight(max(days)) + DAY)
     fresh = rollup.aggregate(span.where(utc_day("created_at").isin(list(days))))
-    table.replace(kept.unionByName(fresh), months)
+    months.replace(kept.unionByName(fresh))
 
 
 def refresh_changed_days(

@@ -70,8 +70,8 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     one more retry. The target is written first, so a stop in between repeats work and loses none.
     Returns the cleaned payments with their `outcome` and remaining `error`.
     """
-    table = warehouse[DEAD_LETTERS]
-    letters = open_letters(table.rows()).withColumn("payment", payment_in_payload())
+    waiting = warehouse[DEAD_LETTERS].extent()
+    letters = open_letters(waiting.rows()).withColumn("payment", payment_in_payload())
     tried = (
         letters.select("payment.*", "job", "retries", "payload")
         .withColumns({"status": folded("status"), "type": folded("type")})
@@ -80,6 +80,6 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     recovered = F.col("error").isNull()
     append_versions(warehouse[PAYMENT_VERSIONS], as_versions(tried.where(recovered)))
     retried = {"retries": F.col("retries") + 1, "failed_at": F.lit(now())}
-    table.replace(tried.where(~recovered).withColumns(retried))
+    waiting.replace(tried.where(~recovered).withColumns(retried))
     outcome = F.when(recovered, "recovered").otherwise("rejected")
     return tried.select(*PAYMENT_CORE.names, outcome.alias("outcome"), "error")

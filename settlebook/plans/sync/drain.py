@@ -26,9 +26,8 @@ from settlebook.plans.sync.watermarks import (
     commit_marks,
     latest_marks,
 )
-from settlebook.plans.versions.store import append_versions, as_versions
-from settlebook.session import together
-from settlebook.sources.warehouse import Draft, Table, Warehouse
+from settlebook.plans.versions.store import as_versions, versions_write
+from settlebook.sources.warehouse import Extent, Table, Warehouse, Write, commit
 from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS, SYNC_WATERMARKS
 
 
@@ -45,10 +44,10 @@ class Batch:
 
 @dataclass(frozen=True)
 class SyncResult:
-    """What one run read, and what it appended to the analytical table if anything."""
+    """What one run read, and what it appended to the analytical table."""
 
     batch: Batch
-    appended: Draft | None
+    appended: Extent
     lag_seconds: float
 
 
@@ -96,19 +95,21 @@ def next_batch(source: DataFrame, warehouse: Warehouse, passes: Sequence[str] =
     return Batch(payments, found.rows_read, found.rows_valid, committed, reached)
 
 
-def write_batch(batch: Batch, warehouse: Warehouse) -> Draft | None:
-    """Append the valid payments to the analytical table and the others to the dead letters."""
+def write_batch(batch: Batch, warehouse: Warehouse) -> Extent:
+    """Store a batch, and return what the analytical table has gained."""
+    written = commit(*routed(batch.payments, batch.rows_read, batch.rows_valid, warehouse))
+    return written[0] if batch.rows_valid else Extent(warehouse[PAYMENT_VERSIONS])
 
-    def write_valid() -> Draft | None:
-        valid = as_versions(batch.payments.where(is_valid()))
-        return append_versions(warehouse[PAYMENT_VERSIONS], valid) if batch.rows_valid else None
 
-    def write_invalid() -> None:
-        if batch.rows_valid < batch.rows_read:
-            warehouse[DEAD_LETTERS].append(to_dead_letters(batch.payments))
-
-    appended, _ = together(warehouse.spark, write_valid, write_invalid)
-    return appended
+def routed(payments: DataFrame, total: int, valid: int, warehouse: Warehouse) -> list[Write]:
+    """Valid payments for the analytical table and the others for the dead letters, if any."""
+    writes = []
+    if valid:
+        versions = as_versions(payments.where(is_valid()))
+        writes.append(versions_write(warehouse[PAYMENT_VERSIONS], versions))
+    if valid < total:
+        writes.append(Write(warehouse[DEAD_LETTERS], to_dead_letters(payments)))
+    return writes
 
 
 def has_converged(source: DataFrame, target: Table) -> bool:

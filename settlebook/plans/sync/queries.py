@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum
 from settlebook.functions.times import utc_day
-from settlebook.instants import DAY, TICK, now
+from settlebook.instants import DAY, TICK
 from settlebook.model import PAYMENT_KEY, VERSION_ORDER
 from settlebook.operators.combine import side_by_side
 from settlebook.operators.ranges import in_range, newest
@@ -22,7 +22,7 @@ from settlebook.plans.sync.repair import LOOKBACK, repair_recent
 from settlebook.plans.sync.runlog import FACT_SYNC, logged_run
 from settlebook.plans.sync.watermarks import MUTATE
 from settlebook.plans.versions.history import current
-from settlebook.plans.versions.store import load_time
+from settlebook.plans.versions.store import last_load_time
 from settlebook.sources.inputs import read_table
 from settlebook.sources.warehouse import Warehouse
 from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS, SYNC_WATERMARKS
@@ -58,11 +58,10 @@ def sync_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlements that the mutate pass upserts, with the target's status before and after."""
     warehouse = Warehouse.scratch(spark).load(data_dir, PAYMENT_VERSIONS, SYNC_WATERMARKS)
     appended = sync_once(read_table(spark, data_dir, "payments"), warehouse, [MUTATE]).appended
-    months, loaded_at = (appended.partitions(), load_time(appended)) if appended else ([], now())
-    is_new, rank = F.col("loaded_at") == loaded_at, F.struct(*VERSION_ORDER)
+    target = warehouse[PAYMENT_VERSIONS]
+    is_new, rank = F.col("loaded_at") == last_load_time(target), F.struct(*VERSION_ORDER)
     return (
-        warehouse[PAYMENT_VERSIONS]
-        .rows(months)
+        target.rows(appended.partitions())
         .groupBy(*PAYMENT_KEY)
         .agg(
             F.max(F.when(is_new, F.col("version"))).alias("version"),
@@ -79,8 +78,8 @@ def sync_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(InterruptedError), logged_run(warehouse, FACT_SYNC):
         write_batch(next_batch(in_range(source, end=newest(source) - DAY), warehouse), warehouse)
         raise InterruptedError("the drill stopped this run before its commit")
-    sync_once(source, warehouse)
-    last_run = sync_once(source, warehouse)
+    sync_once(source, Warehouse(spark, warehouse.folder.path))
+    last_run = sync_once(source, Warehouse(spark, warehouse.folder.path))
 
     day, count = utc_day("created_at").alias("day"), F.count("*")
     target = current(warehouse[PAYMENT_VERSIONS].rows())

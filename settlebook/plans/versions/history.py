@@ -19,11 +19,12 @@ def current(versions: DataFrame, loaded_by: datetime | None = None) -> DataFrame
     """Each payment's current row, or the row that was current at `loaded_by`.
 
     A later filter on `created_at` or on the partition column still reaches the scan, because both
-    are part of the key here.
+    are part of the key here. Time leads the key, since rows arrive nearly in that order and then
+    sort faster.
     """
     if loaded_by is not None:
         versions = versions.where(F.col("loaded_at") <= loaded_by)
-    return latest(versions, [*PAYMENT_KEY, *partition_columns(versions)], VERSION_ORDER)
+    return latest(versions, ["created_at", "id", *partition_columns(versions)], VERSION_ORDER)
 
 
 def transitions(versions: DataFrame) -> DataFrame:

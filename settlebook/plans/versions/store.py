@@ -11,7 +11,7 @@ from settlebook.instants import TICK, now
 from settlebook.model import PAYMENT_CORE
 from settlebook.operators.ranges import newest
 from settlebook.plans.versions.history import current
-from settlebook.sources.warehouse import Draft, Table, Write, commit
+from settlebook.sources.warehouse import Extent, Table, Write, commit
 
 MERGED = "merged"
 LAST_LOAD = "last_loaded_at"
@@ -24,26 +24,21 @@ def as_versions(payments: DataFrame) -> DataFrame:
 
 
 def versions_write(target: Table, versions: DataFrame) -> Write:
-    """Stamp versions with a load time after every stored one, so that they win all ties.
-
-    The load time is noted with the table, which spares later loads a scan for it and holds even
-    if the clock is set back.
-    """
-    noted = target.note(LAST_LOAD)
-    last = datetime.fromisoformat(noted) if noted else newest(target.read(), "loaded_at")
-    loaded_at = max(now(), last + TICK)
+    """Stamp versions later than all stored ones, whatever the clock says, so that they win ties."""
+    loaded_at = max(now(), last_load_time(target) + TICK)
     stamped = versions.withColumn("loaded_at", F.lit(loaded_at))
     return Write(target, stamped, notes={LAST_LOAD: loaded_at.isoformat()})
 
 
-def append_versions(target: Table, versions: DataFrame) -> Draft:
+def append_versions(target: Table, versions: DataFrame) -> Extent:
     """Upsert payments by adding their new versions; no stored row is rewritten."""
     return commit(versions_write(target, versions))[0]
 
 
-def load_time(draft: Draft) -> datetime:
-    """The `loaded_at` that the rows of a load were given."""
-    return datetime.fromisoformat(draft.notes[LAST_LOAD])
+def last_load_time(target: Table) -> datetime:
+    """The `loaded_at` of the latest load. Loads note it with the table, which spares a scan."""
+    noted = target.note(LAST_LOAD)
+    return datetime.fromisoformat(noted) if noted else newest(target.read(), "loaded_at")
 
 
 def merge_versions(target: Table) -> list[date]:
@@ -53,6 +48,7 @@ def merge_versions(target: Table) -> list[date]:
     """
     months = target.partitions_not(MERGED)
     if months:
-        target.draft(current(target.rows(months)), MERGED).publish(replacing=months)
+        unmerged = target.extent(months)
+        target.publish(target.draft(current(unmerged.rows()), MERGED), replacing=unmerged)
         target.reclaim()
     return months

@@ -8,16 +8,16 @@ job can rewrite the very partitions it is reading::
     payments/write=rows-20251128T...-3fa1/day=2025-11-27/part-....parquet
     payments/write=compact-20251128T...-77c0/day=2025-11-01/part-....parquet
 
-Several jobs may append to a table. A rewrite is refused if its partitions changed meanwhile.
+A rewrite retires exactly the folders that it read, so rows appended meanwhile are kept.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from typing import Any, Literal
 
@@ -70,47 +70,62 @@ class TableSpec:
 
 
 @dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of their table."""
+class Extent:
+    """A fixed set of a table's folders. Later writes do not change what it holds."""
 
     table: Table
-    folders: Sequence[str]
-    based_on: Sequence[str]
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    folders: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The rows as they lie in storage, with the partition column."""
-        return self.table._read(self.folders)
+        """The rows, followed by the partition column, through which time filters can prune."""
+        table, spec = self.table, self.table.spec
+        schema = schema_of(spec.schema, **{spec.period: DATE}) if spec.period else spec.schema
+        if self.folders:
+            reader = table.spark.read.schema(schema_of(schema, write=TEXT))
+            paths = [(table.folder / name).path for name in self.folders]
+            rows = reader.option("basePath", table.folder.path).parquet(*paths).drop("write")
+        else:
+            rows = literal_rows(table.spark, [], schema)
+        if spec.period:
+            rows = rows.withMetadata(spec.period, {PARTITION_OF: spec.time_column})
+        return rows
+
+    def rows(self) -> DataFrame:
+        """The rows with the declared columns only."""
+        period = self.table.spec.period
+        return self.read().drop(period) if period else self.read()
 
     def partitions(self) -> list[date]:
-        """The partitions that the rows fall into, oldest first."""
-        return _partitions_in(self.folders)
+        """The partitions that hold rows, oldest first."""
+        return sorted({date.fromisoformat(_partition_text(name)) for name in self.folders})
 
-    def publish(self, replacing: Collection[date] | None = ()) -> Draft:
-        """In one step, show the rows and retire the `replacing` partitions, or with None all."""
-        self.table._publish(self, replacing)
-        return self
+    def replace(self, rows: DataFrame) -> None:
+        """Put rows in place of these."""
+        self.table.publish(self.table.draft(rows), replacing=self)
+
+    def drop(self) -> None:
+        """Take these rows out of the table."""
+        self.table.publish(Extent(self.table), replacing=self)
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for a table, the partitions they replace, and notes to publish along with them."""
+    """Rows for a table, what they replace if anything, and notes to publish along with them."""
 
     table: Table
     rows: DataFrame
-    replacing: Collection[date] | None = ()
+    replacing: Extent | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
-def commit(*writes: Write) -> list[Draft]:
+def commit(*writes: Write) -> list[Extent]:
     """Write to several tables side by side and, only if all succeed, publish in the given order."""
     if not writes:
         return []
     drafts = for_each(writes[0].table.spark, lambda write: write.table.draft(write.rows), writes)
-    return [
-        replace(draft, notes=write.notes).publish(write.replacing)
-        for write, draft in zip(writes, drafts)
-    ]
+    for write, draft in zip(writes, drafts):
+        write.table.publish(draft, write.replacing, write.notes)
+    return drafts
 
 
 @dataclass(frozen=True)
@@ -127,6 +142,10 @@ class _Published:
         state = json.loads((table / LISTS).read_text(names[-1]))
         return cls(int(names[-1].removesuffix(".json")), **state)
 
+    def store(self, table: Folder) -> Callable[[], None]:
+        text = json.dumps({"folders": self.folders, "notes": self.notes}, indent=0)
+        return (table / LISTS).create_text(f"{self.number:010d}.json", text)
+
 
 class Table:
     """A stored table. It exists, empty and with its declared schema, before the first write."""
@@ -139,14 +158,21 @@ class Table:
         self._unused_since: dict[str, datetime] = {}
         self._own_lists: list[Callable[[], None]] = []
 
-    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
-        """The rows published so far, with the partition column, from all or some partitions."""
-        return self._read(_within(self._published().folders, partitions))
+    def extent(self, partitions: Iterable[date] | None = None) -> Extent:
+        """What the table holds now, in all partitions or in some."""
+        folders = _Published.of(self.folder).folders
+        if partitions is not None:
+            wanted = {partition.isoformat() for partition in partitions}
+            folders = [name for name in folders if _partition_text(name) in wanted]
+        return Extent(self, folders)
+
+    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
+        """The present rows with the partition column."""
+        return self.extent(partitions).read()
 
-    def rows(self, partitions: Collection[date] | None = None) -> DataFrame:
-        """Like `read`, with the declared columns only."""
-        rows = self.read(partitions)
-        return rows.drop(self.spec.period) if self.spec.period else rows
+    def rows(self, partitions: Iterable[date] | None = None) -> DataFrame:
+        """The present rows with the declared columns only."""
+        return self.extent(partitions).rows()
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows of [start, end). Other partitions are not even listed."""
@@ -155,16 +181,16 @@ class Table:
 
     def partitions(self) -> list[date]:
         """The partitions that hold rows, oldest first."""
-        return _partitions_in(self._published().folders)
+        return self.extent().partitions()
 
     def partitions_not(self, label: str) -> list[date]:
         """The partitions with rows that were written under another label than the given one."""
-        folders = self._published().folders
-        return _partitions_in(name for name in folders if not name.startswith(f"write={label}-"))
+        others = [name for name in self.extent().folders if not name.startswith(f"write={label}-")]
+        return Extent(self, others).partitions()
 
     def fragmented(self) -> list[date]:
         """The partitions whose rows came from several writes."""
-        writes = Counter(map(_partition_text, self._published().folders))
+        writes = Counter(map(_partition_text, self.extent().folders))
         return sorted(date.fromisoformat(text) for text, count in writes.items() if count > 1)
 
     def partitions_of(self, rows: DataFrame) -> list[date]:
@@ -182,39 +208,30 @@ class Table:
 
     def note(self, key: str) -> Any:
         """The value last published under a key, or None."""
-        return self._published().notes.get(key)
+        return _Published.of(self.folder).notes.get(key)
 
-    def append(self, rows: DataFrame) -> Draft:
-        """Add rows without touching the stored ones."""
-        return self.draft(rows).publish()
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[date] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> Table:
-        """Put rows in place of the whole table, or of some partitions.
-
-        `check` receives the rows as written. If it raises, the table stays as it was.
-        """
+    def append(self, rows: DataFrame) -> Extent:
+        """Add rows without touching the stored ones, and return them as written."""
         draft = self.draft(rows)
-        if check:
-            check(draft.read())
-        draft.publish(replacing=partitions)
+        self.publish(draft)
+        return draft
+
+    def replace(self, rows: DataFrame) -> Table:
+        """Put rows in place of the whole table."""
+        self.extent().replace(rows)
         return self
 
     def replace_range(self, rows: DataFrame, start: datetime, end: datetime) -> Table:
         """Put rows in place of those in [start, end), rewriting only the partitions it touches."""
-        touched = self.spec.partitions_between(start, end)
-        stored, time = self.read(touched), self.spec.time_column
+        touched = self.extent(self.spec.partitions_between(start, end))
+        stored, time = touched.rows(), self.spec.time_column
         kept = in_range(stored, None, start, time).unionByName(in_range(stored, end, None, time))
-        columns = self.spec.schema.names
-        return self.replace(kept.select(columns).unionByName(rows.select(columns)), touched)
+        touched.replace(kept.unionByName(conform(rows, self.spec.schema)))
+        return self
 
-    def drop(self, partitions: Collection[date] | None = None) -> None:
+    def drop(self, partitions: Iterable[date] | None = None) -> None:
         """Take all or some partitions out of the table."""
-        Draft(self, (), self._published().folders).publish(replacing=partitions)
+        self.extent(partitions).drop()
 
     def draft(
         self,
@@ -223,14 +240,14 @@ class Table:
         sort_by: Sequence[ColumnOrName] | None = None,
         compression: str = "snappy",
         rebalance: bool = True,
-    ) -> Draft:
+    ) -> Extent:
         """Write rows in the table's layout, without showing them to readers.
 
         The rebalance gathers a small partition into one file and spreads a large one, such as a
         peak day, over as many tasks as its size calls for. Rows that come from the table's own
         files without a shuffle are in place already and can do without it.
         """
-        spec, based_on = self.spec, self._published().folders
+        spec = self.spec
         layout = [spec.period] if spec.period else []
         rows = conform(rows, spec.schema)
         if spec.period:
@@ -247,7 +264,28 @@ class Table:
         self._written_here.update(dict.fromkeys(folders, target))
         if not folders:
             target.remove()
-        return Draft(self, folders, based_on)
+        return Extent(self, folders)
+
+    def publish(
+        self, draft: Extent, replacing: Extent | None = None, notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """In one step, show a draft, retire what it replaces and keep notes such as a batch number.
+
+        Raises ConcurrentWriteError if another job has replaced some of the same rows first.
+        """
+        retired = set(replacing.folders if replacing else ())
+        while True:
+            last = _Published.of(self.folder)
+            if not retired.issubset(last.folders):
+                raise ConcurrentWriteError(f"another job has rewritten {self.spec.name}")
+            folders = [*(name for name in last.folders if name not in retired), *draft.folders]
+            following = _Published(last.number + 1, folders, {**last.notes, **(notes or {})})
+            with suppress(FileExistsError):
+                self._own_lists.append(following.store(self.folder))
+                break
+        if len(self._own_lists) > LISTS_KEPT:
+            remove_oldest = self._own_lists.pop(0)
+            remove_oldest()
 
     def reclaim(self, grace: timedelta = timedelta(0)) -> None:
         """Remove the folders that this run wrote and that have been found unused for `grace`.
@@ -256,45 +294,13 @@ class Table:
         earlier runs are never removed; `Warehouse.unused_folders` lists them.
         """
         moment = now()
-        for name in self._written_here.keys() - self._published().folders:
+        for name in self._written_here.keys() - self.extent().folders:
             if self._unused_since.setdefault(name, moment) + grace <= moment:
                 del self._unused_since[name]
                 write = self._written_here.pop(name)
                 has_other_parts = write in self._written_here.values()
                 write.remove(name.partition("/")[2] if has_other_parts else "")
 
-    def _publish(self, draft: Draft, replacing: Collection[date] | None) -> None:
-        while True:
-            last = self._published()
-            retired = set(_within(last.folders, replacing))
-            if not retired.issubset(draft.based_on):
-                raise ConcurrentWriteError(f"{self.spec.name} changed while it was rewritten")
-            kept = [name for name in last.folders if name not in retired]
-            state = {"folders": [*kept, *draft.folders], "notes": {**last.notes, **draft.notes}}
-            with suppress(FileExistsError):
-                name, text = f"{last.number + 1:010d}.json", json.dumps(state, indent=0)
-                self._own_lists.append((self.folder / LISTS).create_text(name, text))
-                break
-        if len(self._own_lists) > LISTS_KEPT:
-            remove_oldest = self._own_lists.pop(0)
-            remove_oldest()
-
-    def _published(self) -> _Published:
-        return _Published.of(self.folder)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        spec = self.spec
-        schema = schema_of(spec.schema, **{spec.period: DATE}) if spec.period else spec.schema
-        if folders:
-            reader = self.spark.read.schema(schema_of(schema, write=TEXT))
-            paths = [(self.folder / name).path for name in folders]
-            rows = reader.option("basePath", self.folder.path).parquet(*paths).drop("write")
-        else:
-            rows = literal_rows(self.spark, [], schema)
-        if spec.period:
-            rows = rows.withMetadata(spec.period, {PARTITION_OF: spec.time_column})
-        return rows
-
 
 class Warehouse:
     """A folder of stored tables."""
@@ -343,14 +349,3 @@ class Warehouse:
 
 def _partition_text(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _partitions_in(folders: Iterable[str]) -> list[date]:
-    return sorted({date.fromisoformat(_partition_text(name)) for name in folders})
-
-
-def _within(folders: Sequence[str], partitions: Collection[date] | None) -> Sequence[str]:
-    if partitions is None:
-        return folders
-    wanted = {partition.isoformat() for partition in partitions}
-    return [name for name in folders if _partition_text(name) in wanted]

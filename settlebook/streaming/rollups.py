@@ -51,9 +51,9 @@ def add_to_hourly_volume(batch: MicroBatch) -> None:
     """Merge a batch of payments into the months of the hourly rollup that it touches."""
     table = batch.warehouse[HOURLY_VOLUME.spec]
     added = HOURLY_VOLUME.aggregate(batch.rows)
-    months = table.partitions_of(added)
+    months = table.extent(table.partitions_of(added))
     merged = (
-        table.rows(months)
+        months.rows()
         .unionByName(added)
         .groupBy(*HOURLY_VOLUME.key)
         .agg(*(F.sum(name).alias(name) for name in ("tx_count", "total_amount")))

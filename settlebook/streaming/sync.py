@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from settlebook.model import PAYMENT_CORE
-from settlebook.plans.sync.dead_letters import is_valid, to_dead_letters
+from settlebook.plans.sync.dead_letters import is_valid
+from settlebook.plans.sync.drain import routed
 from settlebook.plans.sync.runlog import FACT_SYNC, logged_failure
-from settlebook.plans.versions.store import as_versions, versions_write
 from settlebook.sources.warehouse import Write
 from settlebook.streaming.service import MicroBatch, StreamJob, keeping
-from settlebook.tables import DEAD_LETTERS, JOB_RUNS, PAYMENT_VERSIONS
+from settlebook.tables import JOB_RUNS
 
 
 def copy_payments(batch: MicroBatch) -> None:
@@ -18,13 +18,7 @@ def copy_payments(batch: MicroBatch) -> None:
     payments, warehouse = batch.rows, batch.warehouse
     with logged_failure(warehouse, FACT_SYNC) as run:
         run.rows_read, run.rows_written = payments.agg(F.count("*"), F.count_if(is_valid())).first()
-        writes = []
-        if run.rows_written:
-            versions = as_versions(payments.where(is_valid()))
-            writes.append(versions_write(warehouse[PAYMENT_VERSIONS], versions))
-        if run.rows_written < run.rows_read:
-            writes.append(Write(warehouse[DEAD_LETTERS], to_dead_letters(payments)))
-        batch.commit(*writes)
+        batch.commit(*routed(payments, run.rows_read, run.rows_written, warehouse))
     if run.rows_read:
         batch.commit(Write(warehouse[JOB_RUNS], run.record(warehouse.spark)))
 

@@ -43,8 +43,8 @@ def append_new_changes(batch: MicroBatch) -> None:
 def upsert_current(batch: MicroBatch) -> None:
     """Rewrite the days that a batch touches, keeping the newest row of each payment."""
     table = batch.warehouse[CURRENT_PAYMENTS]
-    days = table.partitions_of(batch.rows)
-    batch.commit(Write(table, current(table.rows(days).unionByName(batch.rows)), replacing=days))
+    days = table.extent(table.partitions_of(batch.rows))
+    batch.commit(Write(table, current(days.rows().unionByName(batch.rows)), replacing=days))
 
 
 DROP_REDELIVERIES = StreamJob("payment_changes", ("payment_versions",), append_new_changes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +26,6 @@ from settlebook.plans.rollups.refresh import rebuild_all
 from settlebook.plans.versions.history import current
 from settlebook.plans.versions.store import merge_versions
 from settlebook.sources.folders import Folder
-from settlebook.sources.warehouse import Draft
 from settlebook.tables import ACCOUNTS, PAYMENT_VERSIONS, PAYMENTS
 from tests.building import NOON, account, data_files, frame, line, payment, values, version
 
@@ -44,18 +45,14 @@ def table(spark, warehouse):
     return warehouse[PAYMENTS].replace(frame(spark, "payments", rows))
 
 
-@pytest.fixture
-def stop_before_publishing(monkeypatch):
-    def stop(*_, **__):
-        raise InterruptedError
-
-    return lambda: monkeypatch.setattr(Draft, "publish", stop)
+def snapshot_of(backups: Folder, **tables) -> Snapshot:
+    return take_snapshot(tables, tables.get, backups)
 
 
 def test_a_snapshot_restores_all_its_tables(spark, warehouse, backups, table):
     accounts = frame(spark, "accounts", [account("a1")] * 2)
     payments = values(table.rows())
-    snapshot = take_snapshot({"payments": table.rows(), "accounts": accounts}, backups)
+    snapshot = snapshot_of(backups, payments=table.rows(), accounts=accounts)
     assert all(copy.size_bytes > 0 for copy in snapshot.copies)
     table.drop(DAYS[:2])
     restore_snapshot(Snapshot.open(snapshot.folder), warehouse, [PAYMENTS])
@@ -66,7 +63,7 @@ def test_a_snapshot_restores_all_its_tables(spark, warehouse, backups, table):
 def test_one_failing_table_does_not_stop_the_others(spark, warehouse, backups):
     broken = spark.range(1).select(F.raise_error("made to fail").cast("int").alias("id"))
     with pytest.raises(VerificationError, match="broken"):
-        take_snapshot({"broken": broken, "sound": spark.range(3)}, backups)
+        snapshot_of(backups, broken=broken, sound=spark.range(3))
     snapshot = Snapshot.open(backups / backups.names()[0])
     manifest = values(snapshot.manifest(), "table_name", "row_count", "verified")
     assert manifest == [("broken", None, False), ("sound", 3, True)]
@@ -75,7 +72,7 @@ def test_one_failing_table_does_not_stop_the_others(spark, warehouse, backups):
 
 
 def test_a_snapshot_that_was_tampered_with_is_not_restored(warehouse, backups, table):
-    snapshot = take_snapshot({"payments": table.rows(DAYS[:1])}, backups)
+    snapshot = snapshot_of(backups, payments=table.rows(DAYS[:1]))
     table.rows().limit(1).write.parquet((snapshot.folder / "payments").path, mode="append")
     with pytest.raises(VerificationError):
         restore_snapshot(snapshot, warehouse, [PAYMENTS])
@@ -143,9 +140,9 @@ def test_compaction_clusters_cold_days_once(spark, table):
     assert compact_days(table, DAYS[3]) == [DAYS[2]]
 
 
-def test_a_stop_during_compaction_loses_no_rows(table, stop_before_publishing):
+def test_a_stop_during_compaction_loses_no_rows(table, monkeypatch):
     before = values(table.rows())
-    stop_before_publishing()
+    monkeypatch.setattr(table, "publish", Mock(side_effect=InterruptedError))
     with pytest.raises(InterruptedError):
         compact_days(table, DAYS[3])
     assert values(table.rows()) == before

@@ -10,11 +10,12 @@ import pytest
 
 from settlebook.instants import DAY, HOUR, MINUTE
 from settlebook.operators.ranges import in_range
+from settlebook.plans.reconciliation.closing import largest_divergences
 from settlebook.plans.reports import live, queries
 from settlebook.plans.rollups.definitions import hourly_volume
 from settlebook.plans.versions.history import current
 from settlebook.tables import PAYMENT_VERSIONS
-from tests.building import NOON, frame, payment, values, version
+from tests.building import NOON, frame, line, payment, values, version
 
 
 def plan_of(rows) -> str:
@@ -63,6 +64,14 @@ def test_a_drill_down_gives_that_institutions_rows(spark, sample, query, code):
     assert query(spark, sample, institution="nobody").isEmpty()
 
 
+def test_divergences_are_found_behind_any_number_of_lines_without_a_payment(spark):
+    strays = [line(f"stray {n}", payment("unknown", amount=1_000), 0) for n in range(30)]
+    lines = frame(spark, "reconciliation_lines", [*strays, line("real", payment(1), 9)])
+    others = {"payments": [payment(1)], "accounts": [], "institutions": []}
+    found = largest_divergences(lines, *(frame(spark, *table) for table in others.items()), top=2)
+    assert values(found, "line_id", "difference") == [("real", -1)]
+
+
 def test_the_success_report_scans_once_and_only_two_days(spark, sample):
     plan = plan_of(queries.pix_success_vs_yesterday(spark, sample))
     assert plan.count("payment_versions.parquet") == 1

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from settlebook.errors import ConcurrentWriteError, VerificationError, verify_equal
+from settlebook.errors import ConcurrentWriteError
 from settlebook.instants import DAY, HOUR, MINUTE
 from settlebook.model import SCHEMAS
 from settlebook.sources import warehouse as warehouse_module
@@ -51,11 +51,11 @@ def test_replacing_a_range_keeps_its_neighbours(spark, table):
     assert values(table.between(NOON + MINUTE, NOON + DAY), "id") == ["late"]
 
 
-def test_a_failed_check_leaves_the_table_as_it_was(table):
-    too_few = table.rows().limit(1)
-    with pytest.raises(VerificationError):
-        table.replace(too_few, check=lambda rows: verify_equal("rows", rows.count(), 3))
-    assert table.rows().count() == 3
+def test_a_draft_is_not_seen_until_it_is_published(table):
+    draft = table.draft(table.rows([YESTERDAY]))
+    assert (table.rows().count(), draft.rows().count()) == (3, 1)
+    table.publish(draft, notes={"reason": "test"})
+    assert (table.rows().count(), table.note("reason")) == (4, "test")
 
 
 def test_nothing_is_published_if_one_of_several_writes_fails(warehouse, table):
@@ -67,12 +67,18 @@ def test_nothing_is_published_if_one_of_several_writes_fails(warehouse, table):
 
 
 def test_a_rewrite_does_not_swallow_rows_appended_meanwhile(spark, table):
-    rewrite, addition = table.draft(table.rows([TODAY])), table.draft(table.rows([YESTERDAY]))
+    today = table.extent([TODAY])
     table.append(frame(spark, "payments", [payment("meanwhile")]))
+    today.replace(today.rows().where(F.col("id") == "early"))
+    assert values(table.rows(), "id") == ["early", "meanwhile", "old"]
+
+
+def test_the_slower_of_two_rewrites_is_refused(table):
+    today, everything = table.extent([TODAY]), table.extent()
+    today.drop()
     with pytest.raises(ConcurrentWriteError):
-        rewrite.publish(replacing=[TODAY])
-    addition.publish()
-    assert values(table.rows(), "id") == ["early", "late", "meanwhile", "old", "old"]
+        everything.replace(everything.rows())
+    assert values(table.rows(), "id") == ["old"]
 
 
 def test_only_the_run_that_wrote_a_folder_removes_it(spark, warehouse, table):

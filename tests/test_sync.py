@@ -63,7 +63,7 @@ def test_the_first_settlement_ever_is_not_missed(spark, warehouse):
     assert statuses(warehouse) == {"1": "settled"}
 
 
-@pytest.mark.parametrize("failing_step", ["append_versions", "commit_marks"])
+@pytest.mark.parametrize("failing_step", ["write_batch", "commit_marks"])
 def test_the_run_after_a_failed_one_makes_up_for_it(spark, warehouse, monkeypatch, failing_step):
     def fail(*_):
         raise OSError("made to fail")
