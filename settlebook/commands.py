@@ -20,6 +20,7 @@ from settlebook.plans.maintenance import compaction, recovery, retention, snapsh
 from settlebook.plans.maintenance.increments import BackupChain
 from settlebook.plans.maintenance.mutations import delete_payments, is_drill_payment
 from settlebook.plans.migration import transfer
+from settlebook.plans.monitoring.alerts import firing
 from settlebook.plans.monitoring.runs import status_board
 from settlebook.plans.privacy.erasure import serve_requests
 from settlebook.plans.reconciliation import closing, events
@@ -240,6 +241,12 @@ def status(warehouse: Warehouse) -> DataFrame:
     return status_board(warehouse[JOB_RUNS].rows())
 
 
+def alerts(source: str, warehouse: Warehouse) -> DataFrame:
+    """Show the alerts that are firing: lag, zero volume, failure rate and backups."""
+    payments = read_table(warehouse.spark, source, "payments")
+    return firing(payments, warehouse[PAYMENT_VERSIONS].read(), warehouse[JOB_RUNS].rows())
+
+
 def unused_folders(warehouse: Warehouse) -> str:
     """List the folders that no table uses any more and that may be cleared."""
     return "\n".join(warehouse.unused_folders())

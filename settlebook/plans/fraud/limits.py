@@ -21,10 +21,10 @@ def limits_by_account(
     limited = legacy_accounts.select(F.col("id").alias("legacy_account_id"), *ACCOUNT_NUMBER).join(
         limits.withColumnRenamed("account_id", "legacy_account_id"), "legacy_account_id"
     )
-    return (
-        accounts.select(F.col("id").alias("account_id"), *ACCOUNT_NUMBER)
-        .join(latest(limited, ACCOUNT_NUMBER, ["legacy_account_id"]), list(ACCOUNT_NUMBER))
-        .select("account_id", "legacy_account_id", "per_tx_limit", "daily_limit", "monthly_limit")
+    twins = latest(limited, ACCOUNT_NUMBER, ["legacy_account_id"])
+    numbered = accounts.select(F.col("id").alias("account_id"), *ACCOUNT_NUMBER)
+    return salted_join(numbered, twins, ACCOUNT_NUMBER, spread_by=["account_id"]).select(
+        "account_id", "legacy_account_id", "per_tx_limit", "daily_limit", "monthly_limit"
     )
 
 

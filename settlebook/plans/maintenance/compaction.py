@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.instants import DAY
 from settlebook.model import DATE, LONG, schema_of
+from settlebook.operators.combine import side_by_side
 from settlebook.operators.compare import verify_same_rows
 from settlebook.sources.inputs import literal_rows
 from settlebook.sources.warehouse import Table
@@ -16,23 +17,25 @@ from settlebook.sources.warehouse import Table
 COMPACT = "compact"
 COMPACT_AFTER = 7 * DAY
 
-SIZES = schema_of(partition_start=DATE, row_count=LONG, file_count=LONG, size_bytes=LONG)
+FILE_SIZES = schema_of(partition_start=DATE, file_count=LONG, size_bytes=LONG)
+
+
+def file_sizes(table: Table) -> DataFrame:
+    """Files and bytes per partition, from the listing alone."""
+    paths = table.extent().paths()
+    if not paths:
+        return literal_rows(table.spark, [], FILE_SIZES)
+    files = table.spark.read.load(paths, "binaryFile", basePath=table.folder.path)
+    return files.groupBy(F.to_date(table.spec.period).alias("partition_start")).agg(
+        F.count("*").alias("file_count"), F.sum("length").alias("size_bytes")
+    )
 
 
 def stored_sizes(table: Table) -> DataFrame:
     """Rows, files and bytes per partition. No column of the files is read."""
-    if not table.partitions():
-        return literal_rows(table.spark, [], SIZES)
-    files = table.read().groupBy(table.spec.period, "_metadata.file_name", "_metadata.file_size")
-    return (
-        files.count()
-        .groupBy(F.col(table.spec.period).alias("partition_start", metadata={}))
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("file_count"),
-            F.sum("file_size").alias("size_bytes"),
-        )
-    )
+    partitions = table.read().groupBy(F.to_date(table.spec.period).alias("partition_start"))
+    row_counts = partitions.agg(F.count("*").alias("row_count"))
+    return side_by_side(["partition_start"], row_counts, file_sizes(table))
 
 
 def compact_days(table: Table, before: date) -> list[date]:

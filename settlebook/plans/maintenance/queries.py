@@ -15,7 +15,12 @@ from settlebook.instants import DAY, HOUR, midnight
 from settlebook.model import BOOLEAN, INT, LONG, schema_of
 from settlebook.operators.combine import side_by_side, stacked
 from settlebook.operators.ranges import in_range, newest
-from settlebook.plans.maintenance.compaction import COMPACT_AFTER, compact_days, stored_sizes
+from settlebook.plans.maintenance.compaction import (
+    COMPACT_AFTER,
+    compact_days,
+    file_sizes,
+    stored_sizes,
+)
 from settlebook.plans.maintenance.increments import BackupChain
 from settlebook.plans.maintenance.mutations import delete_payments, is_drill_payment
 from settlebook.plans.maintenance.recovery import recovery_drill
@@ -127,9 +132,7 @@ def compact_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).load(data_dir, PAYMENTS)[PAYMENTS]
 
     def sizes(name: str) -> DataFrame:
-        return stored_sizes(table).select(
-            F.col("partition_start").alias("day"), F.col("size_bytes").alias(name)
-        )
+        return file_sizes(table).select("partition_start", "size_bytes").toDF("day", name)
 
     before = materialize(sizes("bytes_before"), "sizes")
     compacted = compact_days(table, (table.newest() - COMPACT_AFTER).date())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import (
@@ -21,10 +21,10 @@ from settlebook.functions.times import (
     time_bucket,
     utc_day,
 )
-from settlebook.instants import DAY, HOUR, MINUTE, SECOND, TICK
+from settlebook.instants import DAY, HOUR, MINUTE, SECOND, TICK, floor_instant
 from settlebook.model import TEXT, schema_of
-from settlebook.operators.combine import side_by_side
-from settlebook.operators.ranges import newest
+from settlebook.operators.combine import side_by_side, stacked
+from settlebook.operators.ranges import in_range, newest
 from settlebook.plans.sync.runlog import FACT_SYNC
 from settlebook.plans.versions.history import current
 from settlebook.sources.folders import materialize
@@ -34,6 +34,7 @@ from settlebook.tables import STORES
 BACKUP_JOBS = tuple(f"backup_{store}" for store in STORES)
 # Business hours in UTC, Monday to Friday.
 OPENS, CLOSES = 8 * HOUR, 18 * HOUR
+FAILURE_BASELINE = 7 * DAY
 # Keeps floating-point noise from lifting a rate above a baseline that it equals.
 RATE_MARGIN = 1e-9
 
@@ -130,7 +131,7 @@ def _silent_spells(versions: DataFrame, until: datetime, longer_than: timedelta)
 
 def failure_spikes(
     versions: DataFrame,
-    baseline: timedelta = 7 * DAY,
+    baseline: timedelta = FAILURE_BASELINE,
     min_baseline_hours: int = 6,
     deviations: float = 3,
 ) -> DataFrame:
@@ -187,3 +188,27 @@ def backup_states(
         .otherwise("overdue")
         .alias("alert"),
     )
+
+
+def firing(payments: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """(rule, subject, since) of the alerts that call for action now, from the last days alone."""
+    target_end = newest(versions)
+    last_hour = floor_instant(target_end, HOUR)
+    recent = in_range(versions, last_hour - FAILURE_BASELINE)
+    stalled = silences(in_range(versions, target_end), in_range(payments, target_end))
+
+    def alert(rule: str, rows: DataFrame, subject: Column, since: str) -> DataFrame:
+        found = rows.groupBy(F.lit(rule).alias("rule"), subject.alias("subject"))
+        return found.agg(F.min(since).alias("since"))
+
+    sync = F.lit(FACT_SYNC)
+    spikes = failure_spikes(recent).where(F.col("bucket") == last_hour)
+    backups = backup_states(runs).where(F.col("alert") != "ok")
+    return stacked(
+        [
+            alert("lag", lag_episodes(runs).where("ongoing"), sync, "pending_at"),
+            alert("zero_volume", stalled, sync, "silent_from"),
+            alert("failure_rate", spikes, F.col("source_institution"), "bucket"),
+            alert("backup", backups, F.col("job"), "last_ok_at"),
+        ]
+    )

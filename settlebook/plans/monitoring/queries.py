@@ -79,6 +79,15 @@ def backup_age_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.backup_states(read_table(spark, data_dir, "job_runs"))
 
 
+def firing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of all four rules that are firing now."""
+    return alerts.firing(
+        read_table(spark, data_dir, "payments"),
+        read_table(spark, data_dir, "payment_versions"),
+        read_table(spark, data_dir, "job_runs"),
+    )
+
+
 def volume_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 28 whole days hour by hour, against the expected volume and its normal band."""
     return forecast.forecast_hours(read_table(spark, data_dir, "payments"))
@@ -86,8 +95,17 @@ def volume_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_risk_model(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """The chance of failing of each recent payment, learned from the payments before."""
+    return _recent_risks(spark, data_dir, days).select(*PAYMENT_KEY, "failed", "risk")
+
+
+def risk_adjusted_failures(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Recent failures per institution and hour, against what the failure model expected."""
+    return risk.failures_against_expectation(_recent_risks(spark, data_dir, days))
+
+
+def _recent_risks(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
     payments = read_table(spark, data_dir, "payments")
     split = newest(payments) - days * DAY
     examples = risk.describe(payments, read_table(spark, data_dir, "accounts"))
     model = risk.fit(in_range(examples, end=split))
-    return model.score(in_range(examples, split)).select(*PAYMENT_KEY, "failed", "risk")
+    return model.score(in_range(examples, split))

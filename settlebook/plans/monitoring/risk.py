@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.exact import count_sum
-from settlebook.functions.times import utc_hour
+from settlebook.functions.times import time_bucket, utc_hour
+from settlebook.instants import HOUR
 from settlebook.model import PAYMENT_KEY
 from settlebook.operators.skew import salted_join
 from settlebook.sources.folders import materialize
@@ -82,6 +83,23 @@ def fit(examples: DataFrame) -> FailureModel:
     return FailureModel(base_rate, regression.fit(_hashed(cells)))
 
 
+def failures_against_expectation(scored: DataFrame) -> DataFrame:
+    """Per institution and hour, the failures against those that its mix of payments explains.
+
+    `deviations` is the excess in standard deviations. An hour of large card payments to a shaky
+    institution fails often without anything being wrong, and scores low here.
+    """
+    risk, failures = F.col("risk"), F.count_if("failed")
+    spread = F.sqrt(F.sum(risk * (1 - risk)))
+    hours = scored.groupBy("source_institution", time_bucket("created_at", HOUR).alias("bucket"))
+    return hours.agg(
+        F.count("*").alias("tx_count"),
+        failures.alias("failed_count"),
+        F.sum(risk).alias("expected_failures"),
+        F.try_divide(failures - F.sum(risk), spread).alias("deviations"),
+    )
+
+
 def _hashed(examples: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features")
     return hasher.setNumFeatures(HASHED_FEATURES).transform(examples)

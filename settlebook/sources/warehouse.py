@@ -82,8 +82,7 @@ class Extent:
         schema = schema_of(spec.schema, **{spec.period: DATE}) if spec.period else spec.schema
         if self.folders:
             reader = table.spark.read.schema(schema_of(schema, write=TEXT))
-            paths = [(table.folder / name).path for name in self.folders]
-            rows = reader.option("basePath", table.folder.path).parquet(*paths).drop("write")
+            rows = reader.load(self.paths(), "parquet", basePath=table.folder.path).drop("write")
         else:
             rows = literal_rows(table.spark, [], schema)
         if spec.period:
@@ -95,6 +94,10 @@ class Extent:
         period = self.table.spec.period
         return self.read().drop(period) if period else self.read()
 
+    def paths(self) -> list[str]:
+        """Where the folders lie."""
+        return [(self.table.folder / name).path for name in self.folders]
+
     def partitions(self) -> list[date]:
         """The partitions that hold rows, oldest first."""
         return sorted({date.fromisoformat(_partition_text(name)) for name in self.folders})

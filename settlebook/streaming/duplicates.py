@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.times import shifted, time_bucket
 from settlebook.model import PAYMENT_KEY, SCHEMAS, pick
+from settlebook.operators.skew import salted_join
 from settlebook.plans.fraud.duplicates import DUPLICATE_GAP, LOOKALIKE_KEY, repeats
 from settlebook.sources.warehouse import TableSpec, Write
 from settlebook.streaming.service import MicroBatch, StreamJob, keeping
@@ -30,7 +31,8 @@ def flag_duplicates(batch: MicroBatch) -> None:
 
     slot, cell = time_bucket("created_at", DUPLICATE_GAP), [*LOOKALIKE_KEY, "slot"]
     wanted = around.withColumn("slot", slot).select(cell).distinct()
-    nearby = seen.rows(days).withColumn("slot", slot).join(wanted, cell, "left_semi").drop("slot")
+    stored = seen.rows(days).withColumn("slot", slot)
+    nearby = salted_join(stored, wanted, cell, "left_semi", spread_by=PAYMENT_KEY).drop("slot")
     flagged = flags.rows({DUPLICATE_FLAGS.partition_of(day) for day in days})
     new_flags = repeats(nearby.unionByName(arrived)).join(flagged, list(PAYMENT_KEY), "left_anti")
     batch.commit(Write(flags, new_flags), Write(seen, arrived))

@@ -19,6 +19,7 @@ from settlebook.model import (
 )
 from settlebook.plans.reports.names import with_institution
 from settlebook.plans.rollups.definitions import HOURLY_VOLUME, STATUS_FUNNEL
+from settlebook.plans.versions.history import current
 from settlebook.sources.warehouse import TableSpec, Warehouse, Write
 from settlebook.streaming.service import MicroBatch, StreamJob, keeping
 from settlebook.streaming.versions import stored_matches
@@ -91,7 +92,8 @@ def correct_pix_success(batch: MicroBatch) -> None:
             F.sum(sign * (status == "pending").cast("int")).alias("pending_count"),
         )
     )
-    batch.commit(Write(batch.warehouse[SUCCESS_CORRECTIONS], corrections), Write(seen, arrived))
+    figures = batch.warehouse[SUCCESS_CORRECTIONS]
+    batch.commit(Write(figures, corrections), Write(seen, current(arrived)))
 
 
 def pix_success(warehouse: Warehouse, institutions: DataFrame) -> DataFrame:

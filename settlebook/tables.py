@@ -31,6 +31,8 @@ DEAD_LETTERS = TableSpec(
         payload=TEXT,
         failed_at=INSTANT,
     ),
+    "month",
+    "failed_at",
 )
 
 # The input tables of each of the three stores, which are backed up together.

@@ -59,6 +59,7 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
         assert "|001" in run(f"report {report} @warehouse")
     assert "prev_id" in run("report near-duplicates @warehouse")
     assert "fact_sync" in run("status @warehouse")
+    assert "backup_source" in run("alerts @source @warehouse")
 
 
 def test_old_data_is_compacted_dropped_and_brought_back(run, warehouse):

@@ -18,7 +18,7 @@ from settlebook.plans.monitoring.queries import failure_risk_model
 from settlebook.plans.reconciliation.events import draw_sample
 from settlebook.plans.rollups import definitions, readers
 from settlebook.sources.inputs import read_table
-from tests.building import NOON, account, frame, payment, records, values
+from tests.building import NOON, account, columns, frame, payment, records, values
 from tests.comparing import connect
 
 GROUP_SIZES = (1, 2, 20, 150, 3_000, 200_000)
@@ -145,6 +145,18 @@ def test_without_a_failure_in_history_everyone_gets_the_base_rate(spark):
     assert values(risk.fit(examples).score(examples), "risk") == [pytest.approx(1 / 3)]
 
 
+def test_failures_count_against_the_risk_of_their_mix(spark):
+    scored = columns(
+        spark,
+        source_institution=["risky"] * 4 + ["safe"] * 4,
+        created_at=[NOON] * 8,
+        failed=[True, True, False, False] * 2,
+        risk=[0.5] * 4 + [0.1] * 4,
+    )
+    found = values(risk.failures_against_expectation(scored), "source_institution", "deviations")
+    assert found == [("risky", 0), ("safe", pytest.approx((2 - 0.4) / 0.6))]
+
+
 def test_planted_anomalies_outscore_an_accounts_usual_payments(spark):
     random = Random(0)
 

@@ -69,10 +69,12 @@ def test_query_gives_the_stated_result(outcomes, data_dirs, tables, name):
         assert_same_table(result, stated, UNSTATED.get(name, ()))
 
 
-def test_only_samples_and_learned_results_lack_sql():
+def test_the_queries_without_sql_are_those_with_tests_of_their_own():
     assert {name for name, query in QUERIES.items() if not sql_of(query)} == {
         "failure_risk_model",
+        "firing_alerts",
         "payment_anomaly_scores",
         "reconciliation_sample",
+        "risk_adjusted_failures",
         "volume_baseline_forecast",
     }
