@@ -19,6 +19,7 @@ from settlebook.plans.reports import served
 from settlebook.session import build_session
 from settlebook.sources.folders import Folder
 from settlebook.sources.warehouse import Warehouse
+from settlebook.streaming.jobs import STREAM_JOBS
 
 log = logging.getLogger("settlebook")
 
@@ -47,6 +48,16 @@ OPTION_TYPES = {
     Folder: str,
     Warehouse: str,
 }
+OPTION_HELP = {
+    "data_dir": "folder of input tables, or a JDBC address",
+    "source": "folder of input tables, or a JDBC address",
+    "warehouse": "folder of the stored tables",
+    "backups": "folder that holds the backups",
+    "feeds": "folder with a landing folder for each input table",
+    "job": f"one of {', '.join(STREAM_JOBS)}",
+    "day": "a UTC date, such as 2025-01-31",
+    "point": "an ISO time, UTC unless it names an offset",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -55,9 +66,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
+    arguments = _arguments(options, spark)
     while True:
         try:
-            _present(options.function(**_arguments(options, spark)), options.output)
+            _present(options.function(**arguments), options.output)
             status = 0
         except Exception:
             log.exception("%s failed", options.function.__name__)
@@ -105,7 +117,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
             required=required,
             default=None if required else parameter.default,
             metavar="HOURS" if hint is timedelta else None,
-            help=None if required else "default: %(default)s",
+            help=OPTION_HELP.get(parameter.name) if required else "default: %(default)s",
         )
 
 

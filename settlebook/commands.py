@@ -48,6 +48,7 @@ from settlebook.tables import (
     STORES,
     SYNC_WATERMARKS,
 )
+from settlebook.views import register_views
 
 
 def build(source: str, warehouse: Warehouse) -> DataFrame:
@@ -236,6 +237,12 @@ def migrate(source: str, warehouse: Warehouse) -> DataFrame:
     return verdict.checks
 
 
+def sql(statement: str, warehouse: Warehouse) -> DataFrame:
+    """Run Spark SQL on the warehouse's tables."""
+    register_views(warehouse)
+    return warehouse.spark.sql(statement)
+
+
 def status(warehouse: Warehouse) -> DataFrame:
     """Show how each job that has run on the warehouse is doing."""
     return status_board(warehouse[JOB_RUNS].rows())

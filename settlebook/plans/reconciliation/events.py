@@ -39,7 +39,8 @@ RECONCILIATION_EVENTS = TableSpec(
     ),
     "month",
     "transaction_created_at",
-    sort_by=("transaction_created_at",),
+    # The few divergent lines lie together, so that a scan for them skips the other pages.
+    sort_by=("divergent", "transaction_created_at"),
 )
 
 

@@ -5,10 +5,14 @@ They read a rollup or the newest partitions only, so their cost does not grow wi
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 
-from settlebook.instants import DAY, MINUTE, TICK
+from settlebook.instants import DAY, HOUR, MINUTE, TICK
 from settlebook.plans.fraud.duplicates import repeats
+from settlebook.plans.reconciliation.closing import largest_divergences
+from settlebook.plans.reconciliation.events import RECONCILIATION_EVENTS
 from settlebook.plans.reports import live, settlement, volume
 from settlebook.plans.rollups import readers
 from settlebook.plans.rollups.definitions import (
@@ -18,8 +22,8 @@ from settlebook.plans.rollups.definitions import (
     STATUS_FUNNEL,
 )
 from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP
-from settlebook.sources.warehouse import Warehouse
-from settlebook.tables import PAYMENT_VERSIONS, PAYMENTS
+from settlebook.sources.warehouse import Table, Warehouse
+from settlebook.tables import ACCOUNTS, PAYMENT_VERSIONS, PAYMENTS
 
 
 def monthly_volume(warehouse: Warehouse, months: int = 6) -> DataFrame:
@@ -47,34 +51,49 @@ def status_funnel(warehouse: Warehouse) -> DataFrame:
 
 def near_duplicates(warehouse: Warehouse, days: int = 7) -> DataFrame:
     """Recent payments that repeat the amount and institutions of one at most five minutes older."""
-    as_of = warehouse[PAYMENTS].newest()
-    return repeats(warehouse[PAYMENTS].between(as_of - days * DAY, as_of + TICK))
+    _, payments = _last(warehouse[PAYMENTS], days * DAY)
+    return repeats(payments)
+
+
+def divergences(warehouse: Warehouse, days: int = 30, top: int = 100) -> DataFrame:
+    """The largest recent differences among the stored reconciliation events."""
+    as_of, payments = _last(warehouse[PAYMENTS], days * DAY)
+    lines = warehouse[RECONCILIATION_EVENTS].read().where("divergent")
+    accounts, institutions = warehouse[ACCOUNTS].rows(), _institutions(warehouse)
+    return largest_divergences(lines, payments, accounts, institutions, days * DAY, top, as_of)
+
+
+def hourly_series(warehouse: Warehouse, hours: int = 48) -> DataFrame:
+    """The last whole hours without a gap."""
+    as_of, payments = _last(warehouse[PAYMENTS], (hours + 1) * HOUR)
+    return volume.hourly_series(payments, hours * HOUR, as_of)
 
 
 def pix_success(warehouse: Warehouse) -> DataFrame:
     """Hourly pix success per institution, and its change against the same hour yesterday."""
-    table = warehouse[PAYMENT_VERSIONS]
-    as_of = table.newest()
-    recent = table.between(as_of - 2 * DAY, as_of + TICK)
+    as_of, recent = _last(warehouse[PAYMENT_VERSIONS], 2 * DAY)
     return live.success_vs_yesterday(recent, _institutions(warehouse), as_of=as_of)
 
 
 def realtime_volume(warehouse: Warehouse, minutes: int = 5) -> DataFrame:
     """Count and value by type in the last minutes."""
-    table = warehouse[PAYMENT_VERSIONS]
-    as_of = table.newest()
-    return live.recent_volume(table.between(as_of - minutes * MINUTE, as_of + TICK), minutes, as_of)
+    as_of, recent = _last(warehouse[PAYMENT_VERSIONS], minutes * MINUTE)
+    return live.recent_volume(recent, minutes, as_of)
 
 
 def institution_health(
     warehouse: Warehouse, minutes: int = 60, institution: str | None = None
 ) -> DataFrame:
     """Success and failure rates in the last minutes, for all institutions or one."""
-    table = warehouse[PAYMENT_VERSIONS]
-    as_of = table.newest()
-    recent = table.between(as_of - minutes * MINUTE, as_of + TICK)
+    as_of, recent = _last(warehouse[PAYMENT_VERSIONS], minutes * MINUTE)
     return live.health(recent, _institutions(warehouse), minutes, institution, as_of)
 
 
+def _last(table: Table, length: timedelta) -> tuple[datetime, DataFrame]:
+    """A table's newest instant, and its rows of the `length` of time up to then."""
+    as_of = table.newest()
+    return as_of, table.between(as_of - length, as_of + TICK)
+
+
 def _institutions(warehouse: Warehouse) -> DataFrame:
     return warehouse[INSTITUTION_LOOKUP].rows()

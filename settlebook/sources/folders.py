@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,11 @@ class Folder:
         system, path = self._open()
         if not system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        # The paths cross over from the JVM as one text; one by one, a year of days takes long.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *entries = listing.split(f"{system.makeQualified(path).toString()}/")
+        return sorted(entry[:-1] for entry in entries)
 
     def size_bytes(self) -> int:
         """The size of all files in and below the folder."""
@@ -63,15 +68,20 @@ class Folder:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
             system.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            failure = FileExistsError if system.exists(path) else OSError
+            raise failure(f"cannot create {self.path}/{name}")
         return lambda: system.delete(path, False)
 
     def new_child(self, label: str) -> OwnFolder:
         """A place for a new folder inside this one."""
         return OwnFolder(self, label)
 
-    def _open(self, name: str = ""):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
+    def _open(self, name: str = "") -> tuple[Any, Any]:
+        """Hadoop's file system and path for the folder, or for one entry of it."""
+        path = self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

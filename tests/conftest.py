@@ -26,7 +26,8 @@ def spark():
         # Half an hour off UTC and with daylight saving: no result may depend on this setting.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -25,9 +25,9 @@ PAYMENT_ROWS = [
 def run(spark, tmp_path, capsys):
     """Run a command; a word such as @warehouse stands for the option and a folder of that name."""
 
-    def command(text: str, status: int = 0) -> str:
+    def command(text: str, *verbatim: str, status: int = 0) -> str:
         words = [f"--{w[1:]}={tmp_path / w[1:]}" if w[0] == "@" else w for w in text.split()]
-        assert cli.main(words) == status
+        assert cli.main([*words, *verbatim]) == status
         return capsys.readouterr().out.strip()
 
     write_tables(tmp_path / "source", payments=PAYMENT_ROWS, accounts=[account("a1")])
@@ -58,6 +58,13 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
     for report in ("top-institutions", "pix-success", "institution-health --institution 001"):
         assert "|001" in run(f"report {report} @warehouse")
     assert "prev_id" in run("report near-duplicates @warehouse")
+    assert "source_holder" in run("report divergences @warehouse")
+    assert run("report hourly-series @warehouse --hours 3").count("|2025-08-29") == 3
+    statement = (
+        "SELECT count(*) AS payments, count(DISTINCT time_bucket(INTERVAL 1 DAY, created_at)) "
+        "AS days FROM latest_versions"
+    )
+    assert "|7|5|" in run("sql @warehouse --statement", statement).replace(" ", "")
     assert "fact_sync" in run("status @warehouse")
     assert "backup_source" in run("alerts @source @warehouse")
 

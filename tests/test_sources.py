@@ -15,7 +15,7 @@ from settlebook.errors import ConcurrentWriteError
 from settlebook.instants import DAY, HOUR, MINUTE
 from settlebook.model import SCHEMAS
 from settlebook.sources import warehouse as warehouse_module
-from settlebook.sources.folders import CHECKPOINT_SETTING, materialize, scratch_folder
+from settlebook.sources.folders import CHECKPOINT_SETTING, Folder, materialize, scratch_folder
 from settlebook.sources.inputs import read_table, read_text_lines
 from settlebook.sources.warehouse import Warehouse, Write, commit
 from settlebook.tables import PAYMENTS
@@ -101,6 +101,16 @@ def test_a_long_run_keeps_few_folder_lists(table, monkeypatch):
     assert table.partitions() == [TODAY]
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_folder_lists_awkward_names(spark, tmp_path, scheme):
+    names = ["a b", "c,d", "e}", "é%20"]
+    for name in names:
+        (tmp_path / "x, y" / name).mkdir(parents=True)
+    folder = Folder(spark, f"{scheme}{tmp_path}/x, y/")
+    assert folder.names() == names
+    assert (folder / "a b").names() == (folder / "absent").names() == []
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     kept = materialize(spark.range(3), "numbers")
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from settlebook.instants import DAY, HOUR, SECOND, TICK
@@ -79,6 +80,19 @@ def test_the_run_after_a_failed_one_makes_up_for_it(spark, warehouse, monkeypatc
     assert run_log(warehouse) == [("error", 0, 0), ("ok", 2, 2)]
 
 
+def test_tasks_that_die_halfway_and_are_retried_double_nothing(spark, warehouse):
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    source = frame(spark, "payments", [payment(n, amount=n % 10) for n in range(100)]).coalesce(2)
+    sync_once(source.mapInArrow(dying, source.schema), warehouse)
+    stored = [values(warehouse[spec].rows(), "id") for spec in (PAYMENT_VERSIONS, DEAD_LETTERS)]
+    assert sorted(stored[0] + stored[1]) == values(source, "id")
+    assert run_log(warehouse) == [("ok", 100, 90)]
+
+
 def test_a_payload_gives_the_payment_back_exactly(spark):
     rows = [
         payment('"é\n', NOON + TICK, "-" + HUGE, source_account_id=None, settled_at=None),
