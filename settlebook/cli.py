@@ -67,6 +67,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     arguments = _arguments(options, spark)
+    warehouse, may_start = arguments.get("warehouse"), commands.MAY_START_A_WAREHOUSE
+    if warehouse and not warehouse.folder.names() and options.function not in may_start:
+        log.error("there is no warehouse in %s", warehouse.folder.path)
+        return 1
     while True:
         try:
             _present(options.function(**arguments), options.output)

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from settlebook.errors import VerificationError
-from settlebook.instants import DAY, SECOND, TICK, midnight
+from settlebook.instants import DAY, SECOND, TICK, midnight, now
 from settlebook.model import SCHEMAS
 from settlebook.operators.ranges import in_range, newest
 from settlebook.plans.ingest.files import LOADED_PAYMENTS, load_folder
@@ -36,7 +36,7 @@ from settlebook.plans.versions.history import current
 from settlebook.sources.feeds import Feed
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import read_table, read_tables
-from settlebook.sources.warehouse import Warehouse
+from settlebook.sources.warehouse import Table, Warehouse
 from settlebook.streaming.jobs import STREAM_JOBS
 from settlebook.streaming.service import POLL_INTERVAL
 from settlebook.tables import (
@@ -64,9 +64,10 @@ def load_files(folder: str, warehouse: Warehouse) -> str:
 
 
 def load_recent(source: str, warehouse: Warehouse, days: int = 7) -> None:
-    """Bring the fact table up to date, reloading it from some days before its newest payment."""
+    """Reload the accounts, and the fact table from some days before its newest payment."""
+    warehouse.load(source, ACCOUNTS)
     table, payments = warehouse[PAYMENTS], read_table(warehouse.spark, source, "payments")
-    start = midnight(table.newest().date()) - days * DAY
+    start = midnight(_as_of(table).date()) - days * DAY
     recent = in_range(payments, start)
     table.replace_range(recent, start, newest(recent) + TICK)
 
@@ -118,9 +119,9 @@ def refresh_rollups(warehouse: Warehouse) -> None:
     """Recompute the recent buckets of all rollups."""
     fact, versions = warehouse[PAYMENTS], warehouse[PAYMENT_VERSIONS]
     for rollup in FACT_ROLLUPS:
-        refresh_recent(warehouse, rollup, fact.read(), fact.newest())
+        refresh_recent(warehouse, rollup, fact.read(), _as_of(fact))
     for rollup in ANALYTICS_ROLLUPS:
-        refresh_recent(warehouse, rollup, current(versions.read()), versions.newest())
+        refresh_recent(warehouse, rollup, current(versions.read()), _as_of(versions))
 
 
 def reconcile(source: str, warehouse: Warehouse, settle: bool = False) -> DataFrame:
@@ -147,7 +148,7 @@ def delete_drill_payments(warehouse: Warehouse) -> str:
 def compact(warehouse: Warehouse, after_days: int = compaction.COMPACT_AFTER.days) -> str:
     """Compact cold days, merge old versions away and gather the small files of the logs."""
     fact = warehouse[PAYMENTS]
-    days = compaction.compact_days(fact, (fact.newest() - after_days * DAY).date())
+    days = compaction.compact_days(fact, (_as_of(fact) - after_days * DAY).date())
     months = store.merge_versions(warehouse[PAYMENT_VERSIONS])
     for spec in (JOB_RUNS, SYNC_WATERMARKS, DEAD_LETTERS):
         compaction.gather_files(warehouse[spec])
@@ -160,7 +161,7 @@ def retain(
     rollup_months: int = retention.ROLLUP_RETENTION_MONTHS,
 ) -> str:
     """Drop the raw days and rollup days that have expired."""
-    as_of = warehouse[PAYMENTS].newest()
+    as_of = _as_of(warehouse[PAYMENTS])
     dropped = retention.apply_retention(warehouse, as_of, raw_days * DAY, rollup_months)
     return ", ".join(f"{len(dropped[name])} partitions of {name} expired" for name in dropped)
 
@@ -170,11 +171,14 @@ def purge(
     backups: Folder,
     months: int = retention.PURGE_AFTER_MONTHS,
     check_only: bool = False,
+    roll_up_first: bool = False,
 ) -> DataFrame | str:
     """Back up and drop old raw days if the rollups cover them, or only show the coverage."""
-    cutoff = retention.purge_cutoff(warehouse[PAYMENTS].newest(), months)
+    cutoff = retention.purge_cutoff(_as_of(warehouse[PAYMENTS]), months)
     if check_only:
         return coverage(warehouse, warehouse[PAYMENTS].read(), cutoff)
+    if roll_up_first:
+        retention.cover_days_before(warehouse, cutoff)
     outcome = retention.purge_old_days(warehouse, cutoff, backups)
     if not outcome.allowed:
         raise VerificationError(f"the rollups do not cover {len(outcome.uncovered)} old days")
@@ -257,3 +261,22 @@ def alerts(source: str, warehouse: Warehouse) -> DataFrame:
 def unused_folders(warehouse: Warehouse) -> str:
     """List the folders that no table uses any more and that may be cleared."""
     return "\n".join(warehouse.unused_folders())
+
+
+def _as_of(table: Table) -> datetime:
+    """Where upkeep counts back from. One payment dated far ahead must not expire all the others."""
+    return min(table.newest(), now())
+
+
+# Any other command takes a warehouse that does not exist for a mistake in its path.
+MAY_START_A_WAREHOUSE = (
+    backup,
+    build,
+    load_files,
+    migrate,
+    refresh_institutions,
+    restore,
+    restore_versions,
+    stream,
+    sync,
+)

@@ -70,16 +70,21 @@ def apply_retention(
     Returns the partitions that lost rows, by table.
     """
     raw_cutoff, rollup_cutoff = (as_of - raw).date(), months_before(as_of.date(), rollup_months)
-    expiring = _rows_per_day(_days_before(warehouse[PAYMENTS], raw_cutoff))
-    worth_keeping = {day: count for day, count in expiring.items() if day >= rollup_cutoff}
+    cover_days_before(warehouse, raw_cutoff)
+    cutoffs = [(PAYMENTS, raw_cutoff), *((rollup.spec, rollup_cutoff) for rollup in FACT_ROLLUPS)]
+    return {spec.name: drop_days_before(warehouse[spec], cutoff) for spec, cutoff in cutoffs}
 
-    def keep_summary(rollup: Rollup) -> tuple[str, list[date]]:
-        due = uncovered_days(warehouse, rollup, worth_keeping)
-        refresh_days(warehouse, rollup, warehouse[PAYMENTS].read(due), due)
-        return rollup.name, drop_days_before(warehouse[rollup.spec], rollup_cutoff)
 
-    dropped = dict(for_each(warehouse.spark, keep_summary, FACT_ROLLUPS))
-    return {**dropped, PAYMENTS.name: drop_days_before(warehouse[PAYMENTS], raw_cutoff)}
+def cover_days_before(warehouse: Warehouse, cutoff: date) -> None:
+    """Roll up those raw days before `cutoff` that the rollups do not count in full."""
+    table = warehouse[PAYMENTS]
+    rows_per_day = _rows_per_day(_days_before(table, cutoff))
+
+    def cover(rollup: Rollup) -> None:
+        due = uncovered_days(warehouse, rollup, rows_per_day)
+        refresh_days(warehouse, rollup, table.read(due), due)
+
+    for_each(warehouse.spark, cover, FACT_ROLLUPS)
 
 
 def purge_cutoff(as_of: datetime, months: int = PURGE_AFTER_MONTHS) -> date:

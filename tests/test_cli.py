@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from settlebook import cli
-from settlebook.instants import DAY, HOUR
+from settlebook.instants import DAY, HOUR, now
 from settlebook.plans.rollups.definitions import DAILY_SETTLEMENT
 from settlebook.plans.versions.history import current
 from settlebook.tables import JOB_RUNS, PAYMENT_VERSIONS, PAYMENTS
@@ -104,6 +104,19 @@ def test_a_query_writes_its_result_but_never_over_a_folder(spark, run, tmp_path)
     assert values(spark.read.parquet(str(tmp_path / "output"))) == [(12, 5)]
 
 
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run):
+    run("report monthly-volume @warehouse", status=1)
+
+
+def test_upkeep_is_not_misled_by_a_payment_from_the_future(spark, run, warehouse):
+    ages = {"future": -9_000, "recent": 1, "old": 400}
+    rows = [payment(key, now() - age * DAY) for key, age in ages.items()]
+    table = warehouse[PAYMENTS].replace(frame(spark, "payments", rows))
+    run("purge @warehouse @backups", status=1)
+    run("purge @warehouse @backups --roll-up-first")
+    assert values(table.rows(), "id") == ["future", "recent"]
+
+
 def test_a_repeating_command_outlives_its_failures(run, warehouse, monkeypatch):
     pauses = []
 
