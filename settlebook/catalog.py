@@ -1,4 +1,4 @@
-"""The queries by name, and the plain SQL that states their results."""
+"""What the library has: its stored tables, its queries, and the SQL that states their results."""
 
 from __future__ import annotations
 
@@ -11,11 +11,45 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from settlebook import plans
+from settlebook import plans, tables
+from settlebook.plans.ingest.files import LOADED_PAYMENTS, REJECTED_LINES
+from settlebook.plans.maintenance.retention import PURGED_DAYS
+from settlebook.plans.migration.replication import RECEIVED_CHANGES
+from settlebook.plans.migration.transfer import LEGACY_TABLES, MIGRATION_CHECKS
+from settlebook.plans.privacy.erasure import ERASURE_AUDIT
+from settlebook.plans.reconciliation.events import RECONCILIATION_EVENTS, RECONCILIATION_SAMPLE
+from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS, FACT_ROLLUPS, SKETCH_ROLLUPS
+from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP
+from settlebook.sources.warehouse import TableSpec
+from settlebook.streaming.jobs import STREAM_TABLES
 
 Query = Callable[..., DataFrame]
 
 
+def all_tables() -> list[TableSpec]:
+    """Every table that a warehouse can hold."""
+    return [
+        tables.ACCOUNTS,
+        tables.DEAD_LETTERS,
+        tables.JOB_RUNS,
+        tables.PAYMENT_VERSIONS,
+        tables.PAYMENTS,
+        tables.SYNC_WATERMARKS,
+        ERASURE_AUDIT,
+        INSTITUTION_LOOKUP,
+        LOADED_PAYMENTS,
+        MIGRATION_CHECKS,
+        PURGED_DAYS,
+        RECEIVED_CHANGES,
+        RECONCILIATION_EVENTS,
+        RECONCILIATION_SAMPLE,
+        REJECTED_LINES,
+        *LEGACY_TABLES.values(),
+        *(rollup.spec for rollup in (*FACT_ROLLUPS, *ANALYTICS_ROLLUPS, *SKETCH_ROLLUPS)),
+        *STREAM_TABLES,
+    ]
+
+
 def all_queries() -> dict[str, Query]:
     """Every public function of `(spark, data_dir)` in a `queries` module."""
     packages = [found.name for found in pkgutil.iter_modules(plans.__path__, "settlebook.plans.")]

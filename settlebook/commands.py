@@ -7,9 +7,11 @@ A DataFrame that it returns is printed.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from settlebook.catalog import all_tables
 from settlebook.errors import VerificationError
 from settlebook.instants import DAY, SECOND, TICK, midnight, now
 from settlebook.model import SCHEMAS
@@ -25,19 +27,25 @@ from settlebook.plans.monitoring.runs import status_board
 from settlebook.plans.privacy.erasure import serve_requests
 from settlebook.plans.reconciliation import closing, events
 from settlebook.plans.rollups.audits import coverage
-from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS, FACT_ROLLUPS
-from settlebook.plans.rollups.refresh import refresh_days, refresh_recent
+from settlebook.plans.rollups.definitions import (
+    ANALYTICS_ROLLUPS,
+    FACT_ROLLUPS,
+    SKETCH_ROLLUPS,
+    STATUS_FUNNEL,
+)
+from settlebook.plans.rollups.refresh import rebuild_all, refresh_days, refresh_recent
 from settlebook.plans.sync import dead_letters, institutions
 from settlebook.plans.sync.drain import has_converged, sync_once
 from settlebook.plans.sync.repair import repair_recent
 from settlebook.plans.sync.runlog import FACT_SYNC, REF_SYNC, logged_failure, logged_run
 from settlebook.plans.versions import store
 from settlebook.plans.versions.history import current
+from settlebook.session import for_each
 from settlebook.sources.feeds import Feed
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import read_table, read_tables
 from settlebook.sources.warehouse import Table, Warehouse
-from settlebook.streaming.jobs import STREAM_JOBS
+from settlebook.streaming.jobs import STREAM_JOBS, STREAM_TABLES
 from settlebook.streaming.service import POLL_INTERVAL
 from settlebook.tables import (
     ACCOUNTS,
@@ -50,11 +58,15 @@ from settlebook.tables import (
 )
 from settlebook.views import register_views
 
+ROLLUPS_OF_FACT_TABLE = (*FACT_ROLLUPS, *SKETCH_ROLLUPS)
+
 
 def build(source: str, warehouse: Warehouse) -> DataFrame:
     """Build every layer of the warehouse from the source, and tie their totals."""
     refresh_institutions(source, warehouse.load(source, ACCOUNTS))
-    return build_platform(read_table(warehouse.spark, source, "payments"), warehouse)
+    totals = build_platform(read_table(warehouse.spark, source, "payments"), warehouse)
+    rebuild_all(warehouse, SKETCH_ROLLUPS, warehouse[PAYMENTS].rows())
+    return totals
 
 
 def load_files(folder: str, warehouse: Warehouse) -> str:
@@ -118,10 +130,12 @@ def stream(
 def refresh_rollups(warehouse: Warehouse) -> None:
     """Recompute the recent buckets of all rollups."""
     fact, versions = warehouse[PAYMENTS], warehouse[PAYMENT_VERSIONS]
-    for rollup in FACT_ROLLUPS:
-        refresh_recent(warehouse, rollup, fact.read(), _as_of(fact))
-    for rollup in ANALYTICS_ROLLUPS:
-        refresh_recent(warehouse, rollup, current(versions.read()), _as_of(versions))
+    for rollups, payments, as_of in (
+        (ROLLUPS_OF_FACT_TABLE, fact.read(), _as_of(fact)),
+        (ANALYTICS_ROLLUPS, current(versions.read()), _as_of(versions)),
+    ):
+        refresh = partial(refresh_recent, warehouse, payments=payments, as_of=as_of)
+        for_each(warehouse.spark, refresh, rollups)
 
 
 def reconcile(source: str, warehouse: Warehouse, settle: bool = False) -> DataFrame:
@@ -130,7 +144,7 @@ def reconcile(source: str, warehouse: Warehouse, settle: bool = False) -> DataFr
     stored = events.store_events(lines, fact.rows(), warehouse)
     if settle:
         days = fact.partitions_of(closing.settle_confirmed(fact, lines))
-        for rollup in FACT_ROLLUPS:
+        for rollup in ROLLUPS_OF_FACT_TABLE:
             refresh_days(warehouse, rollup, fact.read(days), days)
     return events.summarize(stored.rows())
 
@@ -142,15 +156,16 @@ def erase(warehouse: Warehouse) -> DataFrame:
 
 def delete_drill_payments(warehouse: Warehouse) -> str:
     """Delete the payments that an incident drill has marked."""
-    return f"{len(delete_payments(warehouse, is_drill_payment()))} days rewritten"
+    days = delete_payments(warehouse, is_drill_payment(), ROLLUPS_OF_FACT_TABLE)
+    return f"{len(days)} days rewritten"
 
 
 def compact(warehouse: Warehouse, after_days: int = compaction.COMPACT_AFTER.days) -> str:
-    """Compact cold days, merge old versions away and gather the small files of the logs."""
+    """Compact cold days, merge old versions away and gather the small files of logs and streams."""
     fact = warehouse[PAYMENTS]
     days = compaction.compact_days(fact, (_as_of(fact) - after_days * DAY).date())
     months = store.merge_versions(warehouse[PAYMENT_VERSIONS])
-    for spec in (JOB_RUNS, SYNC_WATERMARKS, DEAD_LETTERS):
+    for spec in (JOB_RUNS, SYNC_WATERMARKS, DEAD_LETTERS, STATUS_FUNNEL.spec, *STREAM_TABLES):
         compaction.gather_files(warehouse[spec])
     return f"{len(days)} days compacted, {len(months)} months merged"
 
@@ -204,8 +219,7 @@ def backup(source: str, store_name: str, backups: Folder, warehouse: Warehouse)
 
 def restore(snapshot: Folder, warehouse: Warehouse) -> None:
     """Replace the warehouse's tables by those of a snapshot."""
-    layouts = [PAYMENTS, PAYMENT_VERSIONS]
-    snapshots.restore_snapshot(snapshots.Snapshot.open(snapshot), warehouse, layouts)
+    snapshots.restore_snapshot(snapshots.Snapshot.open(snapshot), warehouse, all_tables())
 
 
 def backup_increment(warehouse: Warehouse, backups: Folder) -> None:

@@ -20,9 +20,9 @@ def now() -> datetime:
     return datetime.now(UTC)
 
 
-def as_utc(value: datetime | None) -> datetime | None:
-    """The instant behind a collected timestamp, which PySpark hands over in local time."""
-    return None if value is None else value.astimezone(UTC)
+def from_micros(micros: int) -> datetime:
+    """The instant at an epoch offset. Timestamps are collected in this form, free of local time."""
+    return EPOCH + micros * TICK
 
 
 def floor_instant(instant: datetime, width: timedelta) -> datetime:

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.instants import DAY, EPOCH, TICK, UTC, ceil_instant
+from settlebook.instants import DAY, TICK, UTC, ceil_instant, from_micros
 from settlebook.model import DATE
 
 # Metadata key of a partition column; its value names the time column it is derived from.
@@ -21,7 +21,7 @@ def newest(rows: DataFrame, column: str = "created_at") -> datetime:
     Reports count back from this instant and not from the clock, so they can be reproduced. As a
     literal it also lets the scan skip files.
     """
-    return EPOCH + (rows.agg(F.unix_micros(F.max(column))).first()[0] or 0) * TICK
+    return from_micros(rows.agg(F.unix_micros(F.max(column))).first()[0] or 0)
 
 
 def partition_columns(rows: DataFrame, column: str = "created_at") -> list[str]:
@@ -76,7 +76,7 @@ def time_slices(rows: DataFrame, count: int, column: str = "created_at") -> list
     fractions = [n / count for n in range(1, count)]
     micros = rows.select(F.unix_micros(column).alias(column))
     quantiles = micros.approxQuantile(column, fractions, 0.01) or [0] * len(fractions)
-    cuts = [EPOCH + int(quantile) * TICK for quantile in quantiles]
+    cuts = [from_micros(int(quantile)) for quantile in quantiles]
     slices = [in_range(rows, start, end, column) for start, end in pairwise([None, *cuts, None])]
     if cuts:
         slices[0] = rows.where((F.col(column) < cuts[0]) | F.isnull(column))

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import seconds_between
-from settlebook.instants import as_utc
-from settlebook.model import INSTANT
 from settlebook.operators.combine import side_by_side
 from settlebook.plans.sync.runlog import FACT_SYNC
 from settlebook.plans.sync.watermarks import INSERT, MUTATE, Mark, latest_marks
@@ -17,7 +15,8 @@ FOLLOWED_COLUMN = {INSERT: "created_at", MUTATE: "settled_at"}
 
 def gap(payments: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
     """One row: the newest payment on both sides, what lies between, and the sync's last run."""
-    target_max = F.lit(as_utc(versions.agg(F.max("created_at")).first()[0])).cast(INSTANT)
+    (target_micros,) = versions.agg(F.unix_micros(F.max("created_at"))).first()
+    target_max = F.timestamp_micros(F.lit(target_micros).cast("long"))
     source_max = F.max("created_at")
     behind = F.count_if(F.col("created_at") > target_max)
     last_run = F.max(F.struct("finished_at", "run_id", "status", "lag_seconds"))

@@ -19,6 +19,8 @@ from settlebook.plans.rollups.definitions import (
     DAILY_SETTLEMENT,
     DAILY_SUMMARY,
     HOURLY_VOLUME,
+    LATENCY_SKETCHES,
+    PAYER_SKETCHES,
     STATUS_FUNNEL,
 )
 from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP
@@ -49,6 +51,16 @@ def status_funnel(warehouse: Warehouse) -> DataFrame:
     return readers.funnel_totals(warehouse[STATUS_FUNNEL.spec].rows())
 
 
+def monthly_latency(warehouse: Warehouse) -> DataFrame:
+    """Approximate settlement time percentiles per month and institution."""
+    return readers.monthly_latency(warehouse[LATENCY_SKETCHES.spec].rows())
+
+
+def monthly_payers(warehouse: Warehouse) -> DataFrame:
+    """The approximate number of paying accounts per month and institution."""
+    return readers.monthly_payers(warehouse[PAYER_SKETCHES.spec].rows())
+
+
 def near_duplicates(warehouse: Warehouse, days: int = 7) -> DataFrame:
     """Recent payments that repeat the amount and institutions of one at most five minutes older."""
     _, payments = _last(warehouse[PAYMENTS], days * DAY)

@@ -164,3 +164,5 @@ PAYER_SKETCHES = _rollup(
 # The rollups kept beside the fact table, and those kept beside its analytical copy.
 FACT_ROLLUPS = (HOURLY_VOLUME, DAILY_SETTLEMENT)
 ANALYTICS_ROLLUPS = (DAILY_SUMMARY, STATUS_FUNNEL)
+# Further rollups of the fact table, for percentiles and distinct counts after its days expire.
+SKETCH_ROLLUPS = (LATENCY_SKETCHES, PAYER_SKETCHES)

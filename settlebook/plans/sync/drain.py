@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from settlebook.instants import TICK, as_utc
+from settlebook.instants import TICK, from_micros
 from settlebook.operators.ranges import newest
 from settlebook.plans.sync.dead_letters import is_valid, to_dead_letters
 from settlebook.plans.sync.runlog import FACT_SYNC, logged_run
@@ -82,11 +82,11 @@ def next_batch(source: DataFrame, warehouse: Warehouse, passes: Sequence[str] =
 
     reached = {}
     if found.inserts:
-        end = as_utc(found.last_created_at) + TICK
+        end = from_micros(found.last_created_at) + TICK
         reached[INSERT] = Mark(INSERT, end, rows_committed=found.inserts)
     if found.last_settlement:
         settled_at, last_id = found.last_settlement
-        reached[MUTATE] = Mark(MUTATE, as_utc(settled_at), last_id, found.mutations)
+        reached[MUTATE] = Mark(MUTATE, from_micros(settled_at), last_id, found.mutations)
     elif starts_mutate:
         reached[MUTATE] = Mark(MUTATE)
 
@@ -120,6 +120,7 @@ def has_converged(source: DataFrame, target: Table) -> bool:
 def _measure(source: DataFrame, unread: Mapping[str, Column], settlements: Column) -> Row:
     """Count the unread payments and find the last of them, in one scan."""
     wanted = unread[INSERT] | unread[MUTATE]
+    position = F.struct(F.unix_micros("settled_at"), "id")
     return (
         source.where(wanted | settlements)
         .agg(
@@ -127,8 +128,8 @@ def _measure(source: DataFrame, unread: Mapping[str, Column], settlements: Colum
             F.count_if(wanted & is_valid()).alias("rows_valid"),
             F.count_if(unread[INSERT]).alias("inserts"),
             F.count_if(unread[MUTATE]).alias("mutations"),
-            F.max(F.when(unread[INSERT], F.col("created_at"))).alias("last_created_at"),
-            F.max(F.when(settlements, F.struct("settled_at", "id"))).alias("last_settlement"),
+            F.max(F.when(unread[INSERT], F.unix_micros("created_at"))).alias("last_created_at"),
+            F.max(F.when(settlements, position)).alias("last_settlement"),
         )
         .first()
     )

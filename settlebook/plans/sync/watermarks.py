@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.instants import EPOCH, TICK, as_utc, now
+from settlebook.instants import EPOCH, TICK, from_micros, now
 from settlebook.operators.latest import latest
 from settlebook.sources.inputs import literal_rows
 from settlebook.sources.warehouse import Table
@@ -47,15 +47,18 @@ class Mark:
 def latest_marks(watermarks: DataFrame) -> dict[str, Mark]:
     """The last commit of each pass that has one, even if an earlier commit went further."""
     known = watermarks.where(F.col("sync_pass").isin(*PASSES))
+    last = latest(known, ["sync_pass"], ["committed_at", "last_value", "last_id"]).withColumns(
+        {name: F.unix_micros(name) for name in ("last_value", "committed_at")}
+    )
     return {
         row.sync_pass: Mark(
             row.sync_pass,
-            as_utc(row.last_value),
+            from_micros(row.last_value),
             row.last_id,
             row.rows_committed,
-            as_utc(row.committed_at),
+            from_micros(row.committed_at),
         )
-        for row in latest(known, ["sync_pass"], ["committed_at", "last_value", "last_id"]).collect()
+        for row in last.collect()
     }
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs by name."""
+"""The streaming jobs by name, and the tables that only they write."""
 
 from settlebook.streaming import duplicates, reconciliation, rollups, sync, versions, windows
 
@@ -16,3 +16,16 @@ STREAM_JOBS = {
         windows.PUBLISH_CLOSED_HOURS,
     )
 }
+
+STREAM_TABLES = (
+    rollups.SEEN_VERSIONS,
+    rollups.SUCCESS_CORRECTIONS,
+    versions.PAYMENT_CHANGES,
+    versions.CURRENT_PAYMENTS,
+    duplicates.SEEN_PAYMENTS,
+    duplicates.DUPLICATE_FLAGS,
+    reconciliation.SEEN_PAYMENTS,
+    reconciliation.SEEN_LINES,
+    reconciliation.INTRADAY_MATCHES,
+    windows.CLOSED_HOURS,
+)

@@ -2,51 +2,12 @@
 
 from __future__ import annotations
 
-from settlebook.plans.ingest.files import LOADED_PAYMENTS, REJECTED_LINES
-from settlebook.plans.maintenance.retention import PURGED_DAYS
-from settlebook.plans.migration.transfer import LEGACY_TABLES, MIGRATION_CHECKS
-from settlebook.plans.privacy.erasure import ERASURE_AUDIT
-from settlebook.plans.reconciliation.events import RECONCILIATION_EVENTS
-from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS, FACT_ROLLUPS
+from settlebook.catalog import all_tables
 from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP
 from settlebook.plans.versions.history import current
 from settlebook.sources.warehouse import Warehouse
-from settlebook.streaming.duplicates import DUPLICATE_FLAGS
-from settlebook.streaming.reconciliation import INTRADAY_MATCHES
 from settlebook.streaming.rollups import SUCCESS_CORRECTIONS, pix_success
-from settlebook.streaming.versions import CURRENT_PAYMENTS, PAYMENT_CHANGES
-from settlebook.streaming.windows import CLOSED_HOURS
-from settlebook.tables import (
-    ACCOUNTS,
-    DEAD_LETTERS,
-    JOB_RUNS,
-    PAYMENT_VERSIONS,
-    PAYMENTS,
-    SYNC_WATERMARKS,
-)
-
-PUBLIC_TABLES = (
-    ACCOUNTS,
-    CLOSED_HOURS,
-    CURRENT_PAYMENTS,
-    DEAD_LETTERS,
-    DUPLICATE_FLAGS,
-    ERASURE_AUDIT,
-    INSTITUTION_LOOKUP,
-    INTRADAY_MATCHES,
-    JOB_RUNS,
-    LOADED_PAYMENTS,
-    MIGRATION_CHECKS,
-    PAYMENT_CHANGES,
-    PAYMENT_VERSIONS,
-    PAYMENTS,
-    PURGED_DAYS,
-    RECONCILIATION_EVENTS,
-    REJECTED_LINES,
-    SYNC_WATERMARKS,
-    *LEGACY_TABLES.values(),
-    *(rollup.spec for rollup in (*FACT_ROLLUPS, *ANALYTICS_ROLLUPS)),
-)
+from settlebook.tables import PAYMENT_VERSIONS
 
 TIME_BUCKET = """
     CREATE OR REPLACE TEMPORARY FUNCTION time_bucket(width INTERVAL DAY TO SECOND, t TIMESTAMP)
@@ -64,7 +25,7 @@ def register_views(warehouse: Warehouse) -> None:
     gives the start of a UTC bucket.
     """
     present = warehouse.folder.names()
-    views = {spec.name: warehouse[spec].read() for spec in PUBLIC_TABLES if spec.name in present}
+    views = {spec.name: warehouse[spec].read() for spec in all_tables() if spec.name in present}
     if PAYMENT_VERSIONS.name in present:
         views["latest_versions"] = current(views[PAYMENT_VERSIONS.name])
     if SUCCESS_CORRECTIONS.name in present:

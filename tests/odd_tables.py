@@ -119,7 +119,8 @@ def _payments(random: Random) -> list[dict]:
             )
         )
     lone_drill = payment("drill", END - 50 * DAY, metadata='{"incident_demo":true}')
-    return [*rows, lone_drill]
+    never = payment("never", END - DAY, settled_at=datetime.max.replace(tzinfo=UTC))
+    return [*rows, lone_drill, never]
 
 
 def _versions(random: Random, payments: list[dict]) -> list[dict]:

@@ -57,6 +57,8 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
         assert "|pix" in run(f"report {report} @warehouse")
     for report in ("top-institutions", "pix-success", "institution-health --institution 001"):
         assert "|001" in run(f"report {report} @warehouse")
+    for report in ("monthly-latency", "monthly-payers"):
+        assert "|2025-08-01|001" in run(f"report {report} @warehouse")
     assert "prev_id" in run("report near-duplicates @warehouse")
     assert "source_holder" in run("report divergences @warehouse")
     assert run("report hourly-series @warehouse --hours 3").count("|2025-08-29") == 3
