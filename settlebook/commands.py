@@ -138,6 +138,12 @@ def refresh_rollups(warehouse: Warehouse) -> None:
         for_each(warehouse.spark, refresh, rollups)
 
 
+def draw_sample(warehouse: Warehouse, rate: float = 0.2) -> DataFrame:
+    """Store the share of the payments that is to be sent to counterparties for confirmation."""
+    sample = events.draw_sample(warehouse[PAYMENTS].rows(), rate)
+    return warehouse[events.RECONCILIATION_SAMPLE].replace(sample).rows()
+
+
 def reconcile(source: str, warehouse: Warehouse, settle: bool = False) -> DataFrame:
     """Classify the confirmations and, if asked, settle the pending payments confirmed in full."""
     fact, lines = warehouse[PAYMENTS], read_table(warehouse.spark, source, "reconciliation_lines")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.times import interval
 from settlebook.instants import MINUTE, SECOND
+from settlebook.session import using
 from settlebook.sources.warehouse import Table, Warehouse, Write, commit
 
 POLL_INTERVAL = 10 * SECOND
@@ -58,13 +59,15 @@ class StreamJob:
     """A job on the streams of some input tables. Its progress is kept under its name.
 
     `prepare` turns those streams into the one whose batches `step` receives. It is the place to
-    drop columns, as Spark cannot prune them once a batch has been cut.
+    drop columns, as Spark cannot prune them once a batch has been cut. `settings` hold for this
+    job alone, since a streaming query copies the session when it starts.
     """
 
     name: str
     inputs: tuple[str, ...]
     step: Callable[[MicroBatch], None]
     prepare: Callable[..., DataFrame] = keeping("*")
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(
         self, warehouse: Warehouse, *streams: DataFrame, poll: timedelta | None = POLL_INTERVAL
@@ -76,9 +79,9 @@ class StreamJob:
 
         writer = self.prepare(*streams).writeStream.foreachBatch(process)
         writer.option("checkpointLocation", (warehouse.folder / "_progress" / self.name).path)
-        if poll is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=interval(poll)).start()
+        trigger = {"availableNow": True} if poll is None else {"processingTime": interval(poll)}
+        with using(warehouse.spark, self.settings):
+            return writer.trigger(**trigger).start()
 
     def drain(self, warehouse: Warehouse, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""

@@ -47,4 +47,11 @@ def append_closed_hours(batch: MicroBatch) -> None:
     batch.commit(Write(batch.warehouse[CLOSED_HOURS], batch.rows))
 
 
-PUBLISH_CLOSED_HOURS = StreamJob("closed_hours", ("payments",), append_closed_hours, closed_hours)
+PUBLISH_CLOSED_HOURS = StreamJob(
+    "closed_hours",
+    ("payments",),
+    append_closed_hours,
+    closed_hours,
+    # The state is a few rows per open hour at any volume; each partition costs a file per batch.
+    settings={"spark.sql.shuffle.partitions": "4"},
+)

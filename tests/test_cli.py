@@ -46,6 +46,7 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
 
     run("load-recent @source @warehouse")
     run("refresh-rollups @warehouse")
+    assert "|pending" in run("draw-sample @warehouse --rate 1")
     assert "match" in run("reconcile @source @warehouse --settle")
     assert run("delete-drill-payments @warehouse") == "1 days rewritten"
     fact = warehouse[PAYMENTS].rows()
