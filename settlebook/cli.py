@@ -17,8 +17,8 @@ from settlebook.catalog import all_queries, public_functions
 from settlebook.instants import UTC
 from settlebook.plans.reports import served
 from settlebook.session import build_session
-from settlebook.sources.folders import Folder
-from settlebook.sources.warehouse import Warehouse
+from settlebook.sources.folders import Folder, short_lived_scratch
+from settlebook.sources.warehouse import READER_GRACE, Warehouse
 from settlebook.streaming.jobs import STREAM_JOBS
 
 log = logging.getLogger("settlebook")
@@ -72,17 +72,24 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("there is no warehouse in %s", warehouse.folder.path)
         return 1
     while True:
-        try:
-            _present(options.function(**arguments), options.output)
-            status = 0
-        except Exception:
-            log.exception("%s failed", options.function.__name__)
-            status = 1
+        with short_lived_scratch(spark):
+            status = _run_once(options, arguments)
         if options.every is None:
             return status
+        if warehouse:
+            warehouse.reclaim(READER_GRACE)
         sleep(options.every)
 
 
+def _run_once(options: argparse.Namespace, arguments: Mapping[str, Any]) -> int:
+    try:
+        _present(options.function(**arguments), options.output)
+    except Exception:
+        log.exception("%s failed", options.function.__name__)
+        return 1
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("settlebook", description="Payments analytics on Spark.")
     top = parser.add_subparsers(required=True, metavar="COMMAND")

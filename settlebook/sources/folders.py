@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,16 +107,24 @@ class OwnFolder(Folder):
 
 
 _scratch_of_run: dict[str, str] = {}
+_scratch_of_block: ContextVar[Folder | None] = ContextVar("scratch", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder that all executors can reach and that lasts as long as the application."""
-    shared = _shared_path(spark)
-    if shared not in _scratch_of_run:
-        run_folder = Folder(spark, shared).new_child("settlebook")
-        run_folder.remove_at_exit()
-        _scratch_of_run[shared] = run_folder.path
-    return Folder(spark, _scratch_of_run[shared]).new_child(label)
+    return (_scratch_of_block.get() or _run_folder(spark)).new_child(label)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, as a service has to."""
+    folder = scratch_folder(spark, "block")
+    token = _scratch_of_block.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -128,6 +138,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _run_folder(spark: SparkSession) -> Folder:
+    shared = _shared_path(spark)
+    if shared not in _scratch_of_run:
+        folder = Folder(spark, shared).new_child("settlebook")
+        folder.remove_at_exit()
+        _scratch_of_run[shared] = folder.path
+    return Folder(spark, _scratch_of_run[shared])
+
+
 def _shared_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from settlebook.errors import ConcurrentWriteError
 from settlebook.functions import ColumnOrName
 from settlebook.functions.times import utc_day
-from settlebook.instants import DAY, TICK, UTC, now
+from settlebook.instants import DAY, MINUTE, TICK, UTC, now
 from settlebook.model import DATE, TEXT, schema_of
 from settlebook.operators.ranges import PARTITION_OF, in_range, newest
 from settlebook.session import apply_defaults, for_each
@@ -38,6 +38,8 @@ from settlebook.sources.inputs import conform, literal_rows, read_table
 LISTS = "_published"
 # A long-lived job keeps this many of the folder lists that it has published.
 LISTS_KEPT = 50
+# It leaves replaced files this long, for readers that are still scanning them.
+READER_GRACE = 15 * MINUTE
 
 
 @dataclass(frozen=True)
@@ -331,10 +333,10 @@ class Warehouse:
         for_each(self.spark, fill, specs)
         return self
 
-    def reclaim(self) -> None:
+    def reclaim(self, grace: timedelta = timedelta(0)) -> None:
         """Let every table remove the folders that this run wrote and has since retired."""
         for table in self._tables.values():
-            table.reclaim()
+            table.reclaim(grace)
 
     def unused_folders(self) -> list[str]:
         """The paths with retired or never published rows, for the storage's owner to clear.

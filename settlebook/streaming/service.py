@@ -9,14 +9,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from settlebook.errors import VerificationError
 from settlebook.functions.times import interval
-from settlebook.instants import MINUTE, SECOND
+from settlebook.instants import SECOND
 from settlebook.session import using
-from settlebook.sources.warehouse import Table, Warehouse, Write, commit
+from settlebook.sources.folders import short_lived_scratch
+from settlebook.sources.warehouse import READER_GRACE, Table, Warehouse, Write, commit
 
 POLL_INTERVAL = 10 * SECOND
-# Files that a batch has replaced stay this long, for readers that are still scanning them.
-READER_GRACE = 15 * MINUTE
 
 
 def keeping(*columns: str) -> Callable[[DataFrame], DataFrame]:
@@ -48,7 +48,9 @@ class MicroBatch:
 
     def _is_in(self, table: Table) -> bool:
         last = table.note(self._note())
-        return last is not None and last >= self.number
+        if last is not None and last > self.number:
+            raise VerificationError(f"{table.spec.name} is ahead of the progress of {self.job}")
+        return last == self.number
 
     def _note(self) -> str:
         return f"last_batch_of_{self.job}"
@@ -75,7 +77,8 @@ class StreamJob:
         """Go on from the stored progress: at every `poll`, or with None until nothing is left."""
 
         def process(rows: DataFrame, number: int) -> None:
-            self.step(MicroBatch(self.name, number, rows, warehouse))
+            with short_lived_scratch(warehouse.spark):
+                self.step(MicroBatch(self.name, number, rows, warehouse))
 
         writer = self.prepare(*streams).writeStream.foreachBatch(process)
         writer.option("checkpointLocation", (warehouse.folder / "_progress" / self.name).path)

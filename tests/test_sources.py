@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +15,15 @@ from pyspark.sql import functions as F
 from settlebook.errors import ConcurrentWriteError
 from settlebook.instants import DAY, HOUR, MINUTE
 from settlebook.model import SCHEMAS
+from settlebook.session import together
 from settlebook.sources import warehouse as warehouse_module
-from settlebook.sources.folders import CHECKPOINT_SETTING, Folder, materialize, scratch_folder
+from settlebook.sources.folders import (
+    CHECKPOINT_SETTING,
+    Folder,
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+)
 from settlebook.sources.inputs import read_table, read_text_lines
 from settlebook.sources.warehouse import Warehouse, Write, commit
 from settlebook.tables import PAYMENTS
@@ -118,6 +126,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in kept.inputFiles())
 
 
+def test_short_lived_scratch_takes_only_its_own_folders_along(spark):
+    lasting = materialize(spark.range(1), "lasting")
+    with short_lived_scratch(spark):
+        (brief,) = together(spark, lambda: materialize(spark.range(1), "brief"))
+    assert lasting.count() == 1
+    assert not any(Path(urlparse(path).path).exists() for path in brief.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from settlebook.catalog import sql_of
+from settlebook.errors import VerificationError
 from settlebook.instants import DAY, HOUR, SECOND
 from settlebook.model import SCHEMAS
 from settlebook.sources.feeds import Feed
@@ -103,6 +104,14 @@ def test_the_service_picks_up_deliveries_while_it_polls(spark, warehouse, backup
     assert values(warehouse[JOB_RUNS].rows(), "rows_read", "rows_written") == [(1, 1), (2, 1)]
 
 
+def test_lost_progress_is_reported_and_not_taken_for_a_repeat(spark, warehouse):
+    rows = frame(spark, "payment_versions", [version(payment(1))])
+    write = Write(warehouse[PAYMENT_VERSIONS], rows)
+    MicroBatch("job", 5, rows, warehouse).commit(write)
+    with pytest.raises(VerificationError, match="ahead"):
+        MicroBatch("job", 0, rows, warehouse).commit(write)
+
+
 def test_an_upsert_leaves_other_days_alone(warehouse):
     table = warehouse[versions.CURRENT_PAYMENTS]
     deliver(versions.UPSERT_CURRENT, warehouse, [version(payment("old", NOON - DAY))])
