@@ -22,7 +22,8 @@ FEATURES = ("type", "source_institution", "destination_institution", "payer", "d
 HASHED_FEATURES = 2**13
 # The penalty on squared weights, counted in payments, so that it fades as history grows.
 PENALTY = 4.0
-MAX_ITERATIONS = 30
+# With so few features the loss is settled to four digits by then.
+MAX_ITERATIONS = 20
 
 
 @dataclass(frozen=True)

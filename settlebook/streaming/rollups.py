@@ -20,6 +20,7 @@ from settlebook.model import (
 from settlebook.plans.reports.names import with_institution
 from settlebook.plans.rollups.definitions import HOURLY_VOLUME, STATUS_FUNNEL
 from settlebook.plans.versions.history import current
+from settlebook.sources.folders import materialize
 from settlebook.sources.warehouse import TableSpec, Warehouse, Write
 from settlebook.streaming.service import MicroBatch, StreamJob, keeping
 from settlebook.streaming.versions import stored_matches
@@ -51,7 +52,7 @@ SUCCESS_CORRECTIONS = TableSpec(
 def add_to_hourly_volume(batch: MicroBatch) -> None:
     """Merge a batch of payments into the months of the hourly rollup that it touches."""
     table = batch.warehouse[HOURLY_VOLUME.spec]
-    added = HOURLY_VOLUME.aggregate(batch.rows)
+    added = materialize(HOURLY_VOLUME.aggregate(batch.rows), "added-hours")
     months = table.extent(table.partitions_of(added))
     merged = (
         months.rows()
