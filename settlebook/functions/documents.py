@@ -15,6 +15,10 @@ from settlebook.model import schema_of
 # Spark's reader accepts single quotes and NaN unless told otherwise; JSON does not.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Most metadata is a flat object of plain strings, which a pattern confirms faster than a parser.
+PLAIN_MEMBER = r'"[^"\\\x00-\x1f]*+": ?"[^"\\\x00-\x1f]*+"'
+PLAIN_OBJECT = rf"\A\{{(?:{PLAIN_MEMBER}(?:, ?{PLAIN_MEMBER})*+)?\}}\z"
+
 # A quoted string, a run of text without structure, or one bracket or comma.
 TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++|.'
 
@@ -30,7 +34,8 @@ def is_object(document: ColumnOrName) -> Column:
     framed = F.concat(F.lit("["), document, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
     ends = F.from_json(framed, "array<struct<_end:string>>", STRICT)["_end"]
     marker_is_second_and_last = F.slice(ends, 2, 2).eqNullSafe(F.array(marker.cast("string")))
-    return document.isNotNull() & document.rlike(r"^\s*\{") & marker_is_second_and_last
+    parses_as_object = document.rlike(r"^\s*\{") & marker_is_second_and_last
+    return document.isNotNull() & (document.rlike(PLAIN_OBJECT) | parses_as_object)
 
 
 def member(document: ColumnOrName, key: str, value_type: DataType) -> Column:

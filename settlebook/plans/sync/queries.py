@@ -62,6 +62,7 @@ def sync_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new, rank = F.col("loaded_at") == last_load_time(target), F.struct(*VERSION_ORDER)
     return (
         target.rows(appended.partitions())
+        .join(appended.rows(), list(PAYMENT_KEY), "left_semi")
         .groupBy(*PAYMENT_KEY)
         .agg(
             F.max(F.when(is_new, F.col("version"))).alias("version"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -75,6 +76,15 @@ def account(key: str, **values) -> dict:
     }
 
 
+def damaged(texts: Sequence[str], alphabet: str, count: int) -> list[str]:
+    """Copies of the texts, each corrupted on purpose by one inserted, changed or lost character."""
+    random, copies = Random(0), []
+    for text in random.choices(texts, k=count):
+        place, new = random.randrange(len(text)), random.choice(["", *alphabet])
+        copies.append(text[:place] + new + text[place + random.randrange(2) :])
+    return copies
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows under the schema of an input table."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))

@@ -17,7 +17,7 @@ from settlebook.functions.exact import rounded_ratio
 from settlebook.functions.text import folded, row_hash
 from settlebook.instants import HOUR, TICK, UTC, ceil_instant, floor_instant, months_before
 from settlebook.model import BOOLEAN, DOUBLE
-from tests.building import NOON, columns, records, values
+from tests.building import NOON, columns, damaged, records, values
 from tests.odd_tables import METADATA
 
 KEYS = ("cpf", "holder_name")
@@ -64,7 +64,8 @@ def all_keys(value) -> set[str]:
 
 
 def test_json_functions_agree_with_a_strict_parser(spark):
-    found = columns(spark, text=DOCUMENTS).select(
+    short = [text for text in DOCUMENTS if 0 < len(text) < 200]
+    found = columns(spark, text=DOCUMENTS + damaged(short, '{}[]",:\\ \n0-.e', 5_000)).select(
         "text",
         documents.is_object("text").alias("is_object"),
         documents.mentions_key("text", KEYS).alias("mentions"),

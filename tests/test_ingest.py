@@ -9,14 +9,14 @@ from uuid import UUID
 import pytest
 
 from settlebook.errors import VerificationError
-from settlebook.instants import DAY, UTC
+from settlebook.instants import DAY, HOUR, UTC
 from settlebook.plans.ingest.analytics import reload_store
-from settlebook.plans.ingest.files import LOADED_PAYMENTS, REJECTED_LINES, load_folder
+from settlebook.plans.ingest.files import LOADED_PAYMENTS, REJECTED_LINES, load_folder, parse_lines
 from settlebook.plans.ingest.platform import build_platform, layer_totals, verify_ties
 from settlebook.plans.rollups.definitions import DAILY_SUMMARY
 from settlebook.plans.rollups.readers import daily_figures
 from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS
-from tests.building import NOON, frame, payment, values
+from tests.building import NOON, damaged, frame, payment, values
 
 
 def test_loading_a_folder_twice_gives_the_same_payments(warehouse, tmp_path):
@@ -41,6 +41,32 @@ def test_loading_a_folder_twice_gives_the_same_payments(warehouse, tmp_path):
     assert values(table.rows()) == first
 
 
+def real_time(text: str) -> datetime | None:
+    """The instant, if Python reads the text and writes it back unchanged."""
+    try:
+        value = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    if value.tzinfo is None or abs(value.utcoffset()) > 14 * HOUR:
+        return None
+    written = value.isoformat(timespec="seconds").removesuffix(":00")
+    return value if text in (written, written.replace("+00", "-00")) else None
+
+
+def test_only_real_times_load(spark):
+    times = ["2024-02-29T23:59:59-14", "2025-11-30T10:00:00+00", "1999-12-31T00:50:09+03"]
+    texts = damaged(times, "0123456789-+:TZ .", 3_000)
+    rows = [
+        {"file_name": "f", "line_no": n, "line": f"1.00\tfailed\tpix\t1\t2\t3\t4\t{text}\t\\N"}
+        for n, text in enumerate(texts)
+    ]
+    parsed = parse_lines(frame(spark, "payment_files", rows))
+    for line_no, created_at, reason in values(parsed, "line_no", "created_at", "reason"):
+        expected = real_time(texts[line_no])
+        assert created_at == expected, texts[line_no]
+        assert reason == (None if expected else "created_at")
+
+
 def test_batches_that_share_a_group_merge_and_a_reload_starts_empty(spark, warehouse):
     batches = [frame(spark, "payments", [payment(n, amount=n)]) for n in (1, 3)]
     reload_store(batches[:1], warehouse)

@@ -15,20 +15,36 @@ from tests.odd_tables import odd_tables
 
 QUERIES = all_queries()
 
-# Columns without one right value. Other tests bound them or check them by a round trip.
+# The columns without one right value, each with what must hold of it in every row. The estimates
+# among them are held to their error bounds in test_estimates.
 UNSTATED = {
-    "active_payers_estimate": ["payers"],
-    "backup_snapshot": ["checksum", "size_bytes"],
-    "compact_old_days": ["bytes_before", "bytes_after"],
-    "latency_sketch_rollup": ["p95_latency_s", "p99_latency_s"],
-    "load_payment_files": ["id", "external_id"],
-    "partition_sizes": ["file_count", "size_bytes", "table_bytes"],
-    "reconcile_classify": ["reason"],
-    "refresh_institution_reference": ["synced_at"],
-    "rollup_daily_summary": ["p95_amount"],
-    "scrub_payment_metadata": ["metadata"],
-    "summary_top_institution_types": ["p95_amount"],
-    "sync_dead_letters": ["payload", "failed_at"],
+    "active_payers_estimate": {"payers": "payers BETWEEN 0 AND tx_count"},
+    "backup_snapshot": {"checksum": "len(checksum) = 16", "size_bytes": "size_bytes > 0"},
+    "compact_old_days": {
+        "bytes_before": "bytes_before > 0",
+        "bytes_after": "bytes_after > 0 AND (compacted OR bytes_after = bytes_before)",
+    },
+    "latency_sketch_rollup": {
+        "p95_latency_s": "p95_latency_s <= p99_latency_s",
+        "p99_latency_s": "p99_latency_s <= max_latency_s + 0.001",
+    },
+    "load_payment_files": {
+        "id": "len(id) = 36 AND count(*) OVER (PARTITION BY id) = 1",
+        "external_id": "external_id <> id AND count(*) OVER (PARTITION BY external_id) = 1",
+    },
+    "partition_sizes": {
+        "file_count": "file_count > 0",
+        "size_bytes": "size_bytes > 0",
+        "table_bytes": "table_bytes = sum(size_bytes) OVER (PARTITION BY table_name)",
+    },
+    "reconcile_classify": {"reason": "(reason IS NULL) = (event_type = 'match')"},
+    "refresh_institution_reference": {"synced_at": "synced_at = max(synced_at) OVER ()"},
+    "rollup_daily_summary": {"p95_amount": "tx_count > 1 OR p95_amount = avg_amount"},
+    "scrub_payment_metadata": {
+        "metadata": "CASE WHEN changed THEN NOT json_exists(metadata, 'cpf') ELSE true END"
+    },
+    "summary_top_institution_types": {"p95_amount": "p95_amount IS NOT NULL"},
+    "sync_dead_letters": {"payload": "(payload ->> 'id') = id", "failed_at": "failed_at <= now()"},
 }
 # These give a fixed set of rows counted from the newest payment, which SQL cannot do without one.
 NEEDS_A_PAYMENT = {"gapfill_48h", "recover_lost_day", "rollup_coverage"}
@@ -67,8 +83,11 @@ def test_query_gives_the_stated_result(outcomes, data_dirs, tables, name):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     statement = sql_of(QUERIES[name])
     if statement and not (tables == "empty" and name in NEEDS_A_PAYMENT):
-        stated = connect(data_dirs[tables]).sql(statement).to_arrow_table()
-        assert_same_table(result, stated, UNSTATED.get(name, ()))
+        database, unstated = connect(data_dirs[tables]), UNSTATED.get(name, {})
+        assert_same_table(result, database.sql(statement).to_arrow_table(), unstated)
+        database.register("found", result)
+        for rule in unstated.values():
+            assert set(database.sql(f"SELECT {rule} FROM found").fetchall()) <= {(True,)}, rule
 
 
 def test_the_queries_without_sql_are_those_with_tests_of_their_own():
