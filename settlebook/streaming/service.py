@@ -41,6 +41,9 @@ class MicroBatch:
         """
         stamp = {self._note(): self.number}
         due = [write for write in writes if not self._is_in(write.table)]
+        if not due:
+            # Spark saves a stream's state only when its batch is read, so a repeat is read too.
+            self.rows.write.save(format="noop", mode="append")
         commit(*(replace(write, notes={**write.notes, **stamp}) for write in due))
         for write in due:
             if write.replacing:

@@ -46,11 +46,14 @@ class StoppingBatch(MicroBatch):
         raise InterruptedError("made to stop")
 
 
+def stopping(job: StreamJob) -> StreamJob:
+    return replace(job, step=lambda batch: job.step(StoppingBatch(**vars(batch))))
+
+
 def rough_replay(job: StreamJob, spark, data_dir: str) -> Warehouse:
     """Deliver rows in an order unrelated to time, and stop the later batches once each."""
     path = Warehouse.scratch(spark).folder.path
     feeds = {name: Feed(scratch_folder(spark, name), SCHEMAS[name]) for name in job.inputs}
-    stopping = replace(job, step=lambda batch: job.step(StoppingBatch(**vars(batch))))
     for delivery in range(3):
         for name, feed in feeds.items():
             rows = read_table(spark, data_dir, name)
@@ -58,7 +61,7 @@ def rough_replay(job: StreamJob, spark, data_dir: str) -> Warehouse:
         streams = [feed.stream() for feed in feeds.values()]
         if delivery:
             with pytest.raises(StreamingQueryException, match="made to stop"):
-                stopping.drain(Warehouse(spark, path), *streams)
+                stopping(job).drain(Warehouse(spark, path), *streams)
         job.drain(Warehouse(spark, path), *streams)
     return Warehouse(spark, path)
 
@@ -131,6 +134,14 @@ def test_an_hour_takes_late_payments_until_it_closes(warehouse):
     assert values(warehouse[windows.CLOSED_HOURS].rows(), "bucket", "tx_count") == [(NOON, 2)]
 
 
+def test_a_job_with_state_goes_on_after_repeating_a_published_batch(warehouse):
+    job = windows.PUBLISH_CLOSED_HOURS
+    with pytest.raises(StreamingQueryException, match="made to stop"):
+        deliver(stopping(job), warehouse, [payment("first")])
+    deliver(job, warehouse, [payment("second"), payment("closing", NOON + 4 * DAY)])
+    assert values(warehouse[windows.CLOSED_HOURS].rows(), "bucket", "tx_count") == [(NOON, 2)]
+
+
 def test_repeats_within_the_horizon_are_dropped(warehouse):
     job = StreamJob(
         "first_deliveries",
