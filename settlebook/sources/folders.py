@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from settlebook.instants import now
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The file systems on which a name can be claimed in one step.
+EXCLUSIVE_SCHEMES = ("file", "hdfs", "webhdfs", "swebhdfs")
 
 
 class Folder:
@@ -56,24 +59,44 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> Callable[[], None]:
-        """Add a small text file that appears whole or not at all. It must not exist yet.
+    def create_file(self, name: str, content: bytes) -> Callable[[], None]:
+        """Add a small file that appears whole or not at all. It must not exist yet.
 
-        Returns a function that removes this very file again.
+        Of several writers that race for a name, exactly one wins and the others get
+        FileExistsError. HDFS refuses to rename onto an existing file. A local rename overwrites, so
+        there the name is claimed with a hard link. Other stores promise neither, see
+        `has_exclusive_create`. Returns a function that removes this very file again.
         """
         system, path = self._open(name)
         _, draft = self._open(f".{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if system.exists(path) or not system.rename(draft, path):
+        try:
+            if system.getUri().getScheme() == "file":
+                os.link(*(system.makeQualified(p).toUri().getPath() for p in (draft, path)))
+            elif system.exists(path) or not system.rename(draft, path):
+                failure = FileExistsError if system.exists(path) else OSError
+                raise failure(f"cannot create {self.path}/{name}")
+        finally:
             system.delete(draft, False)
-            failure = FileExistsError if system.exists(path) else OSError
-            raise failure(f"cannot create {self.path}/{name}")
         return lambda: system.delete(path, False)
 
+    def create_text(self, name: str, text: str) -> Callable[[], None]:
+        """Add a small text file as `create_file` does."""
+        return self.create_file(name, text.encode())
+
+    def has_exclusive_create(self) -> bool:
+        """Whether the file system lets only one of several writers create a given file."""
+        return self.uri().partition(":")[0] in EXCLUSIVE_SCHEMES
+
+    def uri(self) -> str:
+        """The full address of the folder, with its file system."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     def new_child(self, label: str) -> OwnFolder:
         """A place for a new folder inside this one."""
         return OwnFolder(self, label)
