@@ -60,8 +60,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     return map_batches(both, partial(_fill_gaps, id_type), "doc_id long, ids array<int>")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows with their column `ids` replaced by `decoded`, the text that the tokenizer gives.
+def decode(encoded: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
+    """The rows with `decoded`, the text that the tokenizer makes of their column `ids`.
 
     Ids are joined to the table of pieces, which the vocabulary bounds, without a shuffle. Special
     tokens are kept, unknown and null ids are skipped, and a null or empty list gives the empty
@@ -71,16 +71,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     table = pa.table(
         {"id": pa.array(pieces, pa.int32()), "piece": [between + p for p in pieces.values()]}
     )
-    others = encoded.drop("ids", "decoded")
+    carried = whole_row(encoded if keep_ids else encoded.drop("ids"))
     rows = encoded.select(
-        whole_row(others).withField("decoded", F.lit(False)).alias("row"),
-        F.col("ids").alias("items"),
+        carried.withField("decoded", F.lit(False)).alias("row"), F.col("ids").alias("items")
     )
     joined = _joined_in_order(rows, encoded.sparkSession.createDataFrame(table), missing=b"")
     text = F.make_valid_utf8(F.substr("joined", F.lit(len(between) + 1)).cast("string"))
     return joined.select(F.col("row").withField("decoded", text).alias("row")).select("row.*")
 
 
+def digests(encoded: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
+    """The rows with n_tokens, ids_sha256 and decoded_sha256 for their column `ids`.
+
+    Two runs or two tokenizers can be compared by these without moving the ids. The first digest is
+    of the decimal ids joined by spaces, the second of the decoded text.
+    """
+    spelled = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    of_ids = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
+    decoded = decode(encoded.withColumns(of_ids), vocabulary, keep_ids)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 def _joined_in_order(rows: DataFrame, table: DataFrame, missing: bytes) -> DataFrame:
     """(row, joined) for (row, items): the items' values in a small (item, bytes) table, end to end.
 

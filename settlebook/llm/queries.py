@@ -2,23 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm import bpe
+from settlebook.llm import bpe, licenses, mixing, quality, secret_scan, sharding, warc
 from settlebook.llm.jaccard import JaccardJoin
+from settlebook.llm.neighbours import VectorIndex
 from settlebook.llm.tables import read_corpus_table
 from settlebook.llm.token_counts import count_tokens
 from settlebook.llm.vocabulary import Vocabulary
+from settlebook.sources.folders import scratch_folder
 
+TOPOLOGY = sharding.Topology.even(regions=2, racks_per_region=3, shards_per_rack=4)
+SOURCE_WEIGHTS = (5, 2, 1)
+BUDGET_SHARE = 1.5
+MAX_EPOCHS = 2
+QUERY_ID_STEP = 100
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 512
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: 5-word shingles, Jaccard similarity of 0.75 or more."""
-    return JaccardJoin(read_corpus_table(spark, data_dir, "documents")).components()
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ledger entry, with the verdicts of the base and the current policy."""
+    ledger = quality.build_ledger(read_corpus_table(spark, data_dir, "documents"))
+    verdicts = quality.apply_policy(ledger).withColumn("base_failed", ~quality.BASE_POLICY.keeps())
+    first = ["doc_id", *quality.Measurements._fields[:5], "base_failed", "kept"]
+    return verdicts.select(*first, *verdicts.drop(*first).columns)
+
+
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each version of the quality policy keeps, and would keep with one rule toggled."""
+    return quality.ablations(quality.build_ledger(read_corpus_table(spark, data_dir, "documents")))
+
+
+def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 24 shards, and its shard once a 25th has been added."""
+    manifest = sharding.shard_manifest(read_corpus_table(spark, data_dir, "documents"), TOPOLOGY)
+    return sharding.assign_shards(manifest, TOPOLOGY.grown(), output="grown_shard").select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus takes of each document, in two epochs at most."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
+    return mixing.plan_mix(docs, weights, BUDGET_SHARE, MAX_EPOCHS).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels and spans, and where the core phrases stand word for word."""
+    scanned = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    core = [notice.phrase for notice in licenses.CORE_NOTICES]
+    base = F.filter("matches", lambda match: match.phrase.isin(core) & (match.edits == 0))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        licenses.labels_of(base).alias("base_labels"),
+        "labels",
+        "score",
+        _listed(F.col("matches"), "label", "start", "end", "edits").alias("spans"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages archived in scratch space, and what reading the archives back finds of each."""
+    folder = scratch_folder(spark, "archives").path
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    return warc.resolve_revisits(warc.read_archives(spark, folder))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -28,13 +91,33 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of what the patterns report."""
+    scanned = secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
+    by_pattern = F.filter("findings", lambda found: ~found.confirmed)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda found: found.kind == kind)).cast("long")
+
+    return scanned.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
+        F.sha2(_listed(by_pattern, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("findings"), "kind", "start", "end").alias("spans"),
+        (F.size("findings") - F.size(by_pattern)).cast("long").alias("n_confirmed"),
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document encoded and decoded again, with digests of its ids and its decoded text."""
     vocabulary = Vocabulary.read(ENCODING_TOKENIZER, tokenizer_dir)
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    spelled = F.concat_ws(" ", F.col("ids").cast("array<string>"))
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
-    decoded = bpe.decode(encoded.withColumns(digests), vocabulary)
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.digests(encoded, vocabulary)
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and the spans by commas."""
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(spelled, ",")
