@@ -118,13 +118,13 @@ def _parsed(text: str, unwrap: bool = True) -> Iterator[tuple[str, int, int]]:
     for found in _TOKEN.finditer(text) if ".e" in text else ():
         if is_signed_token(*found.groups()):
             yield "signed_token", found.start(), found.end(3)
-    done = 0
+    # The dashes around a PEM label would pass for base64 of the alphabet for URLs.
+    text, done = text.replace("-----", "#####"), 0
     while line := _BASE64_LINE.search(text, done):
-        done = line.end()
-        for found in _HEX.finditer(text, *line.span(1)):
+        start, done = line.span(1)
+        for found in _HEX.finditer(text, start, done):
             if key := private_key(bytes.fromhex(found[0][: len(found[0]) // 2 * 2])):
                 yield key[0], found.start(), found.start() + 2 * key[1]
-        start = line.end() - len(line[1].rpartition("-----")[2] or line[1])
         if text.startswith(_PROMISING, start) and (key := _in_base64(text, start, done, unwrap)):
             kind, done = key
             yield kind, start, done
@@ -142,7 +142,7 @@ def _in_base64(text: str, start: int, end: int, unwrap: bool) -> tuple[str, int]
             break
         lines.append(following.span(1))
         end = following.end()
-    digits = "".join(text[begin:stop] for begin, stop in lines).partition("-----")[0].rstrip("=")
+    digits = "".join(text[begin:stop] for begin, stop in lines).rstrip("=")
     data = from_base64(digits[:-1] if len(digits) % 4 == 1 else digits)
     if key := private_key(data):
         kind, length = key[0], math.ceil(key[1] * 4 / 3)
