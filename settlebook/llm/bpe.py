@@ -22,6 +22,9 @@ from settlebook.llm.runtime import (
 )
 from settlebook.llm.vocabulary import COMMON_WORDS, Vocabulary, WordTable
 
+# This many consecutive words or ids are joined side by side. All lanes share one broadcast.
+LANES = 16
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
     """(doc_id, ids) for every row of (doc_id, text), as the tokenizer encodes the whole text.
@@ -96,16 +99,24 @@ def _joined_in_order(rows: DataFrame, table: DataFrame, missing: bytes) -> DataF
     """(row, joined) for (row, items): the items' values in a small (item, bytes) table, end to end.
 
     A broadcast join leaves the items of a row side by side, so they are put together again as they
-    pass. Grouping them would sort and shuffle every item of the corpus.
+    pass. Grouping them would sort and shuffle every item of the corpus. Handing a row to Python
+    costs many times more than a join does, so items travel in chunks, with one join for each lane.
     """
-    items = rows.select("row", F.posexplode_outer("items").alias("position", "item"))
-    position = F.coalesce("position", F.lit(0))
-    absent = F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.lit(missing))
-    parts = items.join(F.broadcast(table.toDF("item", "part")), "item", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"),
-        position.alias("position"),
-        F.coalesce("part", absent).alias("part"),
+    last_chunk = F.floor((F.greatest(F.size("items"), F.lit(1)) - 1) / LANES).cast("int")
+    chunks = rows.select("*", F.explode(F.sequence(F.lit(0), last_chunk)).alias("position"))
+    chunks = chunks.selectExpr(
+        "if(position = 0, row, null) AS row",
+        "position",
+        *(f"get(items, position * {LANES} + {n}) AS item{n}" for n in range(LANES)),
+    )
+    for n in range(LANES):
+        lane = F.broadcast(table.toDF(f"key{n}", f"part{n}"))
+        chunks = chunks.join(lane, F.col(f"item{n}") == F.col(f"key{n}"), "left")
+    values = (
+        F.expr(f"coalesce(part{n}, if(item{n} IS NULL, X'', X'{missing.hex()}'))")
+        for n in range(LANES)
     )
+    parts = chunks.select("row", "position", F.concat(*values).alias("part"))
     schema = StructType([parts.schema["row"]]).add("joined", BinaryType())
     return map_batches(parts, _concatenate, schema)
 
