@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from settlebook import plans, tables
 from settlebook.plans.ingest.files import LOADED_PAYMENTS, REJECTED_LINES
 from settlebook.plans.maintenance.retention import PURGED_DAYS
-from settlebook.plans.migration.replication import RECEIVED_CHANGES
+from settlebook.plans.migration.replication import APPLIED_POSITIONS, UNUSABLE_CHANGES
 from settlebook.plans.migration.transfer import LEGACY_TABLES, MIGRATION_CHECKS
+from settlebook.plans.monitoring.watchdog import ALERT_LOG
 from settlebook.plans.privacy.erasure import ERASURE_AUDIT
+from settlebook.plans.privacy.register import ERASED_SUBJECTS
 from settlebook.plans.reconciliation.events import RECONCILIATION_EVENTS, RECONCILIATION_SAMPLE
 from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS, FACT_ROLLUPS, SKETCH_ROLLUPS
 from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP
@@ -35,15 +37,18 @@ def all_tables() -> list[TableSpec]:
         tables.PAYMENT_VERSIONS,
         tables.PAYMENTS,
         tables.SYNC_WATERMARKS,
+        ALERT_LOG,
+        APPLIED_POSITIONS,
+        ERASED_SUBJECTS,
         ERASURE_AUDIT,
         INSTITUTION_LOOKUP,
         LOADED_PAYMENTS,
         MIGRATION_CHECKS,
         PURGED_DAYS,
-        RECEIVED_CHANGES,
         RECONCILIATION_EVENTS,
         RECONCILIATION_SAMPLE,
         REJECTED_LINES,
+        UNUSABLE_CHANGES,
         *LEGACY_TABLES.values(),
         *(rollup.spec for rollup in (*FACT_ROLLUPS, *ANALYTICS_ROLLUPS, *SKETCH_ROLLUPS)),
         *STREAM_TABLES,
@@ -77,6 +82,7 @@ def sql_of(query: Query) -> str | None:
     The SQL expects the time zone UTC, and leaves out columns that have no single right value, such
     as sizes on storage.
     """
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text() if statement.is_file() else None

@@ -17,7 +17,7 @@ from settlebook.catalog import all_queries, public_functions
 from settlebook.instants import UTC
 from settlebook.plans.reports import served
 from settlebook.session import build_session
-from settlebook.sources.folders import Folder, short_lived_scratch
+from settlebook.sources.folders import Folder, materialize, short_lived_scratch
 from settlebook.sources.warehouse import READER_GRACE, Warehouse
 from settlebook.streaming.jobs import STREAM_JOBS
 
@@ -44,8 +44,10 @@ OPTION_TYPES = {
     float: float,
     date: date.fromisoformat,
     datetime: instant,
+    datetime | None: instant,
     timedelta: hours,
     Folder: str,
+    Folder | None: str,
     Warehouse: str,
 }
 OPTION_HELP = {
@@ -56,13 +58,13 @@ OPTION_HELP = {
     "feeds": "folder with a landing folder for each input table",
     "job": f"one of {', '.join(STREAM_JOBS)}",
     "day": "a UTC date, such as 2025-01-31",
-    "point": "an ISO time, UTC unless it names an offset",
+    **dict.fromkeys(("point", "start", "end"), "an ISO time, UTC unless it names an offset"),
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command, once or at an interval. Returns 0 on success and 1 on failure."""
-    options = _parser().parse_args(argv)
+    options = (parser or _parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
@@ -81,6 +83,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         sleep(options.every)
 
 
+def parser_for(name: str, about: str, functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """A command line with one command for each of some other functions."""
+    parser = argparse.ArgumentParser(name, description=about)
+    _add_commands(parser.add_subparsers(required=True, metavar="COMMAND"), functions)
+    return parser
+
+
 def _run_once(options: argparse.Namespace, arguments: Mapping[str, Any]) -> int:
     try:
         _present(options.function(**arguments), options.output)
@@ -107,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_commands(choices: Any, functions: Mapping[str, Callable]) -> None:
     for name, function in functions.items():
         summary = inspect.getdoc(function).splitlines()[0]
-        parser = choices.add_parser(name.replace("_", "-"), help=summary, description=summary)
+        brief = summary.replace("%", "%%")
+        parser = choices.add_parser(name.replace("_", "-"), help=brief, description=summary)
         parser.set_defaults(function=function)
         hints = get_type_hints(function)
         for parameter in inspect.signature(function).parameters.values():
@@ -134,8 +144,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
 
 def _arguments(options: argparse.Namespace, spark: SparkSession) -> dict[str, Any]:
     given = {**vars(options), "spark": spark}
+    openers = {Folder: Folder, Folder | None: Folder, Warehouse: Warehouse}
     return {
-        name: hint(spark, given[name]) if hint in (Folder, Warehouse) else given[name]
+        name: openers[hint](spark, given[name]) if hint in openers and given[name] else given[name]
         for name, hint in get_type_hints(options.function).items()
         if name in given
     }
@@ -147,4 +158,7 @@ def _present(result: DataFrame | str | None, output: str | None) -> None:
     elif output:
         result.write.parquet(output)
     else:
-        result.show(ROWS_SHOWN, truncate=False)
+        shown = materialize(result.limit(ROWS_SHOWN + 1), "shown")
+        shown.show(ROWS_SHOWN, truncate=False)
+        if shown.count() > ROWS_SHOWN:
+            print("There are more rows. Pass --output FOLDER to get them all.")

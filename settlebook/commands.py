@@ -13,40 +13,50 @@ from pyspark.sql import DataFrame
 
 from settlebook.catalog import all_tables
 from settlebook.errors import VerificationError
-from settlebook.instants import DAY, SECOND, TICK, midnight, now
-from settlebook.model import SCHEMAS
+from settlebook.instants import DAY, SECOND, midnight, now
+from settlebook.model import PAYMENT_KEY, SCHEMAS
 from settlebook.operators.ranges import in_range, newest
-from settlebook.plans.ingest.files import LOADED_PAYMENTS, load_folder
+from settlebook.plans.ingest.backfill import backfill
 from settlebook.plans.ingest.platform import build_platform
-from settlebook.plans.maintenance import compaction, recovery, retention, snapshots
+from settlebook.plans.maintenance import compaction, disaster, recovery, retention, snapshots
 from settlebook.plans.maintenance.increments import BackupChain
 from settlebook.plans.maintenance.mutations import delete_payments, is_drill_payment
 from settlebook.plans.migration import transfer
+from settlebook.plans.monitoring import watchdog
 from settlebook.plans.monitoring.alerts import firing
 from settlebook.plans.monitoring.runs import status_board
 from settlebook.plans.privacy.erasure import serve_requests
+from settlebook.plans.privacy.register import load_tables, without_erased
 from settlebook.plans.reconciliation import closing, events
 from settlebook.plans.rollups.audits import coverage
-from settlebook.plans.rollups.definitions import (
-    ANALYTICS_ROLLUPS,
-    FACT_ROLLUPS,
-    SKETCH_ROLLUPS,
-    STATUS_FUNNEL,
+from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS, FACT_ROLLUPS, SKETCH_ROLLUPS
+from settlebook.plans.rollups.refresh import (
+    rebuild_all,
+    refresh_days,
+    refresh_fact_rollups,
+    refresh_recent,
 )
-from settlebook.plans.rollups.refresh import rebuild_all, refresh_days, refresh_recent
 from settlebook.plans.sync import dead_letters, institutions
-from settlebook.plans.sync.drain import has_converged, sync_once
+from settlebook.plans.sync.drain import catch_up
 from settlebook.plans.sync.repair import repair_recent
-from settlebook.plans.sync.runlog import FACT_SYNC, REF_SYNC, logged_failure, logged_run
+from settlebook.plans.sync.runlog import (
+    FACT_SYNC,
+    REF_SYNC,
+    REPAIR,
+    REPLAY,
+    logged_failure,
+    logged_run,
+)
+from settlebook.plans.sync.summaries import feed_summaries, keep_summaries
 from settlebook.plans.versions import store
-from settlebook.plans.versions.history import current
 from settlebook.session import for_each
 from settlebook.sources.feeds import Feed
 from settlebook.sources.folders import Folder
-from settlebook.sources.inputs import read_table, read_tables
+from settlebook.sources.inputs import read_table, read_tables, read_text_lines
 from settlebook.sources.warehouse import Table, Warehouse
 from settlebook.streaming.jobs import STREAM_JOBS, STREAM_TABLES
 from settlebook.streaming.service import POLL_INTERVAL
+from settlebook.streaming.sync import CONTINUOUS_SYNC
 from settlebook.tables import (
     ACCOUNTS,
     DEAD_LETTERS,
@@ -63,46 +73,55 @@ ROLLUPS_OF_FACT_TABLE = (*FACT_ROLLUPS, *SKETCH_ROLLUPS)
 
 def build(source: str, warehouse: Warehouse) -> DataFrame:
     """Build every layer of the warehouse from the source, and tie their totals."""
-    refresh_institutions(source, warehouse.load(source, ACCOUNTS))
-    totals = build_platform(read_table(warehouse.spark, source, "payments"), warehouse)
+    load_tables(warehouse, source, ACCOUNTS)
+    refresh_institutions(source, warehouse)
+    payments = read_table(warehouse.spark, source, PAYMENTS.name)
+    totals = build_platform(without_erased(payments, PAYMENTS.name, warehouse), warehouse, now())
     rebuild_all(warehouse, SKETCH_ROLLUPS, warehouse[PAYMENTS].rows())
     return totals
 
 
 def load_files(folder: str, warehouse: Warehouse) -> str:
-    """Load a folder of tab-separated payment files, setting bad lines aside."""
-    counts = load_folder(folder, warehouse)
-    return f"{counts.loaded} lines loaded into {LOADED_PAYMENTS.name}, {counts.rejected} rejected"
+    """Add a folder of tab-separated payment files to every layer, setting bad lines aside."""
+    keep_summaries(warehouse)
+    outcome = backfill(read_text_lines(warehouse.spark, folder), warehouse)
+    return f"{outcome.added} payments added, {outcome.rejected} lines rejected"
 
 
 def load_recent(source: str, warehouse: Warehouse, days: int = 7) -> None:
-    """Reload the accounts, and the fact table from some days before its newest payment."""
-    warehouse.load(source, ACCOUNTS)
-    table, payments = warehouse[PAYMENTS], read_table(warehouse.spark, source, "payments")
-    start = midnight(_as_of(table).date()) - days * DAY
-    recent = in_range(payments, start)
-    table.replace_range(recent, start, newest(recent) + TICK)
+    """Reload the accounts, and upsert the payments from some days before the newest stored one."""
+    load_tables(warehouse, source, ACCOUNTS)
+    table, payments = warehouse[PAYMENTS], read_table(warehouse.spark, source, PAYMENTS.name)
+    recent = in_range(payments, midnight(_as_of(table).date()) - days * DAY)
+    stored = table.extent(table.partitions_of(recent))
+    others = stored.rows().join(recent, list(PAYMENT_KEY), "left_anti")
+    stored.replace(others.unionByName(without_erased(recent, PAYMENTS.name, warehouse)))
 
 
 def sync(source: str, warehouse: Warehouse) -> str:
-    """Copy new payments and new settlements into the analytical table."""
+    """Copy new payments and settlements into the analytical table; fails if it stays behind."""
     with logged_failure(warehouse, FACT_SYNC):
         payments = read_table(warehouse.spark, source, "payments")
-    batch = sync_once(payments, warehouse).batch
-    state = "caught up" if has_converged(payments, warehouse[PAYMENT_VERSIONS]) else "still behind"
-    return f"{batch.rows_read} rows read, {batch.rows_valid} written, {state}"
+    keep_summaries(warehouse)
+    batch = catch_up(payments, warehouse, now()).batch
+    return f"{batch.rows_read} rows read, {batch.rows_valid} written, caught up"
 
 
 def repair(source: str, warehouse: Warehouse, days: int = 7) -> DataFrame:
-    """Upsert the recent late rows and status changes that the sync missed."""
-    payments = read_table(warehouse.spark, source, "payments")
-    repairs = repair_recent(payments, warehouse[PAYMENT_VERSIONS], days * DAY)
+    """Upsert the recent late rows and changes that the sync missed."""
+    with logged_run(warehouse, REPAIR) as run:
+        payments = in_range(read_table(warehouse.spark, source, "payments"), end=now())
+        repairs = repair_recent(payments, warehouse, days * DAY)
+        run.rows_read = run.rows_written = repairs.count()
     return repairs.groupBy("reason").count()
 
 
 def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     """Clean the dead letters and send those that are now valid to the analytical table."""
-    return dead_letters.replay_dead_letters(warehouse).groupBy("outcome", "error").count()
+    with logged_run(warehouse, REPLAY) as run:
+        tried = dead_letters.replay_dead_letters(warehouse)
+        run.rows_read, run.rows_written = tried.selectExpr("count(*)", "count_if(error IS NULL)").first()
+    return tried.groupBy("outcome", "error").count()
 
 
 def refresh_institutions(source: str, warehouse: Warehouse) -> None:
@@ -123,19 +142,24 @@ def stream(
     if job not in STREAM_JOBS:
         raise ValueError(f"there is no streaming job {job}; choose from {', '.join(STREAM_JOBS)}")
     streams = [Feed(feeds / name, SCHEMAS[name]).stream() for name in STREAM_JOBS[job].inputs]
+    if job == CONTINUOUS_SYNC.name:
+        keep_summaries(warehouse)
     poll = None if once else poll_seconds * SECOND
     STREAM_JOBS[job].start(warehouse, *streams, poll=poll).awaitTermination()
 
 
 def refresh_rollups(warehouse: Warehouse) -> None:
-    """Recompute the recent buckets of all rollups."""
-    fact, versions = warehouse[PAYMENTS], warehouse[PAYMENT_VERSIONS]
-    for rollups, payments, as_of in (
-        (ROLLUPS_OF_FACT_TABLE, fact.read(), _as_of(fact)),
-        (ANALYTICS_ROLLUPS, current(versions.read()), _as_of(versions)),
-    ):
-        refresh = partial(refresh_recent, warehouse, payments=payments, as_of=as_of)
-        for_each(warehouse.spark, refresh, rollups)
+    """Recompute the recent buckets of the fact table's rollups, and bring the summaries up to date."""
+    fact = warehouse[PAYMENTS]
+    refresh = partial(refresh_recent, warehouse, payments=fact.read(), as_of=_as_of(fact))
+    for_each(warehouse.spark, refresh, ROLLUPS_OF_FACT_TABLE)
+    keep_summaries(warehouse)
+    feed_summaries(warehouse)
+
+
+def refresh_range(warehouse: Warehouse, start: datetime, end: datetime) -> None:
+    """Recompute the fact table's rollups for the days from one time to another."""
+    refresh_fact_rollups(warehouse, start, end)
 
 
 def draw_sample(warehouse: Warehouse, rate: float = 0.2) -> DataFrame:
@@ -155,9 +179,10 @@ def reconcile(source: str, warehouse: Warehouse, settle: bool = False) -> DataFr
     return events.summarize(stored.rows())
 
 
-def erase(warehouse: Warehouse) -> DataFrame:
-    """Serve the waiting erasure requests. Clear the unused folders afterwards."""
-    return serve_requests(warehouse)
+def erase(warehouse: Warehouse, backups: Folder | None = None) -> DataFrame | str:
+    """Serve the waiting erasure requests, and list the old files that keep them from being done."""
+    left = serve_requests(warehouse, backups)
+    return "all requests are served" if left.isEmpty() else left
 
 
 def delete_drill_payments(warehouse: Warehouse) -> str:
@@ -170,8 +195,10 @@ def compact(warehouse: Warehouse, after_days: int = compaction.COMPACT_AFTER.day
     """Compact cold days, merge old versions away and gather the small files of logs and streams."""
     fact = warehouse[PAYMENTS]
     days = compaction.compact_days(fact, (_as_of(fact) - after_days * DAY).date())
-    months = store.merge_versions(warehouse[PAYMENT_VERSIONS])
-    for spec in (JOB_RUNS, SYNC_WATERMARKS, DEAD_LETTERS, STATUS_FUNNEL.spec, *STREAM_TABLES):
+    # The summaries must have counted a version out before it is merged away.
+    months = store.merge_versions(warehouse[PAYMENT_VERSIONS], feed_summaries(warehouse))
+    summaries = (rollup.spec for rollup in ANALYTICS_ROLLUPS)
+    for spec in (JOB_RUNS, SYNC_WATERMARKS, DEAD_LETTERS, *summaries, *STREAM_TABLES):
         compaction.gather_files(warehouse[spec])
     return f"{len(days)} days compacted, {len(months)} months merged"
 
@@ -184,7 +211,8 @@ def retain(
     """Drop the raw days and rollup days that have expired."""
     as_of = _as_of(warehouse[PAYMENTS])
     dropped = retention.apply_retention(warehouse, as_of, raw_days * DAY, rollup_months)
-    return ", ".join(f"{len(dropped[name])} partitions of {name} expired" for name in dropped)
+    expired = ", ".join(f"{len(dropped[name])} partitions of {name} expired" for name in dropped)
+    return f"{expired}\n{_still_on_storage(warehouse)}"
 
 
 def purge(
@@ -203,29 +231,27 @@ def purge(
     outcome = retention.purge_old_days(warehouse, cutoff, backups)
     if not outcome.allowed:
         raise VerificationError(f"the rollups do not cover {len(outcome.uncovered)} old days")
-    return f"{len(outcome.days)} days with {outcome.row_count} payments dropped"
+    dropped = f"{len(outcome.days)} days with {outcome.row_count} payments dropped"
+    return f"{dropped}\n{_still_on_storage(warehouse)}"
 
 
 def backup(source: str, store_name: str, backups: Folder, warehouse: Warehouse) -> str:
-    """Take a verified snapshot of one store: source, legacy or analytics."""
+    """Take a verified snapshot of the source, the legacy tables, or analytics: the whole warehouse."""
     if store_name not in STORES:
         raise ValueError(f"there is no store {store_name}; choose from {', '.join(STORES)}")
-    kept_here = {spec.name: warehouse[spec] for spec in (PAYMENT_VERSIONS, JOB_RUNS)}
-
-    def read(name: str) -> DataFrame:
-        if name in kept_here:
-            return kept_here[name].rows()
-        return read_table(warehouse.spark, source, name)
-
     with logged_run(warehouse, f"backup_{store_name}") as run:
-        snapshot = snapshots.take_snapshot(STORES[store_name], read, backups)
+        if store_name == "analytics":
+            snapshot = disaster.back_up_warehouse(warehouse, all_tables(), backups)
+        else:
+            read = partial(read_table, warehouse.spark, source)
+            snapshot = snapshots.take_snapshot(STORES[store_name], read, backups)
         run.rows_read = run.rows_written = sum(copy.row_count for copy in snapshot.copies)
     return snapshot.folder.path
 
 
 def restore(snapshot: Folder, warehouse: Warehouse) -> None:
-    """Replace the warehouse's tables by those of a snapshot."""
-    snapshots.restore_snapshot(snapshots.Snapshot.open(snapshot), warehouse, all_tables())
+    """Replace the warehouse's tables by those of a snapshot. The next sync closes the gap."""
+    disaster.restore_warehouse(snapshot, warehouse, all_tables())
 
 
 def backup_increment(warehouse: Warehouse, backups: Folder) -> None:
@@ -237,6 +263,7 @@ def backup_increment(warehouse: Warehouse, backups: Folder) -> None:
 def restore_versions(backups: Folder, warehouse: Warehouse, point: datetime) -> None:
     """Restore the analytical table from a backup chain to a point in time."""
     BackupChain(backups).restore(warehouse[PAYMENT_VERSIONS], point)
+    disaster.follow_restored_versions(warehouse)
 
 
 def export_day(warehouse: Warehouse, day: date, exports: Folder) -> str:
@@ -253,7 +280,8 @@ def restore_day(export: Folder, warehouse: Warehouse) -> None:
 def migrate(source: str, warehouse: Warehouse) -> DataFrame:
     """Copy the legacy tables into the warehouse; fails unless it is ready for cut-over."""
     sources = read_tables(warehouse.spark, source, *transfer.LEGACY_TABLES)
-    verdict = transfer.migrate(sources, warehouse)
+    admitted = {name: without_erased(rows, name, warehouse) for name, rows in sources.items()}
+    verdict = transfer.migrate(admitted, warehouse)
     if not verdict.ready:
         raise VerificationError(
             f"not ready: {verdict.differing_rows} rows differ, {verdict.orphan_rows} are orphans"
@@ -272,10 +300,17 @@ def status(warehouse: Warehouse) -> DataFrame:
     return status_board(warehouse[JOB_RUNS].rows())
 
 
-def alerts(source: str, warehouse: Warehouse) -> DataFrame:
-    """Show the alerts that are firing: lag, zero volume, failure rate and backups."""
+def alerts(source: str, warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
+    """Show the alerts that are firing now, or at another time: lag, volume, failures and backups."""
     payments = read_table(warehouse.spark, source, "payments")
-    return firing(payments, warehouse[PAYMENT_VERSIONS].read(), warehouse[JOB_RUNS].rows())
+    versions, runs = warehouse[PAYMENT_VERSIONS].read(), warehouse[JOB_RUNS].rows()
+    return firing(payments, versions, runs, as_of or now())
+
+
+def watch(warehouse: Warehouse, until: datetime | None = None) -> DataFrame:
+    """Log and show the zero-volume and backup alerts that fired or resolved since the last run."""
+    versions, runs = warehouse[PAYMENT_VERSIONS].rows(), warehouse[JOB_RUNS].rows()
+    return watchdog.watch(versions, runs, warehouse, until or now())
 
 
 def unused_folders(warehouse: Warehouse) -> str:
@@ -285,7 +320,14 @@ def unused_folders(warehouse: Warehouse) -> str:
 
 def _as_of(table: Table) -> datetime:
     """Where upkeep counts back from. One payment dated far ahead must not expire all the others."""
-    return min(table.newest(), now())
+    return table.newest(until=now())
+
+
+def _still_on_storage(warehouse: Warehouse) -> str:
+    """Retired folders of earlier runs are not removed, so no storage is free until they are."""
+    unused = warehouse.unused_folders()
+    size = sum(Folder(warehouse.spark, path).size_bytes() for path in unused)
+    return "\n".join([f"{len(unused)} folders with {size} bytes wait to be cleared", *unused])
 
 
 # Any other command takes a warehouse that does not exist for a mistake in its path.

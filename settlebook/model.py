@@ -150,4 +150,29 @@ SCHEMAS = {
         rows_committed=LONG,
         committed_at=INSTANT,
     ),
+    "fraud_reports": schema_of(
+        id=LONG,
+        transaction_id=TEXT,
+        transaction_created_at=INSTANT,
+        reported_at=INSTANT,
+        verdict=TEXT,
+    ),
 }
+
+LEGACY_NAMES = (
+    "institutions",
+    "institution_partners",
+    "legacy_users",
+    "legacy_accounts",
+    "account_limits",
+)
+# The write log of the legacy tables. An entry has the columns of all five, with each `id` renamed.
+SCHEMAS["legacy_changes"] = schema_of(
+    position=LONG,
+    committed_at=INSTANT,
+    origin=TEXT,
+    table_name=TEXT,
+    operation=TEXT,
+    partner_id=LONG,
+    **{f.name: f.dataType for name in LEGACY_NAMES for f in SCHEMAS[name] if f.name != "id"},
+)

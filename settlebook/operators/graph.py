@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.skew import ROWS_PER_TASK, SALT, HotKeys, salted_join
-from settlebook.sources.folders import materialize
+from settlebook.sources.folders import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -61,31 +63,38 @@ def earliest_arrivals(
     `edges` is (node, neighbour, at) and `origins` is (node). An edge can be taken from an origin
     at any time, and from another node at or after the arrival there. Origins are not returned.
 
-    Each step follows only the nodes whose arrival has just improved, and the steps go on until
-    none does. The edges are partitioned once, hot senders in slices, and stay in place.
+    Each step follows only the edges that an improved arrival has just opened, so no edge is taken
+    twice, and stores only the arrivals that improve. The steps go on until none does. The edges are
+    partitioned once, hot senders in slices, and stay in place.
     """
     hubs = HotKeys.of(edges, ["node"], rows_per_task)
     place = ["node", SALT]
     edges = hubs.scatter(edges, ["node"], ["neighbour", "at"]).repartition(*place).persist()
-    always = F.lit(-(2**63))
-    reached = frontier = origins.select("node", always.alias("since"))
+    always, never, at = F.lit(-(2**63)), F.lit(2**63 - 1), F.unix_micros("at")
+    # A node is now reached from `since` on; before this step it was from `before` on.
+    improved = origins.select("node", always.alias("since"), never.alias("before"))
+    steps = scratch_folder(edges.sparkSession, "arrivals")
+    reader = edges.sparkSession.read.schema(improved.schema)
     try:
-        while True:
-            taken = edges.join(hubs.replicate(frontier, ["node"]), place)
-            offers = taken.where(F.unix_micros("at") >= F.col("since")).select(
-                F.col("neighbour").alias("node"), F.unix_micros("at").alias("offer")
+        for step in count():
+            improved.write.parquet((steps / str(step)).path)
+            frontier, reached = (reader.parquet((steps / name).path) for name in (str(step), "*"))
+            if frontier.isEmpty():
+                break
+            offers = (
+                edges.join(hubs.replicate(frontier, ["node"]), place)
+                .where((at >= F.col("since")) & (at < F.col("before")))
+                .groupBy(F.col("neighbour").alias("node"))
+                .agg(F.min(at).alias("offer"))
             )
-            best = F.least(F.min("since"), F.min("offer"))
-            state = materialize(
-                reached.unionByName(offers, allowMissingColumns=True)
+            improved = (
+                offers.join(reached, "node", "left")
                 .groupBy("node")
-                .agg(best.alias("since"), best.eqNullSafe(F.min("since")).alias("known")),
-                "arrivals",
+                .agg(F.min("offer").alias("since"), F.least(F.min("since"), never).alias("before"))
+                .where(F.col("since") < F.col("before"))
             )
-            reached, frontier = state.drop("known"), state.where(~F.col("known")).drop("known")
-            if frontier.isEmpty():
-                break
     finally:
         edges.unpersist()
-    others = reached.where(F.col("since") > always)
+    others = reached.groupBy("node").agg(F.min("since").alias("since"))
+    others = others.where(F.col("since") > always)
     return others.select("node", F.timestamp_micros("since").alias("reached_at"))

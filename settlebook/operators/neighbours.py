@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.times import micros_between, shifted, time_bucket
 from settlebook.instants import TICK
 from settlebook.operators.latest import latest
-from settlebook.operators.skew import ROWS_PER_TASK, SALT, HotKeys
+from settlebook.operators.skew import ROWS_PER_TASK, SALT, SLICES, HotKeys
 from settlebook.sources.folders import materialize
 
 # Rows of one key and time slot that a single task may pair up, which makes a million pairs.
@@ -35,10 +35,12 @@ def with_previous(
     slices, and every slice borrows the last row of the slice before it.
     """
     hot = HotKeys.of(rows, key, rows_per_task)
-    whole = rows.withColumns({"_slice": F.lit(0), "_borrowed": F.lit(False)})
+    uncut = {"_slice": F.lit(0), "_borrowed": F.lit(False)}
+    whole = rows.withColumns(uncut)
     if hot:
-        is_hot = hot.slices(key) > 1
-        whole = whole.where(~is_hot).unionByName(_slices(rows.where(is_hot), key, order))
+        marked, is_hot = hot.with_slices(rows, key), F.col(SLICES) > 1
+        calm, crowded = (marked.where(side).drop(SLICES) for side in (~is_hot, is_hot))
+        whole = calm.withColumns(uncut).unionByName(_slices(crowded, key, order))
     in_order = Window.partitionBy(*key, "_slice").orderBy(*order)
     is_copy = F.struct(*order) == F.struct(*(f"previous.{name}" for name in order))
     return (

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.instants import DAY, TICK, UTC, ceil_instant, from_micros
+from settlebook.functions.times import time_bucket
+from settlebook.instants import DAY, EPOCH, MINUTE, TICK, UTC, ceil_instant, from_micros
 from settlebook.model import DATE
+from settlebook.operators.sizes import estimated_bytes
 
 # Metadata key of a partition column; its value names the time column it is derived from.
 PARTITION_OF = "partition_of"
+# Below this size a column is simply scanned; a second job to avoid that would cost more.
+PLAIN_SCAN_BYTES = 256 << 20
+# A scan skips no less than a Parquet page, so it gets one span for this much data, up to a limit.
+BYTES_PER_SPAN = 128 << 10
+MOST_SPANS = 512
+
+Span = tuple[datetime, datetime]
 
 
 def newest(rows: DataFrame, column: str = "created_at") -> datetime:
@@ -20,8 +31,30 @@ def newest(rows: DataFrame, column: str = "created_at") -> datetime:
 
     Reports count back from this instant and not from the clock, so they can be reproduced. As a
     literal it also lets the scan skip files.
+
+    In a large table the last file gives a lower bound first. The exact maximum is then found in
+    the few row groups whose statistics reach that bound.
     """
-    return from_micros(rows.agg(F.unix_micros(F.max(column))).first()[0] or 0)
+
+    def greatest(some: DataFrame) -> int | None:
+        return some.agg(F.unix_micros(F.max(column))).first()[0]
+
+    size = estimated_bytes(rows.select(column))
+    if size > PLAIN_SCAN_BYTES and (bound := greatest(_last_file(rows))) is not None:
+        rows = rows.where(F.col(column) >= from_micros(bound))
+    return from_micros(greatest(rows) or 0)
+
+
+def _last_file(rows: DataFrame) -> DataFrame:
+    """The rows from the file whose path sorts last; none unless they come straight from files."""
+    java = rows.sparkSession._jvm
+    paths = rows._jdf.inputFiles()
+    try:
+        name = rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return rows.limit(0)
+    java.java.util.Arrays.sort(paths)
+    return rows.where(name == (paths[len(paths) - 1] if len(paths) else "").rpartition("/")[2])
 
 
 def partition_columns(rows: DataFrame, column: str = "created_at") -> list[str]:
@@ -71,6 +104,53 @@ def trailing(
     return in_range(rows, start if include_start else start + TICK, as_of + TICK, column)
 
 
+def spans_of(rows: DataFrame, column: str = "created_at") -> list[Span]:
+    """The first and last instant in each ten minutes that has rows. The calendar bounds them."""
+    micros = F.unix_micros(column)
+    ends = rows.groupBy(time_bucket(column, 10 * MINUTE).alias("bucket"))
+    ends = ends.agg(F.min(micros), F.max(micros)).dropna(subset="bucket").drop("bucket")
+    return [(from_micros(first), from_micros(last)) for first, last in sorted(ends.collect())]
+
+
+def in_spans(rows: DataFrame, spans: Sequence[Span], column: str = "created_at") -> DataFrame:
+    """At least the rows within some sorted spans, ends included.
+
+    The widest gaps between the spans are left out by a filter that reaches the scan. Where files are
+    sorted by time, their row groups and pages in those gaps are not read.
+    """
+    if not spans:
+        return rows.limit(0)
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans) if before[1] < after[0]]
+    most = min(MOST_SPANS, estimated_bytes(rows) // BYTES_PER_SPAN)
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:most])
+
+    def outside(some: list[Span]) -> str:
+        """A binary search, so that a row meets few of the comparisons."""
+        if not some:
+            return "true"
+        middle = len(some) // 2
+        start, end = (f"timestamp_micros({(edge - EPOCH) // TICK})" for edge in some[middle])
+        earlier, later = outside(some[:middle]), outside(some[middle + 1 :])
+        return f"({column} <= {start} AND {earlier} OR {column} >= {end} AND {later})"
+
+    return rows.where(F.col(column).between(spans[0][0], spans[-1][1])).where(outside(widest))
+
+
+def arrival_slices(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Cut rows read from Parquet into `count` equal parts, in the order of files and their rows."""
+    if count < 2:
+        return [rows]
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = rows.groupBy(file.alias("file")).count()
+    before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    total = F.sum("count").over(Window.partitionBy())
+    places = F.array(*(F.floor(total * n / count) - before for n in range(1, count)))
+    cuts = files.withColumn("places", places).withColumn("row", F.explode("places"))
+    cuts = cuts.where(F.col("row").between(0, F.col("count") - 1)).select("file", "row").collect()
+    passed = [((file > c.file) | ((file == c.file) & (row >= c.row))).cast("int") for c in cuts]
+    return [rows.where(sum(passed, F.lit(0)) == n) for n in range(count)]
+
+
 def time_slices(rows: DataFrame, count: int, column: str = "created_at") -> list[DataFrame]:
     """Cut the rows into `count` consecutive stretches of time with about equally many in each."""
     fractions = [n / count for n in range(1, count)]

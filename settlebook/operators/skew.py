@@ -2,67 +2,80 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.operators.sizes import estimated_bytes, will_be_broadcast
+from settlebook.sources.folders import materialize
+
 ROWS_PER_TASK = 100_000
 SAMPLES_PER_TASK = 50
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is left whole.
-HEAVIEST_KEYS = 1_000
-MAX_SLICES = 4_096
+# A table that is smaller than one task's rows at this size is not searched for hot keys.
+BYTES_PER_ROW = 32
+# Up to this many hot keys are written into the plan. More are kept in a table and joined.
+LITERAL_KEYS = 1_000
 
 SALT = "_salt"
+SLICES = "_slices"
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, by the number of slices into which they should be cut.
+    """The hashes of all hot keys of a table, and the number of slices that each should be cut into.
 
     They come from a sample and only decide how work is spread. A key that is missed, or taken for
     hot by mistake, changes no result.
     """
 
     by_slices: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    others: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
         """Find the keys with more than about `rows_per_task` rows."""
+        if estimated_bytes(rows) < rows_per_task * BYTES_PER_ROW:
+            return cls()
         fraction = min(1.0, SAMPLES_PER_TASK / rows_per_task)
-        heaviest = (
+        tasks = F.count("*") / (fraction * rows_per_task)
+        hot = (
             rows.select(*key)
             .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*key).alias("key_hash"))
-            .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
-            .where(F.col("tasks") > 1)
-            .orderBy(F.desc("tasks"))
-            .take(HEAVIEST_KEYS)
+            .groupBy(F.xxhash64(*key).alias(_KEY_HASH))
+            .agg(F.pow(F.lit(2), F.ceil(F.log2(tasks))).cast("int").alias(SLICES))
+            .where(F.col(SLICES) > 1)
         )
-        by_slices = defaultdict(list)
-        for key_hash, tasks in heaviest:
-            by_slices[min(2 ** math.ceil(math.log2(tasks)), MAX_SLICES)].append(key_hash)
-        return cls(dict(by_slices))
+        heaviest, by_slices = hot.orderBy(F.desc(SLICES)).take(LITERAL_KEYS), defaultdict(list)
+        for key_hash, slices in heaviest:
+            by_slices[slices].append(key_hash)
+        others = materialize(hot, "hot-keys") if len(heaviest) == LITERAL_KEYS else None
+        return cls(dict(by_slices), others)
 
     def __bool__(self) -> bool:
         return bool(self.by_slices)
 
-    def slices(self, key: Sequence[str]) -> Column:
-        """The number of slices for a row's key: 1 unless it is hot."""
+    def with_slices(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows with the number of slices for their key in `SLICES`: 1 unless it is hot."""
         key_hash = F.xxhash64(*key)
-        tiers = [F.when(key_hash.isin(hashes), n) for n, hashes in self.by_slices.items()]
-        return F.coalesce(*tiers, F.lit(1))
+        known = [F.when(key_hash.isin(hashes), n) for n, hashes in self.by_slices.items()]
+        if self.others is not None:
+            rows = rows.join(self.others, key_hash == F.col(_KEY_HASH), "left").drop(_KEY_HASH)
+            known.append(F.col(SLICES))
+        return rows.withColumn(SLICES, F.coalesce(*known, F.lit(1)))
 
     def scatter(self, rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
         """Put every row in one slice of its key. A hash picks it, so a retried task agrees."""
-        return rows.withColumn(SALT, F.pmod(F.hash(*by), self.slices(key)) if self else F.lit(0))
+        salt = F.pmod(F.hash(*by), F.col(SLICES))
+        return self.with_slices(rows, key).withColumn(SALT, salt).drop(SLICES)
 
     def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Copy every row into all slices of its key."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.slices(key) - 1)))
+        salts = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
+        return self.with_slices(rows, key).withColumn(SALT, salts).drop(SLICES)
 
 
 def salted_join(
@@ -73,15 +86,20 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join on equal keys, spreading the hot keys of `rows` over many tasks.
 
     `spread_by` names columns that differ among the rows of one key. Key columns must have the same
     types on both sides. Rows of `other` are copied, so the join must not keep its unmatched ones.
+
+    Hot keys that are not given are looked for in `keys_from`, a table that is cheaper to sample, or
+    else in `rows`. If Spark will broadcast `other` they cannot hurt, and are not looked for.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
-    hot = HotKeys.of(rows, key) if hot is None else hot
+    if hot is None and not will_be_broadcast(other):
+        hot = HotKeys.of(rows if keys_from is None else keys_from, key)
     if not hot:
         return rows.join(other, list(key), how)
     scattered = hot.scatter(rows, key, spread_by)

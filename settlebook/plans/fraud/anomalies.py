@@ -1,7 +1,8 @@
 """Scoring payments by how far they depart from their account's habits.
 
 A score is a sum of surprises, each the negative logarithm of a likelihood ratio: for the amount,
-the time of day and the payee. An account with little history leans on the habits of all accounts.
+the time of day, the payee and the account's status. An account with little history leans on the
+habits of all accounts, and a payment without a payer is judged by those alone.
 """
 
 from __future__ import annotations
@@ -9,12 +10,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.times import utc_hour
 from settlebook.model import PAYMENT_KEY
-from settlebook.operators.skew import HotKeys, salted_join
+from settlebook.operators.skew import salted_join
 from settlebook.sources.folders import materialize
 
 HOURS_PER_PART = 3
@@ -23,10 +24,14 @@ PARTS = [f"part_{n}" for n in range(24 // HOURS_PER_PART)]
 PRIOR_PAYMENTS = 5
 # Amounts are never taken to be more regular than to within about 10%.
 MIN_VARIANCE = 0.01
-# A payment from an account that is blocked, closed or unknown counts as this surprising.
-INACTIVE_SURPRISE = math.log(20)
-# Payments a thousand times less likely than the account's usual ones go to review.
-REVIEW_SCORE = math.log(1_000)
+# Payments a hundred times less likely than the account's usual ones go to review.
+REVIEW_SCORE = math.log(100)
+# Neither should a blocked or closed account pay at all, nor an amount be zero or less.
+IMPOSSIBLE = REVIEW_SCORE
+# A payment whose payer is missing or unknown counts as this surprising.
+UNKNOWN_PAYER = math.log(5)
+# Scores from here on are measured together.
+TOP_BAND = 20
 
 SUMS = ["payments", "sum_log", "sum_log_squared", *PARTS]
 
@@ -49,6 +54,7 @@ def learn_habits(history: DataFrame) -> Habits:
     """Learn from past payments in one scan."""
     routes = (
         _features(history)
+        .dropna(subset=["account_id", "log_amount"])
         .groupBy("account_id", "payee")
         .agg(
             F.count("*").alias("payments"),
@@ -70,15 +76,14 @@ def learn_habits(history: DataFrame) -> Habits:
 
 
 def score_payments(payments: DataFrame, habits: Habits, accounts: DataFrame) -> DataFrame:
-    """Score every payment that has a paying account and a positive amount."""
+    """Score every payment. `reason` names the largest surprise of those that need review."""
     statuses = accounts.select("id", "status").toDF("account_id", "account_status")
     features = scored = _features(payments)
     for other, key in (
         (habits.payees, ["account_id", "payee"]),
         (habits.accounts.join(statuses, "account_id", "full"), ["account_id"]),
     ):
-        hot = HotKeys.of(features, key)
-        scored = salted_join(scored, other, key, "left", spread_by=PAYMENT_KEY, hot=hot)
+        scored = salted_join(scored, other, key, "left", spread_by=PAYMENT_KEY, keys_from=features)
 
     history = F.coalesce("payments", F.lit(0))
     mean = habits.expected("sum_log")
@@ -88,25 +93,58 @@ def score_payments(payments: DataFrame, habits: Habits, accounts: DataFrame) ->
     new_payee = F.isnotnull("payee") & F.isnull("known_payee")
     chance_of_new_payee = (F.coalesce("payees", F.lit(0)) + 1) / (history + 1)
     surprises = {
-        "amount_surprise": F.greatest(amount_z, F.lit(0.0)) ** 2 / 2,
+        "amount_surprise": F.coalesce(amount_z**2 / 2, F.lit(IMPOSSIBLE)),
         "hour_surprise": F.log(F.array_max(shares) / F.get(shares, "part")),
         "payee_surprise": F.when(new_payee, -F.log(chance_of_new_payee)).otherwise(0.0),
-        "status_surprise": F.when(F.col("account_status") == "active", 0.0).otherwise(
-            INACTIVE_SURPRISE
-        ),
+        "status_surprise": F.when(F.col("account_status") == "active", 0.0)
+        .when(F.isnull("account_status"), UNKNOWN_PAYER)
+        .otherwise(IMPOSSIBLE),
     }
     score = sum(map(F.col, surprises))
+    named = (F.struct(F.col(n).alias("size"), F.lit(n.split("_")[0]).alias("name")) for n in surprises)
+    verdict = {
+        "score": score,
+        "needs_review": score >= REVIEW_SCORE,
+        "reason": F.when(score >= REVIEW_SCORE, F.greatest(*named)["name"]),
+    }
     return scored.select(
         *PAYMENT_KEY,
         "account_id",
         "amount",
         history.alias("history_payments"),
         *(surprise.alias(name) for name, surprise in surprises.items()),
-    ).withColumns({"score": score, "needs_review": score >= REVIEW_SCORE})
+    ).withColumns(verdict)
+
+
+def review_yield(scored: DataFrame, fraud_reports: DataFrame) -> DataFrame:
+    """What reviewing all payments from each whole score upwards would find of the confirmed fraud.
+
+    The reports play no part in scoring, so this is an honest measure, and the place to choose a
+    threshold from. `lift` is the precision over that of reviewing at random.
+    """
+    confirmed = fraud_reports.where(F.col("verdict") == "confirmed")
+    confirmed = confirmed.select("transaction_id", "transaction_created_at").toDF(*PAYMENT_KEY)
+    bands = (
+        scored.join(confirmed.distinct().withColumn("fraud", F.lit(True)), list(PAYMENT_KEY), "left")
+        .groupBy(F.floor(F.least("score", F.lit(TOP_BAND))).alias("from_score"))
+        .agg(F.count("*").alias("payments"), F.count("fraud").alias("frauds"))
+    )
+    upwards, everything = Window.orderBy(F.desc("from_score")), Window.partitionBy()
+    reviewed, found = (F.sum(name).over(upwards) for name in ("payments", "frauds"))
+    recall = F.try_divide(found, F.sum("frauds").over(everything))
+    share = reviewed / F.sum("payments").over(everything)
+    return bands.select(
+        "from_score",
+        reviewed.alias("reviewed"),
+        found.alias("frauds_found"),
+        (found / reviewed).alias("precision"),
+        recall.alias("recall"),
+        (recall / share).alias("lift"),
+    )
 
 
 def _features(payments: DataFrame) -> DataFrame:
-    return payments.where(F.isnotnull("source_account_id") & (F.col("amount") > 0)).select(
+    return payments.select(
         *PAYMENT_KEY,
         "amount",
         F.col("source_account_id").alias("account_id"),

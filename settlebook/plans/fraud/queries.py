@@ -43,3 +43,9 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str, days: int = 7) ->
     habits = anomalies.learn_habits(in_range(payments, end=split))
     accounts = read_table(spark, data_dir, "accounts")
     return anomalies.score_payments(in_range(payments, split), habits, accounts)
+
+
+def anomaly_review_yield(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Precision and recall of the anomaly scores against confirmed fraud, at every threshold."""
+    scored = payment_anomaly_scores(spark, data_dir, days)
+    return anomalies.review_yield(scored, read_table(spark, data_dir, "fraud_reports"))

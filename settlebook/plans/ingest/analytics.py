@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS
+from settlebook.plans.sync.summaries import FED
 from settlebook.plans.versions.store import as_versions, versions_write
 from settlebook.sources.warehouse import Warehouse, Write, commit
 from settlebook.tables import PAYMENT_VERSIONS
@@ -20,7 +21,10 @@ def append_batch(payments: DataFrame, warehouse: Warehouse) -> None:
     """
     commit(
         versions_write(warehouse[PAYMENT_VERSIONS], as_versions(payments)),
-        *(Write(warehouse[r.spec], r.aggregate(payments)) for r in ANALYTICS_ROLLUPS),
+        *(
+            Write(warehouse[rollup.spec], rollup.aggregate(payments), notes={FED: None})
+            for rollup in ANALYTICS_ROLLUPS
+        ),
     )
 
 

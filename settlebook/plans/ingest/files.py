@@ -76,8 +76,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_accepted(parsed: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the loaded payments by the accepted lines; a line delivered twice loads once.
+def accepted_payments(parsed: DataFrame) -> DataFrame:
+    """The accepted lines as payments, with their places; a line delivered twice counts once.
 
     Ids are derived from a line's place, so a rerun gives every payment the same ones.
     """
@@ -85,14 +85,22 @@ def store_accepted(parsed: DataFrame, warehouse: Warehouse) -> Table:
         **{name: derived_uuid(F.lit(name), *PLACE) for name in ("id", "external_id")},
         **{name: F.lit(value) for name, value in DEFAULTS.items()},
     }
-    accepted = parsed.where(F.isnull("reason")).drop("line").distinct().withColumns(generated)
-    return warehouse[LOADED_PAYMENTS].replace(accepted)
+    return parsed.where(F.isnull("reason")).drop("line").distinct().withColumns(generated)
+
+
+def refused_lines(parsed: DataFrame) -> DataFrame:
+    """The refused lines, unchanged and with their reason, each place once."""
+    return parsed.where(F.isnotnull("reason")).drop(*FIELDS).distinct()
+
+
+def store_accepted(parsed: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the loaded payments by the accepted lines."""
+    return warehouse[LOADED_PAYMENTS].replace(accepted_payments(parsed))
 
 
 def quarantine(parsed: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the quarantine by the refused lines, unchanged and with their reason."""
-    refused = parsed.where(F.isnotnull("reason")).drop(*FIELDS).distinct()
-    return warehouse[REJECTED_LINES].replace(refused)
+    """Replace the quarantine by the refused lines."""
+    return warehouse[REJECTED_LINES].replace(refused_lines(parsed))
 
 
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> LoadCounts:

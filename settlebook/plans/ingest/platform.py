@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,22 @@ from settlebook.errors import verify_equal
 from settlebook.functions.exact import count_sum, money_sum
 from settlebook.operators.combine import stacked
 from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS, FACT_ROLLUPS
-from settlebook.plans.rollups.refresh import rebuild_all
-from settlebook.plans.sync.dead_letters import payment_in_payload
+from settlebook.plans.rollups.refresh import EXPIRED_BEFORE, rebuild_all
+from settlebook.plans.sync.dead_letters import open_letters, payment_in_payload
 from settlebook.plans.sync.drain import sync_once
+from settlebook.plans.sync.summaries import FED, rebuild_summaries
+from settlebook.plans.versions.history import current
 from settlebook.session import together
 from settlebook.sources.inputs import literal_rows
-from settlebook.sources.warehouse import TableSpec, Warehouse
+from settlebook.sources.warehouse import Extent, TableSpec, Warehouse, Write, commit
 from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS, PAYMENTS, SYNC_WATERMARKS
 
+LAYERS = (
+    PAYMENTS,
+    PAYMENT_VERSIONS,
+    DEAD_LETTERS,
+    *(rollup.spec for rollup in (*FACT_ROLLUPS, *ANALYTICS_ROLLUPS)),
+)
 # Each layer on the left has to add up to the layers on the right.
 TIES = (
     ("fact", ("analytics", "dead_letters")),
@@ -25,19 +35,24 @@ TIES = (
 )
 
 
-def build_platform(payments: DataFrame, warehouse: Warehouse) -> DataFrame:
+def build_platform(
+    payments: DataFrame, warehouse: Warehouse, clock: datetime | None = None
+) -> DataFrame:
     """Store the fact table, its rollups, its analytical copy and that copy's rollups.
 
     Whatever these tables held before is replaced. Returns the totals of the layers, and raises
     VerificationError if they do not tie.
     """
-    fact = warehouse[PAYMENTS].replace(payments).rows()
+    table = warehouse[PAYMENTS]
+    commit(Write(table, payments, table.extent(), {EXPIRED_BEFORE: None}))
+    fact = table.rows()
 
     def build_analytics() -> None:
-        for spec in (SYNC_WATERMARKS, PAYMENT_VERSIONS, DEAD_LETTERS):
-            warehouse[spec].drop()
-        sync_once(fact, warehouse)
-        rebuild_all(warehouse, ANALYTICS_ROLLUPS, warehouse[PAYMENT_VERSIONS].rows())
+        summaries = (rollup.spec for rollup in ANALYTICS_ROLLUPS)
+        for spec in (*summaries, SYNC_WATERMARKS, PAYMENT_VERSIONS, DEAD_LETTERS):
+            warehouse[spec].publish(Extent(warehouse[spec]), warehouse[spec].extent(), {FED: None})
+        sync_once(fact, warehouse, clock=clock)
+        rebuild_summaries(warehouse)
 
     together(warehouse.spark, lambda: rebuild_all(warehouse, FACT_ROLLUPS, fact), build_analytics)
     return verify_ties(layer_totals(warehouse))
@@ -69,6 +84,26 @@ def layer_totals(warehouse: Warehouse) -> DataFrame:
     return stacked(layers)
 
 
+def layer_days(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """By layer, (day, tx_count, total_amount) of the payments that it stands for, each once."""
+
+    def per_day(rows: DataFrame, day: Column, count: Column, amount: Column) -> DataFrame:
+        totals = count_sum(count).alias("tx_count"), money_sum(amount).alias("total_amount")
+        return rows.groupBy(day.alias("day")).agg(*totals).where(F.col("tx_count") > 0)
+
+    day, one, amount = PAYMENTS.day(), F.lit(1), F.col("amount")
+    letters = open_letters(warehouse[DEAD_LETTERS].rows())
+    layers = {
+        "fact": per_day(warehouse[PAYMENTS].rows(), day, one, amount),
+        "analytics": per_day(current(warehouse[PAYMENT_VERSIONS].rows()), day, one, amount),
+        "dead_letters": per_day(letters, day, one, payment_in_payload()["amount"]),
+    }
+    for rollup in (*FACT_ROLLUPS, *ANALYTICS_ROLLUPS):
+        rows, measures = warehouse[rollup.spec].rows(), map(F.col, ("tx_count", "total_amount"))
+        layers[rollup.name] = per_day(rows, rollup.spec.day(), *measures)
+    return layers
+
+
 def verify_ties(totals: DataFrame) -> DataFrame:
     """Return the layers' totals as measured, or raise VerificationError if they do not tie."""
     layers = {row.layer: row for row in totals.collect()}

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum
+from settlebook.model import PAYMENT_KEY
 from settlebook.operators.combine import side_by_side
 from settlebook.operators.ranges import time_slices
 from settlebook.plans.ingest.analytics import reload_store
+from settlebook.plans.ingest.backfill import backfill
 from settlebook.plans.ingest.files import LOADED_PAYMENTS, load_lines, parse_lines, quarantine
-from settlebook.plans.ingest.platform import build_platform
+from settlebook.plans.ingest.platform import build_platform, layer_days
+from settlebook.plans.maintenance.compaction import fact_table_sizes
 from settlebook.plans.rollups.definitions import DAILY_SUMMARY, STATUS_FUNNEL
 from settlebook.sources.inputs import read_table
 from settlebook.sources.warehouse import Warehouse
-from settlebook.tables import PAYMENT_VERSIONS
+from settlebook.tables import PAYMENT_VERSIONS, PAYMENTS
 
 log = logging.getLogger(__name__)
 
@@ -64,3 +67,27 @@ def load_analytics_store(spark: SparkSession, data_dir: str, batches: int = 2) -
 def build_platform_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven layers and report their totals, which have been checked to tie."""
     return build_platform(read_table(spark, data_dir, "payments"), Warehouse.scratch(spark))
+
+
+def backfill_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day in every layer of a built platform after the payment files were added to it."""
+    warehouse = Warehouse.scratch(spark)
+    build_platform(read_table(spark, data_dir, "payments"), warehouse)
+    outcome = backfill(read_table(spark, data_dir, "payment_files"), warehouse.reopened())
+    for size in fact_table_sizes(warehouse).collect():
+        log.info("%s", size.asDict())
+
+    loaded = warehouse[PAYMENTS].read().join(outcome.payments, list(PAYMENT_KEY), "left_semi")
+    layers = layer_days(warehouse)
+    names = {
+        "fact": "fact",
+        "hourly_volume": "hourly",
+        "daily_settlement": "daily",
+        "analytics": "synced",
+    }
+    return side_by_side(
+        ["day"],
+        loaded.groupBy("day").agg(F.count("*").alias("loaded_rows")),
+        *(layers[layer].toDF("day", f"{n}_count", f"{n}_amount") for layer, n in names.items()),
+        absent=0,
+    )

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.instants import DAY
 from settlebook.model import DATE, LONG, schema_of
-from settlebook.operators.combine import side_by_side
+from settlebook.operators.combine import side_by_side, stacked
 from settlebook.operators.compare import verify_same_rows
 from settlebook.sources.inputs import literal_rows
-from settlebook.sources.warehouse import Table
+from settlebook.sources.warehouse import Table, Warehouse
+from settlebook.tables import PAYMENT_VERSIONS, PAYMENTS
 
 COMPACT = "compact"
 COMPACT_AFTER = 7 * DAY
@@ -38,6 +39,24 @@ def stored_sizes(table: Table) -> DataFrame:
     return side_by_side(["partition_start"], row_counts, file_sizes(table))
 
 
+def fact_table_sizes(warehouse: Warehouse) -> DataFrame:
+    """Rows, files and bytes of the fact table and its analytical copy, per partition and in all."""
+    whole_table = Window.partitionBy("table_name")
+    return stacked(
+        stored_sizes(warehouse[spec]).withColumn("table_name", F.lit(spec.name))
+        for spec in (PAYMENTS, PAYMENT_VERSIONS)
+    ).select(
+        "table_name",
+        "partition_start",
+        "row_count",
+        F.count("*").over(whole_table).alias("table_partitions"),
+        F.sum("row_count").over(whole_table).alias("table_rows"),
+        "file_count",
+        "size_bytes",
+        F.sum("size_bytes").over(whole_table).alias("table_bytes"),
+    )
+
+
 def compact_days(table: Table, before: date) -> list[date]:
     """Rewrite the fact table's days before a date in the cold layout, and return them.
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum
@@ -15,30 +15,35 @@ from settlebook.instants import DAY, HOUR, midnight
 from settlebook.model import BOOLEAN, INT, LONG, schema_of
 from settlebook.operators.combine import side_by_side, stacked
 from settlebook.operators.ranges import in_range, newest
+from settlebook.plans.ingest.backfill import append_payments
+from settlebook.plans.ingest.platform import LAYERS, build_platform, layer_days
 from settlebook.plans.maintenance.compaction import (
     COMPACT_AFTER,
     compact_days,
+    fact_table_sizes,
     file_sizes,
-    stored_sizes,
 )
+from settlebook.plans.maintenance.disaster import back_up_warehouse, restore_warehouse
 from settlebook.plans.maintenance.increments import BackupChain
 from settlebook.plans.maintenance.mutations import delete_payments, is_drill_payment
 from settlebook.plans.maintenance.recovery import recovery_drill
 from settlebook.plans.maintenance.retention import (
     RAW_RETENTION,
     apply_retention,
+    expire_raw_days,
     purge_cutoff,
     purge_old_days,
 )
 from settlebook.plans.maintenance.snapshots import take_snapshot
 from settlebook.plans.rollups.definitions import FACT_ROLLUPS, HOURLY_VOLUME, Rollup
 from settlebook.plans.rollups.refresh import rebuild_all
+from settlebook.plans.sync.drain import catch_up, sync_once
 from settlebook.plans.versions.history import current
 from settlebook.session import for_each, together
 from settlebook.sources.folders import materialize, scratch_folder
 from settlebook.sources.inputs import literal_rows, read_table
 from settlebook.sources.warehouse import Table, Warehouse
-from settlebook.tables import PAYMENT_VERSIONS, PAYMENTS, STORES
+from settlebook.tables import PAYMENT_VERSIONS, PAYMENTS, STORES, SYNC_WATERMARKS
 
 PURGE_REPORT = schema_of(
     attempt=INT,
@@ -87,6 +92,32 @@ def recover_lost_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery_drill(table, payments, day, scratch_folder(spark, "exports"))
 
 
+def restore_platform_and_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: every layer by day after it was restored from a day-old backup, and once caught up."""
+    source, warehouse = read_table(spark, data_dir, "payments"), Warehouse.scratch(spark)
+    as_of, specs = newest(source), [SYNC_WATERMARKS, *LAYERS]
+    build_platform(in_range(source, end=as_of - DAY), warehouse)
+    expire_raw_days(warehouse[PAYMENTS], (as_of - RAW_RETENTION).date())
+    backup = back_up_warehouse(warehouse, specs, scratch_folder(spark, "backups")).folder
+    newer = in_range(source, as_of - DAY)
+    together(spark, lambda: warehouse[PAYMENTS].append(newer), lambda: sync_once(source, warehouse))
+    for spec in LAYERS:
+        warehouse[spec].drop()
+    warehouse.reclaim()
+
+    def report(phase: str) -> DataFrame:
+        return stacked(
+            days.select(F.lit(phase).alias("phase"), F.lit(layer).alias("layer"), "*")
+            for layer, days in layer_days(warehouse).items()
+        )
+
+    warehouse = warehouse.reopened()
+    restore_warehouse(backup, warehouse, specs)
+    restored = report("restored")
+    together(spark, lambda: append_payments(newer, warehouse), lambda: catch_up(source, warehouse))
+    return restored.union(report("caught_up"))
+
+
 def retention_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each day in the fact table and its rollups once retention has run."""
     payments = read_table(spark, data_dir, "payments")
@@ -151,21 +182,7 @@ def compact_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes of the two stored fact tables, per partition and in total."""
-    specs = (PAYMENTS, PAYMENT_VERSIONS)
-    warehouse = Warehouse.scratch(spark).load(data_dir, *specs)
-    whole_table = Window.partitionBy("table_name")
-    return stacked(
-        stored_sizes(warehouse[spec]).withColumn("table_name", F.lit(spec.name)) for spec in specs
-    ).select(
-        "table_name",
-        "partition_start",
-        "row_count",
-        F.count("*").over(whole_table).alias("table_partitions"),
-        F.sum("row_count").over(whole_table).alias("table_rows"),
-        "file_count",
-        "size_bytes",
-        F.sum("size_bytes").over(whole_table).alias("table_bytes"),
-    )
+    return fact_table_sizes(Warehouse.scratch(spark).load(data_dir, PAYMENTS, PAYMENT_VERSIONS))
 
 
 def delete_marked_payments(spark: SparkSession, data_dir: str) -> DataFrame:

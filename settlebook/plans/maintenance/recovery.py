@@ -14,9 +14,10 @@ from settlebook.instants import DAY, midnight
 from settlebook.model import DATE, LONG, MONEY_TOTAL, TEXT, schema_of
 from settlebook.operators.compare import count_differing, fingerprints
 from settlebook.operators.ranges import in_range
+from settlebook.plans.privacy.register import without_erased
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import literal_rows
-from settlebook.sources.warehouse import Table
+from settlebook.sources.warehouse import Table, Warehouse
 
 EXPORT_FILE = "export.json"
 DRILL_REPORT = schema_of(
@@ -58,9 +59,13 @@ def export_window(table: Table, start: datetime, end: datetime, exports: Folder)
 
 
 def restore_window(table: Table, export: Export) -> None:
-    """Put an export in place of whatever its window holds, so restoring twice doubles nothing."""
+    """Put an export in place of whatever its window holds, so restoring twice doubles nothing.
+
+    Subjects whom the table's warehouse has erased since the export stay erased.
+    """
     rows = table.spark.read.schema(table.spec.schema).parquet((export.folder / "rows").path)
     verify_equal("rows in the export", rows.count(), export.row_count)
+    rows = without_erased(rows, table.spec.name, Warehouse(table.spark, table.folder.parent.path))
     table.replace_range(rows, export.start, export.end)
 
 

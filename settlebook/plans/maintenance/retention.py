@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.errors import verify_equal
 from settlebook.instants import DAY, midnight, months_before, now
 from settlebook.model import DATE, INSTANT, LONG, TEXT, schema_of
 from settlebook.plans.maintenance.snapshots import take_snapshot
-from settlebook.plans.rollups.definitions import FACT_ROLLUPS, Rollup
-from settlebook.plans.rollups.refresh import refresh_days
+from settlebook.plans.rollups.definitions import Rollup
+from settlebook.plans.rollups.refresh import (
+    EXPIRED_BEFORE,
+    first_raw_day,
+    kept_fact_rollups,
+    refresh_days,
+)
 from settlebook.session import for_each
 from settlebook.sources.folders import Folder
 from settlebook.sources.warehouse import Extent, Table, TableSpec, Warehouse
@@ -71,20 +77,28 @@ def apply_retention(
     """
     raw_cutoff, rollup_cutoff = (as_of - raw).date(), months_before(as_of.date(), rollup_months)
     cover_days_before(warehouse, raw_cutoff)
-    cutoffs = [(PAYMENTS, raw_cutoff), *((rollup.spec, rollup_cutoff) for rollup in FACT_ROLLUPS)]
-    return {spec.name: drop_days_before(warehouse[spec], cutoff) for spec, cutoff in cutoffs}
+    dropped = {PAYMENTS.name: expire_raw_days(warehouse[PAYMENTS], raw_cutoff)}
+    for rollup in kept_fact_rollups(warehouse):
+        dropped[rollup.name] = drop_days_before(warehouse[rollup.spec], rollup_cutoff)
+    return dropped
+
+
+def expire_raw_days(fact: Table, cutoff: date) -> list[date]:
+    """Drop the fact table's days before `cutoff`, and keep refreshes away from them."""
+    _note_expiry(fact, cutoff)
+    return drop_days_before(fact, cutoff)
 
 
 def cover_days_before(warehouse: Warehouse, cutoff: date) -> None:
     """Roll up those raw days before `cutoff` that the rollups do not count in full."""
     table = warehouse[PAYMENTS]
-    rows_per_day = _rows_per_day(_days_before(table, cutoff))
+    old, complete_from = _days_before(table, cutoff), first_raw_day(table)
 
     def cover(rollup: Rollup) -> None:
-        due = uncovered_days(warehouse, rollup, rows_per_day)
+        due = [day for day in uncovered_days(warehouse, rollup, old) if day >= complete_from]
         refresh_days(warehouse, rollup, table.read(due), due)
 
-    for_each(warehouse.spark, cover, FACT_ROLLUPS)
+    for_each(warehouse.spark, cover, kept_fact_rollups(warehouse))
 
 
 def purge_cutoff(as_of: datetime, months: int = PURGE_AFTER_MONTHS) -> date:
@@ -97,7 +111,8 @@ def purge_old_days(warehouse: Warehouse, cutoff: date, backups: Folder) -> Purge
     table = warehouse[PAYMENTS]
     doomed = _days_before(table, cutoff)
     old = _rows_per_day(doomed)
-    gaps = for_each(warehouse.spark, lambda r: uncovered_days(warehouse, r, old), FACT_ROLLUPS)
+    rollups = kept_fact_rollups(warehouse)
+    gaps = for_each(warehouse.spark, lambda r: uncovered_days(warehouse, r, doomed), rollups)
     uncovered = sorted(set().union(*gaps))
     if uncovered or not old:
         return Purge([], 0, uncovered)
@@ -112,6 +127,7 @@ def purge_old_days(warehouse: Warehouse, cutoff: date, backups: Folder) -> Purge
             F.lit(now()).alias("purged_at"),
         )
     )
+    _note_expiry(table, cutoff)
     doomed.drop()
     table.reclaim()
     verify_equal("old days left", _days_before(table, cutoff).partitions(), [])
@@ -119,16 +135,23 @@ def purge_old_days(warehouse: Warehouse, cutoff: date, backups: Folder) -> Purge
     return Purge(sorted(old), sum(old.values()), [])
 
 
-def uncovered_days(
-    warehouse: Warehouse, rollup: Rollup, rows_per_day: Mapping[date, int]
-) -> Collection[date]:
-    """The days for which a stored rollup counts fewer payments than the fact table holds."""
-    if not rows_per_day:
+def uncovered_days(warehouse: Warehouse, rollup: Rollup, raw: Extent) -> Collection[date]:
+    """The raw days for which a stored rollup counts fewer payments than it should."""
+    if not (days := raw.partitions()):
         return []
-    start, end = midnight(min(rows_per_day)), midnight(max(rows_per_day)) + DAY
-    stored = warehouse[rollup.spec].between(start, end)
-    counted = dict(stored.groupBy(rollup.spec.day()).sum("tx_count").collect())
-    return [day for day, count in rows_per_day.items() if counted.get(day, 0) < count]
+
+    def counts(rows: DataFrame) -> dict[date, int]:
+        return dict(rows.groupBy(rollup.spec.day()).sum(rollup.counter).collect())
+
+    stored = counts(warehouse[rollup.spec].between(midnight(days[0]), midnight(days[-1]) + DAY))
+    due = counts(rollup.aggregate(raw.rows()))
+    return [day for day, count in due.items() if stored.get(day, 0) < count]
+
+
+def _note_expiry(fact: Table, cutoff: date) -> None:
+    """Tell later refreshes which days they must not recompute from what is left of them."""
+    if cutoff > first_raw_day(fact):
+        fact.publish(Extent(fact), notes={EXPIRED_BEFORE: cutoff.isoformat()})
 
 
 def _days_before(table: Table, cutoff: date) -> Extent:
@@ -140,4 +163,5 @@ def _rows_per_day(days: Extent) -> dict[date, int]:
 
 
 def _rollup_rows(warehouse: Warehouse) -> list[int]:
-    return for_each(warehouse.spark, lambda r: warehouse[r.spec].rows().count(), FACT_ROLLUPS)
+    rollups = kept_fact_rollups(warehouse)
+    return for_each(warehouse.spark, lambda r: warehouse[r.spec].rows().count(), rollups)

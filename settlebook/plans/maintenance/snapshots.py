@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from settlebook.errors import VerificationError, verify_equal
 from settlebook.model import BOOLEAN, LONG, TEXT, schema_of
 from settlebook.operators.compare import Fingerprint, fingerprint, same_columns
+from settlebook.plans.privacy.register import without_erased
 from settlebook.session import for_each
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import literal_rows
@@ -87,22 +88,33 @@ def take_snapshot(
 
 
 def restore_snapshot(snapshot: Snapshot, warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
-    """Replace tables by their copies. None changes unless all copies still match the manifest.
+    """Replace tables by their copies. None changes unless all copies still match the manifest."""
+    for draft in draft_restore(snapshot, warehouse, specs):
+        draft.table.publish(draft, replacing=draft.table.extent())
+
 
-    A table is laid out by its entry in `specs`, and left unpartitioned if it has none.
+def draft_restore(
+    snapshot: Snapshot, warehouse: Warehouse, specs: Sequence[TableSpec]
+) -> list[Extent]:
+    """Write and verify the restored tables without showing them to readers.
+
+    Subjects who have been erased since the backup are erased on the way. A table is laid out by its
+    entry in `specs`, and left unpartitioned if it has none.
     """
     layouts = {spec.name: spec for spec in specs}
 
     def prepare(copy: Copy) -> Extent:
         rows = snapshot.read(copy.table_name)
         spec = layouts.get(copy.table_name) or TableSpec(copy.table_name, rows.schema)
-        draft = warehouse[spec].draft(rows)
-        restored = fingerprint(draft.read().select(rows.columns))
-        verify_equal(copy.table_name, restored, Fingerprint(copy.row_count, copy.checksum))
+        admitted = without_erased(rows, spec.name, warehouse)
+        draft = warehouse[spec].draft(admitted)
+        intact = draft.read().select(rows.columns) if admitted is rows else rows
+        verify_equal(spec.name, fingerprint(intact), Fingerprint(copy.row_count, copy.checksum))
+        if admitted is not rows:
+            verify_equal(f"rows of {spec.name}", draft.rows().count(), copy.row_count)
         return draft
 
-    for draft in for_each(warehouse.spark, prepare, snapshot.require_complete().copies):
-        draft.table.publish(draft, replacing=draft.table.extent())
+    return for_each(warehouse.spark, prepare, snapshot.require_complete().copies)
 
 
 def _verified_copy(name: str, rows: DataFrame, folder: Folder) -> Copy:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from settlebook.plans.migration.transfer import LEGACY_TABLES, migrate
-from settlebook.sources.inputs import read_tables
+from settlebook.operators.combine import stacked
+from settlebook.operators.ranges import arrival_slices
+from settlebook.plans.migration.replication import follow, switch_over, take_writes
+from settlebook.plans.migration.transfer import LEGACY_TABLES, copy_tables, migrate, stored_tables
+from settlebook.sources.inputs import read_table, read_tables
 from settlebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -18,3 +22,21 @@ def migrate_legacy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     verdict = migrate(read_tables(spark, data_dir, *LEGACY_TABLES), Warehouse.scratch(spark))
     log.info("the new store is %s for cut-over", "ready" if verdict.ready else "not ready")
     return verdict.checks
+
+
+def legacy_live_cutover(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """The checks of a cut-over under the logged writes, and of the rollback after further ones."""
+    old, new = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    copy_tables(read_tables(spark, data_dir, *LEGACY_TABLES), old)
+    copy_tables(stored_tables(old), new)
+    changes, reports = read_table(spark, data_dir, "legacy_changes"), []
+    for phase, origin, leader, follower, parts in (
+        ("cutover", "old", old, new, deliveries),
+        ("rollback", "new", new, old, 1),
+    ):
+        for writes in arrival_slices(changes.where(F.col("origin") == origin), parts):
+            take_writes(leader, writes)
+            follow(follower, leader)
+        checks = switch_over(follower, frozen=leader).checks
+        reports.append(checks.select(F.lit(phase).alias("phase"), "*"))
+    return stacked(reports)

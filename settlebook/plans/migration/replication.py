@@ -1,117 +1,119 @@
 """Migrating the legacy tables while they take writes.
 
-The new store gets a full load and then follows a feed of changes. At zero lag the writes are
-frozen, the changes are folded in and the stores are compared. To roll back, the old store follows
-the new one in the very same way.
+A store that takes a write also puts it into its outbox. The new store gets a full load and then
+follows the old one's outbox, applying batch after batch. At zero lag the writes are frozen, the
+stores are compared and the new one takes over. From then on the old store follows the new one in the
+very same way, so that switching back loses nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.errors import verify_equal
-from settlebook.model import BOOLEAN, LONG, SCHEMAS, TEXT, schema_of
-from settlebook.operators.combine import stacked
-from settlebook.operators.compare import surplus_rows
+from settlebook.model import LONG, SCHEMAS, TEXT, schema_of
 from settlebook.operators.latest import latest
 from settlebook.plans.migration.transfer import (
     LEGACY_TABLES,
     PRIMARY_KEYS,
     Verdict,
     check_copies,
-    copy_tables,
     stored_tables,
 )
-from settlebook.plans.sync.dead_letters import PAYLOAD_FORMAT
-from settlebook.session import for_each
 from settlebook.sources.feeds import Feed
-from settlebook.sources.folders import scratch_folder
-from settlebook.sources.warehouse import TableSpec, Warehouse, Write
+from settlebook.sources.folders import materialize
+from settlebook.sources.warehouse import TableSpec, Warehouse, Write, commit
 from settlebook.streaming.service import MicroBatch, StreamJob
 
-Tables = Mapping[str, DataFrame]
+CHANGE = SCHEMAS["legacy_changes"]
+OPERATIONS = ("insert", "update", "delete")
+# The column of a change that holds each table's primary key.
+KEY_COLUMNS = {
+    "institutions": "institution_code",
+    "institution_partners": "partner_id",
+    "legacy_users": "user_id",
+    "legacy_accounts": "account_id",
+    "account_limits": "account_id",
+}
+ROW = ["table_name", "row_key"]
+
+# The position up to which each row has been changed, deleted ones too. It makes a store ignore a
+# change that arrives after a later one.
+APPLIED_POSITIONS = TableSpec(
+    "applied_positions", schema_of(table_name=TEXT, row_key=TEXT, applied=LONG)
+)
+# Changes without a known table, operation or key.
+UNUSABLE_CHANGES = TableSpec("unusable_changes", CHANGE)
 
-# `row` is a whole row as JSON. An update removes the old row and adds the new one under one number.
-CHANGE = schema_of(change_no=LONG, table_name=TEXT, added=BOOLEAN, row=TEXT)
-RECEIVED_CHANGES = TableSpec("received_changes", CHANGE, sort_by=("table_name",))
 
+def outbox(store: Warehouse) -> Feed:
+    """The changes that a store has taken from its users, for the other store to follow."""
+    return Feed(store.folder / "_outbox", CHANGE)
 
-def capture_changes(before: Tables, after: Tables, change_no: int) -> DataFrame:
-    """The changes that lead from one state of the tables to another, for a store without a log."""
-    return stacked(
-        surplus_rows(after[name], before[name]).select(
-            F.lit(change_no).cast(LONG).alias("change_no"),
-            F.lit(name).alias("table_name"),
-            (F.col("surplus") > 0).alias("added"),
-            F.to_json(F.struct(*SCHEMAS[name].names), PAYLOAD_FORMAT).alias("row"),
-        )
-        for name in LEGACY_TABLES
-    )
 
+def take_writes(store: Warehouse, changes: DataFrame) -> None:
+    """Write to the store that is in use. The outbox comes first, so no write can go unreported."""
+    outbox(store).deliver(changes)
+    commit(*_applying(changes, store))
 
-def apply_changes(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """A table after its changes. A key's last change decides, whatever their order of arrival."""
-    key = PRIMARY_KEYS[name]
-    own = changes.where(F.col("table_name") == name).withColumn(
-        "row", F.from_json("row", SCHEMAS[name], PAYLOAD_FORMAT)
-    )
-    last = latest(own.select("row.*", "change_no", "added"), [key], ["change_no", "added"])
-    return rows.join(last, key, "left_anti").unionByName(last.where("added").select(rows.columns))
 
+def apply_batch(batch: MicroBatch) -> None:
+    """Apply a batch of the other store's changes to the tables that it concerns."""
+    batch.commit(*_applying(batch.rows, batch.warehouse))
 
-def receive_changes(batch: MicroBatch) -> None:
-    """Keep a batch of changes. Following is append-only; the tables are rewritten at cut-over."""
-    batch.commit(Write(batch.warehouse[RECEIVED_CHANGES], batch.rows))
 
+FOLLOW_CHANGES = StreamJob("legacy_changes", ("legacy_changes",), apply_batch)
 
-FOLLOW_CHANGES = StreamJob("received_changes", ("legacy_changes",), receive_changes)
 
+def follow(store: Warehouse, leader: Warehouse) -> None:
+    """Apply all that the leader's outbox has gained. `FOLLOW_CHANGES.start` does so continuously."""
+    FOLLOW_CHANGES.drain(store, outbox(leader).stream())
 
-def lag(store: Warehouse, log: DataFrame) -> int:
-    """The number of changes in the source's log that the store has not received."""
-    return log.join(store[RECEIVED_CHANGES].rows(), CHANGE.names, "left_anti").count()
 
+def lag(store: Warehouse, leader: Warehouse) -> int:
+    """The number of rows whose last change at the leader the store has not applied."""
+    written = outbox(leader)
+    return _outstanding(written.delivered(), store).count() if written.folder.names() else 0
 
-def cut_over(store: Warehouse, frozen: Tables, log: DataFrame) -> Verdict:
-    """Fold the received changes into the store and compare it with the frozen source.
 
-    Raises VerificationError if changes are outstanding, in which case nothing is touched, or if
-    any row differs afterwards.
+def switch_over(store: Warehouse, frozen: Warehouse) -> Verdict:
+    """Check that a store may take over from a frozen one, for a cut-over or a rollback.
+
+    Raises VerificationError if it lags behind or any row differs.
     """
-    verify_equal("changes not yet received", lag(store, log), 0)
-    loaded, changes = stored_tables(store), store[RECEIVED_CHANGES].rows()
-    copy_tables({name: apply_changes(name, rows, changes) for name, rows in loaded.items()}, store)
-    verdict = check_copies(frozen, store)
-    verify_equal("rows that differ from the source", verdict.differing_rows, 0)
+    verify_equal("rows with changes not yet applied", lag(store, frozen), 0)
+    verdict = check_copies(stored_tables(frozen), store)
+    verify_equal("rows that differ between the stores", verdict.differing_rows, 0)
     return verdict
 
 
-def rehearse(history: Sequence[Tables], after_cutover: Tables) -> DataFrame:
-    """Play a migration and its rollback through in scratch stores, and report both switches.
-
-    `history` holds states of the source from the full load to the freeze, and `after_cutover` the
-    state of the new store when the migration is called off.
-    """
-    switches = {"cutover": history, "rollback": [history[-1], after_cutover]}
-    spark = after_cutover["institutions"].sparkSession
-
-    def switch(phase: str) -> DataFrame:
-        states = switches[phase]
-        store, feed = Warehouse.scratch(spark), Feed(scratch_folder(spark, "changes"), CHANGE)
-        copy_tables(states[0], store)
-        for change_no, (before, after) in enumerate(pairwise(states), 1):
-            feed.deliver(capture_changes(before, after, change_no))
-            FOLLOW_CHANGES.drain(store, feed.stream())
-        checks = cut_over(store, states[-1], feed.delivered()).checks
-        replayed = store[RECEIVED_CHANGES].rows().groupBy("table_name")
-        return (
-            checks.join(replayed.agg(F.count("*").alias("changes")), "table_name", "left")
-            .fillna(0, "changes")
-            .select(F.lit(phase).alias("phase"), "*")
-        )
-
-    return stacked(for_each(spark, switch, switches))
+def _row_key() -> Column:
+    """The key of the changed row as text; null if the change cannot be used."""
+    keys = (
+        F.when(F.col("table_name") == name, F.col(column).cast("string"))
+        for name, column in KEY_COLUMNS.items()
+    )
+    return F.when(F.col("operation").isin(*OPERATIONS), F.coalesce(*keys))
+
+
+def _outstanding(changes: DataFrame, store: Warehouse) -> DataFrame:
+    """Each row's last change, unless the store has applied it or a later one."""
+    usable = changes.withColumn("row_key", _row_key()).dropna(subset="row_key")
+    applied = store[APPLIED_POSITIONS].rows().groupBy(ROW).agg(F.max("applied").alias("applied"))
+    last = latest(usable, ROW, ["position"]).join(applied, ROW, "left")
+    return last.where(F.isnull("applied") | (F.col("position") > F.col("applied")))
+
+
+def _applying(changes: DataFrame, store: Warehouse) -> list[Write]:
+    """The writes that apply some changes. Positions go last, so a repeat after a stop is harmless."""
+    due = materialize(_outstanding(changes, store), "changes")
+    writes = [Write(store[UNUSABLE_CHANGES], changes.where(_row_key().isNull()))]
+    for (name,) in due.select("table_name").distinct().collect():
+        key, stored = PRIMARY_KEYS[name], store[LEGACY_TABLES[name]].extent()
+        own = due.where(F.col("table_name") == name).withColumn(key, F.col(KEY_COLUMNS[name]))
+        written = own.where(F.col("operation") != "delete").select(SCHEMAS[name].names)
+        untouched = stored.rows().join(own.select(key), key, "left_anti")
+        writes.append(Write(stored.table, untouched.unionByName(written).hint("rebalance"), stored))
+    positions = due.withColumn("applied", F.col("position"))
+    return [*writes, Write(store[APPLIED_POSITIONS], positions)]

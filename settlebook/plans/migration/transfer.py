@@ -12,7 +12,7 @@ from settlebook.functions.exact import count_sum
 from settlebook.model import LONG, SCHEMAS, TEXT, schema_of
 from settlebook.operators.combine import side_by_side, stacked
 from settlebook.operators.compare import surplus_rows
-from settlebook.operators.skew import HotKeys, salted_join
+from settlebook.operators.skew import salted_join
 from settlebook.session import for_each
 from settlebook.sources.warehouse import TableSpec, Warehouse, Write, commit
 
@@ -91,8 +91,8 @@ def _findings(name: str, source: DataFrame, copies: Mapping[str, DataFrame]) ->
         known = copies[parent].select(
             F.col(PRIMARY_KEYS[parent]).alias(column), F.lit(True).alias(parent)
         )
-        hot, own_key = HotKeys.of(copy, [column]), [PRIMARY_KEYS[name]]
-        linked = salted_join(linked, known, [column], "left", spread_by=own_key, hot=hot)
+        own_key = [PRIMARY_KEYS[name]]
+        linked = salted_join(linked, known, [column], "left", spread_by=own_key, keys_from=copy)
         is_orphan |= F.isnull(parent)
     next_id = F.coalesce(F.max("id"), F.lit(0)) + 1 if "id" in copy.columns else F.lit(None)
     return side_by_side(

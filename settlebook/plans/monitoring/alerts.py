@@ -21,7 +21,7 @@ from settlebook.functions.times import (
     time_bucket,
     utc_day,
 )
-from settlebook.instants import DAY, HOUR, MINUTE, SECOND, TICK, floor_instant
+from settlebook.instants import DAY, HOUR, MINUTE, SECOND, TICK, floor_instant, from_micros
 from settlebook.model import TEXT, schema_of
 from settlebook.operators.combine import side_by_side, stacked
 from settlebook.operators.ranges import in_range, newest
@@ -44,6 +44,7 @@ def lag_episodes(
     limit_seconds: float = 300,
     lookback: timedelta = HOUR,
     held_for: timedelta = 5 * MINUTE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The spells in which the sync's worst lag within the look-back stayed above the limit.
 
@@ -51,7 +52,7 @@ def lag_episodes(
     the next such minute on, so the spells are sessions of slow runs and no minute is enumerated.
     """
     syncs = runs.where(F.col("job") == FACT_SYNC)
-    last_minute = time_bucket(F.lit(newest(syncs, "started_at")), MINUTE)
+    last_minute = time_bucket(F.lit(as_of or newest(syncs, "started_at")), MINUTE)
     # Parquet statistics leave NaN out, so the comparison alone could skip files that hold one.
     slow_minutes = (
         syncs.where(F.isnan("lag_seconds") | (F.col("lag_seconds") > limit_seconds))
@@ -75,14 +76,18 @@ def lag_episodes(
 
 
 def silences(
-    versions: DataFrame, payments: DataFrame, longer_than: timedelta = 10 * MINUTE
+    versions: DataFrame,
+    payments: DataFrame,
+    longer_than: timedelta = 10 * MINUTE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The spells of business time without a payment in the analytical table.
 
     `source_rows` counts what the source received meanwhile: 0 means that it was quiet too, more
     means that the sync stalled.
     """
-    spells = materialize(_silent_spells(versions, newest(payments), longer_than), "silences")
+    until = as_of or newest(payments)
+    spells = materialize(_silent_spells(versions, until, longer_than), "silences")
     slots = F.sequence(
         F.unix_micros(time_bucket("silent_from", longer_than)),
         F.unix_micros("silent_until"),
@@ -190,12 +195,21 @@ def backup_states(
     )
 
 
-def firing(payments: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
-    """(rule, subject, since) of the alerts that call for action now, from the last days alone."""
+def firing(
+    payments: DataFrame, versions: DataFrame, runs: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """(rule, subject, since) of the alerts that call for action, from the last days alone.
+
+    A scheduled run passes the present time as `as_of`, so that a platform which has stopped
+    altogether still fires. Without it, each rule is judged where its own data ends.
+    """
+    if as_of is not None:
+        versions = in_range(versions, end=as_of + TICK)
+        runs = in_range(runs, None, as_of + TICK, "finished_at")
     target_end = newest(versions)
-    last_hour = floor_instant(target_end, HOUR)
+    last_hour = floor_instant(target_end if as_of is None else max(target_end, as_of - HOUR), HOUR)
     recent = in_range(versions, last_hour - FAILURE_BASELINE)
-    stalled = silences(in_range(versions, target_end), in_range(payments, target_end))
+    stalled = silences(in_range(versions, target_end), in_range(payments, target_end), as_of=as_of)
 
     def alert(rule: str, rows: DataFrame, subject: Column, since: str) -> DataFrame:
         found = rows.groupBy(F.lit(rule).alias("rule"), subject.alias("subject"))
@@ -203,12 +217,27 @@ def firing(payments: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFra
 
     sync = F.lit(FACT_SYNC)
     spikes = failure_spikes(recent).where(F.col("bucket") == last_hour)
-    backups = backup_states(runs).where(F.col("alert") != "ok")
+    backups = _backups_in_trouble(runs, as_of or newest(runs, "finished_at"))
     return stacked(
         [
-            alert("lag", lag_episodes(runs).where("ongoing"), sync, "pending_at"),
+            alert("lag", lag_episodes(runs, as_of=as_of).where("ongoing"), sync, "pending_at"),
             alert("zero_volume", stalled, sync, "silent_from"),
             alert("failure_rate", spikes, F.col("source_institution"), "bucket"),
-            alert("backup", backups, F.col("job"), "last_ok_at"),
+            alert("backup", backups, F.col("job"), "since"),
         ]
     )
+
+
+def _backups_in_trouble(runs: DataFrame, as_of: datetime, max_age: timedelta = DAY) -> DataFrame:
+    """(job, since) for each reason to fire: a failure after the last good backup, or its age.
+
+    A job without any good backup has been overdue since the log began.
+    """
+    log_start = runs.agg(F.unix_micros(F.least(F.min("finished_at"), F.lit(as_of)))).first()[0]
+    overdue_at = F.coalesce(shifted("last_ok_at", max_age), F.lit(from_micros(log_start)))
+    failed_at = F.when(F.col("finished_at") >= F.col("last_ok_at"), F.col("finished_at"))
+    failures = runs.where(F.col("job").isin(*BACKUP_JOBS) & (F.col("status") == "error"))
+    troubled = backup_states(runs, max_age, as_of=as_of).where(F.col("alert") != "ok")
+    return troubled.join(failures, "job", "left").select(
+        "job", F.least(overdue_at, failed_at).alias("since")
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.instants import DAY
+from settlebook.instants import DAY, HOUR
 from settlebook.model import PAYMENT_KEY
 from settlebook.operators.ranges import in_range, newest
-from settlebook.plans.monitoring import alerts, forecast, freshness, risk, runs
+from settlebook.plans.monitoring import alerts, forecast, freshness, risk, runs, watchdog
 from settlebook.plans.sync.dead_letters import to_dead_letters
 from settlebook.sources.inputs import read_table
 from settlebook.sources.warehouse import Warehouse
@@ -88,6 +90,16 @@ def firing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_watchdog(spark: SparkSession, data_dir: str, beyond: timedelta = 72 * HOUR) -> DataFrame:
+    """When the zero-volume and backup alerts fire and resolve, on a clock that outlasts the data."""
+    versions, job_runs = (read_table(spark, data_dir, n) for n in ("payment_versions", "job_runs"))
+    data_end = max(newest(versions, "loaded_at"), newest(job_runs, "finished_at"))
+    warehouse = Warehouse.scratch(spark)
+    for until in (data_end, data_end + beyond):
+        watchdog.watch(versions, job_runs, warehouse.reopened(), until)
+    return watchdog.episodes(warehouse[watchdog.ALERT_LOG].rows())
+
+
 def volume_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 28 whole days hour by hour, against the expected volume and its normal band."""
     return forecast.forecast_hours(read_table(spark, data_dir, "payments"))

@@ -9,7 +9,7 @@ from settlebook.functions.documents import has_top_level_key, is_object, mention
 from settlebook.functions.text import digits_of, folded
 from settlebook.operators.graph import connected_components
 from settlebook.operators.skew import salted_join
-from settlebook.plans.privacy.erasure import PERSONAL_KEYS
+from settlebook.plans.privacy.register import PERSONAL_KEYS
 from settlebook.sources.folders import materialize
 
 
@@ -53,3 +53,13 @@ def identity_clusters(users: DataFrame) -> DataFrame:
         F.coalesce("cluster_id", "id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def legacy_selves(accounts: DataFrame, legacy_accounts: DataFrame, users: DataFrame) -> DataFrame:
+    """(user_id) of the legacy users who own one of some accounts, or are the same person as one."""
+    number = ["institution_code", "account_number"]
+    owners = legacy_accounts.join(accounts, number, "left_semi").select("user_id").distinct()
+    clusters = materialize(identity_clusters(users), "clusters")
+    persons = clusters.join(owners, "user_id", "left_semi").select("cluster_id").distinct()
+    selves = salted_join(clusters, persons, ["cluster_id"], "left_semi", spread_by=["user_id"])
+    return selves.select("user_id")

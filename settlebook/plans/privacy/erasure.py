@@ -5,28 +5,38 @@ Ids, amounts and times stay, so payments still resolve and every total is as it
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.errors import verify_equal
 from settlebook.functions.documents import has_top_level_key, without_keys
 from settlebook.functions.exact import count_sum
 from settlebook.functions.times import utc_day
 from settlebook.instants import now
 from settlebook.model import DATE, INSTANT, LONG, PAYMENT_KEY, TEXT, schema_of
+from settlebook.operators.compare import verify_same_rows
 from settlebook.operators.skew import salted_join
 from settlebook.plans.maintenance.mutations import update_payments
+from settlebook.plans.migration.transfer import LEGACY_TABLES
+from settlebook.plans.privacy.discovery import legacy_selves
+from settlebook.plans.privacy.register import (
+    MASK,
+    PERSONAL_COLUMNS,
+    PERSONAL_KEYS,
+    register,
+    without_erased,
+)
+from settlebook.plans.privacy.remnants import remnants
 from settlebook.session import together
-from settlebook.sources.folders import materialize
+from settlebook.sources.folders import Folder, materialize
 from settlebook.sources.warehouse import Table, TableSpec, Warehouse
 from settlebook.tables import ACCOUNTS, PAYMENTS
 
-# What stands in place of a forgotten holder's name and document.
-MASK = "[ANONIMIZADO-LGPD]"
-PERSONAL_COLUMNS = ("holder_name", "holder_document")
-# The metadata keys that hold personal data.
-PERSONAL_KEYS = ("cpf", "holder_name")
+LEGACY_USERS, LEGACY_ACCOUNTS = LEGACY_TABLES["legacy_users"], LEGACY_TABLES["legacy_accounts"]
 
+# `scrubbed_at` is set once the live tables are clean, and `served_at` once no known file holds
+# erased values any more.
 ERASURE_AUDIT = TableSpec(
     "erasure_audit",
     schema_of(
@@ -37,6 +47,7 @@ ERASURE_AUDIT = TableSpec(
         days_scrubbed=LONG,
         first_day=DATE,
         last_day=DATE,
+        scrubbed_at=INSTANT,
         served_at=INSTANT,
     ),
 )
@@ -51,13 +62,17 @@ def subjects(accounts: DataFrame) -> DataFrame:
 
 def mask_holders(table: Table) -> Table:
     """Replace the stored accounts, all or nothing, by the same rows with the subjects masked."""
+    requested, names = F.isnotnull("erasure_requested_at"), PERSONAL_COLUMNS[ACCOUNTS.name]
+    masks = {name: F.when(requested, MASK).otherwise(F.col(name)) for name in names}
+    return _mask(table, lambda accounts: accounts.withColumns(masks))
+
+
+def _mask(table: Table, masked: Callable[[DataFrame], DataFrame]) -> Table:
+    """Publish the masked rows only if nothing but their personal columns has changed."""
     stored = table.extent()
-    accounts, requested = stored.rows(), F.isnotnull("erasure_requested_at")
-    masked = accounts.withColumns(
-        {name: F.when(requested, MASK).otherwise(F.col(name)) for name in PERSONAL_COLUMNS}
-    )
-    draft = table.draft(masked)
-    verify_equal("accounts after masking", draft.rows().count(), accounts.count())
+    draft = table.draft(masked(stored.rows()))
+    impersonal = stored.rows().drop(*PERSONAL_COLUMNS[table.spec.name])
+    verify_same_rows(f"{table.spec.name} after masking", draft.rows(), impersonal)
     table.publish(draft, replacing=stored)
     return table
 
@@ -83,7 +98,7 @@ def scrub_payments(table: Table, found: DataFrame) -> None:
 
 
 def audit_trail(accounts: DataFrame, found: DataFrame) -> DataFrame:
-    """What was done for each subject. It names accounts by id only."""
+    """What is to be done for each subject. It names accounts by id only."""
     days = found.groupBy("account_id", utc_day("created_at").alias("day")).agg(
         F.count("*").alias("seen"), F.count_if("personal").alias("scrubbed")
     )
@@ -98,18 +113,39 @@ def audit_trail(accounts: DataFrame, found: DataFrame) -> DataFrame:
             F.count(scrubbed_day).alias("days_scrubbed"),
             F.min(scrubbed_day).alias("first_day"),
             F.max(scrubbed_day).alias("last_day"),
-            F.lit(now()).alias("served_at"),
+            *(F.lit(None).cast(INSTANT).alias(name) for name in ("scrubbed_at", "served_at")),
         )
     )
 
 
-def serve_requests(warehouse: Warehouse) -> DataFrame:
-    """Serve all waiting requests in one batch, and return the audit rows appended for them."""
+def serve_requests(warehouse: Warehouse, backups: Folder | None = None) -> DataFrame:
+    """Serve all waiting requests in one batch, and return the copies that still hold erased values.
+
+    The subjects are registered and audited before anything is changed, so a rerun after a stop
+    finishes the work and keeps the counts. If the warehouse has the legacy tables, every legacy user
+    who is the same person is erased too. A request counts as served only once a run finds no
+    superseded file, and no backup in `backups`, that shows a subject's data.
+    """
+    spark, audit = warehouse.spark, warehouse[ERASURE_AUDIT]
     accounts, payments = warehouse[ACCOUNTS], warehouse[PAYMENTS]
-    found = subject_payments(payments.rows(), accounts.rows())
-    together(
-        warehouse.spark, lambda: mask_holders(accounts), lambda: scrub_payments(payments, found)
-    )
-    audit = warehouse[ERASURE_AUDIT].append(audit_trail(accounts.rows(), found))
+    requests = accounts.rows().dropna(subset="erasure_requested_at")
+    register(warehouse, ACCOUNTS.name, requests.select("id"))
+
+    def erase_payments() -> None:
+        found = subject_payments(payments.rows(), requests)
+        audit.append(audit_trail(requests, found).join(audit.rows(), "account_id", "left_anti"))
+        scrub_payments(payments, found)
+
+    def erase_legacy_users() -> None:
+        if LEGACY_USERS in warehouse:
+            users = warehouse[LEGACY_USERS]
+            selves = legacy_selves(requests, warehouse[LEGACY_ACCOUNTS].rows(), users.rows())
+            register(warehouse, LEGACY_USERS.name, selves)
+            _mask(users, lambda rows: without_erased(rows, LEGACY_USERS.name, warehouse))
+
+    together(spark, erase_payments, erase_legacy_users, lambda: mask_holders(accounts))
     warehouse.reclaim()
-    return audit.rows()
+    left = materialize(remnants(warehouse, backups), "remnants")
+    reached = ["scrubbed_at", *(["served_at"] if left.isEmpty() else [])]
+    audit.replace(audit.rows().withColumns({n: F.coalesce(n, F.lit(now())) for n in reached}))
+    return left

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.documents import top_level_keys
 from settlebook.model import PAYMENT_KEY
-from settlebook.plans.privacy import discovery, erasure
+from settlebook.operators.combine import stacked
+from settlebook.operators.compare import verify_same_rows
+from settlebook.plans.maintenance.disaster import back_up_warehouse, restore_warehouse
+from settlebook.plans.privacy import discovery, erasure, register
+from settlebook.sources.folders import scratch_folder
 from settlebook.sources.inputs import read_table
 from settlebook.sources.warehouse import Warehouse
 from settlebook.tables import ACCOUNTS, PAYMENTS
 
+log = logging.getLogger(__name__)
+
 
 def mask_account_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored accounts after the holders who asked to be forgotten are masked."""
@@ -42,7 +50,45 @@ def scrub_payment_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def erasure_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of one batch that serves all waiting erasure requests."""
     warehouse = Warehouse.scratch(spark).load(data_dir, PAYMENTS, ACCOUNTS)
-    return erasure.serve_requests(warehouse).drop("served_at")
+    erasure.serve_requests(warehouse)
+    return warehouse[erasure.ERASURE_AUDIT].rows().drop("scrubbed_at", "served_at")
+
+
+def erase_across_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is exposed before an erasure, after it, after a reload and after an older backup is back."""
+    warehouse, backups = Warehouse.scratch(spark), scratch_folder(spark, "backups")
+    specs = [ACCOUNTS, erasure.LEGACY_USERS, PAYMENTS]
+    phases = {}
+
+    def record(phase: str) -> None:
+        phases[phase] = {spec.name: warehouse[spec].rows() for spec in specs}
+
+    register.load_tables(warehouse.reopened(), data_dir, *specs, erasure.LEGACY_ACCOUNTS)
+    backup = back_up_warehouse(warehouse.reopened(), specs, backups).folder
+    record("before")
+    left = erasure.serve_requests(warehouse.reopened(), backups)
+    log.warning("%d superseded folders and backups still hold erased values", left.count())
+    record("erased")
+    register.load_tables(warehouse.reopened(), data_dir, *specs)
+    record("reloaded")
+    restore_warehouse(backup, warehouse.reopened(), specs)
+    record("restored")
+    amounts = read_table(spark, data_dir, "payments").select(*PAYMENT_KEY, "amount")
+    verify_same_rows("payments after the restore", phases["restored"][PAYMENTS.name], amounts)
+
+    def exposure(phase: str, name: str) -> DataFrame:
+        rows = phases[phase][name].withColumn("exposed", register.is_exposed(name))
+        subject, exposed = F.col("is_subject"), F.col("exposed")
+        return register.with_subject_flag(rows, name, warehouse).agg(
+            F.lit(phase).alias("phase"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(subject).alias("subject_rows"),
+            F.count_if(subject & exposed).alias("exposed_subjects"),
+            F.count_if(~subject & exposed).alias("exposed_others"),
+        )
+
+    return stacked(exposure(phase, spec.name) for phase in phases for spec in specs)
 
 
 def metadata_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:

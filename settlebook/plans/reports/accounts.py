@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum, rounded_ratio
 from settlebook.model import MONEY
-from settlebook.operators.skew import HotKeys, salted_join
+from settlebook.operators.skew import salted_join
 
 
 def active_balances(
@@ -62,9 +62,8 @@ def over_daily_limit(
         .where(F.col("balance") > F.col("daily_limit"))
     )
     holders = users.select(F.col("id").alias("user_id"), "full_name")
-    big_holders = HotKeys.of(active, ["user_id"])
     return (
-        salted_join(over, holders, ["user_id"], spread_by=["account_id"], hot=big_holders)
+        salted_join(over, holders, ["user_id"], spread_by=["account_id"], keys_from=active)
         .select(
             "account_id",
             "partner_id",

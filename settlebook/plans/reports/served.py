@@ -1,6 +1,7 @@
 """The dashboard reports, served from a standing warehouse.
 
-They read a rollup or the newest partitions only, so their cost does not grow with history.
+They read a rollup or the newest partitions only, so their cost does not grow with history. They
+count back from the newest payment that is not dated ahead, which the tables note as they are written.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from settlebook.instants import DAY, HOUR, MINUTE, TICK
+from settlebook.instants import DAY, HOUR, MINUTE, TICK, now
 from settlebook.plans.fraud.duplicates import repeats
+from settlebook.plans.maintenance.compaction import fact_table_sizes
+from settlebook.plans.monitoring.runs import backlog
 from settlebook.plans.reconciliation.closing import largest_divergences
 from settlebook.plans.reconciliation.events import RECONCILIATION_EVENTS
 from settlebook.plans.reports import live, settlement, volume
@@ -25,18 +28,21 @@ from settlebook.plans.rollups.definitions import (
 )
 from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP
 from settlebook.sources.warehouse import Table, Warehouse
-from settlebook.tables import ACCOUNTS, PAYMENT_VERSIONS, PAYMENTS
+from settlebook.tables import ACCOUNTS, DEAD_LETTERS, PAYMENT_VERSIONS, PAYMENTS
 
 
 def monthly_volume(warehouse: Warehouse, months: int = 6) -> DataFrame:
     """Count and value per month, type and status."""
     rollup = warehouse[HOURLY_VOLUME.spec]
-    return volume.by_month(rollup.read(), months, rollup.newest())
+    as_of = rollup.newest(now())
+    hours = rollup.between(volume.months_start(as_of, months), as_of + TICK)
+    return volume.by_month(hours, months, as_of)
 
 
 def top_institutions(warehouse: Warehouse, days: int = 90, top: int = 20) -> DataFrame:
     """The institutions that sent the most value, with mean settlement time and failure rate."""
-    rollup, as_of = warehouse[DAILY_SETTLEMENT.spec].read(), warehouse[PAYMENTS].newest()
+    as_of = warehouse[PAYMENTS].newest(now())
+    rollup = warehouse[DAILY_SETTLEMENT.spec].between(as_of - days * DAY, as_of + TICK)
     return settlement.rank_institutions(rollup, _institutions(warehouse), as_of, days * DAY, top)
 
 
@@ -101,9 +107,19 @@ def institution_health(
     return live.health(recent, _institutions(warehouse), minutes, institution, as_of)
 
 
+def dead_letters(warehouse: Warehouse) -> DataFrame:
+    """The stored dead letters that are still waiting, by sending institution and broken rule."""
+    return backlog(warehouse[DEAD_LETTERS].rows())
+
+
+def partition_sizes(warehouse: Warehouse) -> DataFrame:
+    """Rows, files and bytes per partition of the fact table and its analytical copy."""
+    return fact_table_sizes(warehouse)
+
+
 def _last(table: Table, length: timedelta) -> tuple[datetime, DataFrame]:
     """A table's newest instant, and its rows of the `length` of time up to then."""
-    as_of = table.newest()
+    as_of = table.newest(now())
     return as_of, table.between(as_of - length, as_of + TICK)
 
 

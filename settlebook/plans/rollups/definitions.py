@@ -44,6 +44,11 @@ class Rollup:
         """The columns that identify a group, time first. The table is sorted by them."""
         return self.spec.sort_by
 
+    @property
+    def counter(self) -> str:
+        """The first measure, which counts the payments that a row stands for."""
+        return self.spec.schema.names[len(self.key)]
+
 
 def hourly_volume(payments: DataFrame) -> DataFrame:
     """Count and value per hour, type and status."""
@@ -119,7 +124,8 @@ def _rollup(
     time, *labels = key
     time_type, width = (DATE, DAY) if time == "day" else (INSTANT, HOUR)
     schema = schema_of(**{time: time_type}, **dict.fromkeys(labels, TEXT), **measures)
-    return Rollup(TableSpec(aggregate.__name__, schema, "month", time, key), width, aggregate)
+    spec = TableSpec(aggregate.__name__, schema, "month", time, key, anchors_reports=width == HOUR)
+    return Rollup(spec, width, aggregate)
 
 
 HOURLY_VOLUME = _rollup(

@@ -53,18 +53,20 @@ def busiest_pairs(summaries: DataFrame, institutions: DataFrame, top: int = 10)
 def funnel_totals(funnel: DataFrame) -> DataFrame:
     """Payments per type and status over all days, with their mean time to settle."""
     mean = rounded_ratio(F.sum("sum_settle_seconds"), F.sum("timed_count"), DecimalType(20, 1))
-    return funnel.groupBy("type", "status").agg(
+    totals = funnel.groupBy("type", "status").agg(
         F.sum("tx_count").alias("tx_count"), mean.alias("avg_settle_seconds")
     )
+    return totals.where(F.col("tx_count") > 0)
 
 
 def funnel_trend(funnel: DataFrame) -> DataFrame:
-    """The funnel day by day, with the partial rows of all batches merged."""
-    return funnel.groupBy("day", "type", "status").agg(
+    """The funnel day by day, with the partial rows and corrections of all batches merged."""
+    days = funnel.groupBy("day", "type", "status").agg(
         F.sum("tx_count").alias("row_count"),
         F.sum("timed_count").alias("timed_count"),
         mean_of(F.sum("sum_settle_seconds"), F.sum("timed_count")).alias("avg_settle_seconds"),
     )
+    return days.where(F.col("row_count") > 0)
 
 
 def monthly_latency(sketches: DataFrame) -> DataFrame:

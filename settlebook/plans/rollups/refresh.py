@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 from settlebook.functions.times import utc_day
 from settlebook.instants import DAY, HOUR, ceil_instant, floor_instant, midnight
 from settlebook.operators.ranges import in_range
-from settlebook.plans.rollups.definitions import Rollup
+from settlebook.plans.rollups.definitions import FACT_ROLLUPS, SKETCH_ROLLUPS, Rollup
 from settlebook.plans.versions.history import current
 from settlebook.session import for_each
-from settlebook.sources.warehouse import Table, Warehouse
+from settlebook.sources.warehouse import Table, Warehouse, Write, commit
+from settlebook.tables import PAYMENTS
+
+# The fact table's note of the day up to which retention or a purge has dropped its payments.
+EXPIRED_BEFORE = "expired_before"
 
 
 @dataclass(frozen=True)
@@ -78,13 +83,42 @@ def refresh_days(
     warehouse: Warehouse, rollup: Rollup, payments: DataFrame, days: Collection[date]
 ) -> None:
     """Recompute scattered days, after their payments were changed or deleted."""
-    if not days:
-        return
+    if days:
+        commit(recomputed_days(warehouse, rollup, payments, days))
+
+
+def recomputed_days(
+    warehouse: Warehouse, rollup: Rollup, payments: DataFrame, days: Collection[date]
+) -> Write:
+    """The write that replaces some days of a rollup by those of the payments."""
     months = warehouse[rollup.spec].extent(map(rollup.spec.partition_of, days))
     kept = months.rows().where(~rollup.spec.day().isin(list(days)))
     span = in_range(payments, midnight(min(days)), midnight(max(days)) + DAY)
     fresh = rollup.aggregate(span.where(utc_day("created_at").isin(list(days))))
-    months.replace(kept.unionByName(fresh))
+    return Write(months.table, kept.unionByName(fresh), months)
+
+
+def kept_fact_rollups(warehouse: Warehouse) -> list[Rollup]:
+    """The rollups of the fact table: the two that every warehouse has, and its sketches if any."""
+    return [*FACT_ROLLUPS, *(rollup for rollup in SKETCH_ROLLUPS if rollup.spec in warehouse)]
+
+
+def first_raw_day(fact: Table) -> date:
+    """The day before which payments have expired, so that only the rollups remember them."""
+    return date.fromisoformat(fact.note(EXPIRED_BEFORE) or date.min.isoformat())
+
+
+def refresh_fact_rollups(warehouse: Warehouse, start: datetime, end: datetime) -> None:
+    """Recompute every day that [start, end) touches in the rollups of the stored fact table.
+
+    Days whose payments have expired are left alone, as recomputing would erase them.
+    """
+    fact = warehouse[PAYMENTS]
+    start = max(floor_instant(start, DAY), midnight(first_raw_day(fact)))
+    refresh = partial(
+        refresh_range, warehouse, payments=fact.read(), start=start, end=ceil_instant(end, DAY)
+    )
+    for_each(warehouse.spark, refresh, kept_fact_rollups(warehouse))
 
 
 def refresh_changed_days(

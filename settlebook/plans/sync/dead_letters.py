@@ -9,8 +9,10 @@ from settlebook.functions.text import first_broken, folded
 from settlebook.instants import now
 from settlebook.model import PAYMENT_CORE, PAYMENT_KEY, PAYMENT_TYPES, STATUSES
 from settlebook.operators.latest import latest
+from settlebook.operators.ranges import spans_of
 from settlebook.plans.sync.runlog import FACT_SYNC
-from settlebook.plans.versions.store import append_versions, as_versions
+from settlebook.plans.sync.summaries import feed_summaries
+from settlebook.plans.versions.store import append_versions, as_versions, corrections
 from settlebook.sources.warehouse import Warehouse
 from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS
 
@@ -39,6 +41,11 @@ def is_valid() -> Column:
     return validation_error().isNull()
 
 
+def cleaned(payments: DataFrame) -> DataFrame:
+    """The payments with the case and padding of status and type put right."""
+    return payments.withColumns({"status": folded("status"), "type": folded("type")})
+
+
 def to_dead_letters(payments: DataFrame, job: str = FACT_SYNC) -> DataFrame:
     """A dead letter for each invalid payment, from whose payload it can be rebuilt exactly."""
     # The amount goes as text, so that no JSON reader takes it for a floating-point number.
@@ -66,19 +73,19 @@ def payment_in_payload() -> Column:
 def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     """Clean the case and padding of all dead letters and validate them again.
 
-    Recovered payments go to the analytical table. The others stay, with their original payload and
-    one more retry. The target is written first, so a stop in between repeats work and loses none.
+    Recovered payments become current rows of the analytical table and feed its summaries. The others
+    stay, with their original payload and one more retry. The target is written first, so a stop in
+    between repeats work and loses none.
     Returns the cleaned payments with their `outcome` and remaining `error`.
     """
     waiting = warehouse[DEAD_LETTERS].extent()
     letters = open_letters(waiting.rows()).withColumn("payment", payment_in_payload())
-    tried = (
-        letters.select("payment.*", "job", "retries", "payload")
-        .withColumns({"status": folded("status"), "type": folded("type")})
-        .withColumn("error", validation_error())
-    )
-    recovered = F.col("error").isNull()
-    append_versions(warehouse[PAYMENT_VERSIONS], as_versions(tried.where(recovered)))
+    tried = cleaned(letters.select("payment.*", "job", "retries", "payload"))
+    tried, recovered = tried.withColumn("error", validation_error()), F.col("error").isNull()
+    target, versions = warehouse[PAYMENT_VERSIONS], as_versions(tried.where(recovered))
+    if spans := spans_of(versions):
+        append_versions(target, corrections(versions, target.extent().around(spans)))
+    feed_summaries(warehouse)
     retried = {"retries": F.col("retries") + 1, "failed_at": F.lit(now())}
     waiting.replace(tried.where(~recovered).withColumns(retried))
     outcome = F.when(recovered, "recovered").otherwise("rejected")

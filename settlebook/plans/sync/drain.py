@@ -8,16 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from settlebook.errors import VerificationError
 from settlebook.instants import TICK, from_micros
-from settlebook.operators.ranges import newest
+from settlebook.operators.ranges import in_range, newest
 from settlebook.plans.sync.dead_letters import is_valid, to_dead_letters
+from settlebook.plans.sync.repair import repair
 from settlebook.plans.sync.runlog import FACT_SYNC, logged_run
+from settlebook.plans.sync.summaries import feed_summaries
 from settlebook.plans.sync.watermarks import (
     INSERT,
     MUTATE,
@@ -27,6 +31,7 @@ from settlebook.plans.sync.watermarks import (
     latest_marks,
 )
 from settlebook.plans.versions.store import as_versions, versions_write
+from settlebook.sources.gathering import gather_small_writes
 from settlebook.sources.warehouse import Extent, Table, Warehouse, Write, commit
 from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS, SYNC_WATERMARKS
 
@@ -52,18 +57,52 @@ class SyncResult:
 
 
 def sync_once(
-    source: DataFrame, warehouse: Warehouse, passes: Sequence[str] = PASSES
+    source: DataFrame,
+    warehouse: Warehouse,
+    passes: Sequence[str] = PASSES,
+    clock: datetime | None = None,
 ) -> SyncResult:
-    """Drain the source once and record the run. Raises if it fails, after recording that too."""
+    """Drain the source once, feed the summaries and record the run, even if it fails.
+
+    A standing job passes the present time as `clock`. The marks then stay behind it, so that one
+    payment dated far ahead cannot hide those that follow. Such payments are still copied, once.
+    """
     with logged_run(warehouse, FACT_SYNC) as run:
-        batch = next_batch(source, warehouse, passes)
+        gather_small_writes(warehouse[PAYMENT_VERSIONS])
+        gather_small_writes(warehouse[DEAD_LETTERS])
+        timely = source if clock is None else source.where(~_is_ahead(clock))
+        batch = next_batch(timely, warehouse, passes)
         appended = write_batch(batch, warehouse)
         commit_marks(warehouse[SYNC_WATERMARKS], batch.reached.values(), batch.committed.values())
+        if clock is not None and not (ahead := source.where(_is_ahead(clock))).isEmpty():
+            repair(ahead, warehouse)
+        feed_summaries(warehouse)
         run.rows_read, run.rows_written = batch.rows_read, batch.rows_valid
-        run.lag_seconds = _lag_seconds(source, {**batch.committed, **batch.reached})
+        run.lag_seconds = _lag_seconds(timely, {**batch.committed, **batch.reached})
     return SyncResult(batch, appended, run.lag_seconds)
 
 
+def catch_up(source: DataFrame, warehouse: Warehouse, clock: datetime | None = None) -> SyncResult:
+    """Sync once, and raise VerificationError if the target still lacks what the source had then."""
+    result = sync_once(source, warehouse, clock=clock)
+    mark = {**result.batch.committed, **result.batch.reached}.get(INSERT, Mark(INSERT))
+    if not has_converged(source.where(~mark.unread()), warehouse[PAYMENT_VERSIONS], clock):
+        raise VerificationError("still behind: a watermark is ahead of the data; run the repair")
+    return result
+
+
+def rewind_marks(warehouse: Warehouse, clock: datetime) -> None:
+    """Set the marks back to what the analytical table holds, as after restoring it from a backup.
+
+    The next sync then reads again all that the table has lost. No mark moves forward.
+    """
+    table, versions = warehouse[SYNC_WATERMARKS], warehouse[PAYMENT_VERSIONS].read()
+    committed, timely = latest_marks(table.rows()), versions.where(~_is_ahead(clock))
+    held = {INSERT: newest(timely), MUTATE: newest(timely, "settled_at")}
+    ahead = [name for name, mark in committed.items() if mark.last_value >= held[name]]
+    commit_marks(table, [Mark(name, held[name]) for name in ahead], committed.values())
+
+
 def next_batch(source: DataFrame, warehouse: Warehouse, passes: Sequence[str] = PASSES) -> Batch:
     """Find what the passes have not read yet. A payment that both find is read once.
 
@@ -112,9 +151,18 @@ def routed(payments: DataFrame, total: int, valid: int, warehouse: Warehouse) ->
     return writes
 
 
-def has_converged(source: DataFrame, target: Table) -> bool:
-    """Whether the target's newest payment is as new as the source's newest valid one."""
-    return source.where((F.col("created_at") > target.newest()) & is_valid()).isEmpty()
+def has_converged(source: DataFrame, target: Table, clock: datetime | None = None) -> bool:
+    """Whether the target's newest payment is as new as the source's newest valid one.
+
+    Payments dated after `clock` do not count on either side.
+    """
+    waiting = in_range(source, target.newest(clock) + TICK, clock and clock + TICK)
+    return waiting.where(is_valid()).isEmpty()
+
+
+def _is_ahead(clock: datetime) -> Column:
+    settles_later = F.isnotnull("settled_at") & (F.col("settled_at") > clock)
+    return (F.col("created_at") > clock) | settles_later
 
 
 def _measure(source: DataFrame, unread: Mapping[str, Column], settlements: Column) -> Row:

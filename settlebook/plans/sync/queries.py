@@ -13,13 +13,17 @@ from settlebook.functions.exact import money_sum
 from settlebook.functions.times import utc_day
 from settlebook.instants import DAY, TICK
 from settlebook.model import PAYMENT_KEY, VERSION_ORDER
-from settlebook.operators.combine import side_by_side
+from settlebook.operators.combine import side_by_side, stacked
 from settlebook.operators.ranges import in_range, newest
+from settlebook.plans.monitoring.runs import backlog
+from settlebook.plans.rollups.definitions import DAILY_SUMMARY, STATUS_FUNNEL
+from settlebook.plans.rollups.readers import funnel_trend, merge_summaries
 from settlebook.plans.sync.dead_letters import open_letters, replay_dead_letters, to_dead_letters
 from settlebook.plans.sync.drain import has_converged, next_batch, sync_once, write_batch
 from settlebook.plans.sync.institutions import refresh_institutions
-from settlebook.plans.sync.repair import LOOKBACK, repair_recent
-from settlebook.plans.sync.runlog import FACT_SYNC, logged_run
+from settlebook.plans.sync.repair import LOOKBACK, OUTCOME, repair, repair_recent
+from settlebook.plans.sync.runlog import FACT_SYNC, REPAIR, REPLAY, logged_run
+from settlebook.plans.sync.summaries import rebuild_summaries
 from settlebook.plans.sync.watermarks import MUTATE
 from settlebook.plans.versions.history import current
 from settlebook.plans.versions.store import last_load_time
@@ -79,8 +83,8 @@ def sync_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(InterruptedError), logged_run(warehouse, FACT_SYNC):
         write_batch(next_batch(in_range(source, end=newest(source) - DAY), warehouse), warehouse)
         raise InterruptedError("the drill stopped this run before its commit")
-    sync_once(source, Warehouse(spark, warehouse.folder.path))
-    last_run = sync_once(source, Warehouse(spark, warehouse.folder.path))
+    sync_once(source, warehouse.reopened())
+    last_run = sync_once(source, warehouse.reopened())
 
     day, count = utc_day("created_at").alias("day"), F.count("*")
     target = current(warehouse[PAYMENT_VERSIONS].rows())
@@ -101,10 +105,9 @@ def sync_lookback_repair(
 ) -> DataFrame:
     """The payments that a look-back repairs, with the state the target shows afterwards."""
     source = read_table(spark, data_dir, "payments")
-    target = Warehouse.scratch(spark).load(data_dir, PAYMENT_VERSIONS)[PAYMENT_VERSIONS]
-    as_of = newest(source)
-    repairs = repair_recent(source, target, lookback, as_of)
-    repaired = current(target.between(as_of - lookback, as_of + TICK))
+    warehouse, as_of = Warehouse.scratch(spark).load(data_dir, PAYMENT_VERSIONS), newest(source)
+    repairs = repair_recent(source, warehouse, lookback, as_of, OUTCOME)
+    repaired = current(warehouse[PAYMENT_VERSIONS].between(as_of - lookback, as_of + TICK))
     return repairs.join(repaired.select(*PAYMENT_KEY, "status", "settled_at"), list(PAYMENT_KEY))
 
 
@@ -116,6 +119,33 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.select(*PAYMENT_KEY, "amount", "status", "type", "outcome", "error")
 
 
+def sync_feed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily summary and funnel after a sync, a repair of all history and a replay."""
+    source = read_table(spark, data_dir, "payments")
+    warehouse = Warehouse.scratch(spark).load(data_dir, PAYMENT_VERSIONS, SYNC_WATERMARKS)
+    rebuild_summaries(warehouse)
+    lag_seconds = sync_once(source, warehouse).lag_seconds
+    with logged_run(warehouse, REPAIR) as run:
+        run.rows_read = run.rows_written = repair(source, warehouse).count()
+        run.lag_seconds = lag_seconds
+    with logged_run(warehouse, REPLAY) as run:
+        outcomes = replay_dead_letters(warehouse).agg(F.count("*"), F.count_if(F.isnull("error")))
+        run.rows_read, run.rows_written, run.lag_seconds = *outcomes.first(), lag_seconds
+    waiting = backlog(warehouse[DEAD_LETTERS].rows()).groupBy("error").sum("letters")
+    log.info("dead letters still waiting, by broken rule: %s", dict(waiting.collect()))
+
+    summary = merge_summaries(warehouse[DAILY_SUMMARY.spec].rows(), DAILY_SUMMARY.key)
+    funnel = funnel_trend(warehouse[STATUS_FUNNEL.spec].rows())
+    parts = {
+        DAILY_SUMMARY.name: summary.withColumnRenamed("source_institution", "member"),
+        STATUS_FUNNEL.name: funnel.withColumnsRenamed({"status": "member", "row_count": "tx_count"}),
+    }
+    both = stacked(rows.withColumn("rollup_name", F.lit(name)) for name, rows in parts.items())
+    return both.select(
+        "rollup_name", "day", "type", "member", "tx_count", "total_amount", "avg_settle_seconds"
+    )
+
+
 def refresh_institution_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored institution list after two refreshes, of which only the second remains."""
     institutions, warehouse = read_table(spark, data_dir, "institutions"), Warehouse.scratch(spark)

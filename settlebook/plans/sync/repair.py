@@ -6,49 +6,65 @@ settlement time, so the mutate pass misses it. Both show when recent days are co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.instants import DAY, TICK
+from settlebook.instants import DAY
 from settlebook.model import PAYMENT_KEY
-from settlebook.operators.ranges import newest, trailing
-from settlebook.plans.sync.dead_letters import is_valid
-from settlebook.plans.versions.history import current
-from settlebook.plans.versions.store import append_versions, as_versions
+from settlebook.operators.ranges import spans_of, trailing
+from settlebook.plans.sync.dead_letters import cleaned, is_valid, to_dead_letters
+from settlebook.plans.sync.summaries import feed_summaries
+from settlebook.plans.versions.store import STATE, as_versions, corrections, versions_write
 from settlebook.sources.folders import materialize
-from settlebook.sources.warehouse import Table
+from settlebook.sources.warehouse import Warehouse, Write, commit
+from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS
 
 LOOKBACK = 7 * DAY
+# The columns that change in the ordinary life of a payment.
+OUTCOME = ("status", "settled_at")
 
 
 def repair_recent(
-    source: DataFrame, target: Table, lookback: timedelta = LOOKBACK, as_of: datetime | None = None
+    source: DataFrame,
+    warehouse: Warehouse,
+    lookback: timedelta = LOOKBACK,
+    as_of: datetime | None = None,
+    compared: Sequence[str] = STATE,
 ) -> DataFrame:
-    """Upsert the recent valid payments that are missing or stale in the target.
+    """Repair the payments created within the look-back; see `repair`."""
+    return repair(trailing(source, lookback, as_of), warehouse, compared)
 
-    A repair takes the stale row's version where that is the greater, and wins by its load time, so
-    nothing stored has to be rewritten. Returns the repaired keys with `reason` and `old_status`.
+
+def repair(payments: DataFrame, warehouse: Warehouse, compared: Sequence[str] = STATE) -> DataFrame:
+    """Bring some payments of the source into the analytical table, wherever the marks stand.
+
+    Valid ones are upserted if they are missing or differ, and the summaries are fed. Invalid ones
+    become dead letters, unless they are waiting there or have been recovered. A second run finds
+    nothing to do. Returns the upserted keys with `reason` and `old_status`.
     """
-    as_of = as_of or newest(source)
-    wanted = as_versions(trailing(source, lookback, as_of).where(is_valid()))
-    held = current(target.between(as_of - lookback, as_of + TICK)).select(
-        *PAYMENT_KEY, F.struct("status", "settled_at", "version").alias("held")
-    )
-    agrees = F.struct("held.status", "held.settled_at") == F.struct("status", "settled_at")
-    repairs = (
-        wanted.join(held, list(PAYMENT_KEY), "left")
-        .where(~agrees)
-        .withColumns(
-            {
-                "version": F.greatest("version", "held.version"),
-                "reason": F.when(F.isnull("held"), "missing").otherwise("stale"),
-                "old_status": F.col("held.status"),
-            }
-        )
-    )
-    repairs = materialize(repairs.drop("held"), "repairs")
-    if not repairs.isEmpty():
-        append_versions(target, repairs)
-    return repairs.select(*PAYMENT_KEY, "reason", "old_status")
+    target, letters = warehouse[PAYMENT_VERSIONS], warehouse[DEAD_LETTERS]
+    spans = spans_of(payments)
+    marked = payments.withColumns({"valid": is_valid(), "sent": F.struct("status", "type")})
+    wanted = as_versions(cleaned(marked), "valid", "sent")
+    due = corrections(wanted, target.extent().around(spans), compared)
+    due = due.withColumns(
+        {
+            "reason": F.when(F.isnull("held"), "missing").otherwise("stale"),
+            "old_status": F.col("held.status"),
+        }
+    ).drop("held")
+    due = materialize(due, "repairs") if spans else due.limit(0)
+
+    kinds, writes = dict(due.groupBy("valid").count().collect()), []
+    if True in kinds:
+        writes.append(versions_write(target, due.where("valid")))
+    if False in kinds:
+        as_sent = {name: F.col(f"sent.{name}") for name in ("status", "type")}
+        refused = to_dead_letters(due.withColumns(as_sent))
+        writes.append(Write(letters, refused.join(letters.rows(), "payload", "left_anti")))
+    commit(*writes)
+    feed_summaries(warehouse)
+    return due.where("valid").select(*PAYMENT_KEY, "reason", "old_status")

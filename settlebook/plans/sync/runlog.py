@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.instants import now
+from settlebook.sources.gathering import gather_small_writes
 from settlebook.sources.inputs import literal_rows
 from settlebook.sources.warehouse import Warehouse
 from settlebook.tables import JOB_RUNS
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 FACT_SYNC = "fact_sync"
 REF_SYNC = "ref_sync"
+REPAIR = "repair"
+REPLAY = "dead_letter_replay"
 
 
 @dataclass
@@ -52,6 +55,7 @@ def logged_run(warehouse: Warehouse, job: str) -> Iterator[Run]:
     with logged_failure(warehouse, job) as run:
         yield run
     warehouse[JOB_RUNS].append(run.record(warehouse.spark))
+    gather_small_writes(warehouse[JOB_RUNS])
     log.info("%s read %d rows and wrote %d", job, run.rows_read, run.rows_written)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from settlebook.instants import EPOCH, TICK, from_micros, now
 from settlebook.operators.latest import latest
+from settlebook.sources.gathering import gather_small_writes
 from settlebook.sources.inputs import literal_rows
 from settlebook.sources.warehouse import Table
 
@@ -68,3 +69,4 @@ def commit_marks(table: Table, marks: Iterable[Mark], after: Iterable[Mark] = ()
     rows = [(m.sync_pass, m.last_value, m.last_id, m.rows_committed, committed_at) for m in marks]
     if rows:
         table.append(literal_rows(table.spark, rows, table.spec.schema))
+        gather_small_writes(table)

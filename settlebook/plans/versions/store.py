@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.instants import TICK, now
-from settlebook.model import PAYMENT_CORE
+from settlebook.instants import EPOCH, TICK, now
+from settlebook.model import PAYMENT_CORE, PAYMENT_KEY
 from settlebook.operators.ranges import newest
 from settlebook.plans.versions.history import current
 from settlebook.sources.warehouse import Extent, Table, Write, commit
 
 MERGED = "merged"
-LAST_LOAD = "last_loaded_at"
+# The table notes the stamps of its last loads in the order in which they were published.
+LOADS = "loads"
+LOADS_NOTED = 200
+_BEFORE_ANY_LOAD = [EPOCH.isoformat()]
 
+# All that a payment holds beside its key.
+STATE = tuple(name for name in PAYMENT_CORE.names if name not in PAYMENT_KEY)
 
-def as_versions(payments: DataFrame) -> DataFrame:
+
+def as_versions(payments: DataFrame, *carried: str) -> DataFrame:
     """Payments as rows of the analytical table: without metadata, and versioned by last change."""
     version = F.coalesce("settled_at", "created_at")
-    return payments.select(*PAYMENT_CORE.names, version.alias("version"))
+    return payments.select(*PAYMENT_CORE.names, version.alias("version"), *carried)
 
 
 def versions_write(target: Table, versions: DataFrame) -> Write:
     """Stamp versions later than all stored ones, whatever the clock says, so that they win ties."""
     loaded_at = max(now(), last_load_time(target) + TICK)
-    stamped = versions.withColumn("loaded_at", F.lit(loaded_at))
-    return Write(target, stamped, notes={LAST_LOAD: loaded_at.isoformat()})
+
+    def logged(loads: list[str] | None) -> list[str]:
+        return [*(loads or _BEFORE_ANY_LOAD), loaded_at.isoformat()][-LOADS_NOTED:]
+
+    return Write(target, versions.withColumn("loaded_at", F.lit(loaded_at)), notes={LOADS: logged})
 
 
 def append_versions(target: Table, versions: DataFrame) -> Extent:
@@ -35,20 +45,38 @@ def append_versions(target: Table, versions: DataFrame) -> Extent:
     return commit(versions_write(target, versions))[0]
 
 
+def loads_of(stored: Extent) -> list[str]:
+    """The noted loads as ISO times, oldest first. The epoch stands for what came before any."""
+    return stored.notes.get(LOADS) or _BEFORE_ANY_LOAD
+
+
 def last_load_time(target: Table) -> datetime:
     """The `loaded_at` of the latest load. Loads note it with the table, which spares a scan."""
-    noted = target.note(LAST_LOAD)
-    return datetime.fromisoformat(noted) if noted else newest(target.read(), "loaded_at")
+    noted = max(map(datetime.fromisoformat, loads_of(target.extent())))
+    return noted if noted > EPOCH else newest(target.read(), "loaded_at")
+
+
+def corrections(wanted: DataFrame, stored: DataFrame, compared: Sequence[str] = STATE) -> DataFrame:
+    """The wanted versions that differ from their stored current row, with that row as `held`.
+
+    Each takes the held row's version where that is the greater, and then wins by its load time. So
+    appending them is enough, and nothing stored has to be rewritten.
+    """
+    held = current(stored).select(*PAYMENT_KEY, F.struct(*STATE, "version").alias("held"))
+    agrees = F.struct(*(f"held.{name}" for name in compared)) == F.struct(*compared)
+    differing = wanted.join(held, list(PAYMENT_KEY), "left").where(F.isnull("held") | ~agrees)
+    return differing.withColumn("version", F.greatest("version", "held.version"))
 
 
-def merge_versions(target: Table) -> list[date]:
+def merge_versions(target: Table, stored: Extent | None = None) -> list[date]:
     """Rewrite the months that gained rows since their last merge down to current rows.
 
-    Returns those months. Readers see the same current rows before, during and after.
+    Only the rows of `stored` take part, by default all. Returns those months. Readers see the same
+    current rows before, during and after.
     """
     months = target.partitions_not(MERGED)
     if months:
-        unmerged = target.extent(months)
+        unmerged = (stored or target.extent()).only(months)
         target.publish(target.draft(current(unmerged.rows()), MERGED), replacing=unmerged)
         target.reclaim()
     return months

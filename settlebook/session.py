@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import RLock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_settings_lock = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,15 +54,22 @@ def apply_defaults(spark: SparkSession) -> None:
 
 @contextmanager
 def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    """Change settings of the session for the length of a block.
+
+    Such blocks take turns, so that no thread puts back the values of another one's block.
+    """
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

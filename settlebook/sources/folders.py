@@ -34,6 +34,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         system, path = self._open()

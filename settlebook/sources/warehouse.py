@@ -17,7 +17,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from typing import Any, Literal
 
@@ -28,29 +28,36 @@ from pyspark.sql.types import StructType
 from settlebook.errors import ConcurrentWriteError
 from settlebook.functions import ColumnOrName
 from settlebook.functions.times import utc_day
-from settlebook.instants import DAY, MINUTE, TICK, UTC, now
+from settlebook.instants import DAY, EPOCH, MINUTE, TICK, UTC, midnight, now
 from settlebook.model import DATE, TEXT, schema_of
-from settlebook.operators.ranges import PARTITION_OF, in_range, newest
+from settlebook.operators.ranges import PARTITION_OF, Span, in_range, in_spans, newest
 from settlebook.session import apply_defaults, for_each
 from settlebook.sources.folders import Folder, OwnFolder, scratch_folder
 from settlebook.sources.inputs import conform, literal_rows, read_table
 
 LISTS = "_published"
+_NEWEST = "newest"
 # A long-lived job keeps this many of the folder lists that it has published.
 LISTS_KEPT = 50
 # It leaves replaced files this long, for readers that are still scanning them.
 READER_GRACE = 15 * MINUTE
+# Must be true to write where racing commits cannot be detected, as on object stores.
+SINGLE_WRITER_SETTING = "spark.settlebook.singleWriter"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and layout: partitions by UTC day or month of `time_column`."""
+    """A table's name, columns and layout: partitions by UTC day or month of `time_column`.
+
+    Writes to a table that `anchors_reports` note their newest instant, to spare readers a scan.
+    """
 
     name: str
     schema: StructType
     period: Literal["day", "month"] | None = None
     time_column: str = "created_at"
     sort_by: tuple[str, ...] = ()
+    anchors_reports: bool = False
 
     def day(self) -> Column:
         """The UTC day to which a row belongs."""
@@ -73,10 +80,23 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Extent:
-    """A fixed set of a table's folders. Later writes do not change what it holds."""
+    """A fixed set of a table's folders, with their notes. Later writes do not change it."""
 
     table: Table
     folders: Sequence[str] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    def only(self, partitions: Iterable[date]) -> Extent:
+        """The folders of some partitions."""
+        wanted = {partition.isoformat() for partition in partitions}
+        folders = [name for name in self.folders if _partition_text(name) in wanted]
+        return Extent(self.table, folders, self.notes)
+
+    def around(self, spans: Sequence[Span]) -> DataFrame:
+        """At least the rows within some spans of time, reading as little else as it can."""
+        spec = self.table.spec
+        touched = {p for first, last in spans for p in spec.partitions_between(first, last + TICK)}
+        return in_spans(self.only(touched).rows(), spans, spec.time_column)
 
     def read(self) -> DataFrame:
         """The rows, followed by the partition column, through which time filters can prune."""
@@ -165,11 +185,9 @@ class Table:
 
     def extent(self, partitions: Iterable[date] | None = None) -> Extent:
         """What the table holds now, in all partitions or in some."""
-        folders = _Published.of(self.folder).folders
-        if partitions is not None:
-            wanted = {partition.isoformat() for partition in partitions}
-            folders = [name for name in folders if _partition_text(name) in wanted]
-        return Extent(self, folders)
+        published = _Published.of(self.folder)
+        whole = Extent(self, published.folders, published.notes)
+        return whole if partitions is None else whole.only(partitions)
 
     def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
         """The present rows with the partition column."""
@@ -206,10 +224,25 @@ class Table:
         """How many of some rows belong to each partition."""
         return dict(rows.groupBy(self.spec.partition()).count().collect())
 
-    def newest(self) -> datetime:
-        """The greatest instant in the time column, read from the last partition alone."""
-        last = self.partitions()[-1:] if self.spec.period else None
-        return newest(self.read(last), self.spec.time_column)
+    def newest(self, until: datetime | None = None) -> datetime:
+        """The greatest instant in the time column, or the greatest that is not after `until`.
+
+        It is the noted one, or else is read from the last partition that has one.
+        """
+        whole, column = self.extent(), self.spec.time_column
+        if not self.spec.period:
+            return newest(in_range(whole.read(), None, until and until + TICK, column), column)
+        noted = whole.notes.get(_NEWEST, {})
+        reached = [p for p in whole.partitions() if until is None or midnight(p) <= until]
+        for last in (whole.only([partition]) for partition in reversed(reached)):
+            if noted.keys() >= set(last.folders):
+                found = max(datetime.fromisoformat(noted[name]) for name in last.folders)
+                if until is None or found <= until:
+                    return found
+            found = newest(in_range(last.read(), None, until and until + TICK, column), column)
+            if found != EPOCH:
+                return found
+        return EPOCH
 
     def note(self, key: str) -> Any:
         """The value last published under a key, or None."""
@@ -269,6 +302,9 @@ class Table:
         self._written_here.update(dict.fromkeys(folders, target))
         if not folders:
             target.remove()
+        elif spec.anchors_reports:
+            last = newest(Extent(self, folders[-1:]).read(), spec.time_column)
+            return Extent(self, folders, {_NEWEST: {folders[-1]: last.isoformat()}})
         return Extent(self, folders)
 
     def publish(
@@ -276,15 +312,26 @@ class Table:
     ) -> None:
         """In one step, show a draft, retire what it replaces and keep notes such as a batch number.
 
-        Raises ConcurrentWriteError if another job has replaced some of the same rows first.
+        A note may be a function of its former value. Raises ConcurrentWriteError if another job
+        has replaced some of the same rows first.
         """
+        is_alone = self.spark.conf.get(SINGLE_WRITER_SETTING, "false") == "true"
+        if not (is_alone or self.folder.has_exclusive_create()):
+            raise ConcurrentWriteError(
+                f"{self.folder.path} cannot keep concurrent writers apart; run one job at a time"
+                f" and set {SINGLE_WRITER_SETTING}=true"
+            )
         retired = set(replacing.folders if replacing else ())
         while True:
             last = _Published.of(self.folder)
             if not retired.issubset(last.folders):
                 raise ConcurrentWriteError(f"another job has rewritten {self.spec.name}")
             folders = [*(name for name in last.folders if name not in retired), *draft.folders]
-            following = _Published(last.number + 1, folders, {**last.notes, **(notes or {})})
+            ends = {**last.notes.get(_NEWEST, {}), **draft.notes.get(_NEWEST, {})}
+            noted = {**last.notes, _NEWEST: {name: ends[name] for name in folders if name in ends}}
+            for key, value in (notes or {}).items():
+                noted[key] = value(noted.get(key)) if callable(value) else value
+            following = _Published(last.number + 1, folders, noted)
             with suppress(FileExistsError):
                 self._own_lists.append(following.store(self.folder))
                 break
@@ -308,22 +355,31 @@ class Table:
 
 
 class Warehouse:
-    """A folder of stored tables."""
+    """A folder of stored tables. One that is not `served` to readers notes no anchors for them."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, served: bool = True) -> None:
         apply_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._served = served
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, served: bool = False) -> Warehouse:
         """An empty warehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        return cls(spark, scratch_folder(spark, "warehouse").path, served)
+
+    def reopened(self) -> Warehouse:
+        """The warehouse as a later run would find it, knowing only what is stored."""
+        return Warehouse(self.spark, self.folder.path, self._served)
 
     def __getitem__(self, spec: TableSpec) -> Table:
+        spec = spec if self._served else replace(spec, anchors_reports=False)
         return self._tables.setdefault(spec.name, Table(self.folder / spec.name, spec))
 
+    def __contains__(self, spec: TableSpec) -> bool:
+        return bool((self.folder / spec.name / LISTS).names())
+
     def load(self, data_dir: str, *specs: TableSpec) -> Warehouse:
         """Fill tables with the input tables of the same names."""
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
-Payments and their changes can come weeks late, and none may be lost. The jobs therefore keep what
-they have seen in day-partitioned tables, of which a batch reads only the days it touches, instead
-of in executor state that a watermark would have to expire. The `windows` module has the
-watermarked forms for consumers that prefer bounded state to complete figures.
+Payments and their changes can come weeks late, and none may be lost, so no job lets a watermark
+expire what it has seen. Jobs that only look a key up keep it in Spark's state store, on disk. Jobs
+that need a row's former value or its neighbours keep a table sorted by time, of which a batch reads
+the spans that it touches. Either way a batch costs about the same however full its day is.
 """

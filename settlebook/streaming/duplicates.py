@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.times import shifted, time_bucket
 from settlebook.model import PAYMENT_KEY, SCHEMAS, pick
+from settlebook.operators.ranges import spans_of
 from settlebook.operators.skew import salted_join
 from settlebook.plans.fraud.duplicates import DUPLICATE_GAP, LOOKALIKE_KEY, repeats
 from settlebook.sources.warehouse import TableSpec, Write
@@ -13,27 +14,27 @@ from settlebook.streaming.service import MicroBatch, StreamJob, keeping
 
 LOOKALIKE = pick(SCHEMAS["payments"], *PAYMENT_KEY, *LOOKALIKE_KEY)
 
-SEEN_PAYMENTS = TableSpec("duplicate_candidates", LOOKALIKE, "day")
+SEEN_PAYMENTS = TableSpec("duplicate_candidates", LOOKALIKE, "day", sort_by=("created_at",))
 DUPLICATE_FLAGS = TableSpec("duplicate_flags", LOOKALIKE, "month", sort_by=("created_at",))
 
 
 def flag_duplicates(batch: MicroBatch) -> None:
     """Flag the payments that follow a lookalike within the gap, whichever of the two came first.
 
-    The batch is judged together with the stored lookalikes in its own and the adjacent time slots,
-    so a late payment also flags the stored one that follows it.
+    The batch is judged together with the stored lookalikes within the gap of its own times, so a
+    late payment also flags the stored one that follows it. No other stored rows are read.
     """
     seen, flags = batch.warehouse[SEEN_PAYMENTS], batch.warehouse[DUPLICATE_FLAGS]
     arrived = batch.rows
     near = F.array(*(shifted("created_at", step * DUPLICATE_GAP) for step in (-1, 0, 1)))
     around = arrived.select(*LOOKALIKE_KEY, F.explode(near).alias("created_at"))
-    days = seen.partitions_of(around)
+    spans = [(first - DUPLICATE_GAP, last + DUPLICATE_GAP) for first, last in spans_of(arrived)]
 
     slot, cell = time_bucket("created_at", DUPLICATE_GAP), [*LOOKALIKE_KEY, "slot"]
     wanted = around.withColumn("slot", slot).select(cell).distinct()
-    stored = seen.rows(days).withColumn("slot", slot)
+    stored = seen.extent().around(spans).withColumn("slot", slot)
     nearby = salted_join(stored, wanted, cell, "left_semi", spread_by=PAYMENT_KEY).drop("slot")
-    flagged = flags.rows({DUPLICATE_FLAGS.partition_of(day) for day in days})
+    flagged = flags.extent().around(spans)
     new_flags = repeats(nearby.unionByName(arrived)).join(flagged, list(PAYMENT_KEY), "left_anti")
     batch.commit(Write(flags, new_flags), Write(seen, arrived))
 

@@ -18,14 +18,14 @@ STREAM_JOBS = {
 }
 
 STREAM_TABLES = (
+    rollups.FUNNEL_TREND,
     rollups.SEEN_VERSIONS,
     rollups.SUCCESS_CORRECTIONS,
     versions.PAYMENT_CHANGES,
-    versions.CURRENT_PAYMENTS,
     duplicates.SEEN_PAYMENTS,
     duplicates.DUPLICATE_FLAGS,
-    reconciliation.SEEN_PAYMENTS,
-    reconciliation.SEEN_LINES,
     reconciliation.INTRADAY_MATCHES,
     windows.CLOSED_HOURS,
+    windows.LATE_PAYMENTS,
+    windows.OPEN_HOURS,
 )

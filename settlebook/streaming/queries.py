@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from settlebook.model import PAYMENT_KEY, SCHEMAS
 from settlebook.operators.combine import stacked
-from settlebook.operators.ranges import time_slices
-from settlebook.plans.rollups.definitions import HOURLY_VOLUME, STATUS_FUNNEL
+from settlebook.operators.ranges import arrival_slices
+from settlebook.plans.rollups.definitions import HOURLY_VOLUME
 from settlebook.plans.rollups.readers import funnel_trend
 from settlebook.plans.sync.dead_letters import payment_in_payload
 from settlebook.session import together
@@ -23,24 +23,17 @@ from settlebook.streaming.service import StreamJob
 from settlebook.tables import DEAD_LETTERS, PAYMENT_VERSIONS
 
 DELIVERIES = 3
-ARRIVAL_ORDER = {
-    "payments": "created_at",
-    "payment_versions": "loaded_at",
-    "reconciliation_lines": "reconciled_at",
-}
 
 
 def replay(job: StreamJob, spark: SparkSession, data_dir: str) -> Warehouse:
     """Deliver whole tables to a job in several parts, and return the warehouse it has filled.
 
-    The job is stopped after each delivery and resumes from its stored progress for the next.
+    Rows arrive in the order of their files, so late ones are late. The job is stopped after each
+    delivery and resumes from its stored progress for the next.
     """
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "feeds")
     feeds = [Feed(landing / name, SCHEMAS[name]) for name in job.inputs]
-    parts = [
-        time_slices(read_table(spark, data_dir, name), DELIVERIES, ARRIVAL_ORDER[name])
-        for name in job.inputs
-    ]
+    parts = [arrival_slices(read_table(spark, data_dir, name), DELIVERIES) for name in job.inputs]
     for delivery in zip(*parts):
         together(spark, *(partial(feed.deliver, rows) for feed, rows in zip(feeds, delivery)))
         job.drain(warehouse, *(feed.stream() for feed in feeds))
@@ -67,14 +60,14 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that the stream of payments has closed, each published once after three days."""
-    return replay(windows.PUBLISH_CLOSED_HOURS, spark, data_dir)[windows.CLOSED_HOURS].rows()
+    """Each hour's volume, whether it is published for good, and what came too late for that."""
+    return windows.all_hours(replay(windows.PUBLISH_CLOSED_HOURS, spark, data_dir))
 
 
 def stream_funnel_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel of all inserted versions, merged from the batches' partial figures."""
     warehouse = replay(rollups.LIVE_FUNNEL, spark, data_dir)
-    return funnel_trend(warehouse[STATUS_FUNNEL.spec].rows())
+    return funnel_trend(warehouse[rollups.FUNNEL_TREND].rows())
 
 
 def stream_pix_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +85,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current payments into which the stream of versions was merged."""
-    warehouse = replay(versions.UPSERT_CURRENT, spark, data_dir)
-    return warehouse[versions.CURRENT_PAYMENTS].rows()
+    return versions.current_payments(replay(versions.UPSERT_CURRENT, spark, data_dir))
 
 
 def stream_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

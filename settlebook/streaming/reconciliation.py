@@ -8,39 +8,27 @@ from pyspark.sql import functions as F
 from settlebook.functions.times import micros_between, seconds_between
 from settlebook.instants import DAY, TICK
 from settlebook.model import BOOLEAN, DOUBLE, MONEY, SCHEMAS, TEXT, pick, schema_of
-from settlebook.operators.skew import salted_join
 from settlebook.plans.reconciliation.events import (
     DIFFERENCE,
     LINE_KEY,
     is_divergent,
     keyed_like_lines,
 )
-from settlebook.session import together
-from settlebook.sources.warehouse import TableSpec, Write
-from settlebook.streaming.service import MicroBatch, StreamJob
+from settlebook.sources.warehouse import TableSpec
+from settlebook.streaming.service import StreamJob, appending_to
 
 INTRADAY = DAY
 
 _LINES = SCHEMAS["reconciliation_lines"]
 _CREATED = "transaction_created_at"
 
-SEEN_PAYMENTS = TableSpec(
-    "intraday_payments",
-    schema_of(pick(_LINES, *LINE_KEY), type=TEXT, amount=MONEY),
-    "day",
-    _CREATED,
-)
-SEEN_LINES = TableSpec(
-    "intraday_lines",
-    pick(_LINES, "id", *LINE_KEY, "amount_received", "reconciled_at"),
-    "day",
-    _CREATED,
-)
 INTRADAY_MATCHES = TableSpec(
     "intraday_matches",
     schema_of(
         schema_of(line_id=TEXT),
-        SEEN_PAYMENTS.schema,
+        pick(_LINES, *LINE_KEY),
+        type=TEXT,
+        amount=MONEY,
         difference=DIFFERENCE,
         divergent=BOOLEAN,
         delay_seconds=DOUBLE,
@@ -51,45 +39,19 @@ INTRADAY_MATCHES = TableSpec(
 )
 
 
-def both_sides(payments: DataFrame, lines: DataFrame) -> DataFrame:
-    """The two streams as one, whose rows hold either a `payment` or an intraday `line`."""
-    intraday = lines.where(micros_between(_CREATED, "reconciled_at").between(0, INTRADAY // TICK))
-    return (
-        keyed_like_lines(payments, "type", "amount")
-        .select(F.struct(*SEEN_PAYMENTS.schema.names).alias("payment"))
-        .unionByName(
-            intraday.select(F.struct(*SEEN_LINES.schema.names).alias("line")),
-            allowMissingColumns=True,
-        )
-    )
-
-
-def match_confirmations(batch: MicroBatch) -> None:
-    """Append the matches that a batch completes: each appears when its second half arrives."""
-    warehouse = batch.warehouse
-    seen_payments, seen_lines = warehouse[SEEN_PAYMENTS], warehouse[SEEN_LINES]
-    payments, lines = (batch.rows.dropna(subset=n).select(f"{n}.*") for n in ("payment", "line"))
+def matches(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """The confirmations made within a day of their payment. Each appears when its second half does.
 
-    def of_new_lines() -> DataFrame:
-        earlier = seen_payments.rows(seen_payments.partitions_of(lines))
-        return _matched(lines, earlier.unionByName(payments))
-
-    def of_waiting_lines() -> DataFrame:
-        return _matched(seen_lines.rows(seen_lines.partitions_of(payments)), payments)
-
-    new, waiting = together(warehouse.spark, of_new_lines, of_waiting_lines)
-    batch.commit(
-        Write(warehouse[INTRADAY_MATCHES], waiting.unionByName(new)),
-        Write(seen_payments, payments),
-        Write(seen_lines, lines),
-    )
-
-
-def _matched(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    Both sides wait in keyed state, without a watermark, so either may be delivered any time later.
+    """
+    intraday = lines.where(micros_between(_CREATED, "reconciled_at").between(0, INTRADAY // TICK))
+    intraday = intraday.select("id", *LINE_KEY, "amount_received", "reconciled_at")
     difference = F.col("amount_received") - F.col("amount")
-    return salted_join(lines, payments, LINE_KEY, spread_by=["id"]).select(
+    return intraday.join(keyed_like_lines(payments, "type", "amount"), list(LINE_KEY)).select(
         F.col("id").alias("line_id"),
-        *SEEN_PAYMENTS.schema.names,
+        *LINE_KEY,
+        "type",
+        "amount",
         difference.alias("difference"),
         is_divergent(difference).alias("divergent"),
         seconds_between(_CREATED, "reconciled_at").alias("delay_seconds"),
@@ -97,5 +59,9 @@ def _matched(lines: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 INTRADAY_RECONCILIATION = StreamJob(
-    "intraday_matches", ("payments", "reconciliation_lines"), match_confirmations, both_sides
+    "intraday_matches",
+    ("payments", "reconciliation_lines"),
+    appending_to(INTRADAY_MATCHES),
+    matches,
+    stateful=True,
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,13 @@ from settlebook.model import (
     pick,
     schema_of,
 )
+from settlebook.operators.ranges import spans_of
 from settlebook.plans.reports.names import with_institution
 from settlebook.plans.rollups.definitions import HOURLY_VOLUME, STATUS_FUNNEL
 from settlebook.plans.versions.history import current
 from settlebook.sources.folders import materialize
 from settlebook.sources.warehouse import TableSpec, Warehouse, Write
 from settlebook.streaming.service import MicroBatch, StreamJob, keeping
-from settlebook.streaming.versions import stored_matches
 
 SUCCESS_KEY = ("source_institution", "bucket")
 SUCCESS_COUNTS = ("tx_count", "settled_count", "pending_count")
@@ -39,7 +41,10 @@ SEEN_VERSIONS = TableSpec(
         "status",
     ),
     "day",
+    sort_by=("created_at",),
 )
+# Unlike the funnel of current rows, this one counts every inserted version.
+FUNNEL_TREND = replace(STATUS_FUNNEL.spec, name="funnel_trend")
 SUCCESS_CORRECTIONS = TableSpec(
     "pix_success",
     schema_of(source_institution=TEXT, bucket=INSTANT, **dict.fromkeys(SUCCESS_COUNTS, LONG)),
@@ -65,16 +70,18 @@ def add_to_hourly_volume(batch: MicroBatch) -> None:
 
 def add_to_funnel(batch: MicroBatch) -> None:
     """Append the partial funnel of a batch of versions. Every inserted row counts."""
-    batch.commit(Write(batch.warehouse[STATUS_FUNNEL.spec], STATUS_FUNNEL.aggregate(batch.rows)))
+    batch.commit(Write(batch.warehouse[FUNNEL_TREND], STATUS_FUNNEL.aggregate(batch.rows)))
 
 
 def correct_pix_success(batch: MicroBatch) -> None:
     """Move each payment of a batch of versions from its former status to its present one.
 
-    The former row is counted out and the present one in. Both tables are only appended to.
+    The former row is counted out and the present one in. Both tables are only appended to, and
+    former rows are looked for only around the batch's own creation times.
     """
     seen, arrived = batch.warehouse[SEEN_VERSIONS], batch.rows
-    known = stored_matches(seen, arrived, PAYMENT_KEY).withColumn("known", F.lit(True))
+    nearby = seen.extent().around(spans_of(arrived)).withColumn("known", F.lit(True))
+    known = nearby.join(arrived.select(*PAYMENT_KEY).distinct(), list(PAYMENT_KEY), "left_semi")
     state = F.struct(*VERSION_ORDER, "source_institution", "type", "status")
     former = F.max(F.when(F.col("known"), state)).withField("sign", F.lit(-1))
     moves = (
@@ -121,7 +128,7 @@ LIVE_HOURLY_VOLUME = StreamJob(
     keeping("created_at", "type", "status", "amount"),
 )
 LIVE_FUNNEL = StreamJob(
-    "status_funnel",
+    "funnel_trend",
     ("payment_versions",),
     add_to_funnel,
     keeping("created_at", "settled_at", "type", "status", "amount"),

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.errors import VerificationError
 from settlebook.functions.times import interval
 from settlebook.instants import SECOND
 from settlebook.session import using
-from settlebook.sources.folders import short_lived_scratch
-from settlebook.sources.warehouse import READER_GRACE, Table, Warehouse, Write, commit
+from settlebook.sources.folders import Folder, short_lived_scratch
+from settlebook.sources.gathering import gather_small_writes
+from settlebook.sources.warehouse import READER_GRACE, Table, TableSpec, Warehouse, Write, commit
 
 POLL_INTERVAL = 10 * SECOND
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def keeping(*columns: str) -> Callable[[DataFrame], DataFrame]:
@@ -24,6 +26,11 @@ def keeping(*columns: str) -> Callable[[DataFrame], DataFrame]:
     return lambda stream: stream.select(*columns)
 
 
+def appending_to(spec: TableSpec) -> Callable[[MicroBatch], None]:
+    """A `step` function that appends every batch to a table."""
+    return lambda batch: batch.commit(Write(batch.warehouse[spec], batch.rows))
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one trigger. After a stop, Spark repeats the last batch under its number."""
@@ -37,10 +44,11 @@ class MicroBatch:
         """Publish the writes in order, skipping tables that have this batch already.
 
         The batch number is published together with the rows. A job lists its results before the
-        state they were computed from, so a repeated batch finds that state as it was.
+        state they were computed from, so a repeated batch finds that state as it was. Small
+        appends are gathered as they pile up, so a table stays at a few folders per partition.
         """
         stamp = {self._note(): self.number}
-        due = [write for write in writes if not self._is_in(write.table)]
+        due = [write for write in writes if not self.is_in(write.table)]
         if not due:
             # Spark saves a stream's state only when its batch is read, so a repeat is read too.
             self.rows.write.save(format="noop", mode="append")
@@ -48,8 +56,11 @@ class MicroBatch:
         for write in due:
             if write.replacing:
                 write.table.reclaim(READER_GRACE)
+            else:
+                gather_small_writes(write.table)
 
-    def _is_in(self, table: Table) -> bool:
+    def is_in(self, table: Table) -> bool:
+        """Whether this batch was published to a table before a stop."""
         last = table.note(self._note())
         if last is not None and last > self.number:
             raise VerificationError(f"{table.spec.name} is ahead of the progress of {self.job}")
@@ -64,15 +75,20 @@ class StreamJob:
     """A job on the streams of some input tables. Its progress is kept under its name.
 
     `prepare` turns those streams into the one whose batches `step` receives. It is the place to
-    drop columns, as Spark cannot prune them once a batch has been cut. `settings` hold for this
-    job alone, since a streaming query copies the session when it starts.
+    drop columns, as Spark cannot prune them once a batch has been cut. A job is `stateful` if it
+    uses Spark's keyed state there.
     """
 
     name: str
     inputs: tuple[str, ...]
     step: Callable[[MicroBatch], None]
     prepare: Callable[..., DataFrame] = keeping("*")
-    settings: Mapping[str, str] = field(default_factory=dict)
+    stateful: bool = False
+    output_mode: str = "append"
+
+    def progress(self, warehouse: Warehouse) -> Folder:
+        """Where Spark keeps the job's offsets and state."""
+        return warehouse.folder / "_progress" / self.name
 
     def start(
         self, warehouse: Warehouse, *streams: DataFrame, poll: timedelta | None = POLL_INTERVAL
@@ -83,12 +99,26 @@ class StreamJob:
             with short_lived_scratch(warehouse.spark):
                 self.step(MicroBatch(self.name, number, rows, warehouse))
 
-        writer = self.prepare(*streams).writeStream.foreachBatch(process)
-        writer.option("checkpointLocation", (warehouse.folder / "_progress" / self.name).path)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+        writer.foreachBatch(process).option("checkpointLocation", self.progress(warehouse).path)
         trigger = {"availableNow": True} if poll is None else {"processingTime": interval(poll)}
-        with using(warehouse.spark, self.settings):
+        with using(warehouse.spark, _state_settings(warehouse.spark) if self.stateful else {}):
             return writer.trigger(**trigger).start()
 
     def drain(self, warehouse: Warehouse, *streams: DataFrame) -> None:
         """Process all that has arrived, then stop."""
         self.start(warehouse, *streams, poll=None).awaitTermination()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keyed state lies on the executors' disks, and a batch saves only its changes to it.
+
+    The number of state partitions is fixed when a job first starts. Each costs every batch a task
+    and a file, so there are no more of them than the cluster has cores.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(min(partitions, spark.sparkContext.defaultParallelism)),
+    }

@@ -2,25 +2,63 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from settlebook.instants import TICK, from_micros, now
 from settlebook.model import PAYMENT_CORE
+from settlebook.operators.ranges import in_range, newest
 from settlebook.plans.sync.dead_letters import is_valid
 from settlebook.plans.sync.drain import routed
 from settlebook.plans.sync.runlog import FACT_SYNC, logged_failure
-from settlebook.sources.warehouse import Write
-from settlebook.streaming.service import MicroBatch, StreamJob, keeping
+from settlebook.plans.sync.summaries import feed_summaries
+from settlebook.sources.feeds import Feed
+from settlebook.sources.folders import Folder
+from settlebook.sources.warehouse import Warehouse, Write
+from settlebook.streaming.service import MicroBatch, StreamJob
 from settlebook.tables import JOB_RUNS
 
+_LANDED_AT = "_metadata.file_modification_time"
+
+
+def with_origin(payments: DataFrame) -> DataFrame:
+    """The columns to copy, and the file that each payment has landed in."""
+    return payments.select(
+        *PAYMENT_CORE.names, "_metadata.file_path", F.col(_LANDED_AT).alias("landed_at")
+    )
+
 
 def copy_payments(batch: MicroBatch) -> None:
-    """Append valid payments to the analytical table and the rest to the dead letters."""
+    """Append valid payments to the analytical table and the rest to the dead letters.
+
+    The summaries are fed, and the run is recorded with its lag behind the landing folder.
+    """
     payments, warehouse = batch.rows, batch.warehouse
     with logged_failure(warehouse, FACT_SYNC) as run:
-        run.rows_read, run.rows_written = payments.agg(F.count("*"), F.count_if(is_valid())).first()
-        batch.commit(*routed(payments, run.rows_read, run.rows_written, warehouse))
+        timely = F.when(F.col("created_at") <= run.started_at, F.unix_micros("created_at"))
+        read = payments.agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_valid()).alias("valid"),
+            F.max(timely).alias("reached"),
+            F.max(F.unix_micros("landed_at")).alias("landed_at"),
+            F.any_value("file_path").alias("file_path"),
+        ).first()
+        batch.commit(*routed(payments, read.rows, read.valid, warehouse))
+        feed_summaries(warehouse)
+        run.rows_read, run.rows_written = read.rows, read.valid
+        run.lag_seconds = 0.0 if read.reached is None else _lag_seconds(warehouse, read)
     if run.rows_read:
         batch.commit(Write(warehouse[JOB_RUNS], run.record(warehouse.spark)))
 
 
-CONTINUOUS_SYNC = StreamJob("sync", ("payments",), copy_payments, keeping(*PAYMENT_CORE.names))
+def _lag_seconds(warehouse: Warehouse, read: Row) -> float:
+    """How much newer than the batch the waiting payments are. Older files are not opened."""
+    feed = Feed(Folder(warehouse.spark, unquote(read.file_path)).parent, PAYMENT_CORE)
+    waiting = feed.delivered().where(F.col(_LANDED_AT) >= from_micros(read.landed_at))
+    reached = from_micros(read.reached)
+    return max(0.0, (newest(in_range(waiting, reached + TICK, now())) - reached).total_seconds())
+
+
+CONTINUOUS_SYNC = StreamJob("sync", ("payments",), copy_payments, with_origin)

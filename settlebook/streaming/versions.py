@@ -2,50 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from settlebook.model import PAYMENT_KEY, SCHEMAS
-from settlebook.operators.latest import earliest
-from settlebook.plans.versions.history import current
-from settlebook.sources.warehouse import Table, TableSpec, Write
-from settlebook.streaming.service import MicroBatch, StreamJob
+from settlebook.model import PAYMENT_KEY, SCHEMAS, VERSION_ORDER
+from settlebook.plans.versions.store import STATE
+from settlebook.sources.inputs import literal_rows
+from settlebook.sources.warehouse import TableSpec, Warehouse
+from settlebook.streaming.service import MicroBatch, StreamJob, appending_to
 
 # Two statuses can share a version, as when a pending payment fails.
 CHANGE_KEY = (*PAYMENT_KEY, "version", "status")
 
-PAYMENT_CHANGES = TableSpec(
-    "payment_changes", SCHEMAS["payment_versions"], "day", sort_by=("created_at",)
-)
-CURRENT_PAYMENTS = TableSpec(
-    "current_payments", SCHEMAS["payment_versions"], "day", sort_by=("created_at",)
-)
+VERSIONS = SCHEMAS["payment_versions"]
+PAYMENT_CHANGES = TableSpec("payment_changes", VERSIONS, "month", sort_by=("created_at",))
 
 
-def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with a batch, looked for in the batch's partitions only.
-
-    The batch is the side that Spark may broadcast, so a small one never shuffles the table.
-    """
-    stored = table.rows(table.partitions_of(rows))
-    return stored.join(rows.select(*key).distinct(), list(key), "left_semi")
+def first_deliveries(versions: DataFrame) -> DataFrame:
+    """Each change when it first arrives, however much later it comes again."""
+    return versions.dropDuplicates(list(CHANGE_KEY))
 
 
-def append_new_changes(batch: MicroBatch) -> None:
-    """Append the changes that no earlier batch has brought, however long ago that was."""
-    table = batch.warehouse[PAYMENT_CHANGES]
-    known = stored_matches(table, batch.rows, CHANGE_KEY)
-    changes = earliest(batch.rows, CHANGE_KEY, ["loaded_at"])
-    batch.commit(Write(table, changes.join(known, list(CHANGE_KEY), "left_anti")))
+def newest_rows(versions: DataFrame) -> DataFrame:
+    """Each payment's greatest row so far. This aggregation's state is the table of current rows."""
+    return versions.groupBy(*PAYMENT_KEY).agg(F.max(F.struct(*VERSION_ORDER, *STATE)).alias("row"))
 
 
-def upsert_current(batch: MicroBatch) -> None:
-    """Rewrite the days that a batch touches, keeping the newest row of each payment."""
-    table = batch.warehouse[CURRENT_PAYMENTS]
-    days = table.extent(table.partitions_of(batch.rows))
-    batch.commit(Write(table, current(days.rows().unionByName(batch.rows)), replacing=days))
+def current_payments(warehouse: Warehouse) -> DataFrame:
+    """The table that `UPSERT_CURRENT` keeps, as of its last finished batch: one row per payment.
 
-
-DROP_REDELIVERIES = StreamJob("payment_changes", ("payment_versions",), append_new_changes)
-UPSERT_CURRENT = StreamJob("current_payments", ("payment_versions",), upsert_current)
+    It is stored as keyed state and not as Parquet, in which one late status change would rewrite a
+    whole file. A batch reads and writes only the keys that it holds.
+    """
+    progress = UPSERT_CURRENT.progress(warehouse)
+    if not any(name.isdigit() for name in (progress / "commits").names()):
+        return literal_rows(warehouse.spark, [], VERSIONS)
+    state = warehouse.spark.read.format("statestore").load(progress.path)
+    return state.select("key.*", "value.max.*").select(VERSIONS.names)
+
+
+DROP_REDELIVERIES = StreamJob(
+    "payment_changes",
+    ("payment_versions",),
+    appending_to(PAYMENT_CHANGES),
+    first_deliveries,
+    stateful=True,
+)
+UPSERT_CURRENT = StreamJob(
+    "current_payments",
+    ("payment_versions",),
+    MicroBatch.commit,
+    newest_rows,
+    stateful=True,
+    output_mode="update",
+)

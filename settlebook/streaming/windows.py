@@ -1,57 +1,88 @@
-"""Streaming operators with event-time watermarks, which bound state by giving up on stragglers."""
+"""Publishing each hour's volume once and for good, for consumers that cannot take corrections.
+
+An hour closes when a payment has been seen that is newer than its end by the allowed lateness.
+Spark's own watermark would discard whatever comes after that, and one payment dated far ahead would
+close every hour at once. Here such stragglers are stored, and only possible times move the mark.
+The closed hours, the open hours and the late payments always add up to the input.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.exact import money_sum
-from settlebook.functions.times import interval
+from settlebook.functions.exact import count_sum, money_sum
+from settlebook.instants import HOUR, UTC, floor_instant, now
+from settlebook.model import PAYMENT_KEY, SCHEMAS, pick
+from settlebook.operators.combine import stacked
+from settlebook.operators.ranges import in_range, newest
 from settlebook.plans.rollups.definitions import HOURLY_VOLUME
 from settlebook.plans.rollups.refresh import HOURLY_POLICY
-from settlebook.sources.warehouse import TableSpec, Write
-from settlebook.streaming.service import MicroBatch, StreamJob
-from settlebook.streaming.versions import CHANGE_KEY
+from settlebook.sources.folders import materialize
+from settlebook.sources.warehouse import Table, TableSpec, Warehouse, Write
+from settlebook.streaming.service import MicroBatch, StreamJob, keeping
+
+LATENESS = HOURLY_POLICY.start_offset
+CLOSED_BEFORE = "closed_before"
+_NOTHING_CLOSED = datetime(1900, 1, 1, tzinfo=UTC)
 
 CLOSED_HOURS = TableSpec(
     "closed_hours", HOURLY_VOLUME.spec.schema, "month", "bucket", HOURLY_VOLUME.key
 )
+OPEN_HOURS = TableSpec("open_hours", HOURLY_VOLUME.spec.schema)
+LATE_PAYMENTS = TableSpec(
+    "late_payments", pick(SCHEMAS["payments"], *PAYMENT_KEY, "type", "status", "amount"), "month"
+)
 
 
-def closed_hours(
-    payments: DataFrame, lateness: timedelta = HOURLY_POLICY.start_offset
-) -> DataFrame:
-    """Each hour's volume once and for good, when payments `lateness` newer have been seen.
-
-    This suits consumers that cannot take corrections. A payment that comes later still is not
-    counted; Spark reports such rows in the query's progress as `numRowsDroppedByWatermark`.
-    """
-    return (
-        payments.withWatermark("created_at", interval(lateness))
-        .groupBy(F.window("created_at", "1 hour"), "type", "status")
-        .agg(F.count("*").alias("tx_count"), money_sum("amount").alias("total_amount"))
-        .select(F.col("window.start").alias("bucket"), "type", "status", "tx_count", "total_amount")
+def close_hours(batch: MicroBatch, lateness: timedelta = LATENESS) -> None:
+    """Add a batch to the open hours, publish those that it closes, and set its stragglers aside."""
+    closed, late, still_open = (
+        batch.warehouse[spec] for spec in (CLOSED_HOURS, LATE_PAYMENTS, OPEN_HOURS)
+    )
+    before, held = _closed_before(still_open), still_open.extent()
+    if batch.is_in(closed):
+        # The clock has moved on since the stop, and must not close more than was published.
+        after = _closed_before(closed)
+    else:
+        after = max(before, floor_instant(newest(in_range(batch.rows, end=now())) - lateness, HOUR))
+    hours = (
+        held.rows()
+        .unionByName(HOURLY_VOLUME.aggregate(in_range(batch.rows, before)))
+        .groupBy(*HOURLY_VOLUME.key)
+        .agg(*(F.sum(name).alias(name) for name in ("tx_count", "total_amount")))
+    )
+    hours, mark = materialize(hours, "hours"), {CLOSED_BEFORE: after.isoformat()}
+    batch.commit(
+        Write(closed, in_range(hours, None, after, "bucket"), notes=mark),
+        Write(late, in_range(batch.rows, end=before)),
+        Write(still_open, in_range(hours, after, None, "bucket"), held, mark),
     )
 
 
-def first_deliveries(versions: DataFrame, horizon: timedelta) -> DataFrame:
-    """The stream of versions without the repeats that were loaded within `horizon` of the first."""
-    watermarked = versions.withWatermark("loaded_at", interval(horizon))
-    return watermarked.dropDuplicatesWithinWatermark(list(CHANGE_KEY))
+def all_hours(warehouse: Warehouse) -> DataFrame:
+    """Every hour in full: whether it is closed, and how many of its payments came after that."""
+    late = HOURLY_VOLUME.aggregate(warehouse[LATE_PAYMENTS].rows())
+    parts = [warehouse[spec].rows() for spec in (CLOSED_HOURS, OPEN_HOURS)]
+    return (
+        stacked([*parts, late.withColumn("late_count", F.col("tx_count"))])
+        .groupBy(*HOURLY_VOLUME.key)
+        .agg(
+            count_sum("tx_count").alias("tx_count"),
+            money_sum("total_amount").alias("total_amount"),
+            (F.col("bucket") < _closed_before(warehouse[OPEN_HOURS])).alias("closed"),
+            count_sum("late_count").alias("late_count"),
+        )
+    )
 
 
-def append_closed_hours(batch: MicroBatch) -> None:
-    """Append the output of `closed_hours`."""
-    batch.commit(Write(batch.warehouse[CLOSED_HOURS], batch.rows))
+def _closed_before(table: Table) -> datetime:
+    noted = table.note(CLOSED_BEFORE)
+    return datetime.fromisoformat(noted) if noted else _NOTHING_CLOSED
 
 
 PUBLISH_CLOSED_HOURS = StreamJob(
-    "closed_hours",
-    ("payments",),
-    append_closed_hours,
-    closed_hours,
-    # The state is a few rows per open hour at any volume; each partition costs a file per batch.
-    settings={"spark.sql.shuffle.partitions": "4"},
+    "closed_hours", ("payments",), close_hours, keeping(*LATE_PAYMENTS.schema.names)
 )

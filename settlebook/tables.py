@@ -1,10 +1,12 @@
 """The stored tables that several jobs share. Tables of a single job are declared beside it."""
 
-from settlebook.model import INSTANT, INT, SCHEMAS, TEXT, schema_of
+from settlebook.model import INSTANT, INT, LEGACY_NAMES, SCHEMAS, TEXT, schema_of
 from settlebook.sources.warehouse import TableSpec
 
 # The fact table. A day is the unit of retention, compaction, recovery and in-place change.
-PAYMENTS = TableSpec("payments", SCHEMAS["payments"], "day", sort_by=("created_at",))
+PAYMENTS = TableSpec(
+    "payments", SCHEMAS["payments"], "day", sort_by=("created_at",), anchors_reports=True
+)
 
 # The append-only analytical copy. A change is a new row; readers take each payment's newest.
 PAYMENT_VERSIONS = TableSpec(
@@ -12,6 +14,7 @@ PAYMENT_VERSIONS = TableSpec(
     SCHEMAS["payment_versions"],
     "month",
     sort_by=("source_institution", "type", "created_at", "id"),
+    anchors_reports=True,
 )
 
 ACCOUNTS = TableSpec("accounts", SCHEMAS["accounts"])
@@ -38,12 +41,6 @@ DEAD_LETTERS = TableSpec(
 # The input tables of each of the three stores, which are backed up together.
 STORES = {
     "source": ("payments", "accounts", "reconciliation_lines"),
-    "legacy": (
-        "institutions",
-        "institution_partners",
-        "legacy_users",
-        "legacy_accounts",
-        "account_limits",
-    ),
+    "legacy": LEGACY_NAMES,
     "analytics": ("payment_versions", "job_runs"),
 }

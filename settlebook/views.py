@@ -7,6 +7,7 @@ from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP
 from settlebook.plans.versions.history import current
 from settlebook.sources.warehouse import Warehouse
 from settlebook.streaming.rollups import SUCCESS_CORRECTIONS, pix_success
+from settlebook.streaming.versions import UPSERT_CURRENT, current_payments
 from settlebook.tables import PAYMENT_VERSIONS
 
 TIME_BUCKET = """
@@ -21,8 +22,8 @@ def register_views(warehouse: Warehouse) -> None:
     """Give the session a view of each table that the warehouse has, as it stands now.
 
     Besides those, `latest_versions` has the current row of each payment in the analytical table,
-    `live_pix_success` has the figures of that stream, and `time_bucket(INTERVAL 5 MINUTES, t)`
-    gives the start of a UTC bucket.
+    `live_pix_success` and `current_payments` have what those streams keep, and
+    `time_bucket(INTERVAL 5 MINUTES, t)` gives the start of a UTC bucket.
     """
     present = warehouse.folder.names()
     views = {spec.name: warehouse[spec].read() for spec in all_tables() if spec.name in present}
@@ -30,6 +31,8 @@ def register_views(warehouse: Warehouse) -> None:
         views["latest_versions"] = current(views[PAYMENT_VERSIONS.name])
     if SUCCESS_CORRECTIONS.name in present:
         views["live_pix_success"] = pix_success(warehouse, warehouse[INSTITUTION_LOOKUP].rows())
+    if UPSERT_CURRENT.progress(warehouse).names():
+        views[UPSERT_CURRENT.name] = current_payments(warehouse)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     warehouse.spark.sql(TIME_BUCKET)

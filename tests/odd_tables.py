@@ -11,6 +11,8 @@ from decimal import Decimal
 from random import Random
 
 from settlebook.instants import DAY, HOUR, MINUTE, SECOND, TICK, UTC
+from settlebook.plans.migration.replication import KEY_COLUMNS
+from settlebook.plans.migration.transfer import PRIMARY_KEYS
 from tests.building import account, line, payment, version
 
 # The last day of a long month, so that going back six months needs clamping.
@@ -78,7 +80,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All input tables, by name."""
     random = Random(seed)
     payments = _payments(random)
-    return {
+    tables = {
         "payments": payments,
         "payment_versions": _versions(random, payments),
         "payment_files": _files(),
@@ -88,6 +90,33 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "sync_watermarks": _watermarks(payments),
         **_legacy(random),
     }
+    return {
+        **tables,
+        "legacy_changes": _changes(random, tables),
+        "fraud_reports": [
+            {**line(n, random.choice(payments)), "id": n, "verdict": verdict}
+            for n, verdict in enumerate(["confirmed", "confirmed", "dismissed"] * 60)
+        ],
+    }
+
+
+def _changes(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
+    """Writes to few rows, so that each is written often; shuffled, and some delivered twice."""
+    changes = []
+    for position in range(400):
+        name = random.choice(list(KEY_COLUMNS))
+        key = random.choice([None, *(row[PRIMARY_KEYS[name]] for row in tables[name][:25])])
+        changes.append(
+            {
+                **random.choice(tables[name]),
+                KEY_COLUMNS[name]: key,
+                "position": (position - 50) * 10**12,
+                "origin": "old" if position < 300 else "new",
+                "table_name": random.choice([name] * 20 + ["audit"]),
+                "operation": random.choice(["insert", "update", "update", "delete", "truncate"]),
+            }
+        )
+    return random.sample(changes, len(changes)) + random.sample(changes, 40)
 
 
 def _instant(random: Random) -> datetime:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from settlebook.instants import HOUR, MINUTE, TICK
+from settlebook.instants import DAY, HOUR, MINUTE, SECOND, TICK
+from settlebook.plans.monitoring import watchdog
+from settlebook.plans.monitoring.alerts import firing
 from settlebook.plans.monitoring.queries import firing_alerts, lag_alert_episodes
-from tests.building import NOON, payment, records, values, version, write_tables
+from settlebook.sources.warehouse import Warehouse
+from tests.building import NOON, frame, payment, records, values, version, write_tables
 
 
 def run(job: str, started_at: datetime, lag_seconds: float = 0.0, status: str = "ok") -> dict:
@@ -51,8 +54,42 @@ def test_every_rule_fires_just_beyond_its_limit(spark, tmp_path):
         job_runs=[*BACKUPS, *slow, run("backup_legacy", NOON + MINUTE, status="error")],
     )
     assert values(firing_alerts(spark, data_dir)) == [
-        ("backup", "backup_legacy", NOON),
+        ("backup", "backup_legacy", NOON + MINUTE),
         ("failure_rate", "001", NOON),
         ("lag", "fact_sync", NOON),
         ("zero_volume", "fact_sync", NOON),
     ]
+
+
+def test_a_platform_that_has_stopped_fires_by_the_clock(spark):
+    payments = frame(spark, "payments", [payment(1)])
+    versions = frame(spark, "payment_versions", [version(payment(1))])
+    runs = frame(spark, "job_runs", [run("fact_sync", NOON - HOUR, 999), *BACKUPS[:2]])
+    assert values(firing(payments, versions, runs, as_of=NOON + 400 * DAY)) == [
+        ("backup", "backup_analytics", NOON - HOUR),
+        ("backup", "backup_legacy", NOON + DAY),
+        ("backup", "backup_source", NOON + DAY),
+        ("zero_volume", "fact_sync", NOON),
+    ]
+
+
+def test_the_watchdog_logs_the_same_in_one_run_and_in_many(spark):
+    loads = [NOON, NOON + 10 * MINUTE + SECOND, NOON + 30 * MINUTE]
+    versions = frame(spark, "payment_versions", [version(payment(1), load) for load in loads])
+    legacy = [run("backup_legacy", NOON + SECOND, status="error"), run("backup_legacy", NOON + HOUR)]
+    runs = frame(spark, "job_runs", [*BACKUPS[:2], *legacy])
+    monday = NOON + 3 * DAY
+    for stops in ([monday], [NOON + 20 * MINUTE, NOON + HOUR - TICK, NOON, monday]):
+        warehouse = Warehouse.scratch(spark)
+        for until in stops:
+            watchdog.watch(versions, runs, warehouse.reopened(), until)
+        log = warehouse[watchdog.ALERT_LOG].rows()
+        assert values(watchdog.episodes(log).drop("severity")) == [
+            ("backup", "backup_analytics", NOON, None),
+            ("backup", "backup_legacy", NOON + MINUTE, NOON + HOUR),
+            ("backup", "backup_legacy", NOON + DAY + HOUR + MINUTE, None),
+            ("backup", "backup_source", NOON + DAY + MINUTE, None),
+            ("zero_volume", "analytics", NOON + 21 * MINUTE, NOON + 30 * MINUTE),
+            ("zero_volume", "analytics", NOON + 41 * MINUTE, NOON + 6 * HOUR),
+            ("zero_volume", "analytics", monday - 4 * HOUR + 11 * MINUTE, None),
+        ]

@@ -6,9 +6,11 @@ import pytest
 
 from settlebook import cli
 from settlebook.instants import DAY, HOUR, now
-from settlebook.plans.rollups.definitions import DAILY_SETTLEMENT
+from settlebook.plans.privacy.erasure import ERASURE_AUDIT
+from settlebook.plans.reports import served
+from settlebook.plans.rollups.definitions import DAILY_SETTLEMENT, PAYER_SKETCHES
 from settlebook.plans.versions.history import current
-from settlebook.tables import JOB_RUNS, PAYMENT_VERSIONS, PAYMENTS
+from settlebook.tables import ACCOUNTS, JOB_RUNS, PAYMENT_VERSIONS, PAYMENTS
 from tests.building import NOON, account, frame, line, payment, values, write_tables
 
 PENDING = payment("pending", NOON - 2 * DAY, status="pending")
@@ -43,6 +45,8 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
     assert "missing" in run("repair @source @warehouse")
     assert "recovered" in run("replay-dead-letters @warehouse")
     assert current(warehouse[PAYMENT_VERSIONS].rows()).count() == 7
+    assert values(served.status_funnel(warehouse), "status", "tx_count") == [("pending", 1), ("settled", 6)]
+    assert values(served.busiest_pairs(warehouse), "tx_count", "total_amount") == [(7, 70)]
 
     run("load-recent @source @warehouse")
     run("refresh-rollups @warehouse")
@@ -69,7 +73,61 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
     )
     assert "|7|5|" in run("sql @warehouse --statement", statement).replace(" ", "")
     assert "fact_sync" in run("status @warehouse")
-    assert "backup_source" in run("alerts @source @warehouse")
+    assert "|payment_versions|" in run("report partition-sizes @warehouse")
+    assert "|001" not in run("report dead-letters @warehouse")
+    firing = run("alerts @source @warehouse")
+    assert "backup_source" in firing and "zero_volume" in firing
+    tomorrow = (now() + DAY).isoformat()
+    assert "backup_source" in run(f"watch @warehouse --until {tomorrow}")
+    assert "backup_source" not in run(f"watch @warehouse --until {tomorrow}")
+
+
+def test_an_erasure_outlasts_loads_and_restores_and_names_what_is_left(run, warehouse, tmp_path):
+    # The name is made up for the test.
+    holder = account("a1", holder_name="Fulano", erasure_requested_at=NOON)
+    rows = [payment(1, metadata='{"holder_name": "Fulano"}')]
+    write_tables(tmp_path / "source", payments=rows, accounts=[holder])
+    run("build @source @warehouse")
+    snapshot = run("backup @source @backups @warehouse --store-name source")
+    export = run(f"export-day @warehouse --exports {tmp_path}/backups --day {NOON.date()}")
+
+    left = run("erase @warehouse @backups")
+    assert snapshot in left and export in left and f"day={NOON.date()}" in left
+    assert values(warehouse[ERASURE_AUDIT].rows(), "payments_scrubbed", "served_at") == [(1, None)]
+    for command in (
+        "load-recent @source @warehouse",
+        f"restore @warehouse --snapshot {snapshot}",
+        f"restore-day @warehouse --export {export}",
+    ):
+        run(command)
+        assert "Fulano" not in str([values(warehouse[spec].rows()) for spec in (ACCOUNTS, PAYMENTS)])
+
+
+def test_history_outlives_its_raw_days_and_a_restore_is_followed_by_the_sync(run, warehouse, tmp_path):
+    def counted(spec) -> int:
+        return sum(values(warehouse[spec].rows(), "tx_count"))
+
+    run("build @source @warehouse")
+    warehouse[PAYER_SKETCHES.spec].drop()
+    run("retain @warehouse")
+    snapshot = run("backup @source @backups @warehouse --store-name analytics")
+    write_tables(tmp_path / "source", payments=[*PAYMENT_ROWS, payment("new", NOON + HOUR)])
+    run("sync @source @warehouse")
+    warehouse[DAILY_SETTLEMENT.spec].drop()
+
+    run(f"restore @warehouse --snapshot {snapshot}")
+    assert run("sync @source @warehouse") == "1 rows read, 1 written, caught up"
+    assert values(served.busiest_pairs(warehouse), "tx_count") == [5]
+
+    (tmp_path / "folder").mkdir()
+    times = [f"{NOON - days * DAY:%Y-%m-%dT%H:%M:%S}+00" for days in (100, 2)]
+    lines = [f"1.00\tfailed\tpix\t001\t002\ta1\ta2\t{time}\t\\N\n" for time in times]
+    (tmp_path / "folder" / "history.tsv").write_text("".join([*lines, "broken\n"]))
+    assert run("load-files @folder @warehouse") == "2 payments added, 1 lines rejected"
+    assert run("load-files @folder @warehouse") == "0 payments added, 0 lines rejected"
+    run("refresh-range @warehouse --start 2024-01-01 --end 2026-01-01")
+    assert counted(DAILY_SETTLEMENT.spec) == counted(PAYER_SKETCHES.spec) == len(PAYMENT_ROWS) + 2
+    assert values(served.busiest_pairs(warehouse), "tx_count") == [7]
 
 
 def test_old_data_is_compacted_dropped_and_brought_back(run, warehouse):
@@ -78,7 +136,9 @@ def test_old_data_is_compacted_dropped_and_brought_back(run, warehouse):
     export = run(f"export-day @warehouse @exports --day {(NOON - 100 * DAY).date()}")
     assert run("compact @warehouse") == "2 days compacted, 3 months merged"
     assert "true" in run("purge @warehouse @backups --check-only")
-    assert run("purge @warehouse @backups") == "1 days with 1 payments dropped"
+    dropped, *waiting = run("purge @warehouse @backups").splitlines()
+    assert dropped == "1 days with 1 payments dropped" and "wait to be cleared" in waiting[0]
+    assert any(path.endswith(f"day={(NOON - 200 * DAY).date()}") for path in waiting)
     assert "1 partitions of payments expired" in run("retain @warehouse")
     assert f"day={(NOON - 200 * DAY).date()}" in run("unused-folders @warehouse")
     assert warehouse[PAYMENTS].rows().count() == 3
@@ -107,6 +167,13 @@ def test_a_query_writes_its_result_but_never_over_a_folder(spark, run, tmp_path)
     assert values(spark.read.parquet(str(tmp_path / "output"))) == [(12, 5)]
 
 
+def test_a_result_that_is_cut_short_says_how_to_get_the_rest(run, tmp_path, monkeypatch):
+    command = f"query volume-by-weekday --data-dir {tmp_path}/source"
+    assert "--output" not in run(command)
+    monkeypatch.setattr(cli, "ROWS_SHOWN", 2)
+    assert "--output" in run(command)
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run):
     run("report monthly-volume @warehouse", status=1)
 

@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.instants import DAY, HOUR, MINUTE
-from settlebook.plans.fraud.anomalies import learn_habits, score_payments
+from settlebook.plans.fraud.queries import anomaly_review_yield, payment_anomaly_scores
 from settlebook.plans.monitoring import risk
 from settlebook.plans.monitoring.forecast import forecast_hours
 from settlebook.plans.monitoring.queries import failure_risk_model
 from settlebook.plans.reconciliation.events import draw_sample
 from settlebook.plans.rollups import definitions, readers
+from settlebook.plans.rollups import queries as rollups
 from settlebook.sources.inputs import read_table
-from tests.building import NOON, account, columns, frame, payment, records, values
+from tests.building import NOON, account, columns, frame, payment, records, values, write_tables
 from tests.comparing import connect
 
 GROUP_SIZES = (1, 2, 20, 150, 3_000, 200_000)
@@ -157,7 +158,7 @@ def test_failures_count_against_the_risk_of_their_mix(spark):
     assert found == [("risky", 0), ("safe", pytest.approx((2 - 0.4) / 0.6))]
 
 
-def test_planted_anomalies_outscore_an_accounts_usual_payments(spark):
+def test_planted_anomalies_go_to_review_and_usual_payments_do_not(spark, tmp_path):
     random = Random(0)
 
     def usual(key: str, days_ago: int, **changes) -> dict:
@@ -165,23 +166,65 @@ def test_planted_anomalies_outscore_an_accounts_usual_payments(spark):
         habits = {"created_at": created_at, "amount": f"{random.lognormvariate(4, 0.3):.2f}"}
         return payment(key, **{**habits, **changes})
 
-    history = frame(spark, "payments", [usual(f"old {n}", 1 + n) for n in range(300)])
     planted = {
-        "amount_surprise": {"amount": "9000.00"},
-        "hour_surprise": {"created_at": NOON - 9 * HOUR},
-        "payee_surprise": {"destination_account_id": "stranger"},
-        "status_surprise": {"source_account_id": "closed"},
+        "amount large": {"amount": "9000.00"},
+        "amount tiny": {"amount": "0.05"},
+        "amount negative": {"amount": "-55.00"},
+        "hour": {"created_at": NOON - 9 * HOUR},
+        "payee": {"destination_account_id": "stranger"},
+        "status": {"source_account_id": "closed"},
     }
     recent = [usual(key, 0, **{"amount": "55.00", **changes}) for key, changes in planted.items()]
-    recent += [usual(f"new {n}", 0) for n in range(40)]
-    accounts = frame(spark, "accounts", [account("a1"), account("closed", status="closed")])
-    habits = learn_habits(history)
-    scores = records(score_payments(frame(spark, "payments", recent), habits, accounts))
-    ordinary = sorted(row["score"] for row in scores if row["id"] not in planted)
-    assert len(scores) == len(recent)
-    for row in scores:
-        if row["id"] in planted:
-            assert max(planted, key=row.get) == row["id"]
-            assert row["score"] > ordinary[-2]
-    for_review = {row["id"] for row in scores if row["needs_review"]}
-    assert for_review == {"amount_surprise", "hour_surprise"}
+    recent += [usual(f"new {n}", 0) for n in range(40)] + [usual("no payer", 0, source_account_id=None)]
+    tables = write_tables(
+        tmp_path,
+        payments=[usual(f"old {n}", 8 + n) for n in range(300)] + recent,
+        accounts=[account("a1"), account("closed", status="closed")],
+    )
+    scores = records(payment_anomaly_scores(spark, tables))
+    assert sorted(row["id"] for row in scores) == sorted(row["id"] for row in recent)
+    reasons = {row["id"]: row["reason"] for row in scores if row["needs_review"]}
+    assert reasons == {key: key.split()[0] for key in planted}
+
+
+def test_high_scores_find_confirmed_fraud_far_better_than_chance(spark, data_root):
+    yields = {row.from_score: row for row in anomaly_review_yield(spark, f"{data_root}/sf0.1").collect()}
+    assert yields[0].recall == 1
+    assert yields[5].lift > 3 and yields[5].recall > 0.2
+
+
+CURRENT_ROWS = """(FROM payment_versions QUALIFY
+    row_number() OVER (PARTITION BY id, created_at ORDER BY version DESC, loaded_at DESC) = 1)"""
+MONTH = "CAST(date_trunc('month', created_at) AS DATE)"
+AMOUNTS = f"source_institution, type, list(amount::DOUBLE) FROM {CURRENT_ROWS}"
+LATENCIES = f"""{MONTH}, source_institution, list((epoch_us(settled_at) - epoch_us(created_at)) / 1e6)
+    FROM payments WHERE status = 'settled' AND settled_at IS NOT NULL"""
+
+
+@pytest.mark.parametrize(
+    "query, groups, fractions, error",
+    [
+        (rollups.rollup_daily_summary, f"created_at::DATE, {AMOUNTS}", {"p95_amount": 0.95}, 0.02),
+        (rollups.summary_top_institution_types, AMOUNTS, {"p95_amount": 0.95}, 0.02),
+        (rollups.latency_sketch_rollup, LATENCIES, {"p95_latency_s": 0.95, "p99_latency_s": 0.99}, 0.01),
+    ],
+    ids=["daily", "busiest", "latency"],
+)
+def test_a_query_keeps_its_rank_error_in_every_group(spark, data_root, query, groups, fractions, error):
+    data_dir = f"{data_root}/sf0.1"
+    exact = connect(data_dir).sql(f"SELECT {groups} GROUP BY ALL").fetchall()
+    ranked, width = {row[:-1]: sorted(row[-1]) for row in exact}, len(exact[0]) - 1
+    for row in query(spark, data_dir).collect():
+        group = ranked[row[:width]]
+        for name, fraction in fractions.items():
+            low = max(1, math.floor((fraction - error) * len(group)))
+            high = min(len(group), math.ceil((fraction + error) * len(group)))
+            assert group[low - 1] - 1e-6 <= float(row[name]) <= group[high - 1] + 1e-6
+
+
+def test_the_payers_of_every_month_are_within_five_percent(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    counted = f"SELECT {MONTH}, source_institution, count(DISTINCT source_account_id) FROM payments"
+    exact = {row[:2]: row[2] for row in connect(data_dir).sql(f"{counted} GROUP BY ALL").fetchall()}
+    for row in rollups.active_payers_estimate(spark, data_dir).collect():
+        assert row.payers == pytest.approx(exact[row[:2]], rel=0.05, abs=2)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from settlebook.errors import VerificationError
 from settlebook.plans.migration import replication, transfer
-from settlebook.sources.feeds import Feed
 from settlebook.sources.inputs import read_tables
-from tests.building import values
+from settlebook.sources.warehouse import Warehouse
+from tests.building import frame, values
 
 
 @pytest.fixture
@@ -31,27 +31,35 @@ def test_the_new_store_is_ready_only_while_it_equals_the_source(warehouse, sourc
     assert (verdict.ready, verdict.differing_rows) == (False, 2 * users.count())
 
 
-def test_cut_over_waits_for_zero_lag_and_takes_changes_in_any_order(warehouse, backups, sources):
-    limits = sources["account_limits"]
-    states = [
-        {**sources, "account_limits": rows}
-        for rows in (
-            limits.where(F.col("account_id") % 2 == 0),
-            limits.withColumn("daily_limit", F.col("per_tx_limit")),
-            limits.where(F.col("account_id") % 3 > 0),
-        )
-    ]
-    first, second = (replication.capture_changes(*states[n : n + 2], n + 1) for n in range(2))
-    log, feed = first.unionByName(second).cache(), Feed(backups, replication.CHANGE)
-    transfer.copy_tables(states[0], warehouse)
-
-    feed.deliver(log.where(F.col("change_no") == 2))
-    replication.FOLLOW_CHANGES.drain(warehouse, feed.stream())
-    with pytest.raises(VerificationError, match="not yet received"):
-        replication.cut_over(warehouse, states[2], log)
-
-    feed.deliver(log)
-    replication.FOLLOW_CHANGES.drain(warehouse, feed.stream())
-    assert replication.cut_over(warehouse, states[2], log).ready
-    moved = transfer.stored_tables(warehouse)["account_limits"]
-    assert values(moved) == values(states[2]["account_limits"])
+def user_changes(spark, *entries: tuple):
+    """From (position, operation, user_id, full_name). The names are made up."""
+    names = ("position", "operation", "user_id", "full_name")
+    rows = [{"table_name": "legacy_users", **dict(zip(names, entry))} for entry in entries]
+    return frame(spark, "legacy_changes", rows)
+
+
+def users(store: Warehouse) -> dict[int, str]:
+    return dict(values(transfer.stored_tables(store)["legacy_users"], "id", "full_name"))
+
+
+def test_changes_apply_batch_by_batch_and_later_writes_survive_a_rollback(spark, warehouse):
+    old, new = Warehouse.scratch(spark), warehouse
+    first = [(30, "update", 1, "Third"), (40, "delete", 2, None), (50, "insert", None, "No key")]
+    replication.take_writes(old, user_changes(spark, *first))
+    replication.follow(new, old)
+    assert users(new) == {1: "Third"}
+
+    late = [(10, "insert", 1, "First"), (20, "insert", 2, "Deleted"), (60, "insert", 3, "Added")]
+    replication.take_writes(old, user_changes(spark, *late, late[-1]))
+    assert replication.lag(new, old) == 1
+    with pytest.raises(VerificationError, match="not yet applied"):
+        replication.switch_over(new, frozen=old)
+    replication.follow(new.reopened(), old)
+    assert replication.switch_over(new, frozen=old).ready
+    assert users(new) == {1: "Third", 3: "Added"}
+    assert values(new[replication.UNUSABLE_CHANGES].rows(), "position") == [50]
+
+    replication.take_writes(new, user_changes(spark, (70, "insert", 2, "Back"), (80, "delete", 3, None)))
+    replication.follow(old, new)
+    assert replication.switch_over(old, frozen=new).ready
+    assert users(old) == {1: "Third", 2: "Back"}

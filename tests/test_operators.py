@@ -11,13 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.instants import HOUR, MINUTE, SECOND, TICK
+from settlebook.operators import ranges
 from settlebook.operators.combine import side_by_side
 from settlebook.operators.compare import count_differing, fingerprint
 from settlebook.operators.gapfill import gapfill
 from settlebook.operators.graph import connected_components, earliest_arrivals
 from settlebook.operators.neighbours import close_pairs, with_previous
 from settlebook.operators.percentiles import exact_percentiles
-from settlebook.operators.ranges import time_slices, trailing
+from settlebook.operators.ranges import (
+    arrival_slices,
+    in_spans,
+    newest,
+    spans_of,
+    time_slices,
+    trailing,
+)
 from settlebook.operators.skew import SALT, HotKeys, salted_join
 from tests.building import NOON, columns, values
 
@@ -42,6 +50,43 @@ def test_a_hot_key_is_cut_into_even_slices(spark):
     assert not HotKeys.of(rows, ["id"], rows_per_task=10_000)
 
 
+def test_any_number_of_hot_keys_is_split(spark):
+    rows = spark.range(1_500 * 100).withColumn("key", F.col("id") % 1_500)
+    hot = HotKeys.of(rows, ["key"], rows_per_task=20)
+    salts = hot.scatter(rows, ["key"], by=["id"]).groupBy("key").agg(F.count_distinct(SALT).alias("n"))
+    assert salts.where("n > 4").count() == 1_500
+    other = spark.range(2_000).toDF("key")
+    assert salted_join(rows, other, ["key"], spread_by=["id"], hot=hot).count() == rows.count()
+
+
+@pytest.fixture
+def files(spark, tmp_path):
+    """Ninety rows in three files, of which the middle one has the newest."""
+    minutes = F.when(F.col("id") == 40, 1_000).otherwise(F.col("id") * 7)
+    at = F.timestamp_seconds(int(NOON.timestamp()) + 60 * minutes)
+    spark.range(90, numPartitions=3).withColumn("at", at).write.parquet(str(tmp_path / "files"))
+    return spark.read.parquet(str(tmp_path / "files"))
+
+
+def test_a_bound_from_the_last_file_never_changes_the_newest(files, monkeypatch):
+    monkeypatch.setattr(ranges, "PLAIN_SCAN_BYTES", 0)
+    assert values(ranges._last_file(files), "id") == list(range(60, 90))
+    assert newest(files, "at") == newest(files.distinct(), "at") == NOON + 1_000 * MINUTE
+    assert newest(files.where("id < 3"), "at") == NOON + 14 * MINUTE
+
+
+def test_spans_keep_their_rows_and_skip_the_gaps(files, monkeypatch):
+    spans = spans_of(files.where("id IN (3, 4, 20, 70)"), "at")
+    assert values(in_spans(files, spans, "at"), "id") == [n for n in range(3, 71) if n != 40]
+    monkeypatch.setattr(ranges, "BYTES_PER_SPAN", 1)
+    assert values(in_spans(files, spans, "at"), "id") == [3, 4, 20, 70]
+
+
+def test_rows_arrive_in_the_order_of_their_files(files):
+    parts = [values(part, "id") for part in arrival_slices(files, 2)]
+    assert parts == [list(range(45)), list(range(45, 90))]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed_rows, how):
     rows = table(spark, "key at id", skewed_rows)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
+import pytest
 
 from settlebook.instants import DAY
-from settlebook.plans.privacy.erasure import ERASURE_AUDIT, MASK, serve_requests
+from settlebook.plans.privacy import erasure
+from settlebook.plans.privacy.erasure import ERASURE_AUDIT, serve_requests
+from settlebook.plans.privacy.register import MASK
 from settlebook.tables import ACCOUNTS, PAYMENTS
 from tests.building import NOON, account, data_files, frame, payment, values
 
@@ -28,7 +32,8 @@ def test_erasure_leaves_no_trace_on_storage_and_a_rerun_changes_no_data(spark, w
     payments = warehouse[PAYMENTS].replace(frame(spark, "payments", rows))
     clean_day = data_files(payments, NOON.date() - DAY)
 
-    audit = serve_requests(warehouse)
+    assert serve_requests(warehouse).isEmpty()
+    audit = warehouse[ERASURE_AUDIT].rows().dropna(subset="served_at")
     assert values(audit, "account_id", "payments_seen", "payments_scrubbed") == [("a1", 3, 2)]
     assert values(accounts.rows(), "id", "holder_name") == [("a1", MASK), ("a2", "Holder a2")]
     assert dict(values(payments.rows(), "id", "metadata")) == {
@@ -44,4 +49,16 @@ def test_erasure_leaves_no_trace_on_storage_and_a_rerun_changes_no_data(spark, w
     files, masked = data_files(payments), values(accounts.rows())
     serve_requests(warehouse)
     assert (data_files(payments), values(accounts.rows())) == (files, masked)
-    assert values(warehouse[ERASURE_AUDIT].rows(), "payments_scrubbed") == [0, 2]
+    assert values(warehouse[ERASURE_AUDIT].rows(), "payments_scrubbed") == [2]
+
+
+def test_the_audit_keeps_its_counts_over_a_stop_after_the_scrub(spark, warehouse, monkeypatch):
+    warehouse[ACCOUNTS].replace(frame(spark, "accounts", [account("a1", erasure_requested_at=NOON)]))
+    warehouse[PAYMENTS].replace(frame(spark, "payments", [payment(1, metadata=PERSONAL)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(erasure, "remnants", Mock(side_effect=InterruptedError))
+        serve_requests(warehouse)
+    audit = warehouse[ERASURE_AUDIT]
+    assert values(audit.rows(), "payments_scrubbed", "scrubbed_at") == [(1, None)]
+    serve_requests(warehouse.reopened())
+    assert values(audit.rows().dropna(subset="scrubbed_at"), "payments_scrubbed") == [1]

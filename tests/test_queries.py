@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from settlebook.catalog import all_queries, sql_of
 from tests.building import write_tables
@@ -43,6 +45,7 @@ UNSTATED = {
     "scrub_payment_metadata": {
         "metadata": "CASE WHEN changed THEN NOT json_exists(metadata, 'cpf') ELSE true END"
     },
+    "stream_closed_hours": {"late_count": "late_count BETWEEN 0 AND if(closed, tx_count, 0)"},
     "summary_top_institution_types": {"p95_amount": "p95_amount IS NOT NULL"},
     "sync_dead_letters": {"payload": "(payload ->> 'id') = id", "failed_at": "failed_at <= now()"},
 }
@@ -63,17 +66,33 @@ def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dirs):
-    """The result and plan of every selected case. Small jobs mostly wait, so they run in a pool."""
+    """The result and plans of every selected case. Small jobs mostly wait, so they run in a pool.
+
+    On the sample tables, the plans include those of all that a query stores on its way.
+    """
+    plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
+    write_parquet = DataFrameWriter.parquet
+
+    def plan_of(rows: DataFrame) -> str:
+        return rows._jdf.queryExecution().sparkPlan().toString()
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        if plans.get() is not None:
+            plans.get().append(plan_of(writer._df))
+        write_parquet(writer, *arguments, **options)
 
     def run(tables: str, name: str):
+        plans.set([] if tables == "sample" else None)
         result = QUERIES[name](spark, data_dirs[tables])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), "".join([*(plans.get() or []), plan_of(result)])
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        pool = ThreadPoolExecutor(6)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -92,6 +111,7 @@ def test_query_gives_the_stated_result(outcomes, data_dirs, tables, name):
 
 def test_the_queries_without_sql_are_those_with_tests_of_their_own():
     assert {name for name, query in QUERIES.items() if not sql_of(query)} == {
+        "anomaly_review_yield",
         "failure_risk_model",
         "firing_alerts",
         "payment_anomaly_scores",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from settlebook.errors import ConcurrentWriteError
 from settlebook.instants import DAY, HOUR, MINUTE
 from settlebook.model import SCHEMAS
-from settlebook.session import together
+from settlebook.session import for_each, together, using
 from settlebook.sources import warehouse as warehouse_module
 from settlebook.sources.folders import (
     CHECKPOINT_SETTING,
@@ -25,7 +25,7 @@ from settlebook.sources.folders import (
     short_lived_scratch,
 )
 from settlebook.sources.inputs import read_table, read_text_lines
-from settlebook.sources.warehouse import Warehouse, Write, commit
+from settlebook.sources.warehouse import SINGLE_WRITER_SETTING, Extent, Warehouse, Write, commit
 from settlebook.tables import PAYMENTS
 from tests.building import NOON, columns, data_files, frame, payment, values
 
@@ -101,6 +101,35 @@ def test_only_the_run_that_wrote_a_folder_removes_it(spark, warehouse, table):
     assert values(table.rows(), "id") == ["early", "late"]
 
 
+def test_concurrent_writers_lose_no_acknowledged_commit(spark, warehouse):
+    def write(writer: int) -> None:
+        table = warehouse.reopened()[PAYMENTS]
+        for number in range(24):
+            table.publish(Extent(table, [f"write={writer}-{number}/day={TODAY}"]))
+
+    for_each(spark, write, range(4))
+    assert len(set(warehouse[PAYMENTS].extent().folders)) == 96
+
+
+def test_a_store_that_cannot_keep_writers_apart_needs_a_promise(spark, table, monkeypatch):
+    monkeypatch.setattr(Folder, "has_exclusive_create", lambda folder: False)
+    with pytest.raises(ConcurrentWriteError, match=SINGLE_WRITER_SETTING):
+        table.drop()
+    with using(spark, {SINGLE_WRITER_SETTING: "true"}):
+        table.drop()
+
+
+def test_the_newest_instant_is_noted_and_follows_drops(spark, table, monkeypatch):
+    far = NOON.replace(year=2099)
+    table.append(frame(spark, "payments", [payment("ahead", far)]))
+    with monkeypatch.context() as patch:
+        patch.delattr(warehouse_module, "newest")
+        assert (table.newest(), table.newest(until=far - DAY)) == (far, NOON + HOUR)
+    assert table.newest(until=NOON + MINUTE) == NOON
+    table.drop([TODAY, far.date()])
+    assert table.newest() == NOON - DAY
+
+
 def test_a_long_run_keeps_few_folder_lists(table, monkeypatch):
     monkeypatch.setattr(warehouse_module, "LISTS_KEPT", 2)
     for _ in range(5):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -14,6 +13,8 @@ from settlebook.catalog import sql_of
 from settlebook.errors import VerificationError
 from settlebook.instants import DAY, HOUR, SECOND
 from settlebook.model import SCHEMAS
+from settlebook.plans.sync.summaries import keep_summaries
+from settlebook.sources import gathering
 from settlebook.sources.feeds import Feed
 from settlebook.sources.folders import scratch_folder
 from settlebook.sources.inputs import read_table
@@ -22,13 +23,15 @@ from settlebook.streaming import queries, versions, windows
 from settlebook.streaming.service import MicroBatch, StreamJob
 from settlebook.streaming.sync import CONTINUOUS_SYNC
 from settlebook.tables import JOB_RUNS, PAYMENT_VERSIONS
-from tests.building import NOON, data_files, frame, payment, values, version, write_tables
+from tests.building import NOON, frame, payment, values, version, write_tables
 from tests.comparing import assert_same_table, connect
 from tests.odd_tables import odd_tables
+from tests.test_summaries import assert_summaries_are_exact
 
 LOSSLESS = [
     queries.sync_continuous,
     queries.stream_hourly_volume,
+    queries.stream_closed_hours,
     queries.stream_funnel_states,
     queries.stream_pix_success,
     queries.stream_drop_redeliveries,
@@ -36,6 +39,11 @@ LOSSLESS = [
     queries.stream_near_duplicates,
     queries.stream_intraday_reconciliation,
 ]
+# The columns that do depend on the order of arrival.
+ORDER_BOUND = {
+    queries.stream_drop_redeliveries: ["amount", "loaded_at"],
+    queries.stream_closed_hours: ["late_count"],
+}
 
 
 class StoppingBatch(MicroBatch):
@@ -81,7 +89,7 @@ def rough_results(spark, odd_dir):
 @pytest.mark.parametrize("query", LOSSLESS)
 def test_arrival_order_and_restarts_do_not_change_the_result(rough_results, odd_dir, query):
     stated = connect(odd_dir).sql(sql_of(query)).to_arrow_table()
-    free = ["amount", "loaded_at"] if query is queries.stream_drop_redeliveries else []
+    free = ORDER_BOUND.get(query, [])
     assert_same_table(rough_results[query].result().toArrow(), stated.drop_columns(free), free)
 
 
@@ -115,23 +123,43 @@ def test_lost_progress_is_reported_and_not_taken_for_a_repeat(spark, warehouse):
         MicroBatch("job", 0, rows, warehouse).commit(write)
 
 
-def test_an_upsert_leaves_other_days_alone(warehouse):
-    table = warehouse[versions.CURRENT_PAYMENTS]
-    deliver(versions.UPSERT_CURRENT, warehouse, [version(payment("old", NOON - DAY))])
-    files = data_files(table)
-    deliver(versions.UPSERT_CURRENT, warehouse, [version(payment("new"))])
-    assert data_files(table, NOON.date() - DAY) == files
+def test_a_backlog_shows_as_lag_and_every_batch_feeds_the_summaries(spark, warehouse, tmp_path):
+    keep_summaries(warehouse)
+    feed = Feed(warehouse.folder / "landing zone", SCHEMAS["payments"])
+    for rows in ([payment(1, status="pending")], [payment(1), payment(2, NOON + HOUR)]):
+        feed.deliver(frame(spark, "payments", rows).coalesce(1))
+    CONTINUOUS_SYNC.drain(warehouse, feed.stream(batch_bytes=1))
+    assert values(warehouse[JOB_RUNS].rows(), "rows_read", "lag_seconds") == [(1, 3_600), (2, 0)]
+    assert_summaries_are_exact(warehouse)
 
 
-def test_an_hour_takes_late_payments_until_it_closes(warehouse):
+def test_many_small_batches_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(gathering, "FAN_IN", 3)
+    table = warehouse[versions.PAYMENT_CHANGES]
+    for number in range(10):
+        rows = frame(spark, "payment_versions", [version(payment(number))])
+        MicroBatch("job", number, rows, warehouse).commit(Write(table, rows))
+        assert len(table.extent().folders) <= 4
+    assert (table.rows().count(), len(table.extent().folders)) == (10, 2)
+
+
+def test_an_hour_takes_late_payments_until_it_closes_and_keeps_the_later_ones(warehouse):
+    far = NOON.replace(year=2099)
     deliver(
         windows.PUBLISH_CLOSED_HOURS,
         warehouse,
-        [payment("on time"), payment("next day", NOON + DAY)],
+        [payment("on time"), payment("next day", NOON + DAY), payment("impossible", far)],
         [payment("late"), payment("closing", NOON + 3 * DAY + HOUR)],
         [payment("too late")],
     )
     assert values(warehouse[windows.CLOSED_HOURS].rows(), "bucket", "tx_count") == [(NOON, 2)]
+    assert values(warehouse[windows.LATE_PAYMENTS].rows(), "id") == ["too late"]
+    assert values(windows.all_hours(warehouse), "bucket", "closed", "tx_count", "late_count") == [
+        (NOON, True, 3, 1),
+        (NOON + DAY, False, 1, 0),
+        (NOON + 3 * DAY + HOUR, False, 1, 0),
+        (far, False, 1, 0),
+    ]
 
 
 def test_a_job_with_state_goes_on_after_repeating_a_published_batch(warehouse):
@@ -142,14 +170,9 @@ def test_a_job_with_state_goes_on_after_repeating_a_published_batch(warehouse):
     assert values(warehouse[windows.CLOSED_HOURS].rows(), "bucket", "tx_count") == [(NOON, 2)]
 
 
-def test_repeats_within_the_horizon_are_dropped(warehouse):
-    job = StreamJob(
-        "first_deliveries",
-        ("payment_versions",),
-        lambda batch: batch.commit(Write(warehouse[PAYMENT_VERSIONS], batch.rows)),
-        lambda stream: windows.first_deliveries(stream, DAY),
-    )
-    again = [version(payment(1), NOON + HOUR), version(payment(1), NOON + HOUR, status="reversed")]
-    deliver(job, warehouse, [version(payment(1))] * 2, again)
-    statuses = Counter(values(warehouse[PAYMENT_VERSIONS].rows(), "status"))
-    assert statuses == {"settled": 1, "reversed": 1}
+def test_keyed_state_outlives_a_repeated_batch_and_any_delay(warehouse):
+    job, later = versions.DROP_REDELIVERIES, NOON + 400 * DAY
+    with pytest.raises(StreamingQueryException, match="made to stop"):
+        deliver(stopping(job), warehouse, [version(payment(1))] * 2)
+    deliver(job, warehouse, [version(payment(1), later), version(payment(1), later, status="reversed")])
+    assert values(warehouse[versions.PAYMENT_CHANGES].rows(), "status") == ["reversed", "settled"]

@@ -8,7 +8,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from settlebook.instants import DAY, HOUR, SECOND, TICK
+from settlebook.errors import VerificationError
+from settlebook.instants import DAY, HOUR, SECOND, TICK, now
 from settlebook.model import PAYMENT_CORE
 from settlebook.plans.sync import drain
 from settlebook.plans.sync.dead_letters import (
@@ -16,7 +17,7 @@ from settlebook.plans.sync.dead_letters import (
     replay_dead_letters,
     to_dead_letters,
 )
-from settlebook.plans.sync.drain import has_converged, sync_once
+from settlebook.plans.sync.drain import catch_up, has_converged, sync_once
 from settlebook.plans.sync.institutions import INSTITUTION_LOOKUP, refresh_institutions
 from settlebook.plans.sync.repair import repair_recent
 from settlebook.plans.sync.watermarks import INSERT, MUTATE, latest_marks
@@ -58,6 +59,29 @@ def test_runs_pick_up_new_payments_and_settlements_and_then_idle(spark, warehous
     assert first_files < data_files(warehouse[PAYMENT_VERSIONS])
 
 
+def test_payments_dated_ahead_are_copied_once_and_hide_nothing(spark, warehouse):
+    far = NOON.replace(year=2099)
+    ahead = [payment("ahead", far), payment("bad", far, 0), payment("settles ahead", settled_at=far)]
+    first = [*ahead, payment("first", status="pending")]
+    catch_up(frame(spark, "payments", first), warehouse, now())
+    second = [*ahead, payment("first"), payment("next", NOON + HOUR)]
+    catch_up(frame(spark, "payments", second), warehouse, now())
+    assert statuses(warehouse) == dict.fromkeys(["ahead", "settles ahead", "first", "next"], "settled")
+    assert warehouse[PAYMENT_VERSIONS].rows().count() == 5
+    assert values(warehouse[DEAD_LETTERS].rows(), "id") == ["bad"]
+
+
+def test_a_target_behind_its_marks_is_a_failure_until_they_are_rewound(spark, warehouse):
+    source = frame(spark, "payments", [payment(1), payment(2, NOON + 9 * DAY)])
+    sync_once(source, warehouse)
+    warehouse[PAYMENT_VERSIONS].drop(warehouse[PAYMENT_VERSIONS].partitions()[-1:])
+    with pytest.raises(VerificationError, match="still behind"):
+        catch_up(source, warehouse)
+    drain.rewind_marks(warehouse, now())
+    catch_up(source, warehouse)
+    assert statuses(warehouse) == {"1": "settled", "2": "settled"}
+
+
 def test_the_first_settlement_ever_is_not_missed(spark, warehouse):
     sync_once(frame(spark, "payments", [payment(1, status="pending")]), warehouse)
     sync_once(frame(spark, "payments", [payment(1)]), warehouse)
@@ -125,11 +149,11 @@ def test_a_repair_wins_over_a_greater_version_and_a_future_load_time(spark, ware
         version(undone, NOON.replace(year=2200), status="settled", settled_at=NOON + HOUR),
         version(payment("only here")),
     ]
-    target = warehouse[PAYMENT_VERSIONS].replace(frame(spark, "payment_versions", stored))
-    repairs = repair_recent(source, target, DAY)
+    warehouse[PAYMENT_VERSIONS].replace(frame(spark, "payment_versions", stored))
+    repairs = repair_recent(source, warehouse, DAY)
     assert values(repairs, "id", "reason") == [("late", "missing"), ("undone", "stale")]
     assert statuses(warehouse) == {"late": "settled", "only here": "settled", "undone": "failed"}
-    assert repair_recent(source, target, DAY).isEmpty()
+    assert repair_recent(source, warehouse, DAY).isEmpty()
 
 
 def test_the_institution_list_is_replaced_whole_or_not_at_all(spark, warehouse):
