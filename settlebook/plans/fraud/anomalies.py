@@ -1,20 +1,22 @@
 """Scoring payments by how far they depart from their account's habits.
 
-A score is a sum of surprises, each the negative logarithm of a likelihood ratio: for the amount,
-the time of day, the payee and the account's status. An account with little history leans on the
-habits of all accounts, and a payment without a payer is judged by those alone.
+A score is a sum of surprises, each the negative logarithm of a likelihood ratio: for the amount
+given its type, the time of day, the payee and the account's status. An account with little history
+leans on the habits of all accounts, and a payment without a payer is judged by those alone.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.functions.text import folded
 from settlebook.functions.times import utc_hour
-from settlebook.model import PAYMENT_KEY
+from settlebook.model import PAYMENT_KEY, PAYMENT_TYPES
 from settlebook.operators.skew import salted_join
 from settlebook.sources.folders import materialize
 
@@ -26,10 +28,8 @@ PRIOR_PAYMENTS = 5
 MIN_VARIANCE = 0.01
 # Payments a hundred times less likely than the account's usual ones go to review.
 REVIEW_SCORE = math.log(100)
-# Neither should a blocked or closed account pay at all, nor an amount be zero or less.
-IMPOSSIBLE = REVIEW_SCORE
-# A payment whose payer is missing or unknown counts as this surprising.
-UNKNOWN_PAYER = math.log(5)
+# A payment from an account that is not known to be active counts as this surprising.
+INACTIVE_SURPRISE = math.log(2)
 # Scores from here on are measured together.
 TOP_BAND = 20
 
@@ -38,22 +38,40 @@ SUMS = ["payments", "sum_log", "sum_log_squared", *PARTS]
 
 @dataclass(frozen=True)
 class Habits:
-    """What was learned: sums per account, the payees of each, and mean values over all payments."""
+    """What was learned: sums per account, the payees of each, and mean values over all payments.
+
+    Amounts are measured from `levels`, the mean logarithm of each type's amounts. A transfer is
+    commonly ten times a pix, and that alone is no surprise.
+    """
 
     accounts: DataFrame
     payees: DataFrame
     usual: dict[str, float]
+    levels: dict[str, float]
+    variance_within_accounts: float
 
     def expected(self, name: str) -> Column:
         """The account's mean of a sum, drawn toward the mean over all payments."""
         own, payments = (F.coalesce(column, F.lit(0)) for column in (name, "payments"))
         return (own + PRIOR_PAYMENTS * self.usual[name]) / (payments + PRIOR_PAYMENTS)
 
+    def amount_variance(self) -> Column:
+        """How far the account's next amount may stray: its own scatter, and the doubt in its mean.
+
+        A variance is harder to tell from few payments than a mean, so the prior weighs double.
+        """
+        scatter, payments = (F.coalesce(column, F.lit(0)) for column in ("scatter", "payments"))
+        common, prior = self.variance_within_accounts, 2 * PRIOR_PAYMENTS
+        own = (scatter + prior * common) / (F.greatest(payments - 1, F.lit(0)) + prior)
+        return own + common / (payments + PRIOR_PAYMENTS)
+
 
 def learn_habits(history: DataFrame) -> Habits:
-    """Learn from past payments in one scan."""
+    """Learn from past payments."""
+    by_type = history.groupBy(_kind()).agg(F.coalesce(F.avg(F.log("amount")), F.lit(0.0)))
+    levels = dict(by_type.collect())
     routes = (
-        _features(history)
+        _features(history, levels)
         .dropna(subset=["account_id", "log_amount"])
         .groupBy("account_id", "payee")
         .agg(
@@ -65,20 +83,25 @@ def learn_habits(history: DataFrame) -> Habits:
     )
     routes = materialize(routes, "habits")
     sums = [F.sum(name).alias(name) for name in SUMS]
-    totals = routes.agg(*sums).fillna(0).first()
+    accounts = routes.groupBy("account_id").agg(*sums, F.count("payee").alias("payees"))
+    scatter = F.col("sum_log_squared") - F.col("sum_log") ** 2 / F.col("payments")
+    accounts = accounts.withColumn("scatter", scatter)
+    variance = F.try_divide(F.sum("scatter"), F.sum(F.col("payments") - 1)).alias("variance")
+    totals = accounts.agg(*sums, variance).fillna(0).first()
     usual = {name: totals[name] / max(totals.payments, 1) for name in SUMS}
     usual.update({name: (totals[name] + 1) / (totals.payments + len(PARTS)) for name in PARTS})
-    return Habits(
-        routes.groupBy("account_id").agg(*sums, F.count("payee").alias("payees")),
-        routes.select("account_id", "payee", F.lit(True).alias("known_payee")),
-        usual,
-    )
+    payees = routes.select("account_id", "payee", F.lit(True).alias("known_payee"))
+    return Habits(accounts, payees, usual, levels, max(totals.variance, MIN_VARIANCE))
 
 
 def score_payments(payments: DataFrame, habits: Habits, accounts: DataFrame) -> DataFrame:
-    """Score every payment. `reason` names the largest surprise of those that need review."""
+    """Score every payment, and give the `reason` for those that need review.
+
+    A high score sends a payment to review for its largest surprise. A blocked or closed payer and
+    an amount of zero or less do so whatever the score.
+    """
     statuses = accounts.select("id", "status").toDF("account_id", "account_status")
-    features = scored = _features(payments)
+    features = scored = _features(payments, habits.levels)
     for other, key in (
         (habits.payees, ["account_id", "payee"]),
         (habits.accounts.join(statuses, "account_id", "full"), ["account_id"]),
@@ -86,30 +109,30 @@ def score_payments(payments: DataFrame, habits: Habits, accounts: DataFrame) ->
         scored = salted_join(scored, other, key, "left", spread_by=PAYMENT_KEY, keys_from=features)
 
     history = F.coalesce("payments", F.lit(0))
-    mean = habits.expected("sum_log")
-    variance = F.greatest(habits.expected("sum_log_squared") - mean**2, F.lit(MIN_VARIANCE))
-    amount_z = (F.col("log_amount") - mean) / F.sqrt(variance)
+    amount_z = (F.col("log_amount") - habits.expected("sum_log")) / F.sqrt(habits.amount_variance())
     shares = F.array(*map(habits.expected, PARTS))
     new_payee = F.isnotnull("payee") & F.isnull("known_payee")
     chance_of_new_payee = (F.coalesce("payees", F.lit(0)) + 1) / (history + 1)
     surprises = {
-        "amount_surprise": F.coalesce(amount_z**2 / 2, F.lit(IMPOSSIBLE)),
+        "amount_surprise": F.coalesce(amount_z**2 / 2, F.lit(0.0)),
         "hour_surprise": F.log(F.array_max(shares) / F.get(shares, "part")),
         "payee_surprise": F.when(new_payee, -F.log(chance_of_new_payee)).otherwise(0.0),
-        "status_surprise": F.when(F.col("account_status") == "active", 0.0)
-        .when(F.isnull("account_status"), UNKNOWN_PAYER)
-        .otherwise(IMPOSSIBLE),
+        "status_surprise": F.when(F.col("account_status") == "active", 0.0).otherwise(
+            INACTIVE_SURPRISE
+        ),
     }
     score = sum(map(F.col, surprises))
-    named = (F.struct(F.col(n).alias("size"), F.lit(n.split("_")[0]).alias("name")) for n in surprises)
-    verdict = {
-        "score": score,
-        "needs_review": score >= REVIEW_SCORE,
-        "reason": F.when(score >= REVIEW_SCORE, F.greatest(*named)["name"]),
-    }
+    named = (F.struct(F.col(n).alias("size"), F.lit(n.split("_")[0]).alias("of")) for n in surprises)
+    reason = (
+        F.when(F.col("account_status") != "active", "status")
+        .when(F.col("amount") <= 0, "amount")
+        .when(score >= REVIEW_SCORE, F.greatest(*named)["of"])
+    )
+    verdict = {"score": score, "needs_review": reason.isNotNull(), "reason": reason}
     return scored.select(
         *PAYMENT_KEY,
         "account_id",
+        "account_status",
         "amount",
         history.alias("history_payments"),
         *(surprise.alias(name) for name, surprise in surprises.items()),
@@ -143,12 +166,19 @@ def review_yield(scored: DataFrame, fraud_reports: DataFrame) -> DataFrame:
     )
 
 
-def _features(payments: DataFrame) -> DataFrame:
+def _kind() -> Column:
+    """The payment's type, or "other", so that there are only a handful."""
+    return F.when(folded("type").isin(*PAYMENT_TYPES), folded("type")).otherwise("other")
+
+
+def _features(payments: DataFrame, levels: dict[str, float]) -> DataFrame:
+    known = (F.when(_kind() == kind, level) for kind, level in levels.items())
+    level = F.coalesce(*known, F.lit(fmean(levels.values() or [0.0])))
     return payments.select(
         *PAYMENT_KEY,
         "amount",
         F.col("source_account_id").alias("account_id"),
         F.col("destination_account_id").alias("payee"),
-        F.log(F.col("amount").cast("double")).alias("log_amount"),
+        (F.log("amount") - level).alias("log_amount"),
         (utc_hour("created_at") / HOURS_PER_PART).cast("int").alias("part"),
     )

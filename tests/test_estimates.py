@@ -188,9 +188,10 @@ def test_planted_anomalies_go_to_review_and_usual_payments_do_not(spark, tmp_pat
 
 
 def test_high_scores_find_confirmed_fraud_far_better_than_chance(spark, data_root):
-    yields = {row.from_score: row for row in anomaly_review_yield(spark, f"{data_root}/sf0.1").collect()}
+    yields = anomaly_review_yield(spark, f"{data_root}/sf0.1").orderBy("from_score").collect()
+    affordable = next(row for row in yields if row.reviewed <= 0.05 * yields[0].reviewed)
     assert yields[0].recall == 1
-    assert yields[5].lift > 3 and yields[5].recall > 0.2
+    assert affordable.lift > 8 and affordable.recall > 0.25
 
 
 CURRENT_ROWS = """(FROM payment_versions QUALIFY
