@@ -9,6 +9,7 @@ from settlebook.model import PAYMENT_KEY, SCHEMAS, pick
 from settlebook.operators.ranges import spans_of
 from settlebook.operators.skew import salted_join
 from settlebook.plans.fraud.duplicates import DUPLICATE_GAP, LOOKALIKE_KEY, repeats
+from settlebook.sources.folders import materialize
 from settlebook.sources.warehouse import TableSpec, Write
 from settlebook.streaming.service import MicroBatch, StreamJob, keeping
 
@@ -34,8 +35,10 @@ def flag_duplicates(batch: MicroBatch) -> None:
     wanted = around.withColumn("slot", slot).select(cell).distinct()
     stored = seen.extent().around(spans).withColumn("slot", slot)
     nearby = salted_join(stored, wanted, cell, "left_semi", spread_by=PAYMENT_KEY).drop("slot")
-    flagged = flags.extent().around(spans)
-    new_flags = repeats(nearby.unionByName(arrived)).join(flagged, list(PAYMENT_KEY), "left_anti")
+    nearby = materialize(nearby, "nearby")
+    # What the stored lookalikes flag among themselves has been flagged by an earlier batch.
+    together = repeats(nearby.unionByName(arrived))
+    new_flags = together.join(repeats(nearby), list(PAYMENT_KEY), "left_anti")
     batch.commit(Write(flags, new_flags), Write(seen, arrived))
 
 

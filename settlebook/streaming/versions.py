@@ -28,6 +28,11 @@ def newest_rows(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*PAYMENT_KEY).agg(F.max(F.struct(*VERSION_ORDER, *STATE)).alias("row"))
 
 
+def save_state(batch: MicroBatch) -> None:
+    """Run a batch through the aggregation. Nothing is written beside its state."""
+    batch.commit()
+
+
 def current_payments(warehouse: Warehouse) -> DataFrame:
     """The table that `UPSERT_CURRENT` keeps, as of its last finished batch: one row per payment.
 
@@ -51,7 +56,7 @@ DROP_REDELIVERIES = StreamJob(
 UPSERT_CURRENT = StreamJob(
     "current_payments",
     ("payment_versions",),
-    MicroBatch.commit,
+    save_state,
     newest_rows,
     stateful=True,
     output_mode="update",

@@ -90,7 +90,8 @@ def rough_results(spark, odd_dir):
 def test_arrival_order_and_restarts_do_not_change_the_result(rough_results, odd_dir, query):
     stated = connect(odd_dir).sql(sql_of(query)).to_arrow_table()
     free = ORDER_BOUND.get(query, [])
-    assert_same_table(rough_results[query].result().toArrow(), stated.drop_columns(free), free)
+    stated = stated.drop_columns([name for name in free if name in stated.column_names])
+    assert_same_table(rough_results[query].result().toArrow(), stated, free)
 
 
 def deliver(job: StreamJob, warehouse: Warehouse, *deliveries: list[dict]) -> None:
