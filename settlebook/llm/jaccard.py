@@ -92,6 +92,10 @@ class JaccardJoin:
         named = groups.join(least, "group").select("fingerprint", "least")
         return self._per_document(named, "component_id")
 
+    def repeated_ids(self) -> DataFrame:
+        """(doc_id) of the documents that have several rows."""
+        return self._profiles.where(F.col("n_rows") > 1).select("doc_id")
+
     def _per_document(self, labels: DataFrame, name: str) -> DataFrame:
         """Hand the (fingerprint, label) of classes on to documents. The rest label themselves."""
         sizes = self._profiles.select("doc_id", "n_shingles", "fingerprint")
@@ -186,15 +190,16 @@ def without_near_duplicates(
     Of rows with one doc_id, one with the greatest text stays. Rows without a doc_id or without
     words link with nothing, so they stay.
     """
-    groups = JaccardJoin(docs, similarity, shingle_words).components()
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(
-        F.col("doc_id").cast("long"), whole_row(docs).alias("row")
-    ).join(stored(firsts, "firsts"), "doc_id", "left_semi")
-    order = F.col("row.text").cast("string").desc(), F.col("row").cast("string")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
-    kept = rows.withColumn("rank", rank).where(F.col("rank") == 1).select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    join = JaccardJoin(docs, similarity, shingle_words)
+    copies = join.components().where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs).alias("row"))
+    rows = rows.join(stored(copies, "copies"), "doc_id", "left_anti")
+    if not join.repeated_ids().isEmpty():
+        order = F.col("row.text").cast("string").desc(), F.xxhash64(F.col("row").cast("string"))
+        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
+        named = rows.where(F.isnotnull("doc_id")).withColumn("rank", rank)
+        rows = named.where(F.col("rank") == 1).drop("rank").union(rows.where(F.isnull("doc_id")))
+    return rows.select("row.*")
 
 
 _ENTRY = ("node", "group", "size", "reach")

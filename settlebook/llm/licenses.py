@@ -1,8 +1,8 @@
 """Finding short licence notices in texts, even when they are misspelt.
 
-A notice that may have `k` edits is split into `k + 1` seeds. The edits cannot touch them all, so one
-seed occurs exactly. One pass of an Aho-Corasick automaton finds the seeds of all notices, and only
-the words around a seed are put to the much slower matcher with bounded errors.
+A notice that may have `k` edits is split into `k + 1` seeds. The edits cannot touch them all, so
+one seed occurs exactly. One pass of an Aho-Corasick automaton finds the seeds of all notices, and
+only the words around a seed are put to the much slower matcher with bounded errors.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ def _verified(
     for first in words_near(start):
         for stop in words_near(starts[first] + len(notice.phrase) + 1):
             run, edits = plain[starts[first] : starts[stop] - 1], slack + 1
-            # The matcher takes the first alignment that fits, so the bound is lowered until none does.
+            # The matcher takes any alignment that fits, so the bound is lowered until none does.
             while edits and (found := _within(notice.phrase, edits - 1).fullmatch(run)):
                 edits = sum(found.fuzzy_counts)
             if edits <= slack:

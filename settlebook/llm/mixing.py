@@ -69,7 +69,7 @@ def plan_mix(
         return source.append_column("extra", pa.array(extra))
 
     histograms = _joined(lengths, targets, "source")
-    schema = histograms.withColumns(dict.fromkeys(("epochs", "extra"), F.lit(0).cast("long"))).schema
+    schema = histograms.selectExpr("*", "0L AS epochs", "0L AS extra").schema
     quotas = stored(histograms.groupBy("source").applyInArrow(fit, schema), "quotas")
 
     ranked = numbered(sizes, ["source", "size"], "rank", seed, RANKING_CELLS)
@@ -131,7 +131,8 @@ def _bounded_knapsack(
     """The counts whose total is nearest to the budget, the lower one of two equally near.
 
     Each total remembers the bundle with which it was first reached, so memory follows the budget
-    alone. Bundles come in seeded order, which favours no length, until the budget itself is reached.
+    alone. Bundles come in seeded order, which favours no length, until the budget itself is
+    reached.
     """
     bundles = list(_bundles(lengths, counts, 2 * budget))
     reached = np.zeros(2 * budget + 1, bool)
@@ -167,7 +168,7 @@ def _bundles(lengths: np.ndarray, counts: np.ndarray, limit: int) -> Iterator[tu
 def _targets(
     lengths: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int
 ) -> DataFrame:
-    """(source, source_size, target). The words per unit of weight rise until no more sources fill."""
+    """(source, source_size, target). The level per unit of weight rises as sources fill up."""
     words = F.sum(F.col("size") * F.col("count")).alias("source_size")
     weights = weights.select(F.col("source").cast("string"), F.col("weight").cast("double"))
     sources = _joined(lengths.groupBy("source").agg(words), weights, "source", how="left")

@@ -133,7 +133,7 @@ class VectorIndex:
             visits = math.ceil(1.05 * visits)
 
     def _probes(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
-        """The queries with their leaves: `visits` of them, and more while they hold too few rows."""
+        """The queries with their leaves: `visits` of them, and more if these hold too little."""
         tree, sizes, width = self._tree, self._leaf_sizes, self._width
 
         def leaves(vector: np.ndarray) -> list[int]:

@@ -136,7 +136,7 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The ledger with kept, policy_version and rejected_by, the enforced rules that a row breaks."""
+    """The ledger with kept, policy_version and rejected_by: the enforced rules it breaks."""
     names = (F.when(policy.broken().bitwiseAND(bit) != 0, name) for name, bit in _BITS.items())
     return ledger.withColumns(
         {

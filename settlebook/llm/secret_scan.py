@@ -36,7 +36,7 @@ _TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{8,}+)\.([\w-]++)\.([\w-]++))", re
 _HEX = re.compile(r"[0-9A-Fa-f]{64,}")
 # Lines of a key may be parted by real line breaks or, inside JSON, by spelled ones.
 _LINE_BREAK = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
-_BASE64_LINE = re.compile(r"(?:\\[rn])*+([\w+/-]{40,}+={0,2})", re.ASCII)
+_BASE64_LINE = re.compile(r"(?:\\[rn])?+([\w+/-]{40,}+={0,2})", re.ASCII)
 _NEXT_LINE = re.compile(rf"(?<!=)(?:{_LINE_BREAK}|\x20)([\w+/-]++={{0,2}})", re.ASCII)
 # No key encoding is longer than this in base64; RSA with 16,384 bits takes 12,500 characters.
 _LONGEST_KEY = 1 << 15

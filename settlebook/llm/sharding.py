@@ -111,8 +111,9 @@ def shard_manifest(docs: DataFrame, topology: Topology) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, topology: Topology, path: str) -> None:
-    """Write the rows into a new folder as Parquet, `shard=<n>` holding as many files as it needs."""
-    assign_shards(docs, topology).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+    """Write the rows into a new folder as Parquet, with as many files per shard as it needs."""
+    placed = assign_shards(docs, topology).hint("rebalance", "shard")
+    placed.write.parquet(path, partitionBy="shard")
 
 
 @dataclass(frozen=True)

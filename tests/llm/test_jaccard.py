@@ -11,7 +11,15 @@ import pytest
 
 from settlebook.llm.jaccard import JaccardJoin, without_near_duplicates
 from settlebook.llm.shingles import choose_matches
-from tests.llm.corpus import ODD_ROWS, bag, documents, lowered, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    bag,
+    documents,
+    lowered,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -44,7 +52,9 @@ def families(seed: int, count: int) -> list[tuple[int, str]]:
         words = list(draw.choice(texts))
         for _ in range(draw.randint(0, 2)):
             at = draw.randint(0, len(words))
-            words[at : at + draw.randint(0, 4)] = draw.choices("a b C c d".split(), k=draw.randint(0, 4))
+            words[at : at + draw.randint(0, 4)] = draw.choices(
+                "a b C c d".split(), k=draw.randint(0, 4)
+            )
         texts.append(words)
     return list(zip(draw.sample(range(10 * count), count), map(" ".join, texts)))
 
@@ -52,7 +62,9 @@ def families(seed: int, count: int) -> list[tuple[int, str]]:
 @pytest.mark.parametrize("similarity, width", [(0.75, 5), (0.6, 1), (0.9, 2)])
 def test_links_and_components_equal_brute_force(spark, similarity, width):
     rows = families(width, 220)
-    join = JaccardJoin(documents(spark, rows), similarity, width, home_bytes=4_000, holders_per_slice=3)
+    join = JaccardJoin(
+        documents(spark, rows), similarity, width, home_bytes=4_000, holders_per_slice=3
+    )
     components, links = brute_force(rows, similarity, width)
     assert len(links) > 50
     assert bag(join.links().select("class_id", "other_class_id")) == bag(links)
@@ -80,17 +92,24 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     rows = kept.collect()
-    assert bag(row[:1] for row in rows) == bag([(n,) for n in {*component.values()}] + [(None,)] * 3)
+    assert bag(row[:1] for row in rows) == bag(
+        [(n,) for n in {*component.values()}] + [(None,)] * 3
+    )
     assert all((row.text or "") == named[row.doc_id] for row in rows if row.doc_id is not None)
 
 
 def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
     words = words_of(prose(0, 200))
-    rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(1_500)]
+    rows = [
+        (n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(1_500)
+    ]
     proposed, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(
-        JaccardJoin, "_verified", lambda self, pairs: proposed.append(pairs.count()) or verify(self, pairs)
-    )
+
+    def counting(join, pairs):
+        proposed.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     groups = JaccardJoin(documents(spark, rows)).components()
     assert bag(groups.groupBy("component_id").count()) == [(0, 1_500)]
     assert sum(proposed) < 10 * len(rows)

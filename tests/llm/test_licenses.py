@@ -35,7 +35,9 @@ def test_seeds_miss_nothing_within_the_allowed_edits():
             letters[at : at + draw.randint(0, 1)] = draw.choices("aei lé", k=draw.randint(0, 1))
         text = f"so {''.join(letters)} it"
         words = notice_words(text)
-        runs = (" ".join(words[a:b]) for a in range(len(words)) for b in range(a + 1, len(words) + 1))
+        runs = (
+            " ".join(words[a:b]) for a in range(len(words)) for b in range(a + 1, len(words) + 1)
+        )
         near = (run for run in runs if abs(len(run) - len(notice.phrase)) <= notice.max_edits)
         best = min((edit_distance(run, notice.phrase) for run in near), default=99)
         found = [match.edits for match in find_notices((notice,), text)[1]]

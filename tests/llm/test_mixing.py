@@ -16,7 +16,9 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, odd_documents, words_of
 
 
 @settings(database=None, deadline=None)
-@given(st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=4), st.floats(0, 1))
+@given(
+    st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=4), st.floats(0, 1)
+)
 def test_the_fit_is_as_near_as_any_subset(histogram, share):
     lengths, counts = map(np.array, zip(*sorted(histogram.items(), reverse=True)))
     budget = int(share * (lengths @ counts))

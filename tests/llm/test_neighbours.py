@@ -53,7 +53,9 @@ def test_recall_holds_beyond_the_calibration_sample(spark, monkeypatch, clusters
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
     assert clusters == 1 or found[0].leaf_visits < 10
     for row in found[:200]:
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
+        assert row.score == pytest.approx(
+            math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12
+        )
 
 
 def test_a_crowd_of_equal_vectors_is_searched_whole_in_blocks(spark):
@@ -62,17 +64,26 @@ def test_a_crowd_of_equal_vectors_is_searched_whole_in_blocks(spark):
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = VectorIndex(table, block_rows=25)
     found = index.search(table.where("vec_id % 4 = 0"), target_recall=1)
-    truth = [(q, r + 1, int(n)) for q in range(0, 600, 4) for r, n in enumerate(true_neighbours(vectors, q))]
+    truth = [(q, r + 1, int(n)) for q in range(0, 600, 4) for r, n in enumerate(
+        true_neighbours(vectors, q)
+    )]
     assert bag(found.select("query_id", "rank", "vec_id")) == bag(truth)
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [5.0, 0.0]), (3, [9.0, 9.0])]
-    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0], [1.0]]
+    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [
+        -math.inf, 1.0
+    ], [1.0]]
     table = embeddings(spark, [*usable, *enumerate(broken, 10), (None, [1.0, 1.0])])
     found = VectorIndex(table).search(table).select("query_id", "rank", "vec_id", "score")
     assert bag(found) == [
-        (1, 1, 2, 3.0), (1, 2, 3, 4.0), (2, 1, 1, 3.0), (2, 2, 3, 5.0), (3, 1, 1, 4.0), (3, 2, 2, 5.0)
+        (1, 1, 2, 3.0),
+        (1, 2, 3, 4.0),
+        (2, 1, 1, 3.0),
+        (2, 2, 3, 5.0),
+        (3, 1, 1, 4.0),
+        (3, 2, 2, 5.0),
     ]
 
 

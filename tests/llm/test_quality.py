@@ -68,7 +68,9 @@ def test_a_stored_ledger_serves_every_policy_and_ablation(spark, tmp_path):
     assert 1 not in kept(quality.WEB_POLICY) < kept(quality.BASE_POLICY)
 
     rules = list(quality.RULES)
-    broken = [{r for r in rules if row.failure_bits >> rules.index(r) & 1} for row in ledger.collect()]
+    broken = [
+        {r for r in rules if row.failure_bits >> rules.index(r) & 1} for row in ledger.collect()
+    ]
     ablations = quality.ablations(ledger).collect()
     assert len(ablations) == len(rules) * len(quality.POLICIES)
     for row in ablations:

@@ -95,12 +95,16 @@ def test_every_source_meets_its_target_to_the_word(spark, data_dir):
 def test_the_search_finds_nine_in_ten_neighbours(spark, tables, data_dir):
     vectors = np.array(tables["embeddings"]["embedding"].to_pylist())
     truth = {(q, n) for q in range(0, len(vectors), 100) for n in true_neighbours(vectors, q)}
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, data_dir).collect()}
+    found = {
+        (row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, data_dir).collect()
+    }
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 
 def test_the_digest_of_secrets_lists_the_pattern_spans(spark, data_dir, texts):
-    listed = {n: ",".join(":".join(map(str, s)) for s in by_patterns(text)) for n, text in texts.items()}
+    listed = {
+        n: ",".join(":".join(map(str, s)) for s in by_patterns(text)) for n, text in texts.items()
+    }
     rows = queries.secret_findings(spark, data_dir).collect()
     assert any(listed.values())
     assert {row.doc_id: (row.spans, row.base_sha256) for row in rows} == {

@@ -67,7 +67,9 @@ def by_patterns(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
-PIECES = ["token", "API_Key", "ſecret", "toKen", "=", ": ", "'", "AKIA", "Z" * 8, "0a" * 6, "é", " ", "x"]
+PIECES = [
+    "token", "API_Key", "ſecret", "toKen", "=", ": ", "'", "AKIA", "Z" * 8, "0a" * 6, "é", " ", "x"
+]
 
 
 @settings(database=None, deadline=None, max_examples=500)
@@ -81,7 +83,9 @@ def test_a_key_is_found_to_its_last_character_in_every_spelling(kind):
     lines = textwrap.wrap(b64(KEYS[kind]), 64)
     spellings = [joint.join(lines) for joint in ("", "\n", "\r\n   ", "\\n", " ")]
     for spelled in [*spellings, KEYS[kind].hex(), KEYS[kind].hex().upper()]:
-        for before, after in (("é ", " and more"), ("KEY-----\\n", "\nwords"), ("KEY-----", "-----END")):
+        for before, after in (
+            ("é ", " and more"), ("KEY-----\\n", "\nwords"), ("KEY-----", "-----END")
+        ):
             assert confirmed(before + spelled + after) == [(kind, spelled)]
     wrapped = b64(f"-----BEGIN KEY-----\n{spellings[1]}\n-----END KEY-----\n".encode())
     assert confirmed(f"data: {wrapped}") == [(kind, wrapped)]
@@ -107,7 +111,9 @@ def test_damaged_keys_never_raise():
 def test_a_token_needs_a_known_algorithm_and_a_signature_of_its_size():
     signed = token({"alg": "HS256", "typ": "JWT"}, 32)
     assert confirmed(f"Bearer {signed}. Next") == [("signed_token", signed)]
-    for header, size in (({"alg": "HS256"}, 31), ({"alg": "none"}, 32), ({"alg": []}, 32), ({"a": 12}, 32)):
+    for header, size in (
+        ({"alg": "HS256"}, 31), ({"alg": "none"}, 32), ({"alg": []}, 32), ({"a": 12}, 32)
+    ):
         assert confirmed(token(header, size)) == []
 
 

@@ -23,7 +23,9 @@ def moves(spark, before: Topology, after: Topology) -> Counter:
 
 
 def test_shares_follow_the_weights_of_a_lopsided_tree(spark):
-    shards = Shard(7, "eu", "a", 1), Shard(3, "eu", "a", 3), Shard(5, "eu", "b", 2), Shard(0, "us", "a", 4)
+    shards = Shard(
+        7, "eu", "a", 1
+    ), Shard(3, "eu", "a", 3), Shard(5, "eu", "b", 2), Shard(0, "us", "a", 4)
     placed = moves(spark, Topology(shards), Topology(shards[::-1]))
     assert len(placed) == 4
     for shard in shards:
@@ -33,7 +35,9 @@ def test_shares_follow_the_weights_of_a_lopsided_tree(spark):
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
     for before in (EVEN, EVEN.grown()):
         added = len(before.shards)
-        moved = {pair: n for pair, n in moves(spark, before, before.grown()).items() if len({*pair}) > 1}
+        moved = {
+            pair: n for pair, n in moves(spark, before, before.grown()).items() if len({*pair}) > 1
+        }
         assert {after for _, after in moved} == {added}
         assert sum(moved.values()) == pytest.approx(KEYS / (added + 1), 0.05)
 
@@ -61,7 +65,9 @@ def test_odd_rows_get_sizes_and_gapless_repeatable_slots(spark):
 def test_a_hot_or_null_group_is_numbered_without_gaps(spark):
     rows = spark.range(3_000).withColumn("group", F.when(F.col("id") % 3 > 0, "hot"))
     numbers = numbered(rows, ["group"], "n", cells=16).select("group", "n")
-    assert bag(numbers) == bag([("hot", n) for n in range(2_000)] + [(None, n) for n in range(1_000)])
+    assert bag(numbers) == bag(
+        [("hot", n) for n in range(2_000)] + [(None, n) for n in range(1_000)]
+    )
 
 
 def test_shards_are_written_whole_without_python(spark, tmp_path):

@@ -42,7 +42,9 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
 @pytest.mark.parametrize("common_words", [0, 300])
 def test_counts_equal_the_tokenizer(spark, vocabulary, tokenizer, common_words):
     docs = with_clashing_columns(documents(spark, ROWS))
-    expected = [(n, len((text or "").encode()), len(ids_of(tokenizer, text))) for n, text, _ in ROWS]
+    expected = [
+        (n, len((text or "").encode()), len(ids_of(tokenizer, text))) for n, text, _ in ROWS
+    ]
     assert bag(token_counts.count_tokens(docs, vocabulary, common_words)) == bag(expected)
 
 
@@ -58,7 +60,9 @@ def test_ids_and_decoded_texts_equal_the_tokenizer(spark, vocabulary, tokenizer,
 
 def test_any_ids_decode_as_the_tokenizer_does(spark, vocabulary, tokenizer):
     lists = "array(), null, array(158, 224), array(172, 253, 64, 128), array(999999, 5, null)"
-    encoded = spark.sql(f"SELECT 1 AS row, 2 AS items, 3 AS decoded, explode(array({lists})) AS ids")
+    encoded = spark.sql(
+        f"SELECT 1 AS row, 2 AS items, 3 AS decoded, explode(array({lists})) AS ids"
+    )
     for row in bpe.decode(encoded, vocabulary, keep_ids=True).collect():
         known = [n for n in row.ids or [] if n is not None]
         assert row == (1, 2, tokenizer.decode(known, skip_special_tokens=False), row.ids)
@@ -68,7 +72,9 @@ def test_every_code_point_is_cut_as_the_tokenizer_cuts_it():
     vocabulary = Vocabulary.read(COUNTING_TOKENIZER)
     cutter = Tokenizer.from_str(vocabulary.definition).pre_tokenizer
     for start in range(0, 0x40000, 0x800):
-        text = "".join(f"a{chr(n)}1{chr(n)}." for n in range(start, start + 0x800) if start != 0xD800)
+        text = "".join(
+            f"a{chr(n)}1{chr(n)}." for n in range(start, start + 0x800) if start != 0xD800
+        )
         expected = [text[begin:end] for _, (begin, end) in cutter.pre_tokenize_str(text)]
         assert vocabulary.pre_tokens(text) == expected
 

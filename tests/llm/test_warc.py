@@ -60,7 +60,9 @@ def test_odd_pages_come_back_and_copies_revisit_the_least_id(spark, tmp_path):
 
 def test_a_file_leads_with_its_dictionary_and_each_record_stands_alone(spark, tmp_path):
     rows = [(n, f"http://example.org/{n}", html(n)) for n in range(1, 400)]
-    manifest = warc.write_archives(pages(spark, rows, 1), str(tmp_path), file_bytes=300_000).collect()
+    manifest = warc.write_archives(
+        pages(spark, rows, 1), str(tmp_path), file_bytes=300_000
+    ).collect()
     assert len(manifest) > 1 and sum(len(file.records) for file in manifest) == len(rows)
 
     name, size, index = manifest[0]
