@@ -21,7 +21,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least doc_id, of each group of near copies. Rows without an id stay."""
+    """Keep one row of the least doc_id in each group of near copies. Rows without an id stay."""
     return jaccard.without_near_duplicates(docs)
 
 
