@@ -120,7 +120,8 @@ def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     """Clean the dead letters and send those that are now valid to the analytical table."""
     with logged_run(warehouse, REPLAY) as run:
         tried = dead_letters.replay_dead_letters(warehouse)
-        run.rows_read, run.rows_written = tried.selectExpr("count(*)", "count_if(error IS NULL)").first()
+        counts = tried.selectExpr("count(*)", "count_if(error IS NULL)")
+        run.rows_read, run.rows_written = counts.first()
     return tried.groupBy("outcome", "error").count()
 
 
@@ -149,7 +150,7 @@ def stream(
 
 
 def refresh_rollups(warehouse: Warehouse) -> None:
-    """Recompute the recent buckets of the fact table's rollups, and bring the summaries up to date."""
+    """Recompute the recent buckets of the fact table's rollups, and feed the summaries."""
     fact = warehouse[PAYMENTS]
     refresh = partial(refresh_recent, warehouse, payments=fact.read(), as_of=_as_of(fact))
     for_each(warehouse.spark, refresh, ROLLUPS_OF_FACT_TABLE)
@@ -236,7 +237,7 @@ def purge(
 
 
 def backup(source: str, store_name: str, backups: Folder, warehouse: Warehouse) -> str:
-    """Take a verified snapshot of the source, the legacy tables, or analytics: the whole warehouse."""
+    """Take a verified snapshot of one store: source, legacy, or analytics (the whole warehouse)."""
     if store_name not in STORES:
         raise ValueError(f"there is no store {store_name}; choose from {', '.join(STORES)}")
     with logged_run(warehouse, f"backup_{store_name}") as run:
@@ -301,7 +302,7 @@ def status(warehouse: Warehouse) -> DataFrame:
 
 
 def alerts(source: str, warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
-    """Show the alerts that are firing now, or at another time: lag, volume, failures and backups."""
+    """Show the alerts that fire now or at another time: lag, volume, failures and backups."""
     payments = read_table(warehouse.spark, source, "payments")
     versions, runs = warehouse[PAYMENT_VERSIONS].read(), warehouse[JOB_RUNS].rows()
     return firing(payments, versions, runs, as_of or now())

@@ -115,8 +115,8 @@ def spans_of(rows: DataFrame, column: str = "created_at") -> list[Span]:
 def in_spans(rows: DataFrame, spans: Sequence[Span], column: str = "created_at") -> DataFrame:
     """At least the rows within some sorted spans, ends included.
 
-    The widest gaps between the spans are left out by a filter that reaches the scan. Where files are
-    sorted by time, their row groups and pages in those gaps are not read.
+    The widest gaps between the spans are left out by a filter that reaches the scan. Where files
+    are sorted by time, their row groups and pages in those gaps are not read.
     """
     if not spans:
         return rows.limit(0)

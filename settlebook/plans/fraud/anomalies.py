@@ -122,7 +122,9 @@ def score_payments(payments: DataFrame, habits: Habits, accounts: DataFrame) ->
         ),
     }
     score = sum(map(F.col, surprises))
-    named = (F.struct(F.col(n).alias("size"), F.lit(n.split("_")[0]).alias("of")) for n in surprises)
+    named = (
+        F.struct(F.col(n).alias("size"), F.lit(n.split("_")[0]).alias("of")) for n in surprises
+    )
     reason = (
         F.when(F.col("account_status") != "active", "status")
         .when(F.col("amount") <= 0, "amount")
@@ -147,8 +149,9 @@ def review_yield(scored: DataFrame, fraud_reports: DataFrame) -> DataFrame:
     """
     confirmed = fraud_reports.where(F.col("verdict") == "confirmed")
     confirmed = confirmed.select("transaction_id", "transaction_created_at").toDF(*PAYMENT_KEY)
+    confirmed = confirmed.distinct().withColumn("fraud", F.lit(True))
     bands = (
-        scored.join(confirmed.distinct().withColumn("fraud", F.lit(True)), list(PAYMENT_KEY), "left")
+        scored.join(confirmed, list(PAYMENT_KEY), "left")
         .groupBy(F.floor(F.least("score", F.lit(TOP_BAND))).alias("from_score"))
         .agg(F.count("*").alias("payments"), F.count("fraud").alias("frauds"))
     )

@@ -51,8 +51,8 @@ def backfill(lines: DataFrame, warehouse: Warehouse) -> Backfill:
 def append_payments(payments: DataFrame, warehouse: Warehouse) -> Extent:
     """Append the payments that the fact table lacks, refresh their days and return what was added.
 
-    A day whose other payments have expired cannot be recomputed. The new payments' figures are added
-    to its rollups instead, since readers merge the rows of a day.
+    A day whose other payments have expired cannot be recomputed. The new payments' figures are
+    added to its rollups instead, since readers merge the rows of a day.
     """
     fact, rollups = warehouse[PAYMENTS], kept_fact_rollups(warehouse)
     days, complete_from = fact.partitions_of(payments), first_raw_day(fact)

@@ -1,7 +1,8 @@
 """Backing up a whole warehouse, and restoring it so that the ordinary sync closes the gap.
 
 Once raw days have expired the rollups are the only copy of that history, so they are backed up like
-any table. So are the watermarks: restored with the data, they make the sync read again what was lost.
+any table. So are the watermarks: restored with the data, they make the sync read again what was
+lost.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _PROGRESS = (SYNC_WATERMARKS.name, *(rollup.name for rollup in ANALYTICS_ROLLUPS
 def back_up_warehouse(
     warehouse: Warehouse, specs: Sequence[TableSpec], backups: Folder
 ) -> Snapshot:
-    """Take a verified snapshot of all those tables that the warehouse has. Jobs may go on writing."""
+    """Take a verified snapshot of those tables that the warehouse has, even under writes."""
     present = sorted((s for s in specs if s in warehouse), key=lambda s: s.name not in _PROGRESS)
     extents = {spec.name: warehouse[spec].extent() for spec in present}
     snapshot = take_snapshot(extents, lambda name: extents[name].rows(), backups)

@@ -93,7 +93,7 @@ def recover_lost_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_platform_and_resync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill: every layer by day after it was restored from a day-old backup, and once caught up."""
+    """A drill: every layer by day when restored from a day-old backup, and once caught up."""
     source, warehouse = read_table(spark, data_dir, "payments"), Warehouse.scratch(spark)
     as_of, specs = newest(source), [SYNC_WATERMARKS, *LAYERS]
     build_platform(in_range(source, end=as_of - DAY), warehouse)

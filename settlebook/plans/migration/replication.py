@@ -2,8 +2,8 @@
 
 A store that takes a write also puts it into its outbox. The new store gets a full load and then
 follows the old one's outbox, applying batch after batch. At zero lag the writes are frozen, the
-stores are compared and the new one takes over. From then on the old store follows the new one in the
-very same way, so that switching back loses nothing.
+stores are compared and the new one takes over. From then on the old store follows the new one in
+the very same way, so that switching back loses nothing.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ FOLLOW_CHANGES = StreamJob("legacy_changes", ("legacy_changes",), apply_batch)
 
 
 def follow(store: Warehouse, leader: Warehouse) -> None:
-    """Apply all that the leader's outbox has gained. `FOLLOW_CHANGES.start` does so continuously."""
+    """Apply all that the leader's outbox has gained. `FOLLOW_CHANGES.start` keeps doing so."""
     FOLLOW_CHANGES.drain(store, outbox(leader).stream())
 
 
@@ -106,7 +106,7 @@ def _outstanding(changes: DataFrame, store: Warehouse) -> DataFrame:
 
 
 def _applying(changes: DataFrame, store: Warehouse) -> list[Write]:
-    """The writes that apply some changes. Positions go last, so a repeat after a stop is harmless."""
+    """The writes that apply some changes. Positions go last, so that a repeat is harmless."""
     due = materialize(_outstanding(changes, store), "changes")
     writes = [Write(store[UNUSABLE_CHANGES], changes.where(_row_key().isNull()))]
     for (name,) in due.select("table_name").distinct().collect():

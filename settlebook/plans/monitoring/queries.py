@@ -91,7 +91,7 @@ def firing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_watchdog(spark: SparkSession, data_dir: str, beyond: timedelta = 72 * HOUR) -> DataFrame:
-    """When the zero-volume and backup alerts fire and resolve, on a clock that outlasts the data."""
+    """When the zero-volume and backup alerts fire and resolve, until well after the data."""
     versions, job_runs = (read_table(spark, data_dir, n) for n in ("payment_versions", "job_runs"))
     data_end = max(newest(versions, "loaded_at"), newest(job_runs, "finished_at"))
     warehouse = Warehouse.scratch(spark)

@@ -1,8 +1,8 @@
 """Judging alerts against the clock, so that a platform which has gone silent still raises them.
 
 A rule is judged at every whole minute, called a tick and counted from the epoch. Ticks are never
-listed one by one: the rules work out the stretches (first, last) on which they hold. The log gets one
-event when an alert fires and one when it resolves, and notes how far the clock has run.
+listed one by one: the rules work out the stretches (first, last) on which they hold. The log gets
+one event when an alert fires and one when it resolves, and notes how far the clock has run.
 """
 
 from __future__ import annotations
@@ -76,7 +76,9 @@ def episodes(events: DataFrame) -> DataFrame:
     return (
         events.withColumn("resolved_at", following)
         .where(F.col("event") == "fired")
-        .select(*ALERT_KEY, F.col("at").alias("fired_at"), "resolved_at", severity.alias("severity"))
+        .select(
+            *ALERT_KEY, F.col("at").alias("fired_at"), "resolved_at", severity.alias("severity")
+        )
     )
 
 
@@ -104,11 +106,15 @@ def _zero_volume(versions: DataFrame, first: int, last: int) -> DataFrame:
     """The gaps, on each weekday, between closed hours and the ticks that some load covers."""
     start, end = EPOCH + (first - QUIET_TICKS) * MINUTE, EPOCH + last * MINUTE + TICK
     loads = in_range(versions, start, end, "loaded_at").select(
-        _tick_from("loaded_at").alias("begin"), (_tick_until("loaded_at") + QUIET_TICKS).alias("end")
+        _tick_from("loaded_at").alias("begin"), (
+            _tick_until("loaded_at") + QUIET_TICKS
+        ).alias("end")
     )
     midnight = F.col("id") * TICKS_PER_DAY
     closed = [
-        F.struct((midnight + begin // MINUTE).alias("begin"), (midnight + end // MINUTE).alias("end"))
+        F.struct(
+            (midnight + begin // MINUTE).alias("begin"), (midnight + end // MINUTE).alias("end")
+        )
         for begin, end in ((0 * DAY, OPENS + QUIET_TICKS * MINUTE), (CLOSES, DAY))
     ]
     days = versions.sparkSession.range(first // TICKS_PER_DAY, last // TICKS_PER_DAY + 1)
@@ -129,7 +135,7 @@ def _zero_volume(versions: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def _stale_backups(runs: DataFrame, first: int, last: int) -> DataFrame:
-    """From each tick on which a job's state changes to the next, the part on which the rule holds."""
+    """From each change of a job's state to the next, the ticks on which the rule holds."""
     finished = in_range(runs, None, EPOCH + last * MINUTE + TICK, "finished_at")
     good_until = F.when(F.col("status") == "ok", _tick_until("finished_at") + BACKUP_TICKS)
     changes = finished.where(F.col("job").isin(*BACKUP_JOBS)).select(

@@ -122,8 +122,8 @@ def serve_requests(warehouse: Warehouse, backups: Folder | None = None) -> DataF
     """Serve all waiting requests in one batch, and return the copies that still hold erased values.
 
     The subjects are registered and audited before anything is changed, so a rerun after a stop
-    finishes the work and keeps the counts. If the warehouse has the legacy tables, every legacy user
-    who is the same person is erased too. A request counts as served only once a run finds no
+    finishes the work and keeps the counts. If the warehouse has the legacy tables, every legacy
+    user who is the same person is erased too. A request counts as served only once a run finds no
     superseded file, and no backup in `backups`, that shows a subject's data.
     """
     spark, audit = warehouse.spark, warehouse[ERASURE_AUDIT]

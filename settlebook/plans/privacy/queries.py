@@ -55,7 +55,7 @@ def erasure_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_across_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is exposed before an erasure, after it, after a reload and after an older backup is back."""
+    """Who is exposed before an erasure, after it, after a reload and after a restore."""
     warehouse, backups = Warehouse.scratch(spark), scratch_folder(spark, "backups")
     specs = [ACCOUNTS, erasure.LEGACY_USERS, PAYMENTS]
     phases = {}

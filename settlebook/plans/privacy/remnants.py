@@ -34,7 +34,9 @@ def remnants(warehouse: Warehouse, backups: Folder | None = None) -> DataFrame:
         if not paths:
             continue
         rows = spark.read.schema(SCHEMAS[name]).parquet(*paths, recursiveFileLookup=True)
-        rows = rows.where(is_exposed(name)).select("*", "_metadata.file_path", "_metadata.file_size")
+        rows = rows.where(is_exposed(name)).select(
+            "*", "_metadata.file_path", "_metadata.file_size"
+        )
         folder = F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")
         found.append(
             with_subject_flag(rows, name, warehouse)

@@ -1,7 +1,8 @@
 """The dashboard reports, served from a standing warehouse.
 
 They read a rollup or the newest partitions only, so their cost does not grow with history. They
-count back from the newest payment that is not dated ahead, which the tables note as they are written.
+count back from the newest payment that is not dated ahead, which the tables note as they are
+written.
 """
 
 from __future__ import annotations

@@ -73,10 +73,10 @@ def payment_in_payload() -> Column:
 def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
     """Clean the case and padding of all dead letters and validate them again.
 
-    Recovered payments become current rows of the analytical table and feed its summaries. The others
-    stay, with their original payload and one more retry. The target is written first, so a stop in
-    between repeats work and loses none.
-    Returns the cleaned payments with their `outcome` and remaining `error`.
+    Recovered payments become current rows of the analytical table and feed its summaries. The
+    others stay, with their original payload and one more retry. The target is written first, so a
+    stop in between repeats work and loses none. Returns the cleaned payments with their `outcome`
+    and remaining `error`.
     """
     waiting = warehouse[DEAD_LETTERS].extent()
     letters = open_letters(waiting.rows()).withColumn("payment", payment_in_payload())

@@ -138,7 +138,9 @@ def sync_feed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     funnel = funnel_trend(warehouse[STATUS_FUNNEL.spec].rows())
     parts = {
         DAILY_SUMMARY.name: summary.withColumnRenamed("source_institution", "member"),
-        STATUS_FUNNEL.name: funnel.withColumnsRenamed({"status": "member", "row_count": "tx_count"}),
+        STATUS_FUNNEL.name: funnel.withColumnsRenamed(
+            {"status": "member", "row_count": "tx_count"}
+        ),
     }
     both = stacked(rows.withColumn("rollup_name", F.lit(name)) for name, rows in parts.items())
     return both.select(

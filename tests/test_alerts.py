@@ -76,7 +76,9 @@ def test_a_platform_that_has_stopped_fires_by_the_clock(spark):
 def test_the_watchdog_logs_the_same_in_one_run_and_in_many(spark):
     loads = [NOON, NOON + 10 * MINUTE + SECOND, NOON + 30 * MINUTE]
     versions = frame(spark, "payment_versions", [version(payment(1), load) for load in loads])
-    legacy = [run("backup_legacy", NOON + SECOND, status="error"), run("backup_legacy", NOON + HOUR)]
+    legacy = [
+        run("backup_legacy", NOON + SECOND, status="error"), run("backup_legacy", NOON + HOUR)
+    ]
     runs = frame(spark, "job_runs", [*BACKUPS[:2], *legacy])
     monday = NOON + 3 * DAY
     for stops in ([monday], [NOON + 20 * MINUTE, NOON + HOUR - TICK, NOON, monday]):

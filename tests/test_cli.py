@@ -45,7 +45,9 @@ def test_a_warehouse_is_built_and_kept_up_to_date(run, warehouse, tmp_path):
     assert "missing" in run("repair @source @warehouse")
     assert "recovered" in run("replay-dead-letters @warehouse")
     assert current(warehouse[PAYMENT_VERSIONS].rows()).count() == 7
-    assert values(served.status_funnel(warehouse), "status", "tx_count") == [("pending", 1), ("settled", 6)]
+    assert values(
+        served.status_funnel(warehouse), "status", "tx_count"
+    ) == [("pending", 1), ("settled", 6)]
     assert values(served.busiest_pairs(warehouse), "tx_count", "total_amount") == [(7, 70)]
 
     run("load-recent @source @warehouse")
@@ -100,10 +102,12 @@ def test_an_erasure_outlasts_loads_and_restores_and_names_what_is_left(run, ware
         f"restore-day @warehouse --export {export}",
     ):
         run(command)
-        assert "Fulano" not in str([values(warehouse[spec].rows()) for spec in (ACCOUNTS, PAYMENTS)])
+        assert "Fulano" not in str(
+            [values(warehouse[spec].rows()) for spec in (ACCOUNTS, PAYMENTS)]
+        )
 
 
-def test_history_outlives_its_raw_days_and_a_restore_is_followed_by_the_sync(run, warehouse, tmp_path):
+def test_history_outlives_raw_days_and_the_sync_follows_a_restore(run, warehouse, tmp_path):
     def counted(spec) -> int:
         return sum(values(warehouse[spec].rows(), "tx_count"))
 

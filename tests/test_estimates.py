@@ -175,7 +175,9 @@ def test_planted_anomalies_go_to_review_and_usual_payments_do_not(spark, tmp_pat
         "status": {"source_account_id": "closed"},
     }
     recent = [usual(key, 0, **{"amount": "55.00", **changes}) for key, changes in planted.items()]
-    recent += [usual(f"new {n}", 0) for n in range(40)] + [usual("no payer", 0, source_account_id=None)]
+    recent += [usual(f"new {n}", 0) for n in range(40)] + [
+        usual("no payer", 0, source_account_id=None)
+    ]
     tables = write_tables(
         tmp_path,
         payments=[usual(f"old {n}", 8 + n) for n in range(300)] + recent,
@@ -198,7 +200,8 @@ CURRENT_ROWS = """(FROM payment_versions QUALIFY
     row_number() OVER (PARTITION BY id, created_at ORDER BY version DESC, loaded_at DESC) = 1)"""
 MONTH = "CAST(date_trunc('month', created_at) AS DATE)"
 AMOUNTS = f"source_institution, type, list(amount::DOUBLE) FROM {CURRENT_ROWS}"
-LATENCIES = f"""{MONTH}, source_institution, list((epoch_us(settled_at) - epoch_us(created_at)) / 1e6)
+LATENCIES = f"""{MONTH}, source_institution,
+    list((epoch_us(settled_at) - epoch_us(created_at)) / 1e6)
     FROM payments WHERE status = 'settled' AND settled_at IS NOT NULL"""
 
 
@@ -207,11 +210,15 @@ LATENCIES = f"""{MONTH}, source_institution, list((epoch_us(settled_at) - epoch_
     [
         (rollups.rollup_daily_summary, f"created_at::DATE, {AMOUNTS}", {"p95_amount": 0.95}, 0.02),
         (rollups.summary_top_institution_types, AMOUNTS, {"p95_amount": 0.95}, 0.02),
-        (rollups.latency_sketch_rollup, LATENCIES, {"p95_latency_s": 0.95, "p99_latency_s": 0.99}, 0.01),
+        (rollups.latency_sketch_rollup, LATENCIES, {
+            "p95_latency_s": 0.95, "p99_latency_s": 0.99
+        }, 0.01),
     ],
     ids=["daily", "busiest", "latency"],
 )
-def test_a_query_keeps_its_rank_error_in_every_group(spark, data_root, query, groups, fractions, error):
+def test_a_query_keeps_its_rank_error_in_every_group(
+    spark, data_root, query, groups, fractions, error
+):
     data_dir = f"{data_root}/sf0.1"
     exact = connect(data_dir).sql(f"SELECT {groups} GROUP BY ALL").fetchall()
     ranked, width = {row[:-1]: sorted(row[-1]) for row in exact}, len(exact[0]) - 1

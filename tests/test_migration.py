@@ -59,7 +59,9 @@ def test_changes_apply_batch_by_batch_and_later_writes_survive_a_rollback(spark,
     assert users(new) == {1: "Third", 3: "Added"}
     assert values(new[replication.UNUSABLE_CHANGES].rows(), "position") == [50]
 
-    replication.take_writes(new, user_changes(spark, (70, "insert", 2, "Back"), (80, "delete", 3, None)))
+    replication.take_writes(
+        new, user_changes(spark, (70, "insert", 2, "Back"), (80, "delete", 3, None))
+    )
     replication.follow(old, new)
     assert replication.switch_over(old, frozen=new).ready
     assert users(old) == {1: "Third", 2: "Back"}

@@ -53,7 +53,9 @@ def test_a_hot_key_is_cut_into_even_slices(spark):
 def test_any_number_of_hot_keys_is_split(spark):
     rows = spark.range(1_500 * 100).withColumn("key", F.col("id") % 1_500)
     hot = HotKeys.of(rows, ["key"], rows_per_task=20)
-    salts = hot.scatter(rows, ["key"], by=["id"]).groupBy("key").agg(F.count_distinct(SALT).alias("n"))
+    salts = hot.scatter(rows, ["key"], by=["id"]).groupBy("key").agg(
+        F.count_distinct(SALT).alias("n")
+    )
     assert salts.where("n > 4").count() == 1_500
     other = spark.range(2_000).toDF("key")
     assert salted_join(rows, other, ["key"], spread_by=["id"], hot=hot).count() == rows.count()

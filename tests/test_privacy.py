@@ -53,7 +53,9 @@ def test_erasure_leaves_no_trace_on_storage_and_a_rerun_changes_no_data(spark, w
 
 
 def test_the_audit_keeps_its_counts_over_a_stop_after_the_scrub(spark, warehouse, monkeypatch):
-    warehouse[ACCOUNTS].replace(frame(spark, "accounts", [account("a1", erasure_requested_at=NOON)]))
+    warehouse[ACCOUNTS].replace(
+        frame(spark, "accounts", [account("a1", erasure_requested_at=NOON)])
+    )
     warehouse[PAYMENTS].replace(frame(spark, "payments", [payment(1, metadata=PERSONAL)]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(erasure, "remnants", Mock(side_effect=InterruptedError))

@@ -175,5 +175,7 @@ def test_keyed_state_outlives_a_repeated_batch_and_any_delay(warehouse):
     job, later = versions.DROP_REDELIVERIES, NOON + 400 * DAY
     with pytest.raises(StreamingQueryException, match="made to stop"):
         deliver(stopping(job), warehouse, [version(payment(1))] * 2)
-    deliver(job, warehouse, [version(payment(1), later), version(payment(1), later, status="reversed")])
+    deliver(
+        job, warehouse, [version(payment(1), later), version(payment(1), later, status="reversed")]
+    )
     assert values(warehouse[versions.PAYMENT_CHANGES].rows(), "status") == ["reversed", "settled"]

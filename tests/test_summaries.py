@@ -23,7 +23,9 @@ from tests.building import NOON, data_files, frame, payment, values
 def assert_summaries_are_exact(warehouse: Warehouse) -> None:
     rows = current(warehouse[PAYMENT_VERSIONS].rows())
     for rollup, finish in ((DAILY_SUMMARY, daily_figures), (STATUS_FUNNEL, funnel_trend)):
-        assert values(finish(warehouse[rollup.spec].rows())) == values(finish(rollup.aggregate(rows)))
+        assert values(
+            finish(warehouse[rollup.spec].rows())
+        ) == values(finish(rollup.aggregate(rows)))
 
 
 def load(warehouse: Warehouse, *payments: dict):
@@ -58,7 +60,9 @@ def test_sync_repair_and_replay_each_leave_them_exact(spark, warehouse):
 def test_a_stop_between_the_two_rollups_counts_nothing_twice(warehouse, monkeypatch):
     keep_summaries(warehouse)
     commit(load(warehouse, payment(1, status="pending")))
-    monkeypatch.setattr(warehouse[STATUS_FUNNEL.spec], "publish", Mock(side_effect=InterruptedError))
+    monkeypatch.setattr(
+        warehouse[STATUS_FUNNEL.spec], "publish", Mock(side_effect=InterruptedError)
+    )
     with pytest.raises(InterruptedError):
         feed_summaries(warehouse)
     commit(load(warehouse, payment(1), payment(2)))

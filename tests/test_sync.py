@@ -61,12 +61,16 @@ def test_runs_pick_up_new_payments_and_settlements_and_then_idle(spark, warehous
 
 def test_payments_dated_ahead_are_copied_once_and_hide_nothing(spark, warehouse):
     far = NOON.replace(year=2099)
-    ahead = [payment("ahead", far), payment("bad", far, 0), payment("settles ahead", settled_at=far)]
+    ahead = [
+        payment("ahead", far), payment("bad", far, 0), payment("settles ahead", settled_at=far)
+    ]
     first = [*ahead, payment("first", status="pending")]
     catch_up(frame(spark, "payments", first), warehouse, now())
     second = [*ahead, payment("first"), payment("next", NOON + HOUR)]
     catch_up(frame(spark, "payments", second), warehouse, now())
-    assert statuses(warehouse) == dict.fromkeys(["ahead", "settles ahead", "first", "next"], "settled")
+    assert statuses(warehouse) == dict.fromkeys(
+        ["ahead", "settles ahead", "first", "next"], "settled"
+    )
     assert warehouse[PAYMENT_VERSIONS].rows().count() == 5
     assert values(warehouse[DEAD_LETTERS].rows(), "id") == ["bad"]
 
