@@ -104,7 +104,7 @@ def map_batches(
 
 
 def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a list of Spark columns. Only the Spark driver can work it out."""
+    """The Arrow form of a list of Spark columns. It needs a session, which tasks lack."""
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
