@@ -19,6 +19,7 @@ from settlebook.operators.sizes import estimated_bytes
 PARTITION_OF = "partition_of"
 # Below this size a column is simply scanned; a second job to avoid that would cost more.
 PLAIN_SCAN_BYTES = 256 << 20
+SAMPLED_FILES = 1_000
 # A scan skips no less than a Parquet page, so it gets one span for this much data, up to a limit.
 BYTES_PER_SPAN = 128 << 10
 MOST_SPANS = 512
@@ -46,15 +47,14 @@ def newest(rows: DataFrame, column: str = "created_at") -> datetime:
 
 
 def _last_file(rows: DataFrame) -> DataFrame:
-    """The rows from the file whose path sorts last; none unless they come straight from files."""
-    java = rows.sparkSession._jvm
-    paths = rows._jdf.inputFiles()
+    """The rows from the last by path of a sample of their files; none if they have no files."""
     try:
         name = rows.metadataColumn("_metadata")["file_name"]
     except AnalysisException:
         return rows.limit(0)
-    java.java.util.Arrays.sort(paths)
-    return rows.where(name == (paths[len(paths) - 1] if len(paths) else "").rpartition("/")[2])
+    paths = rows._jdf.inputFiles()
+    sample = (paths[n] for n in range(0, len(paths), len(paths) // SAMPLED_FILES + 1))
+    return rows.where(name == max(sample, default="").rpartition("/")[2])
 
 
 def partition_columns(rows: DataFrame, column: str = "created_at") -> list[str]:
