@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.times import time_bucket
 from settlebook.instants import DAY, EPOCH, MINUTE, TICK, UTC, ceil_instant, from_micros
 from settlebook.model import DATE
-from settlebook.operators.sizes import estimated_bytes
+from settlebook.operators.sizes import ONE_TASK_BYTES, estimated_bytes
 
 # Metadata key of a partition column; its value names the time column it is derived from.
 PARTITION_OF = "partition_of"
@@ -43,7 +43,7 @@ def newest(rows: DataFrame, column: str = "created_at") -> datetime:
     size = estimated_bytes(rows.select(column))
     if size > PLAIN_SCAN_BYTES and (bound := greatest(_last_file(rows))) is not None:
         rows = rows.where(F.col(column) >= from_micros(bound))
-    return from_micros(greatest(rows) or 0)
+    return from_micros(greatest(rows.coalesce(1) if size <= ONE_TASK_BYTES else rows) or 0)
 
 
 def _last_file(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Spark does not split a file of this size among tasks either.
+ONE_TASK_BYTES = 4 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate, from file sizes and the columns in use. It is huge where Spark has none."""
@@ -14,3 +17,11 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are below the session's threshold for the small side of a join."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
+
+
+def unshuffled_if_small(rows: DataFrame) -> DataFrame:
+    """The same rows, declared one partition if they are that small, as rollups mostly are.
+
+    Grouping them then needs no shuffle, and a report saves the job that each shuffle costs.
+    """
+    return rows.coalesce(1) if estimated_bytes(rows) <= ONE_TASK_BYTES else rows

@@ -11,6 +11,7 @@ from settlebook.functions.times import micros_between, seconds_between
 from settlebook.instants import MINUTE, TICK
 from settlebook.model import PAYMENT_KEY
 from settlebook.operators.neighbours import close_pairs, with_previous
+from settlebook.operators.sizes import unshuffled_if_small
 
 LOOKALIKE_KEY = ("amount", "source_institution", "destination_institution")
 CREATION_ORDER = ("created_at", "id")
@@ -19,7 +20,7 @@ DUPLICATE_GAP = 5 * MINUTE
 
 def repeats(payments: DataFrame, gap: timedelta = DUPLICATE_GAP) -> DataFrame:
     """The payments that follow a lookalike within the gap, each with its direct predecessor."""
-    needed = payments.select(*PAYMENT_KEY, *LOOKALIKE_KEY)
+    needed = unshuffled_if_small(payments.select(*PAYMENT_KEY, *LOOKALIKE_KEY))
     return (
         with_previous(needed, LOOKALIKE_KEY, CREATION_ORDER)
         .where(micros_between("previous.created_at", "created_at") <= gap // TICK)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from settlebook.instants import now
 from settlebook.plans.maintenance.snapshots import Snapshot, draft_restore, take_snapshot
+from settlebook.plans.monitoring.watchdog import LAST_TICK
 from settlebook.plans.privacy.erasure import ERASURE_AUDIT
 from settlebook.plans.privacy.register import ERASED_SUBJECTS
 from settlebook.plans.rollups.definitions import ANALYTICS_ROLLUPS
@@ -25,7 +26,7 @@ from settlebook.tables import PAYMENT_VERSIONS, SYNC_WATERMARKS
 
 NOTES_FILE = "notes.json"
 # The notes that describe a table's rows, and so go back with them.
-_NOTES = (EXPIRED_BEFORE, FED, LOADS)
+_NOTES = (EXPIRED_BEFORE, FED, LAST_TICK, LOADS)
 # A restore may add to these tables, by their keys, but never takes an erasure back.
 _NEVER_UNDONE = {
     ERASED_SUBJECTS.name: ["table_name", "subject_id"],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.exact import money_sum, rounded_ratio
 from settlebook.model import MONEY
+from settlebook.operators.sizes import unshuffled_if_small
 from settlebook.operators.skew import salted_join
 
 
@@ -14,7 +15,7 @@ def active_balances(
     accounts: DataFrame, institutions: DataFrame, institution: str | None = None
 ) -> DataFrame:
     """Number, total and mean balance of active accounts per institution and account type."""
-    active = accounts.where(F.col("status") == "active")
+    active = unshuffled_if_small(accounts).where(F.col("status") == "active")
     if institution is not None:
         active = active.where(F.col("institution_code") == institution)
     totals = active.groupBy("institution_code", "account_type").agg(

@@ -11,8 +11,9 @@ from pyspark.sql.types import DecimalType
 from settlebook.functions.exact import money_sum, percent, rounded_ratio
 from settlebook.functions.times import shifted, time_bucket
 from settlebook.instants import DAY, HOUR, MINUTE
-from settlebook.model import MONEY_TOTAL
+from settlebook.model import MONEY_TOTAL, PAYMENT_KEY, VERSION_ORDER
 from settlebook.operators.ranges import newest, trailing
+from settlebook.operators.sizes import unshuffled_if_small
 from settlebook.plans.reports.names import with_institution
 from settlebook.plans.versions.history import current
 
@@ -131,7 +132,9 @@ def top_senders(
 
 
 def _recent(versions: DataFrame, span: timedelta, as_of: datetime | None) -> DataFrame:
-    return current(trailing(versions, span, as_of, include_start=False))
+    recent = trailing(versions, span, as_of, include_start=False)
+    shown = ("source_institution", "type", "status", "amount")
+    return current(unshuffled_if_small(recent.select(*PAYMENT_KEY, *VERSION_ORDER, *shown)))
 
 
 def _checked_minutes(minutes: int, most: int) -> timedelta:

@@ -21,6 +21,7 @@ from settlebook.instants import DAY
 from settlebook.model import SETTLEMENT_WINDOWS
 from settlebook.operators.percentiles import exact_percentiles
 from settlebook.operators.ranges import newest, trailing
+from settlebook.operators.sizes import unshuffled_if_small
 from settlebook.plans.reports.names import with_institution
 
 RANKING_SPAN = 90 * DAY
@@ -38,7 +39,7 @@ def rank_institutions(
     """The institutions that sent the most value, from the daily rollup's days within the span."""
     mean_latency = rounded_ratio(F.sum("sum_latency_s"), F.sum("settled_count"), TENTHS)
     totals = (
-        trailing(daily_settlement, span, as_of, "day")
+        trailing(unshuffled_if_small(daily_settlement), span, as_of, "day")
         .groupBy("source_institution")
         .agg(
             money_sum("total_amount").alias("volume"),

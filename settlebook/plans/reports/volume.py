@@ -12,6 +12,7 @@ from settlebook.functions.times import time_bucket, utc_month
 from settlebook.instants import DAY, HOUR, floor_instant, midnight, months_before
 from settlebook.operators.gapfill import gapfill
 from settlebook.operators.ranges import in_range, newest
+from settlebook.operators.sizes import unshuffled_if_small
 
 
 def months_start(as_of: datetime, months: int = 6) -> datetime:
@@ -24,7 +25,7 @@ def by_month(hourly_volume: DataFrame, months: int = 6, as_of: datetime | None =
     as_of = as_of or newest(hourly_volume, "bucket")
     end = floor_instant(as_of, HOUR) + HOUR
     return (
-        in_range(hourly_volume, months_start(as_of, months), end, "bucket")
+        in_range(unshuffled_if_small(hourly_volume), months_start(as_of, months), end, "bucket")
         .groupBy(utc_month("bucket").alias("month"), "type", "status")
         .agg(F.sum("tx_count").alias("tx_count"), money_sum("total_amount").alias("total_amount"))
     )
