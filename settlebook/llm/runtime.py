@@ -22,6 +22,8 @@ from settlebook.sources.folders import materialize, scratch_folder
 
 # Python works on about this much text at a time, however large the batches that Spark sends.
 SLICE_BYTES = 1 << 20
+# A batch on its way to Python is held several times outside the heap, so Spark's 64 MB is a lot.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,7 +31,9 @@ _prepared_applications: set[str] = set()
 
 
 def prepare(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once for each application."""
+    """Keep Arrow batches small unless the session says otherwise, and send executors the code."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _prepared_applications:
         return
