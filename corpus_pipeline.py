@@ -39,7 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens, ids_sha256, decoded_sha256) for every row, repeats included."""
     vocabulary = Vocabulary.read(ENCODING_TOKENIZER)
-    return bpe.digests(bpe.encode(docs, vocabulary), vocabulary, keep_ids=True)
+    # Decoding in the same task would need a second Python worker on every core.
+    encoded = stored(bpe.encode(docs, vocabulary), "token-ids")
+    return bpe.digests(encoded, vocabulary, keep_ids=True)
 
 
 STAGES = [
