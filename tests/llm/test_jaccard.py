@@ -44,10 +44,10 @@ def brute_force(rows, similarity=0.75, width=5):
     return [(d, len(sets[d]), component[d]) for d in sets], links
 
 
-def families(seed: int, count: int) -> list[tuple[int, str]]:
+def families(seed: int, count: int, longest: int) -> list[tuple[int, str]]:
     """Texts that descend from each other by small edits, under shuffled ids."""
     draw = random.Random(seed)
-    texts = [words_of(prose(seed + n, draw.randint(3, 90))) for n in range(8)]
+    texts = [words_of(prose(seed + n, draw.randint(3, longest))) for n in range(8)]
     while len(texts) < count:
         words = list(draw.choice(texts))
         for _ in range(draw.randint(0, 2)):
@@ -59,9 +59,9 @@ def families(seed: int, count: int) -> list[tuple[int, str]]:
     return list(zip(draw.sample(range(10 * count), count), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("similarity, width", [(0.75, 5), (0.6, 1), (0.9, 2)])
-def test_links_and_components_equal_brute_force(spark, similarity, width):
-    rows = families(width, 220)
+@pytest.mark.parametrize("similarity, width, longest", [(0.75, 5, 90), (0.6, 1, 90), (0.9, 2, 250)])
+def test_links_and_components_equal_brute_force(spark, similarity, width, longest):
+    rows = families(width, 220, longest)
     join = JaccardJoin(
         documents(spark, rows), similarity, width, home_bytes=4_000, holders_per_slice=3
     )
