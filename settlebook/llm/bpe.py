@@ -58,7 +58,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         .select(F.struct("doc_id", "text_hash").alias("row"), "rare")
     )
     gapped = _joined_in_order(split, table.common, missing=b"\xff" * id_type.itemsize)
-    both = gapped.join(stored(rare, "rare-ids"), "row", "left")
+    # The rare ids grow with the corpus. Were they broadcast, both Python steps would share a task
+    # and each core would keep a second worker.
+    both = gapped.join(stored(rare, "rare-ids").hint("merge"), "row", "left")
     both = both.select("row.doc_id", "joined", "rare")
     return map_batches(both, partial(_fill_gaps, id_type), "doc_id long, ids array<int>")
 
