@@ -97,15 +97,15 @@ def mix(
     shares = plan.groupBy(F.struct("doc_id", "source", "size").alias("identity")).agg(
         F.sum("copies").alias("copies"), F.count("*").alias("alike")
     )
+    shares = stored(shares.where(F.col("copies") > 0), "shares")
     rows = docs.select(_identity(None).alias("identity"), whole_row(docs).alias("row"))
-    turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64("row.text")))
-    own = F.floor((F.col("copies") + F.col("alike") - turn) / F.col("alike")).cast("int")
-    return (
-        rows.join(stored(shares.where(F.col("copies") > 0), "shares"), "identity")
-        .select("row", own.alias("own"))
-        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("own"))))
-        .select("row.*")
-    )
+    rows = rows.join(shares, "identity")
+    if not shares.where(F.col("alike") > 1).isEmpty():
+        turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64("row.text")))
+        own = F.floor((F.col("copies") + F.col("alike") - turn) / F.col("alike"))
+        rows = rows.withColumn("copies", own)
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return rows.select("row", repeats).select("row.*")
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
