@@ -1,4 +1,2 @@
--- Delivered in load order, the first row of a change is the one that stays.
-SELECT id, created_at, version, status, arg_min(amount, v.loaded_at) AS amount, min(v.loaded_at) AS loaded_at
-FROM payment_versions v
-GROUP BY ALL
+-- Without amount and loaded_at, which come from any one delivery of the change.
+SELECT DISTINCT id, created_at, version, status FROM payment_versions

@@ -19,7 +19,7 @@ PAYMENT_CHANGES = TableSpec("payment_changes", VERSIONS, "month", sort_by=("crea
 
 
 def first_deliveries(versions: DataFrame) -> DataFrame:
-    """Each change when it first arrives, however much later it comes again."""
+    """One row of each change from the first batch that has it, whenever it comes again."""
     return versions.dropDuplicates(list(CHANGE_KEY))
 
 

@@ -46,6 +46,11 @@ UNSTATED = {
         "metadata": "CASE WHEN changed THEN NOT json_exists(metadata, 'cpf') ELSE true END"
     },
     "stream_closed_hours": {"late_count": "late_count BETWEEN 0 AND if(closed, tx_count, 0)"},
+    "stream_drop_redeliveries": dict.fromkeys(
+        ("amount", "loaded_at"),
+        "(id, created_at, version, status, amount, loaded_at) IN"
+        " (SELECT (id, created_at, version, status, amount, loaded_at) FROM payment_versions)",
+    ),
     "summary_top_institution_types": {"p95_amount": "p95_amount IS NOT NULL"},
     "sync_dead_letters": {"payload": "(payload ->> 'id') = id", "failed_at": "failed_at <= now()"},
 }
