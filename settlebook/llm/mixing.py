@@ -11,10 +11,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.numbering import numbered
+from settlebook.llm.numbering import numbered, numbered_in_order
 from settlebook.llm.runtime import prepare, stored, text_or_empty, whole_row
 
 # This much of a source's budget is left to the knapsack; the rest is shared out in proportion.
@@ -31,9 +31,9 @@ def word_count() -> Column:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight): the sources in order of code points, null last, weigh as the cycle says."""
     sources = docs.select(F.col("source").cast("string")).distinct()
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    sources = numbered_in_order(sources, F.asc_nulls_last("source"), "turn")
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
-    return sources.withColumn("weight", weights[turn % len(cycle)])
+    return sources.select("source", weights[F.col("turn") % len(cycle)].alias("weight"))
 
 
 def plan_mix(
@@ -92,6 +92,7 @@ def mix(
     """The rows of `docs`, with all columns, each as often as `plan_mix` takes it.
 
     Rows that agree in doc_id, source and size are alike to the plan, and share its copies evenly.
+    Only those among which the copies do not divide are ranked, to hand out the remainder.
     """
     plan = plan_mix(docs, weights, budget_share, max_epochs, seed)
     shares = plan.groupBy(F.struct("doc_id", "source", "size").alias("identity")).agg(
@@ -100,12 +101,14 @@ def mix(
     shares = stored(shares.where(F.col("copies") > 0), "shares")
     rows = docs.select(_identity(None).alias("identity"), whole_row(docs).alias("row"))
     rows = rows.join(shares, "identity")
-    if not shares.where(F.col("alike") > 1).isEmpty():
-        turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64("row.text")))
-        own = F.floor((F.col("copies") + F.col("alike") - turn) / F.col("alike"))
-        rows = rows.withColumn("copies", own)
+    each, remainder = F.expr("copies div alike"), F.col("copies") % F.col("alike")
+    taken = rows.where(remainder == 0).select("row", each.alias("copies"))
+    if not shares.where(remainder > 0).isEmpty():
+        uneven = stored(rows.where(remainder > 0), "alike-rows")
+        ranked = numbered(uneven, ["identity"], "turn", seed, RANKING_CELLS)
+        taken = taken.union(ranked.select("row", each + (F.col("turn") < remainder).cast("long")))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return rows.select("row", repeats).select("row.*")
+    return taken.select("row", repeats).select("row.*")
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:

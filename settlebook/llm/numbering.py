@@ -1,31 +1,69 @@
-"""Numbering the rows of groups that may be too large for one task."""
+"""Numbering rows that may be too many for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+from settlebook.llm.runtime import stored
 
 CELLS = 4_096
+# Equal rows travel as runs of at most this many.
+RUN_ROWS = 4_096
 
 
 def numbered(
-    rows: DataFrame, group: Sequence[str], name: str, seed: int = 0, cells: int = CELLS
+    rows: DataFrame,
+    group: Sequence[str],
+    name: str,
+    seed: int = 0,
+    cells: int = CELLS,
+    run_rows: int = RUN_ROWS,
 ) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in an order that the seed shuffles.
 
-    A hash of the row cuts every group into cells. Cells number their own rows, and only their
-    counts are put in order to learn where each starts. The order depends on nothing but the rows'
-    values, so reruns agree. Null is a group like any other. `rows` is read twice.
+    Equal rows are counted and cut into runs, and a hash deals every group's runs into cells. Cells
+    number their own rows, and only their totals are put in order to learn where each starts. The
+    order depends on nothing but the rows' values, so reruns agree. Null is a group like any other.
     """
-    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    count, first = F.col("_count"), F.col("_first")
+    spelled = F.struct(*rows.columns, first).cast("string")
+    draw = F.xxhash64(F.lit(seed), spelled)
     place = F.struct(F.struct(*group).alias("group"), F.pmod(draw, F.lit(cells)).alias("cell"))
-    placed = rows.withColumn("_place", place)
-    so_far = F.sum("count").over(Window.partitionBy("_place.group").orderBy("_place.cell"))
-    starts = placed.groupBy("_place").count()
-    starts = starts.select("_place", (so_far - F.col("count")).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("_place").orderBy(draw, *rows.columns))
-    return placed.join(starts, "_place").select(
-        *rows.columns, (F.col("_start") + within - 1).alias(name)
+    runs = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(run_rows))))
+        .withColumns({"_place": place, "_count": F.least(count - first, F.lit(run_rows))})
     )
+    by_cell = Window.partitionBy("_place.group").orderBy("_place.cell")
+    starts = runs.groupBy("_place").agg(F.sum(count).alias("_count"))
+    starts = starts.select("_place", _before(count, by_cell).alias("_start"))
+
+    in_cell = Window.partitionBy("_place").orderBy(draw, F.hash(spelled))
+    start = F.col("_start")
+    runs = runs.join(starts, "_place").withColumn("_start", start + _before(count, in_cell))
+    return runs.select(*rows.columns, F.explode(F.sequence(start, start + count - 1)).alias(name))
+
+
+def numbered_in_order(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Number distinct rows from 0 in a given order.
+
+    Ranges of the order number their own rows, and only their counts meet in one task.
+    """
+    ranges = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+    ranges = stored(ranges, "ranges")
+    start = _before(F.col("count"), Window.orderBy("_range"))
+    starts = ranges.groupBy("_range").count().select("_range", start.alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    number = F.col("_start") + within - 1
+    return ranges.join(starts, "_range").select(*rows.columns, number.alias(name))
+
+
+def _before(count: Column, order: WindowSpec) -> Column:
+    """The total count of the rows that precede this one."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(count).over(so_far) - count

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from settlebook.llm.mixing import cyclic_weights, fit_budget, mix, plan_mix
 from tests.llm.corpus import ODD_ROWS, bag, documents, odd_documents, words_of
@@ -75,6 +76,16 @@ def test_odd_rows_are_planned_and_the_mix_follows_the_plan(spark):
     assert found == Counter(row[:3] for row in plan for _ in range(row.copies))
 
 
+def test_many_alike_rows_share_their_copies_and_keep_their_columns(spark):
+    rows = [(7, "same two")] * 9_000 + [(7, f"other {n}") for n in range(1_000)]
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("text"), "text"))
+    mixed = mix(docs, cyclic_weights(docs, (1,)), 1.5, 2).collect()
+    copies = Counter(row.text for row in mixed)
+    assert len(mixed) == 15_000 and len(copies) == 1_001
+    assert 9_000 <= copies.pop("same two") <= 18_000 and set(copies.values()) <= {1, 2}
+    assert all(row.tags == {"text": row.text} for row in mixed)
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_budget_is_missed(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c d e", "y"), (3, None, "z")])
     weights = spark.sql("VALUES ('x', 1), ('z', 1) AS t(source, weight)")
