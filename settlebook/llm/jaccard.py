@@ -51,6 +51,9 @@ class JaccardJoin:
         self._holders_per_slice = holders_per_slice
 
         texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+        rows_of_id = texts.groupBy("doc_id").count()
+        self._repeated = stored(rows_of_id.where(F.col("count") > 1).drop("count"), "repeated-ids")
+        texts = _one_row_each(texts, self._repeated, F.desc("text"))
         self._profiles = stored(profiles(texts, shingle_words, ratio, home_bytes), "shingle-sets")
         self._linkable = self._profiles.where(F.col("fingerprint").isNotNull()).withColumnsRenamed(
             {"doc_id": "node", "n_shingles": "size"}
@@ -94,7 +97,7 @@ class JaccardJoin:
 
     def repeated_ids(self) -> DataFrame:
         """(doc_id) of the documents that have several rows."""
-        return self._profiles.where(F.col("n_rows") > 1).select("doc_id")
+        return self._repeated
 
     def _per_document(self, labels: DataFrame, name: str) -> DataFrame:
         """Hand the (fingerprint, label) of classes on to documents. The rest label themselves."""
@@ -194,12 +197,21 @@ def without_near_duplicates(
     copies = join.components().where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs).alias("row"))
     rows = rows.join(stored(copies, "copies"), "doc_id", "left_anti")
-    if not join.repeated_ids().isEmpty():
-        order = F.col("row.text").cast("string").desc(), F.xxhash64(F.col("row").cast("string"))
-        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
-        named = rows.where(F.isnotnull("doc_id")).withColumn("rank", rank)
-        rows = named.where(F.col("rank") == 1).drop("rank").union(rows.where(F.isnull("doc_id")))
-    return rows.select("row.*")
+    order = F.col("row.text").cast("string").desc(), F.xxhash64(F.col("row").cast("string"))
+    return _one_row_each(rows, join.repeated_ids(), *order).select("row.*")
+
+
+def _one_row_each(rows: DataFrame, repeated_ids: DataFrame, *order: Column) -> DataFrame:
+    """The rows, but only the first in `order` of each repeated id.
+
+    Every task ranks its own rows before the shuffle, so it sends one row of a hot id.
+    """
+    if repeated_ids.isEmpty():
+        return rows
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
+    ranked = rows.join(repeated_ids, "doc_id", "left_semi").withColumn("rank", rank)
+    firsts = stored(ranked.where(F.col("rank") == 1).drop("rank"), "first-rows")
+    return rows.join(repeated_ids, "doc_id", "left_anti").unionByName(firsts)
 
 
 _ENTRY = ("node", "group", "size", "reach")

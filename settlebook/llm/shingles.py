@@ -10,7 +10,6 @@ home. A bucket answers only for shingles that two documents or more hold.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -29,7 +28,7 @@ SHINGLES_PER_HIT = 32
 
 _COUNTS = "home int, bucket int, tails array<int>, holders array<int>"
 _PROFILES = (
-    "doc_id long, n_rows long, n_shingles long, fingerprint binary, shingles array<long>,"
+    "doc_id long, n_shingles long, fingerprint binary, shingles array<long>,"
     " n_own long, prefix array<long>, matches int"
 )
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -64,11 +63,10 @@ def choose_matches(holders: np.ndarray, base: int, size: int) -> int:
 
 
 def profiles(texts: DataFrame, width: int, similarity: Fraction, home_bytes: int) -> DataFrame:
-    """One row per doc_id of (doc_id, text), with what a similarity join must know of it.
+    """What a similarity join must know of each row of (doc_id, text), whose ids must differ.
 
     All documents order their shingles alike, by number of holders and then by hash.
 
-    - n_rows: how many rows have this id.
     - n_shingles: the size of its set. The further columns are null unless it shares enough shingles
       with the rest of the corpus to reach `similarity` with anything.
     - fingerprint, shingles: a 128-bit hash of the set, and the set.
@@ -96,13 +94,12 @@ def profiles(texts: DataFrame, width: int, similarity: Fraction, home_bytes: int
     def describe(home: pa.Table, answers: pa.Table) -> pa.Table:
         _, keys, totals = _unpacked(answers.sort_by("bucket"))
         keys, totals = np.append(keys, np.iinfo(np.int64).max), np.append(totals, 1)
-        rows, repeats = [], Counter(home["doc_id"].to_pylist())
+        rows = []
         for doc_id, shingles in _sets(home, width).items():
             wanted = _keys(shingles, homes)
             at = np.searchsorted(keys, wanted)
             holders = np.where(keys[at] == wanted, totals[at], 1)
-            profile = _profile(shingles, holders, similarity)
-            rows.append({"doc_id": doc_id, "n_rows": repeats[doc_id], **profile})
+            rows.append({"doc_id": doc_id, **_profile(shingles, holders, similarity)})
         return pa.Table.from_pylist(rows, result)
 
     homed = texts.select(
@@ -116,9 +113,8 @@ def profiles(texts: DataFrame, width: int, similarity: Fraction, home_bytes: int
 
 
 def _sets(home: pa.Table, width: int) -> dict[int, np.ndarray]:
-    """The set of each id. Of several texts under one id, the greatest counts."""
-    texts = dict(sorted(zip(home["doc_id"].to_pylist(), home["text"].to_pylist())))
-    return {doc_id: shingle_set(text, width) for doc_id, text in texts.items()}
+    texts = zip(home["doc_id"].to_pylist(), home["text"].to_pylist())
+    return {doc_id: shingle_set(text, width) for doc_id, text in texts}
 
 
 def _profile(shingles: np.ndarray, holders: np.ndarray, similarity: Fraction) -> dict:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from settlebook.llm.jaccard import JaccardJoin, without_near_duplicates
-from settlebook.llm.shingles import choose_matches
+from settlebook.llm.shingles import choose_matches, profiles
 from tests.llm.corpus import (
     ODD_ROWS,
     bag,
@@ -124,3 +124,18 @@ def test_prefixes_grow_only_while_that_is_cheap():
 
 def test_no_rows_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().count() == 0
+
+
+def test_a_much_repeated_id_reaches_the_shingling_once(spark, monkeypatch):
+    shingled = []
+
+    def watched(texts, *settings):
+        shingled.extend(texts.collect())
+        return profiles(texts, *settings)
+
+    monkeypatch.setattr("settlebook.llm.jaccard.profiles", watched)
+    greatest = "z " + prose(1)
+    rows = [*((5, f"a {n}") for n in range(3_000)), (5, greatest), (9, greatest), (None, greatest)]
+    kept = without_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    assert bag(shingled) == [(5, greatest), (9, greatest)]
+    assert bag(kept) == [(5, greatest), (None, greatest)]
